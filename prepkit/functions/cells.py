@@ -1,4 +1,4 @@
-"""Order-preserving cells, which let a plain ``groupBy`` stand in for a sort.
+"""Order-preserving cells of a column called ``value``, which let a ``groupBy`` stand in for a sort.
 
 Every cell is an interval of values, so cells with their row counts, lowest and highest values form
 a histogram from which the rank of each cell's values can be read. Its size depends on the spread
@@ -9,20 +9,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def magnitude_cell(value: Column, resolution: int) -> Column:
+def magnitude_cell(resolution: int) -> Column:
     """A cell of relative width ``1 / resolution``, found without knowing the data.
 
     Zero has a cell of its own, null. Values that span six decimal orders of magnitude occupy at
     most ``14 * resolution`` cells per sign, and all doubles under ``1,500 * resolution``.
     """
-    return F.floor(F.log(F.abs(value)) * resolution) * 2 + (value > 0).cast("int")
+    # The logarithm of a double is above -750, so only the sign of the value decides the cell's.
+    return F.expr(f"floor(sign(value) * (ln(abs(value)) + 750) * {resolution}) AS cell")
 
 
-def linear_cell(value: Column, low: Column, high: Column, parts: int) -> Column:
-    """A cell among ``parts`` equal parts of the range from ``low`` to a greater ``high``."""
-    return F.floor((value - low) / (high - low) * parts)
+def linear_cell_sql(low: str, high: str, parts: int) -> str:
+    """SQL for a cell among ``parts`` equal parts of the range from ``low`` up to ``high``."""
+    return f"floor((value - {low}) / ({high} - {low}) * {parts})"
 
 
-def cell_summary(value: Column) -> list[Column]:
+def cell_summary() -> list[Column]:
     """The aggregates that describe a cell: ``rows``, ``low`` and ``high``."""
-    return [F.count(value).alias("rows"), F.min(value).alias("low"), F.max(value).alias("high")]
+    return [F.expr("count(*) AS rows"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]

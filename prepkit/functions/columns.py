@@ -52,6 +52,15 @@ def pick(values: Sequence, index: Column | str, element_type: str = "string") ->
     return F.get(F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>"), index)
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generated column, which the optimizer does not copy into later filters.
+
+    Copies of a large expression can outgrow what the JVM compiles. A filter over many columns is
+    also tracked as a constraint, in a variant for each subset of them that is renamed later.
+    """
+    return F.explode(F.array(value))
+
+
 def columns_of_type(
     df: DataFrame,
     kind: type[DataType] | tuple[type[DataType], ...],

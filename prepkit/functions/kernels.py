@@ -109,12 +109,13 @@ def pairwise_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[
 def bootstrap_mean(cells: pa.Table, resamples: int, confidence: float, seed: int) -> pa.Table:
     """One group's mean and its percentile interval, from the cells of its histogram."""
     cells = cells.sort_by("low")
-    rows, mean, variance = (cells[name].to_numpy() for name in ("rows", "mean", "variance"))
-    n, random = rows.sum(), np.random.default_rng(seed)
-    means = np.empty(resamples)
-    for index in range(resamples):
-        drawn = random.multinomial(n, rows / n)
-        means[index] = random.normal((drawn * mean).sum(), np.sqrt((drawn * variance).sum())) / n
+    rows, mean, std, skew = (cells[name].to_numpy() for name in ("rows", "mean", "std", "skew"))
+    # The two points per cell, and their shares of its rows, that have its first three moments.
+    gap = np.sqrt(skew * skew + 4)
+    points = np.ravel([mean + std * (skew - gap) / 2, mean + std * (skew + gap) / 2])
+    weights = np.ravel([rows * (1 + skew / gap), rows * (1 - skew / gap)])
+    n, chances, random = rows.sum(), weights / weights.sum(), np.random.default_rng(seed)
+    means = [(random.multinomial(n, chances) * points).sum() / n for _ in range(resamples)]
     ends = np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
     centre, ci_low, ci_high = np.clip(
         [(rows * mean).sum() / n, *ends], cells["low"][0].as_py(), cells["high"][-1].as_py()

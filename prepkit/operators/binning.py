@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from prepkit.functions.columns import double_sql, measure, measure_sql, pick
 from prepkit.functions.features import interval_label
 from prepkit.operators.quantiles import OUTER_QUARTILES, fit_quantiles
-from prepkit.operators.reshape import stack_measures
+from prepkit.operators.reshape import stack_measures, with_all_keys
 from prepkit.workspace import local_table
 
 Range = tuple[float, float]
 
 # Rows are first counted per combination of bins if there are at most this many combinations.
 _MAX_JOINT_CELLS = 100_000
+_BIN_SCHEMA = "position int, bin int, column_name string, lower_edge double, upper_edge double"
 _PAIR_SCHEMA = "column_x string, column_y string, bin_x int, bin_y int, num_rows bigint"
 
 
@@ -55,24 +56,22 @@ class EqualWidthBins:
     def counts(self, df: DataFrame) -> DataFrame:
         """Per column and ``bin``, empty ones included: its two edges and its ``num_rows``."""
         columns = list(self.ranges)
-        span = pick(list(self.ranges.values()), "position", "array<double>")
-        tallies = ", ".join(f"count_if(bin = {i})" for i in range(1, self.count + 1))
-        edges = pick([self.edges(name) for name in columns], "position", "array<double>")
-        return (
+        grid = pick([self._grid(name) for name in columns], "position", "array<double>")
+        occupied = (
             stack_measures(df, columns)
             .where("value IS NOT NULL")
-            .select("position", "value", span[0].alias("low"), span[1].alias("high"))
-            .selectExpr("position", f"{self._bin_sql('value', 'low', 'high')} AS bin")
-            .groupBy("position")
-            .agg(F.expr(f"array({tallies}) AS tallies"))
-            .selectExpr("position", "posexplode(tallies) AS (index, num_rows)")
-            .select(
-                pick(columns, "position").alias("column_name"),
-                (F.col("index") + 1).alias("bin"),
-                F.get(edges, "index").alias("lower_edge"),
-                F.get(edges, F.col("index") + 1).alias("upper_edge"),
-                "num_rows",
-            )
+            .select("position", "value", grid[0].alias("low"), grid[1].alias("step"))
+            .groupBy("position", F.expr(f"{self._bin_sql('value', 'low', 'step')} AS bin"))
+            .agg(F.count("*").alias("num_rows"))
+        )
+        bins = [
+            (position, number, name, *edges)
+            for position, name in enumerate(columns)
+            for number, edges in enumerate(pairwise(self.edges(name)), 1)
+        ]
+        expected = local_table(df.sparkSession, bins, _BIN_SCHEMA)
+        return with_all_keys(occupied, expected, ["position", "bin"], zero=["num_rows"]).select(
+            "column_name", "bin", "lower_edge", "upper_edge", "num_rows"
         )
 
     def pair_counts(self, df: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ class EqualWidthBins:
         if not columns:
             return local_table(df.sparkSession, [], _PAIR_SCHEMA)
         bins = [
-            f"{self._bin_sql(measure_sql(name), *map(double_sql, self.ranges[name]))} AS bin_{i}"
+            f"{self._bin_sql(measure_sql(name), *map(double_sql, self._grid(name)))} AS bin_{i}"
             for i, name in enumerate(columns)
         ]
         binned = df.selectExpr(*bins, "1L AS rows")
@@ -100,17 +99,20 @@ class EqualWidthBins:
             .withColumnsRenamed({"x": "column_x", "y": "column_y"})
         )
 
-    def _bin_sql(self, value: str, low: str, high: str) -> str:
-        """Compares with each edge, since dividing by the width can misplace a value on one."""
+    def _grid(self, column: str) -> tuple[float, float]:
+        low, high = self.ranges[column]
+        return low, (high - low) / self.count
+
+    def _bin_sql(self, value: str, low: str, step: str) -> str:
+        """Compares with each edge, since dividing by the step can misplace a value on one."""
         within, middle = "<", self.count // 2 + 1
         if self.closed == "right":
             within, middle = "<=", (self.count + 1) // 2
         inner = " ".join(
-            f"WHEN {value} {within} {low} + {i} * (({high} - {low}) / {self.count}) THEN {i}"
-            for i in range(1, self.count)
+            f"WHEN {value} {within} {low} + {i}D * {step} THEN {i}" for i in range(1, self.count)
         )
         return (
-            f"CASE WHEN {value} IS NULL THEN NULL WHEN {low} = {high} THEN {middle} "
+            f"CASE WHEN {value} IS NULL THEN NULL WHEN {step} = 0 THEN {middle} "
             f"{inner} ELSE {self.count} END"
         )
 
@@ -131,6 +133,6 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFr
 
 
 def quartile_class(df: DataFrame, column: str, labels: Sequence[str]) -> Column:
-    """One of three ``labels`` for positive values: up to q1, up to q3 and above, fitted on ``df``."""
+    """One of three ``labels`` for a positive value: up to q1 of ``df``, up to its q3, or above."""
     q1, q3 = fit_quantiles(df, [column], OUTER_QUARTILES)[column]
     return interval_label(measure(column), [0.0, q1, q3, math.inf], labels)

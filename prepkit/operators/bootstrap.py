@@ -1,8 +1,8 @@
 """Percentile bootstrap intervals for group means, which suit heavy-tailed measures."""
 
 from collections.abc import Sequence
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +13,10 @@ from prepkit.functions.columns import measure, quoted
 from prepkit.functions.draws import DEFAULT_SEED
 from prepkit.operators.missing import complete_cases
 
-_RESOLUTION = 128
+# Values are grouped by size, which sets the tails apart, and then by hash, which keeps the values
+# of a small group in cells of their own however close together they are.
+_RESOLUTION = 2
+_CELLS_PER_SIZE = 32
 
 
 def bootstrap_mean_intervals(
@@ -26,22 +29,31 @@ def bootstrap_mean_intervals(
 ) -> DataFrame:
     """Per group: ``n``, the exact mean, and ``ci_low`` and ``ci_high`` from resampling the group.
 
-    Drawing ``n`` rows with replacement is the same as drawing how many come from each cell of a
-    fine histogram, and then which ones within each cell. The first is an exact multinomial draw;
-    the second moves a value by under 1% and is added as a normal term of the same variance. So the
-    data is scanned once, not once per resample, and a task gets a group's cells, never its rows.
+    Drawing ``n`` rows with replacement is a multinomial draw of how often each value is taken.
+    Similar values form a cell, for which two points with the same mean, variance and skewness stand
+    in; for a cell with two distinct values those are the values themselves. So the data is scanned
+    once, not once per resample, and a task gets a group's cells, never its rows.
     """
-    value = measure(column)
+
+    def resample(cells: pa.Table) -> pa.Table:
+        return kernels.bootstrap_mean(cells, resamples, confidence, seed)
+
+    # Skewness sets the chances of a draw, so rounding keeps the order of summing from changing one.
     cells = (
         complete_cases(df, [*by, column])
-        .groupBy(F.struct(*quoted(by)).alias("group"), magnitude_cell(value, _RESOLUTION))
-        .agg(*cell_summary(value), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"))
+        .select(F.struct(*quoted(by)).alias("group"), measure(column).alias("value"))
+        .groupBy("group", magnitude_cell(_RESOLUTION), F.pmod(F.hash("value"), _CELLS_PER_SIZE))
+        .agg(
+            *cell_summary(),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("std"),
+            F.expr("if(min(value) < max(value), nvl(round(skewness(value), 6), 0), 0) AS skew"),
+        )
     )
     interval = StructType.fromDDL("n bigint, mean double, ci_low double, ci_high double")
-    resample = partial(kernels.bootstrap_mean, resamples=resamples, confidence=confidence, seed=seed)
     return (
         cells.groupBy("group")
-        .applyInArrow(lambda group: resample(group), StructType([cells.schema["group"], *interval]))
+        .applyInArrow(resample, StructType([cells.schema["group"], *interval]))
         .select("group.*", *interval.names)
         .toDF(*by, "n", f"mean_{column}", "ci_low", "ci_high")
     )

@@ -25,6 +25,18 @@ def drop_duplicates(df: DataFrame, key: str, count_as: str | None = None) -> Dat
     return merged.selectExpr(*quoted([*df.columns, *other_columns(merged, df.columns)]))
 
 
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """One copy of each of ``rows`` whose ``key`` is not ``stored`` yet. Equal keys mean copies.
+
+    Only stored keys within the range of the new ones are read, and only those that match are
+    shuffled. Where keys grow with time, that leaves most files of a large table unopened.
+    """
+    low, high = rows.agg(F.min(col(key)), F.max(col(key))).first()
+    fresh = rows.distinct()
+    nearby = stored.select(col(key)).where(col(key).between(low, high))
+    return fresh.join(nearby.join(fresh, key, "left_semi"), key, "left_anti")
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The rows whose key occurs more than once, with ``position``, ``group_rows`` and ``is_last``.
 

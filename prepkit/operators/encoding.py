@@ -1,7 +1,8 @@
 """One-hot encoding with a named 0/1 column for every level."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,20 +53,16 @@ class OneHotEncoder:
         ``gender_Male``. A name that clashes with an earlier one gets a number: ``gender_Male_2``.
         """
         kept = other_columns(df, self.levels)
-        exact = df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-        fold = str if exact else str.casefold
-        taken = set(map(fold, kept))
-        indicators = []
+        names, indicators = list(kept), []
         for column, levels in self.levels.items():
-            for place, level in enumerate(levels):
-                name, number = f"{column}_{level}", 1
-                while fold(name) in taken:
-                    number += 1
-                    name = f"{column}_{level}_{number}"
-                taken.add(fold(name))
-                indicators.append(f"int({quote(column)} <=> {place}) AS {quote(name)}")
-        positions = df.withColumns({column: self.position(column) for column in self.levels})
-        return positions.selectExpr(*quoted(kept), *indicators)
+            names += [f"{column}_{level}" for level in levels]
+            indicators += [f"int({quote(column)} <=> {place})" for place in range(len(levels))]
+        exact = df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+        return (
+            df.withColumns({column: self.position(column) for column in self.levels})
+            .selectExpr(*quoted(kept), *indicators)
+            .toDF(*_made_distinct(names, str if exact else str.casefold))
+        )
 
     def active_indicators(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The sparse form of :meth:`transform`: one row per key and fitted column."""
@@ -79,3 +76,13 @@ class OneHotEncoder:
             for column, levels in self.levels.items()
         ]
         return df.select(*quoted(keys), F.inline(F.array(*cells)))
+
+
+def _made_distinct(names: Sequence[str], fold: Callable[[str], str]) -> list[str]:
+    reserved, used = set(map(fold, names)), {}
+    for name in names:
+        if fold(name) in used:
+            name = next(f"{name}_{n}" for n in count(2) if fold(f"{name}_{n}") not in reserved)
+            reserved.add(fold(name))
+        used[fold(name)] = name
+    return list(used.values())

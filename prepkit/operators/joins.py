@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from prepkit.functions.columns import col, quoted
+from prepkit.functions.columns import col, quote, quoted
 from prepkit.functions.draws import DEFAULT_SEED
 from prepkit.workspace import materialize
 
 HOT_KEY_ROWS = 5_000
-MAX_HOT_KEYS = 256
+MAX_HOT_KEYS = 1_000
 BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 8 * 1024**2
 # How often a key at the hot threshold is expected to be seen when keys are probed.
@@ -27,7 +27,7 @@ class HotKeys:
     """The most frequent keys of a table, held as hashes.
 
     They only steer how work is spread: missing one, or listing one too many, never changes a
-    result. A key beyond the ``MAX_HOT_KEYS`` largest holds under 0.4% of the rows, and is left to
+    result. A key beyond the ``MAX_HOT_KEYS`` largest holds under 0.1% of the rows, and is left to
     the skew handling of adaptive execution.
     """
 
@@ -40,11 +40,10 @@ class HotKeys:
         none = cls(tuple(df.schema[key] for key in keys))
         fraction = min(1.0, _SIGHTINGS / min_rows)
         largest = (
-            df.select(none._hash().alias("hash"))
-            .sample(fraction=fraction, seed=DEFAULT_SEED)
-            .groupBy("hash")
+            df.sample(fraction=fraction, seed=DEFAULT_SEED)
+            .groupBy(F.expr(f"{none._hash_sql()} AS hash"))
             .count()
-            .where(F.col("count") >= min_rows * fraction)
+            .where(f"count >= {min(min_rows, _SIGHTINGS)}")
             .orderBy(F.desc("count"), "hash")
             .take(MAX_HOT_KEYS)
         )
@@ -60,11 +59,13 @@ class HotKeys:
 
     def holds_row(self) -> Column:
         """Whether a row's key is hot; never null."""
-        return self._hash().isin(*self.hashes)
+        listed = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"{self._hash_sql()} IN ({listed})" if listed else "false")
 
-    def _hash(self) -> Column:
+    def _hash_sql(self) -> str:
         # Equal keys must hash alike in tables that store them with different widths.
-        return F.xxhash64(*(col(field.name).try_cast(field.dataType) for field in self.fields))
+        keys = [f"try_cast({quote(f.name)} AS {f.dataType.simpleString()})" for f in self.fields]
+        return f"xxhash64({', '.join(keys)})"
 
 
 def skew_join(
@@ -85,8 +86,8 @@ def skew_join(
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = hot.holds_row()
     # The partition number is a salt that a retried task repeats and that parts identical rows.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.lit([0]))
+    salt = F.when(is_hot, F.expr(f"spark_partition_id() % {salts}")).otherwise(0)
+    every_salt = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(0)"))
     return (
         left.withColumn("_salt", salt)
         .join(right.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how)

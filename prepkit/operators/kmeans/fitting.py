@@ -4,6 +4,7 @@ One scan advances every unsettled model by a step: tasks add up their points per
 those sums are shuffled. The input is scanned several times, so materialize it if it is costly.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -63,13 +64,12 @@ def fit_kmeans_sweep(
             break
         candidates = Candidates.draw(rows, keys, [fits[i] for i in unsure], seed + attempt)
         models, estimates = zip(*(candidates.best_start(*specs[i], starts, seed) for i in unsure))
-        for i, fit in zip(unsure, _settle(rows, models, spread)):
-            fits[i] = min(fits[i], fit, key=lambda found: found.inertia)
-        unsure = [
-            i
-            for i, estimate in zip(unsure, estimates)
-            if fits[i].inertia > _SURPRISE * estimate + spread.rounding_inertia
-        ]
+        limits = [_SURPRISE * estimate + spread.rounding_inertia for estimate in estimates]
+        if attempt == _MAX_DRAWS - 1:
+            limits = [math.inf] * len(models)
+        for i, fit in zip(unsure, _settle(rows, models, spread, limits)):
+            fits[i] = fit
+        unsure = [i for i, limit in zip(unsure, limits) if fits[i].inertia > limit]
     return fits
 
 
@@ -148,7 +148,7 @@ class _Spread:
     @property
     def rounding_inertia(self) -> float:
         """An inertia that rounding alone can explain."""
-        return 1e-24 * self.n * sum(self.mean[f] ** 2 + self.variance[f] for f in self.mean)
+        return 1e-26 * self.n * sum(self.mean[f] ** 2 + self.variance[f] for f in self.mean)
 
     def single_cluster(self, features: Sequence[str]) -> KMeansFit:
         """The best model with one cluster, or with none if there are no rows."""
@@ -172,14 +172,17 @@ class _Spread:
         return bool(np.all((move <= TOLERANCE * deviation) | (deviation == 0)))
 
 
-def _settle(rows: DataFrame, models: Sequence[KMeansModel], spread: _Spread) -> list[KMeansFit]:
-    """Step each model on all rows at least once, and then until it has settled."""
+def _settle(
+    rows: DataFrame, models: Sequence[KMeansModel], spread: _Spread, limits: Sequence[float]
+) -> list[KMeansFit]:
+    """Step each model once, and then on until it settles, unless its inertia is over its limit."""
     fits = measure_clusters(rows, models)
     moving = list(range(len(fits)))
     for _ in range(MAX_STEPS):
         for i, fit in zip(moving, measure_clusters(rows, [spread.step(fits[i]) for i in moving])):
             fits[i] = fit
-        moving = [i for i in moving if not spread.has_settled(fits[i])]
+        hopeful = [i for i in moving if fits[i].inertia <= limits[i]]
+        moving = [i for i in hopeful if not spread.has_settled(fits[i])]
         if not moving:
             break
     return fits

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import double_sql, measure_sql, pick, quote
+from prepkit.functions.columns import computed_once, double_sql, pick, quote, quoted
 from prepkit.workspace import local_table
 
 _CENTROID = "centroid_"
@@ -27,12 +27,14 @@ class KMeansModel:
     def cluster(self) -> Column:
         """The number of a row's nearest centroid."""
         distances = self._squared_distances_sql()
-        return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+        return F.expr(f"int(array_position({distances}, nanvl(array_min({distances}), NULL)) - 1)")
 
     def squared_distance(self, cluster: Column | None = None) -> Column:
         """A row's squared distance to its nearest centroid, or to that of a given ``cluster``."""
-        distances = F.expr(self._squared_distances_sql())
-        return F.array_min(distances) if cluster is None else F.get(distances, cluster)
+        distances = self._squared_distances_sql()
+        if cluster is None:
+            return F.expr(f"nanvl(array_min({distances}), NULL)")
+        return F.get(F.expr(distances), cluster)
 
     def centroid_names(self) -> list[str]:
         """``centroid_<feature>`` for each feature."""
@@ -46,7 +48,7 @@ class KMeansModel:
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``cluster``, the coordinates of its centroid, and the ``distance`` to it."""
         distance = F.sqrt(self.squared_distance())
-        return df.withColumn("cluster", self.cluster()).withColumns(
+        return df.withColumn("cluster", computed_once(self.cluster())).withColumns(
             {**self.centroid_columns(F.col("cluster")), "distance": distance}
         )
 
@@ -64,8 +66,8 @@ class KMeansModel:
 
     def _squared_distances_sql(self) -> str:
         def to(centroid: np.ndarray) -> str:
-            gaps = [f"({measure_sql(f)} - {double_sql(c)})" for f, c in zip(self.features, centroid)]
-            return " + ".join(f"{gap} * {gap}" for gap in gaps)
+            axes = zip(quoted(self.features), map(double_sql, centroid))
+            return " + ".join(f"({x} - {centre}) * ({x} - {centre})" for x, centre in axes)
 
         return f"array({', '.join(map(to, self.centroids)) or double_sql(None)})"
 
@@ -101,7 +103,7 @@ class KMeansFit:
 
 
 def elbow_table(spark: SparkSession, fits: Mapping[int, KMeansFit]) -> DataFrame:
-    """Per ``k`` and cluster: its centroid and ``size``, and the fit's ``n`` rows and ``inertia``."""
+    """Per ``k`` and cluster: its centroid and ``size``, and the fit's ``n`` and ``inertia``."""
     rows = [
         (k, cluster, *fit.model.centroids[cluster], fit.sizes.sum(), size, fit.inertia)
         for k, fit in fits.items()

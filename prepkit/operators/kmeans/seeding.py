@@ -1,8 +1,8 @@
 """Choosing the starting centroids.
 
 As in k-means||, Spark draws a few thousand weighted candidates and the start is chosen among those.
-The candidates form a coreset (Bachem, Lucic and Krause, 2018): their weighted inertia estimates that
-of the whole table, so many starts can be compared without scanning the table for each.
+The candidates form a coreset (Bachem, Lucic and Krause, 2018): their weighted inertia estimates
+that of the whole table, so many starts can be compared without scanning the table for each.
 """
 
 import math
@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import measure
+from prepkit.functions.columns import computed_once, measure, pick
 from prepkit.functions.draws import unit_draw
 from prepkit.functions.kernels import nearest
 from prepkit.operators.kmeans.model import KMeansFit, KMeansModel
@@ -37,16 +37,18 @@ class Candidates:
     def draw(
         cls, rows: DataFrame, keys: Sequence[str], guides: Sequence[KMeansFit], seed: int
     ) -> "Candidates":
-        """Draw half of the candidates evenly, and half by their share of the guides' inertia.
+        """Draw half of the candidates evenly from each guide's clusters, and half by distance.
 
-        The second half finds the few far-away rows that may deserve a cluster of their own.
+        The second half finds the few far-away rows that may deserve a cluster of their own, and
+        the first keeps those that already have one.
         """
         features = list(dict.fromkeys(name for fit in guides for name in fit.model.features))
-        shares = [fit.model.squared_distance() / fit.inertia for fit in guides if fit.inertia]
-        share = sum(shares, F.lit(0.0)) / len(guides) + 1 / int(guides[0].sizes.sum())
+        # Of several guides on the same features, the closest fit knows best what is still missed.
+        closest = {fit.model.features: fit for fit in sorted(guides, key=lambda fit: -fit.inertia)}
+        share = sum(map(_importance, closest.values())) / len(closest)
         drawn = (
             rows.select(
-                F.least(share * (CANDIDATES / 2), F.lit(1.0)).alias("chance"),
+                computed_once(F.least(share * CANDIDATES, F.lit(1.0))).alias("chance"),
                 unit_draw(keys, seed, "kmeans").alias("draw"),
                 *(measure(name).alias(f"x{i}") for i, name in enumerate(features)),
             )
@@ -100,3 +102,10 @@ class Candidates:
             totals = [np.bincount(label, axis * self.weights, len(centroids)) for axis in points]
             centroids = np.divide(totals, mass, out=centroids.T.copy(), where=mass > 0).T
         return inertia, centroids
+
+
+def _importance(fit: KMeansFit) -> Column:
+    """How much a row matters to a fit; the shares of all rows add up to about 1."""
+    even = (1 / np.maximum(fit.sizes, 1) / len(fit.sizes)).tolist()
+    in_cluster = pick(even, fit.model.cluster(), "double")
+    return (in_cluster + fit.model.squared_distance() / fit.inertia) / 2

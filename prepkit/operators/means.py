@@ -47,7 +47,7 @@ def _groups_and_overall(df: DataFrame, column: str, by: Sequence[str]) -> DataFr
 
 
 def mean_intervals(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """The numbers of a bar chart: each group's mean with a normal 95% interval, and the baseline."""
+    """The numbers of a bar chart: group means with normal 95% intervals, and the baseline."""
     mean, margin = F.col("mean"), _Z_95 * F.col("standard_error")
     return _groups_and_overall(df, column, by).select(
         *quoted(by),
@@ -112,7 +112,8 @@ def one_way_anova(
         F.sum("squares").alias("within"),
     )
     f = F.try_divide(F.col("between") * (n - num_groups), F.col("within") * (num_groups - 1))
-    tests = local_table(df.sparkSession, product(factors, measures), "factor string, measure string")
+    names = product(factors, measures)
+    tests = local_table(df.sparkSession, names, "factor string, measure string")
     found = with_all_keys(totals, tests, tests.columns, zero=["n", "num_groups"]).select(
         *tests.columns, n, num_groups, f.alias("f_statistic")
     )

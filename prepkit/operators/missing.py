@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import (
+    computed_once,
     float_columns,
     other_columns,
     pick,
@@ -33,7 +34,8 @@ def _values_sql(df: DataFrame, columns: Iterable[str]) -> list[str]:
 def _combine(terms: list[str], operator: str) -> str:
     """Joins in pairs, which keeps the expression shallow enough for thousands of columns."""
     while len(terms) > 1:
-        terms = ["(" + f" {operator} ".join(terms[i : i + 2]) + ")" for i in range(0, len(terms), 2)]
+        pairs = [terms[i : i + 2] for i in range(0, len(terms), 2)]
+        terms = ["(" + f" {operator} ".join(pair) + ")" for pair in pairs]
     return terms[0]
 
 
@@ -49,8 +51,9 @@ def normalize_missing(df: DataFrame, *, empty_text: bool = False) -> DataFrame:
 
 def values_present(df: DataFrame, columns: Sequence[str]) -> Column:
     """How many of ``columns`` are filled in a row of ``df``."""
-    flags = [f"int({value} IS NOT NULL)" for value in _values_sql(df, columns)]
-    return F.expr(_combine(flags or ["0"], "+"))
+    # Doubles add up without an overflow check at every step.
+    flags = [f"double({value} IS NOT NULL)" for value in _values_sql(df, columns)]
+    return F.expr(f"int({_combine(flags or ['0'], '+')})")
 
 
 def _fill_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -82,6 +85,14 @@ class FillCounts:
         rows, filled = _fill_counts(df, columns).first()
         return cls(rows, dict(zip(columns, filled)))
 
+    @classmethod
+    def fit_by(
+        cls, df: DataFrame, columns: Sequence[str], kind: Column
+    ) -> dict[object, "FillCounts"]:
+        """The counts for each ``kind`` of row, an expression with a small, fixed set of values."""
+        kinds = _fill_counts(df.withColumn("_kind", computed_once(kind)), columns, ["_kind"])
+        return {key: cls(rows, dict(zip(columns, filled))) for key, rows, filled in kinds.collect()}
+
     def dense_columns(self, share: float = COLUMN_SHARE) -> list[str]:
         """The columns that are filled in at least ``share`` of the rows, in table order."""
         needed = required_count(share, self.rows)
@@ -122,15 +133,13 @@ def drop_sparse_rows(
     df: DataFrame, share: float = ROW_SHARE, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Keep the rows that have at least ``share`` of the columns besides ``keys`` filled."""
-    # The test is generated as a column so that the optimizer does not track it as a constraint: it
-    # would list a variant for each subset of the columns that are renamed or recomputed later.
-    is_dense = F.explode(F.array(is_dense_row(df, other_columns(df, keys), share)))
+    is_dense = computed_once(is_dense_row(df, other_columns(df, keys), share))
     return df.withColumn("_is_dense", is_dense).where("_is_dense").drop("_is_dense")
 
 
 @dataclass(frozen=True)
 class DensePart:
-    """What :func:`drop_sparse` keeps: ``rows``, still with all their columns, and which are dense."""
+    """What :func:`drop_sparse` keeps: ``rows``, still with all columns, and which are dense."""
 
     rows: DataFrame
     dense_columns: Sequence[str]

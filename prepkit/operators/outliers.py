@@ -164,7 +164,7 @@ def group_fence_report(
 
 
 def box_stats(df: DataFrame, column: str, by: Sequence[str], k: float = TUKEY_K) -> DataFrame:
-    """Per group, the numbers of a box plot. Whiskers end at the furthest values within the fences."""
+    """Per group, the numbers of a box plot. Whiskers end at the last values within the fences."""
     inside = F.when(F.isnull("side"), measure(column))
     return (
         with_group_fences(df, column, by, k, quartiles=QUARTILES)

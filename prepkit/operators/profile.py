@@ -10,6 +10,7 @@ from prepkit.functions.pooling import pooled_mean, pooled_std
 from prepkit.operators.binning import EqualWidthBins
 from prepkit.operators.joins import GroupFacts
 from prepkit.operators.missing import (
+    FillCounts,
     complete_cases,
     filled_by_column,
     normalize_missing,
@@ -23,8 +24,9 @@ from prepkit.operators.reshape import (
     stack_measures,
     stack_tables,
 )
-from prepkit.workspace import materialize
+from prepkit.workspace import local_table, materialize
 
+_PROFILE_SCHEMA = "section string, column_name string, item string, value double"
 _MISSING = "num_rows - non_null"
 # Rounding in the merge of partial results must not give a constant column a spread.
 _STD = "if(n > 1 AND min_value = max_value, 0D, std) AS std"
@@ -82,7 +84,8 @@ def null_rate_by_group(df: DataFrame, by: Sequence[str], keys: Sequence[str] = (
     )
 
 
-def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column, from one scan: counts, mean, sample standard deviation and extremes."""
     found = (
         stack_measures(df, columns)
         .groupBy("position")
@@ -95,12 +98,7 @@ def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    return one_row_per_column(found, columns, zero=["n", "num_missing"])
-
-
-def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column, from one scan: counts, mean, sample standard deviation and extremes."""
-    return _moments_report(_moments(df, columns))
+    return _moments_report(one_row_per_column(found, columns, zero=["n", "num_missing"]))
 
 
 def pool_column_moments(parts: DataFrame) -> DataFrame:
@@ -125,11 +123,9 @@ def _moments_report(moments: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    quartiles_per_column = F.broadcast(column_quantiles(df, columns).drop("n"))
-    return (
-        _moments(df, columns)
-        .join(quartiles_per_column, "position", "left")
-        .selectExpr("column_name", "n", "mean", _STD, "min_value", "q1", "median", "q3", "max_value")
+    found = column_quantiles(df, columns, with_moments=True)
+    return one_row_per_column(found, columns, zero=["n"]).selectExpr(
+        "column_name", "n", "mean", _STD, "min_value", "q1", "median", "q3", "max_value"
     )
 
 
@@ -173,17 +169,7 @@ def summarize(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``describe`` and ``bins`` for numeric columns, and ``value_counts`` for text columns.
     """
     numbers, texts = numeric_columns(df, keys), text_columns(df, keys)
-    sections = [
-        filled_by_column(df, other_columns(df, keys)).selectExpr(
-            "column_name",
-            f"""stack(3,
-                'info', 'non_null', double(non_null),
-                'nulls_by_col', 'num', double({_MISSING}),
-                'nulls_by_col', 'percent', try_divide(100D * ({_MISSING}), num_rows)
-            ) AS (section, item, value)""",
-        ),
-        _section(nulls_by_row(df, keys), "nulls_by_row", "num_cols_missing", column_name="'*'"),
-    ]
+    sections = _missing_sections(df, other_columns(df, keys))
     if numbers:
         sections += _numeric_sections(df, numbers)
     if texts:
@@ -191,6 +177,24 @@ def summarize(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return stack_tables(*sections).select("section", "column_name", "item", "value")
 
 
+def _missing_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """Counting each column per degree of row completeness gives both views from one scan."""
+    by_completeness = FillCounts.fit_by(df, columns, values_present(df, columns))
+    rows = sum(counts.rows for counts in by_completeness.values())
+    items = [
+        ("nulls_by_row", "*", str(len(columns) - present), counts.rows)
+        for present, counts in by_completeness.items()
+    ]
+    for name in columns:
+        missing = rows - sum(counts.filled[name] for counts in by_completeness.values())
+        items += [
+            ("info", name, "non_null", rows - missing),
+            ("nulls_by_col", name, "num", missing),
+            ("nulls_by_col", name, "percent", 100 * missing / rows if rows else None),
+        ]
+    return [local_table(df.sparkSession, items, _PROFILE_SCHEMA)]
+
+
 def _numeric_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
     described = GroupFacts.compute(describe(df, columns), ["column_name"]).table
     extremes = described.where("n > 0").select("column_name", "min_value", "max_value").collect()
@@ -206,12 +210,10 @@ def _numeric_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
     return [statistics, _section(bins.counts(df), "bins", "bin")]
 
 
-def _section(
-    counts: DataFrame, name: str, item: str, column_name: str = "column_name"
-) -> DataFrame:
+def _section(counts: DataFrame, name: str, item: str) -> DataFrame:
     return counts.selectExpr(
         f"'{name}' AS section",
-        f"{column_name} AS column_name",
+        "column_name",
         f"string({item}) AS item",
         "double(num_rows) AS value",
     )

@@ -2,18 +2,17 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one task. Here a first scan counts
 the values in narrow cells, and the running total of those counts shows which cells hold the wanted
-ranks. Each further scan splits only those cells, until they hold one distinct value each. Two scans
-are enough for tens of millions of rows and three or four for a trillion; only counts are shuffled.
-
-With a ``rank_error``, the search stops as soon as the cells are that small a share of their group.
+ranks. Each further scan splits only those cells, until they hold one distinct value each. That
+takes two or three scans for millions of rows and about four for a trillion; only counts are
+shuffled. With a ``rank_error``, it stops once the cells are that small a share of their group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.cells import cell_summary, linear_cell, magnitude_cell
+from prepkit.functions.cells import cell_summary, linear_cell_sql, magnitude_cell
 from prepkit.functions.columns import double_sql, measure_sql, pick, quote, quoted
 from prepkit.operators.joins import GroupFacts
 from prepkit.operators.missing import complete_cases
@@ -25,8 +24,8 @@ OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 # A cell with at most this many rows is split into its distinct values, a larger one into ranges.
 LISTABLE_ROWS = 200_000
 RANGES_PER_CELL = 16_384
-# A table has few columns but may have many groups, which therefore start with wider cells.
-_COLUMN_RESOLUTION = 512
+# The columns of a table share one budget of cells. Groups may be many, so theirs start wide.
+_TABLE_RESOLUTION = 8_192
 _GROUP_RESOLUTION = 64
 
 
@@ -43,13 +42,15 @@ def group_quantiles(
     interpolated. With a ``rank_error`` it is one of the group's own values instead, at most
     ``rank_error * n + 1`` positions away from ``p * n``, whatever the order of the rows.
     """
-    values = complete_cases(df, [*by, column]).selectExpr(
-        *quoted(by), f"{measure_sql(column)} AS value"
-    )
     groups = [f"_group_{index}" for index in range(len(by))]
-    values = values.toDF(*groups, "value")
-    search = _RankSearch(groups, probabilities, rank_error)
-    return search.run(values, lambda _: values, _GROUP_RESOLUTION).toDF(*by, "n", *probabilities)
+    values = (
+        complete_cases(df, [*by, column])
+        .selectExpr(*quoted(by), measure_sql(column))
+        .toDF(*groups, "value")
+    )
+    cells = values.groupBy(*groups, magnitude_cell(_GROUP_RESOLUTION)).agg(*cell_summary())
+    found = _RankSearch(groups, probabilities, rank_error).run(cells, lambda _: values)
+    return found.toDF(*by, "n", *probabilities)
 
 
 def column_quantiles(
@@ -57,17 +58,39 @@ def column_quantiles(
     columns: Sequence[str],
     probabilities: Mapping[str, float] = QUARTILES,
     rank_error: float = 0.0,
+    *,
+    with_moments: bool = False,
 ) -> DataFrame:
-    """:func:`group_quantiles` for many columns in shared scans, by ``position`` in ``columns``."""
+    """:func:`group_quantiles` for many columns in shared scans, by ``position`` in ``columns``.
 
-    def unsettled_columns(cells: DataFrame) -> DataFrame:
+    ``with_moments`` adds ``mean``, ``std``, ``min_value`` and ``max_value`` without another scan.
+    """
+
+    def values_of(cells: DataFrame) -> DataFrame:
         positions = sorted({row["position"] for row in cells.select("position").collect()})
-        values = stack_measures(df, [columns[position] for position in positions])
-        return values.withColumn("position", pick(positions, "position", "int"))
+        unsettled = stack_measures(df, [columns[position] for position in positions])
+        return unsettled.withColumn("position", pick(positions, "position", "int"))
 
+    resolution = max(_TABLE_RESOLUTION // max(len(columns), 1), _GROUP_RESOLUTION)
     values = stack_measures(df, columns).where("value IS NOT NULL")
+    cells = values.groupBy("position", magnitude_cell(resolution))
     search = _RankSearch(["position"], probabilities, rank_error)
-    return search.run(values, unsettled_columns, _COLUMN_RESOLUTION)
+    if not with_moments:
+        return search.run(cells.agg(*cell_summary()), values_of)
+    spread = [F.avg("value").alias("centre"), F.var_pop("value").alias("variance")]
+    column = "OVER (PARTITION BY position)"
+    squares = f"sum(rows * (variance + pow(centre - mean, 2))) {column}"
+    described = (
+        cells.agg(*cell_summary(), *spread)
+        .selectExpr("*", f"sum(rows * centre) {column} / sum(rows) {column} AS mean")
+        .selectExpr(
+            "*",
+            f"sqrt(try_divide({squares}, sum(rows) {column} - 1)) AS std",
+            f"min(low) {column} AS min_value",
+            f"max(high) {column} AS max_value",
+        )
+    )
+    return search.run(described, values_of, keep=["mean", "std", "min_value", "max_value"])
 
 
 def fit_quantiles(
@@ -83,64 +106,68 @@ class _RankSearch:
     """Narrows down the cells that hold the wanted ranks of each group.
 
     A cell has its group's size ``n``, the rank ``start`` (from 0) of its ``low`` value, its number
-    of ``rows`` and its ``high`` value.
+    of ``rows`` and its ``high`` value. At most two cells per group and quantile are followed.
     """
 
     def __init__(self, by: list[str], probabilities: Mapping[str, float], rank_error: float):
-        if not all(0 <= p <= 1 for p in probabilities.values()):
-            raise ValueError("probabilities must lie between 0 and 1")
+        if not by or not all(0 <= p <= 1 for p in probabilities.values()):
+            raise ValueError("quantiles need a group column, and probabilities between 0 and 1")
         self.by = by
-        self.is_open = f"low < high AND rows > greatest(1, n * {double_sql(rank_error)})"
-        whole = "floor" if rank_error else ""
+        self.is_open = f"low < high AND rows > n * {double_sql(rank_error)}"
+        rounding = "floor" if rank_error else ""
         self.ranks = {
-            name: f"{whole}((n - 1) * {double_sql(p)})" for name, p in probabilities.items()
+            name: f"{rounding}((n - 1) * {double_sql(p)})" for name, p in probabilities.items()
         }
 
     def run(
-        self, values: DataFrame, values_for: Callable[[DataFrame], DataFrame], resolution: int
+        self,
+        histogram: DataFrame,
+        values_of: Callable[[DataFrame], DataFrame],
+        keep: Sequence[str] = (),
     ) -> DataFrame:
-        """``values_for(cells)`` gives ``values`` again, at least for the groups of ``cells``."""
-        cells = self._first_cells(values, resolution)
-        while True:
-            known = GroupFacts.compute(cells, self.by)
-            unsettled = known.where(self.is_open)
-            if unsettled.table.isEmpty():
-                return self._interpolate(known.table)
-            finer = self._split(unsettled.attach_to(values_for(unsettled.table)))
-            cells = known.table.where(f"NOT ({self.is_open})").unionByName(finer)
+        """The quantiles, and the per-group columns of the ``histogram`` that ``keep`` names.
+
+        ``values_of(cells)`` must give the counted values again, at least for the cells' groups.
+        """
+        size = f"sum(rows) OVER (PARTITION BY {', '.join(self.by)}) AS n"
+        wanted = self._wanted(histogram.selectExpr("*", size, "0L AS start"), self.by, keep)
+        first = known = GroupFacts.compute(wanted, self.by)
+        cells = known.table
+        while not (unsettled := known.where(self.is_open)).table.isEmpty():
+            finer = self._split(unsettled.attach_to(values_of(unsettled.table)))
+            cells = finer.unionByName(known.table.where(f"NOT ({self.is_open})").drop(*keep))
             if unsettled.table.where(f"rows > {LISTABLE_ROWS}").isEmpty():
-                return self._interpolate(cells)
-
-    def _first_cells(self, values: DataFrame, resolution: int) -> DataFrame:
-        value = F.col("value")
-        cells = values.groupBy(*self.by, magnitude_cell(value, resolution).alias("cell"))
-        size = F.sum("rows").over(Window.partitionBy(*self.by))
-        return self._wanted(cells.agg(*cell_summary(value)).withColumn("n", size), F.lit(0), [])
+                break
+            known = GroupFacts.compute(cells, self.by)
+            cells = known.table
+        if keep:
+            cells = cells.unionByName(first.table, allowMissingColumns=True)
+        return self._interpolate(cells, keep)
 
     def _split(self, values_with_cells: DataFrame) -> DataFrame:
-        value = F.col("value")
-        part = F.when(F.col("rows") <= LISTABLE_ROWS, value).otherwise(
-            linear_cell(value, F.col("low"), F.col("high"), RANGES_PER_CELL)
-        )
+        narrower = linear_cell_sql("low", "high", RANGES_PER_CELL)
+        part = F.expr(f"if(rows <= {LISTABLE_ROWS}, value, {narrower})")
         parts = (
-            values_with_cells.where("value BETWEEN low AND high")
-            .groupBy(*self.by, "n", "start", part.alias("cell"))
-            .agg(*cell_summary(value))
+            values_with_cells.where("value >= low AND value <= high")
+            .groupBy(*self.by, "n", "start", part)
+            .agg(*cell_summary())
         )
-        return self._wanted(parts, F.col("start"), ["start"])
+        return self._wanted(parts, [*self.by, "start"])
 
-    def _wanted(self, cells: DataFrame, offset: Column, parent: list[str]) -> DataFrame:
-        """Rank the cells within their group and ``parent`` cell, and keep those that matter."""
-        running = F.sum("rows").over(Window.partitionBy(*self.by, *parent).orderBy("low"))
-        start = (offset + running - F.col("rows")).alias("start")
-        holds = [f"({r} > start - 1 AND {r} < start + rows)" for r in self.ranks.values()]
-        return cells.select(*self.by, "n", start, "rows", "low", "high").where(" OR ".join(holds))
+    def _wanted(self, cells: DataFrame, parent: list[str], keep: Sequence[str] = ()) -> DataFrame:
+        """Rank the cells from the ``start`` of their ``parent``, and keep those that matter."""
+        running = f"sum(rows) OVER (PARTITION BY {', '.join(parent)} ORDER BY low)"
+        start = f"start + {running} - rows AS start"
+        holds = [f"({rank} > start - 1 AND {rank} < start + rows)" for rank in self.ranks.values()]
+        ranked = cells.selectExpr(*self.by, "n", start, "rows", "low", "high", *keep)
+        return ranked.where(" OR ".join(holds))
 
-    def _interpolate(self, cells: DataFrame) -> DataFrame:
+    def _interpolate(self, cells: DataFrame, keep: Sequence[str]) -> DataFrame:
         quantiles = []
         for name, rank in self.ranks.items():
             below = f"max(low) FILTER (WHERE start <= floor({rank}))"
             above = f"max(low) FILTER (WHERE start <= ceil({rank}))"
             between = f"{below} + ({above} - {below}) * ({rank} - floor({rank}))"
             quantiles.append(F.expr(f"{between} AS {quote(name)}"))
-        return cells.groupBy(*self.by, "n").agg(*quantiles)
+        kept = [F.max(name).alias(name) for name in keep]
+        return cells.groupBy(*self.by, "n").agg(*quantiles, *kept)

@@ -1,13 +1,12 @@
 """Picking and numbering the rows of each key, without ever gathering a large key in one task."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import col, other_columns, quoted
-from prepkit.operators.joins import HotKeys, skew_join
+from prepkit.functions.columns import col, quoted
+from prepkit.operators.joins import HotKeys
 from prepkit.operators.missing import complete_cases
 from prepkit.workspace import materialize
 
@@ -22,37 +21,40 @@ def latest_per_key(
 ) -> DataFrame:
     """All rows at their key's greatest ``time``, ties included; missing keys and times never count.
 
-    ``count_as`` names a further column with the number of rows kept for the key. The maximum is
-    aggregated and joined back, as a ranking window would send all rows of a key to one task.
+    ``count_as`` names a further column with the number of rows kept for the key. Ordinary keys go
+    through one window. The rows of hot keys are not shuffled at all: their few maxima are
+    aggregated and broadcast back. Pass ``hot`` to reuse an earlier probe of the same ``keys``.
     """
     dated = complete_cases(df, [*keys, time])
-    newest = F.max(col(time)).alias(time)
-    if count_as:
-        per_time = dated.groupBy(*quoted([*keys, time])).agg(F.count("*").alias("_rows"))
-        ties = F.max_by("_rows", col(time)).alias(count_as)
-        latest = per_time.groupBy(*quoted(keys)).agg(newest, ties)
-    else:
-        latest = dated.groupBy(*quoted(keys)).agg(newest)
     hot = HotKeys.find(dated, keys) if hot is None else hot
-    kept = skew_join(dated, latest, [*keys, time], hot=hot)
-    return kept.selectExpr(*quoted([*df.columns, *other_columns(latest, df.columns)]))
-
-
-def one_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Literal["first", "last"]
-) -> DataFrame:
-    """The one row of each key that comes first or last by the ``order`` columns (nulls first).
-
-    Each task passes on only its best row per key. Rows with a missing key are left out.
-    """
-    best = {"first": F.min_by, "last": F.max_by}[keep]
-    row = F.expr(f"struct({', '.join(quoted(df.columns))})")
-    return (
-        complete_cases(df, keys)
-        .groupBy(*quoted(keys))
-        .agg(best(row, F.struct(*quoted(order))).alias("_row"))
-        .select("_row.*")
+    per_key = Window.partitionBy(*quoted(keys))
+    latest = (
+        dated.where(~hot.holds_row())
+        .withColumn("_rank", F.rank().over(per_key.orderBy(col(time).desc())))
+        .where("_rank = 1")
+        .drop("_rank")
+        .withColumn("_ties", F.count("*").over(per_key))
     )
+    if hot:
+        crowded = dated.where(hot.holds_row())
+        maxima = (
+            crowded.groupBy(*quoted([*keys, time]))
+            .agg(F.count("*").alias("_ties"))
+            .groupBy(*quoted(keys))
+            .agg(F.max(col(time)).alias(time), F.max_by("_ties", col(time)).alias("_ties"))
+        )
+        latest = latest.unionByName(crowded.join(F.broadcast(maxima), [*keys, time]))
+    return latest.withColumnRenamed("_ties", count_as) if count_as else latest.drop("_ties")
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The one row of each key that comes first in ``order``; rows with a missing key are left out.
+
+    Spark applies a limit on a window before the shuffle too, so each task passes on at most one row
+    per key, however many the key has.
+    """
+    place = F.row_number().over(Window.partitionBy(*quoted(keys)).orderBy(*order))
+    return complete_cases(df, keys).withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -6,14 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import (
-    measure,
-    measure_sql,
-    other_columns,
-    quote,
-    quoted,
-    require_columns,
-)
+from prepkit.functions.columns import measure, other_columns, quote, quoted, require_columns
 from prepkit.functions.features import plain_decimal_text
 from prepkit.workspace import local_table
 
@@ -52,8 +45,9 @@ def stack_measures(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     Grouping by position handles any number of columns in one scan with one small aggregate, where
     an aggregate per column would soon be too wide for whole-stage code generation.
     """
-    cells = f"CAST(array({', '.join(map(measure_sql, columns))}) AS array<double>)"
-    return df.selectExpr(*quoted(keep), f"posexplode({cells}) AS (position, value)")
+    cells = ", ".join(f"double({name})" for name in quoted(columns))
+    stacked = df.selectExpr(*quoted(keep), f"posexplode(array({cells})) AS (position, value)")
+    return stacked.withColumn("value", measure("value"))
 
 
 def stack_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -28,9 +28,7 @@ VALIDATE_SHARE = 0.3
 BITS_PER_SCAN = 11
 
 
-def sample_rows(
-    df: DataFrame, n: int, keys: Sequence[str], seed: int = DEFAULT_SEED
-) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if there are fewer: those that draw lowest."""
     draw = unit_draw(keys, seed, "sample")
     # Without this filter every partition would send ``n`` candidates to one task. It passes so many
@@ -47,7 +45,7 @@ def scatter_sample(
     n: int = CHART_POINTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Points for a scatter chart per ``feature``: its value ``x`` in the same ``n`` sampled rows."""
+    """Points for a scatter chart per ``feature``: its value ``x`` in the same ``n`` random rows."""
     points = stack_measures(sample_rows(df, n, keys, seed), features, keep=[*keys, *keep])
     return points.select(
         *quoted(keys),
@@ -120,7 +118,8 @@ def exact_split(
     test = math.ceil(Fraction(str(test_share)) * n)
     validate = math.ceil(Fraction(str(validate_share)) * (n - test))
     cuts = _draws_at(draws, top, [rank for rank in (test, test + validate) if rank])
-    label = F.when(draw <= cuts.get(test), "test").when(draw <= cuts.get(test + validate), "validate")
+    last_test, last_validate = cuts.get(test), cuts.get(test + validate)
+    label = F.when(draw <= last_test, "test").when(draw <= last_validate, "validate")
     return Split(df.withColumn("split", label.otherwise("train")))
 
 

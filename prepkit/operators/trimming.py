@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.cells import cell_summary, magnitude_cell
+from prepkit.functions.cells import cell_summary, linear_cell_sql, magnitude_cell
 from prepkit.functions.columns import double_sql, measure
 from prepkit.operators.outliers import TUKEY_K, fence_pair
 from prepkit.workspace import local_table
@@ -45,7 +45,7 @@ def trim_until_stable(df: DataFrame, column: str, k: float = TUKEY_K) -> StableT
     """Trim the rows that have a value in ``column``. A removed row never returns."""
     value = measure(column)
     values = df.select(value.alias("value")).where("value IS NOT NULL")
-    histogram = _Histogram.count(values, magnitude_cell(F.col("value"), _RESOLUTION))
+    histogram = _Histogram.count(values, magnitude_cell(_RESOLUTION))
     steps = _trim_steps(histogram, k)
     while histogram.guessed:
         histogram = histogram.refined(values)
@@ -73,7 +73,7 @@ class _Histogram:
 
     @classmethod
     def count(cls, values: DataFrame, *cell: Column) -> "_Histogram":
-        summary = values.groupBy(*cell).agg(*cell_summary(F.col("value")))
+        summary = values.groupBy(*cell).agg(*cell_summary())
         return cls(*(part.to_numpy() for part in summary.select("rows", "low", "high").toArrow()))
 
     def refined(self, values: DataFrame) -> "_Histogram":
@@ -82,7 +82,7 @@ class _Histogram:
         parents, parts = [], []
         for cell in cells:
             low, high = double_sql(self.low[cell]), double_sql(self.high[cell])
-            part = f"floor((value - {low}) / ({high} - {low}) * {PARTS_PER_CELL})"
+            part = linear_cell_sql(low, high, PARTS_PER_CELL)
             case = f"WHEN value >= {low} AND value <= {high} THEN"
             parents.append(f"{case} {cell}")
             parts.append(f"{case} {part if self.rows[cell] > PARTS_PER_CELL else 'value'}")

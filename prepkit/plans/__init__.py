@@ -1,6 +1,6 @@
 """Batch jobs and reports on the property, customer and flower tables.
 
-Every public job takes ``(spark, data_dir)``. One that answers a single question returns a DataFrame.
+Every job takes ``(spark, data_dir)``. One that answers a single question returns a DataFrame.
 One named ``run_*`` returns a result whose ``tables()`` are all that the job delivers. The ``sql``
 folder states what the exact reports return as plain SQL, which the tests compare them with.
 """

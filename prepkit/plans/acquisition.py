@@ -10,11 +10,19 @@ from prepkit.functions.features import in_year
 from prepkit.operators.duplicates import repeated_keys
 from prepkit.operators.joins import HotKeys, decode_codes, skew_join
 from prepkit.operators.missing import complete_cases, normalize_missing
-from prepkit.operators.ranking import latest_per_key, one_per_key
+from prepkit.operators.ranking import first_per_key, latest_per_key
 from prepkit.operators.reshape import keyed_by
 from prepkit.plans.homes import LOOKUP_TABLES, SALE_YEAR, is_single_family, lookups
 from prepkit.sources import files
-from prepkit.sources.catalog import PROPERTIES, SCHEMAS, TRANSACTIONS, ddl, read_table, table_path
+from prepkit.sources.catalog import (
+    PROPERTIES,
+    SCHEMAS,
+    TRANSACTIONS,
+    ddl,
+    read_table,
+    scan_table,
+    table_path,
+)
 from prepkit.sources.snapshot import Snapshot
 from prepkit.workspace import application_folder
 
@@ -45,7 +53,7 @@ def select_homes(spark: SparkSession, data_dir: str, year: int = SALE_YEAR) -> D
     # Land use is decoded first, as it thins out the wide records before they are shuffled.
     descriptions = lookups(spark, data_dir)
     homes = decode_codes(
-        read_table(spark, data_dir, PROPERTIES), {"landuse": descriptions.pop("landuse")}
+        scan_table(spark, data_dir, PROPERTIES), {"landuse": descriptions.pop("landuse")}
     ).where(is_single_family())
     sold = decode_codes(skew_join(last_sales, homes, ["parcelid"], hot=hot), descriptions)
     return normalize_missing(sold.selectExpr(*ACQUIRED_SCHEMA), empty_text=True)
@@ -74,20 +82,26 @@ def _default_snapshot_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{application_folder(spark)}/acquired-homes-{version}"
 
 
+def last_sale_per_parcel(sales: DataFrame) -> DataFrame:
+    """Each parcel's one last dated sale: by date, then by the highest ``transaction_id``."""
+    newest_first = [F.desc("transactiondate"), F.desc("transaction_id")]
+    return first_per_key(complete_cases(sales, ["transactiondate"]), ["parcelid"], newest_first)
+
+
+def first_record_per_parcel(records: DataFrame) -> DataFrame:
+    """Each parcel's property record with the lowest ``id``."""
+    return first_per_key(records, ["parcelid"], [F.asc("id")])
+
+
 def acquire_one_row_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per located parcel sold in the study year, of any land use, with all descriptions.
 
     It joins the parcel's first record that has coordinates to its last sale within that year.
     """
     sales = read_table(spark, data_dir, TRANSACTIONS, SALE_COLUMNS)
-    last_sale = one_per_key(
-        sales.where(in_year(F.col("transactiondate"), SALE_YEAR)),
-        ["parcelid"],
-        ["transactiondate", "transaction_id"],
-        keep="last",
-    )
-    located = complete_cases(read_table(spark, data_dir, PROPERTIES), ["latitude", "longitude"])
-    parcels = one_per_key(located, ["parcelid"], ["id"], keep="first").join(last_sale, "parcelid")
+    last_sales = last_sale_per_parcel(sales.where(in_year(F.col("transactiondate"), SALE_YEAR)))
+    located = complete_cases(scan_table(spark, data_dir, PROPERTIES), ["latitude", "longitude"])
+    parcels = normalize_missing(first_record_per_parcel(located)).join(last_sales, "parcelid")
     return decode_codes(keyed_by(parcels, ["id"]), lookups(spark, data_dir))
 
 
@@ -99,7 +113,7 @@ def latest_transaction_per_parcel(spark: SparkSession, data_dir: str) -> DataFra
 
 def decode_property_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven descriptions of every property record, and how many of its codes are unlisted."""
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = scan_table(spark, data_dir, PROPERTIES)
     decoded = decode_codes(roll, lookups(spark, data_dir), count_unknown_as="unknown_codes")
     return decoded.select("id", "parcelid", *LOOKUP_TABLES, "unknown_codes")
 

@@ -52,13 +52,14 @@ class CustomerData:
         rows = self.data.side_by_side()
         categories = [name for name in CATEGORIES if name in rows.columns]
         encoder = OneHotEncoder.fit(self.data.split.train, categories)
-        rows = rows.withColumns({f"{name}_indicator": encoder.indicator(name) for name in categories})
+        indicators = {f"{name}_indicator": encoder.indicator(name) for name in categories}
+        rows = rows.withColumns(indicators)
         dropped = [name for name in _OVERVIEW_TYPES if name not in rows.columns]
         blanks = {name: F.lit(None).cast(_OVERVIEW_TYPES[name]) for name in dropped}
         return rows.withColumns(blanks).selectExpr(*_OVERVIEW_TYPES)
 
     def tables(self) -> dict[str, DataFrame]:
-        """The profile, the excess statistics, and the raw and scaled sets with indicator columns."""
+        """The profile, the excess statistics, and the raw and scaled sets, one-hot encoded."""
         train = self.data.split.train
         encoder = OneHotEncoder.fit(train, text_columns(train))
         return {

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.operators.reshape import keyed_by
-from prepkit.sources.catalog import CUSTOMERS, PROPERTIES, SCHEMAS, ddl, read_table
+from prepkit.sources.catalog import CUSTOMERS, PROPERTIES, SCHEMAS, ddl, scan_table
 from prepkit.sources.csv import read_csv, write_csv
 from prepkit.workspace import scratch_folder
 
@@ -11,7 +11,7 @@ from prepkit.workspace import scratch_folder
 def export_table(spark: SparkSession, data_dir: str, name: str, folder: str | None) -> DataFrame:
     """Export a source table to ``folder``, in place of any earlier export there."""
     folder = folder or scratch_folder(spark, f"{name}-export")
-    write_csv(read_table(spark, data_dir, name), folder, replace=True)
+    write_csv(scan_table(spark, data_dir, name), folder, replace=True)
     return read_csv(spark, folder, ddl(SCHEMAS[name]))
 
 

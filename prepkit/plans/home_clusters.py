@@ -76,8 +76,7 @@ def error_by_location_cluster(
     roll = read_table(spark, data_dir, PROPERTIES, ["id", "parcelid", *_LOCATION])
     located = complete_cases(roll, _LOCATION)
     model = fit_kmeans(located, _LOCATION, k, ["id"], seed).model
-    homes = located.withColumn("cluster", model.cluster())
-    areas = error_by_home_group(spark, data_dir, homes, "cluster")
+    areas = error_by_home_group(spark, data_dir, model.assign(located), "cluster")
     return areas.withColumns(model.centroid_columns(F.col("cluster"))).select(
         "cluster", *model.centroid_names(), "num_properties", "n", "mean_logerror", "mean_abs_error"
     )

@@ -80,7 +80,7 @@ def merge_new_transactions(
     table_dir: str | None = None,
     first_load_end: date = FIRST_LOAD_END,
 ) -> DataFrame:
-    """Store the selection from the rows loaded before a date, merge in the rest, list the changes."""
+    """Store the selection from the earlier loads, merge in the later ones, list the changes."""
     sales = read_table(spark, data_dir, TRANSACTIONS)
     is_early = F.col("loaded_at") < F.lit(first_load_end).cast("timestamp_ntz")
     stored = LastSales.open(spark, table_dir or scratch_folder(spark, "last-sales"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepkit.functions.columns import measure
 from prepkit.operators.duplicates import drop_duplicates
 from prepkit.operators.missing import (
     DensePart,
@@ -13,15 +14,15 @@ from prepkit.operators.missing import (
 )
 from prepkit.plans.homes import DEFAULT_FILLS, MAIN_MEASURES
 from prepkit.plans.wrangling import COLUMN_SHARE
-from prepkit.sources.catalog import PROPERTIES, read_table
+from prepkit.sources.catalog import PROPERTIES, scan_table
 
 _CANDIDATE_PERCENTS = (50, 60, 64, 95)
 _MODEL_INPUTS = (*MAIN_MEASURES, "taxvaluedollarcnt", "structuretaxvaluedollarcnt")
 
 
 def run_roll_pruning(spark: SparkSession, data_dir: str) -> DensePart:
-    """Drop sparse columns and rows by the default shares; the result's ``table`` is what is left."""
-    return drop_sparse(read_table(spark, data_dir, PROPERTIES))
+    """Drop sparse columns and rows by the default shares; the result's ``table`` is the rest."""
+    return drop_sparse(scan_table(spark, data_dir, PROPERTIES))
 
 
 def drop_sparse_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def drop_sparse_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What four column thresholds would keep, to choose one for cleaning."""
-    return threshold_sweep(read_table(spark, data_dir, PROPERTIES), _CANDIDATE_PERCENTS)
+    return threshold_sweep(scan_table(spark, data_dir, PROPERTIES), _CANDIDATE_PERCENTS)
 
 
 def complete_case_loss_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +41,13 @@ def complete_case_loss_by_county(spark: SparkSession, data_dir: str) -> DataFram
     They are counted on all dense columns, on the model inputs, and on those after the default
     fills. A county that never reports one of the columns is wiped out.
     """
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = scan_table(spark, data_dir, PROPERTIES)
     required = {
         "complete_dense": FillCounts.fit(roll).dense_columns(COLUMN_SHARE),
         "complete_raw": _MODEL_INPUTS,
         "complete_filled": [name for name in _MODEL_INPUTS if name not in DEFAULT_FILLS],
     }
-    return roll.groupBy("fips").agg(
+    return roll.groupBy(measure("fips").alias("fips")).agg(
         F.count("*").alias("num_rows"),
         *(F.count_if(is_complete_row(roll, needs)).alias(name) for name, needs in required.items()),
     )
@@ -54,4 +55,4 @@ def complete_case_loss_by_county(spark: SparkSession, data_dir: str) -> DataFram
 
 def drop_duplicate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record for each set that differs only in the record id, with its number of copies."""
-    return drop_duplicates(read_table(spark, data_dir, PROPERTIES), "id", count_as="copies")
+    return drop_duplicates(scan_table(spark, data_dir, PROPERTIES), "id", count_as="copies")

@@ -10,7 +10,7 @@ from prepkit.operators.outliers import Fences, group_fence_report, group_outlier
 from prepkit.operators.trimming import StableTrim, trim_until_stable
 from prepkit.plans.homes import MAIN_MEASURES
 from prepkit.plans.roll_profile import RANK_ERROR
-from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_table
+from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_table, scan_table
 
 # The measures with long upper tails.
 _SKEWED = (
@@ -26,13 +26,13 @@ _SCREENED = tuple(sorted(name for name in MAIN_MEASURES if name != "poolcnt"))
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences of every measure, and how many values lie beyond them."""
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = scan_table(spark, data_dir, PROPERTIES)
     return Fences.fit(roll, float_columns(roll)).report(roll)
 
 
 def upper_outlier_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record, how far each skewed measure lies above its upper fence."""
-    roll = read_table(spark, data_dir, PROPERTIES, ["id", *_SKEWED])
+    roll = scan_table(spark, data_dir, PROPERTIES, ["id", *_SKEWED])
     return Fences.fit(roll, _SKEWED).add_upper_excess(roll).drop(*_SKEWED)
 
 
@@ -54,7 +54,7 @@ class Screening:
 
 def run_outlier_screening(spark: SparkSession, data_dir: str) -> Screening:
     """Fit fences on the main measures of the roll."""
-    roll = read_table(spark, data_dir, PROPERTIES, ["id", *_SCREENED])
+    roll = scan_table(spark, data_dir, PROPERTIES, ["id", *_SCREENED])
     return Screening(roll, Fences.fit(roll, _SCREENED))
 
 
@@ -65,7 +65,7 @@ def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The homes whose assessed value is an outlier within their own zip."""
-    roll = read_table(spark, data_dir, PROPERTIES, ["id", "regionidzip", "taxvaluedollarcnt"])
+    roll = scan_table(spark, data_dir, PROPERTIES, ["id", "regionidzip", "taxvaluedollarcnt"])
     outliers = group_outliers(roll, "taxvaluedollarcnt", ["regionidzip"])
     return outliers.select(*roll.columns, "lower_fence", "upper_fence", "side")
 

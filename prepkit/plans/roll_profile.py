@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prepkit.functions.columns import numeric_columns, text_columns
 from prepkit.operators import binning, profile
 from prepkit.plans.homes import MAIN_MEASURES
-from prepkit.sources.catalog import PROPERTIES, read_table
+from prepkit.sources.catalog import PROPERTIES, scan_table
 
 _IDENTIFIERS = ("id", "parcelid")
 RANK_ERROR = 0.001
@@ -13,54 +13,54 @@ RANK_ERROR = 0.001
 
 def summarize_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full profile in one report: fill counts, statistics, nulls, frequencies and bins."""
-    return profile.summarize(read_table(spark, data_dir, PROPERTIES), keys=["id"])
+    return profile.summarize(scan_table(spark, data_dir, PROPERTIES), keys=["id"])
 
 
 def property_schema_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's position, type and number of values."""
-    return profile.schema_info(read_table(spark, data_dir, PROPERTIES))
+    return profile.schema_info(scan_table(spark, data_dir, PROPERTIES))
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of every numeric column."""
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = scan_table(spark, data_dir, PROPERTIES)
     return profile.describe(roll, numeric_columns(roll, _IDENTIFIERS))
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of every numeric column to within 0.1% of its rows, in fewer scans."""
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = scan_table(spark, data_dir, PROPERTIES)
     columns = numeric_columns(roll, _IDENTIFIERS)
     return profile.estimate_percentiles(roll, columns, [25, 50, 75], RANK_ERROR)
 
 
 def text_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of each text column, counted and ranked by frequency."""
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = scan_table(spark, data_dir, PROPERTIES)
     return profile.value_counts(roll, text_columns(roll))
 
 
 def numeric_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column counted in ten equal-width, right-closed bins."""
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = scan_table(spark, data_dir, PROPERTIES)
     return binning.binned_counts(roll, numeric_columns(roll, _IDENTIFIERS))
 
 
 def property_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-bin histograms of the main measures."""
-    return binning.histograms(read_table(spark, data_dir, PROPERTIES, MAIN_MEASURES), MAIN_MEASURES)
+    return binning.histograms(scan_table(spark, data_dir, PROPERTIES, MAIN_MEASURES), MAIN_MEASURES)
 
 
 def nulls_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each column lacks."""
-    return profile.nulls_by_column(read_table(spark, data_dir, PROPERTIES))
+    return profile.nulls_by_column(scan_table(spark, data_dir, PROPERTIES))
 
 
 def nulls_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records lack how many values."""
-    return profile.nulls_by_row(read_table(spark, data_dir, PROPERTIES), keys=["id"])
+    return profile.nulls_by_row(scan_table(spark, data_dir, PROPERTIES), keys=["id"])
 
 
 def null_rate_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's missing share per county, which exposes fields that a county never reports."""
-    return profile.null_rate_by_group(read_table(spark, data_dir, PROPERTIES), ["fips"], ["id"])
+    return profile.null_rate_by_group(scan_table(spark, data_dir, PROPERTIES), ["fips"], ["id"])

@@ -78,7 +78,7 @@ class ScalingComparison:
     assignments: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
-        """The assignments, how the two clusterings overlap, and the means of each one's clusters."""
+        """The assignments, how the two clusterings overlap, and the means of their clusters."""
         overlap = self.assignments.groupBy("cluster_raw", "cluster_scaled")
         return {
             "assignments": self.assignments,

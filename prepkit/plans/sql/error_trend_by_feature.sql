@@ -11,6 +11,7 @@ lines AS (
 SELECT feature, count(x) AS n, slope, intercept, r_squared,
     sqrt(sum((y - intercept - slope * x) ** 2) / (n - 2) / sxx) AS slope_se
 FROM unnest(['bedroomcnt', 'bathroomcnt', 'calculatedfinishedsquarefeet', 'garagetotalsqft',
-             'taxamount', 'latitude', 'longitude', 'lotsizesquarefeet', 'age', 'logerror']) f(feature)
+             'taxamount', 'latitude', 'longitude', 'lotsizesquarefeet', 'age',
+             'logerror']) f(feature)
 LEFT JOIN points USING (feature) LEFT JOIN lines USING (feature)
 GROUP BY feature, slope, intercept, r_squared, sxx

@@ -11,7 +11,8 @@ deviations AS (
     FROM complete UNPIVOT (value FOR subject IN (abs_error, logerror))
     WINDOW same AS (PARTITION BY subject, county)),
 anova AS (
-    SELECT subject, count(value) AS n, count(DISTINCT county) AS k, CASE WHEN k > 1 AND bool_or(varies)
+    SELECT subject, count(value) AS n, count(DISTINCT county) AS k,
+        CASE WHEN k > 1 AND bool_or(varies)
         THEN sum((own - overall) ** 2) / (k - 1) / (sum((value - own) ** 2) / (n - k)) END AS f
     FROM (VALUES ('abs_error'), ('logerror')) m(subject)
     LEFT JOIN deviations USING (subject) GROUP BY subject),

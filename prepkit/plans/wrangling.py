@@ -125,7 +125,7 @@ def run_property_job(
 def run_basic_property_job(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> ModelData:
-    """The plain recipe, without fills or derived features: prune, keep complete rows, split, scale."""
+    """The plain recipe, without fills or new features: prune, keep complete rows, split, scale."""
     pruned = drop_sparse(materialize(select_homes(spark, data_dir)), COLUMN_SHARE).table
     require_columns(pruned, _BASIC_REPORT, "the plain recipe")
     complete = complete_cases(drop_columns(pruned, _BASIC_DROPPED, strict=False))
@@ -166,12 +166,15 @@ class AcquisitionAudit:
             F.when(is_kept, F.col("surviving")).alias("non_null_after"),
         )
 
+    def rows_per_fips(self) -> DataFrame:
+        """The number of homes with each county code."""
+        return table_shape(complete_cases(self.acquired, ["fips"]), ["fips"]).drop("num_columns")
+
     def tables(self) -> dict[str, DataFrame]:
         """The missing-data report, the homes per county code, the schema and the full profile."""
-        per_fips = table_shape(complete_cases(self.acquired, ["fips"]), ["fips"])
         return {
             "missing_data": self.missing_data(),
-            "rows_per_fips": per_fips.drop("num_columns"),
+            "rows_per_fips": self.rows_per_fips(),
             "schema": schema_info(self.acquired),
             "profile": summarize(self.acquired),
         }

@@ -18,6 +18,7 @@ FLOWERS = "flowers"
 CITY_ZIPS = "city_zips"
 
 BROADCAST_FILE_BYTES = 2 * 1024**2
+BATCH_BYTES_SETTING = "spark.prepkit.stream.batchBytes"
 MICRO_BATCH_BYTES = 256 * 1024**3
 
 # Column names and types of each table, in table order.
@@ -111,12 +112,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def scan_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """A table, or the given columns of it, as stored. Enough for operators, which all heed NaN."""
+    return spark.read.schema(_schema(name, columns)).parquet(table_path(data_dir, name))
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """A table, or the given columns of it, with its declared types and NaN read as null."""
-    schema = ddl({column: SCHEMAS[name][column] for column in columns or SCHEMAS[name]})
-    return normalize_missing(spark.read.schema(schema).parquet(table_path(data_dir, name)))
+    """:func:`scan_table` with NaN read as null, for values that are used or returned directly."""
+    return normalize_missing(scan_table(spark, data_dir, name, columns))
 
 
 def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,10 +134,19 @@ def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """A table's files as a stream, in micro-batches of at most ``batch_bytes`` (or one file)."""
+    """A table's files as a stream, with NaN read as null.
+
+    A micro-batch takes at most ``spark.prepkit.stream.batchBytes`` of files, but at least one.
+    """
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(MICRO_BATCH_BYTES))
+    reader = spark.readStream.schema(_schema(name, columns))
+    # By default a file is skipped if it turns up a week after a newer one, as a restored one may.
+    reader = reader.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     # A file stream refuses a single file as its path, but takes a pattern that matches one.
-    pattern = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes)
-    return normalize_missing(reader.parquet(pattern))
+    return normalize_missing(reader.parquet(table_path(data_dir, "{" + name + "}")))
+
+
+def _schema(name: str, columns: Sequence[str] | None) -> str:
+    return ddl({column: SCHEMAS[name][column] for column in columns or SCHEMAS[name]})

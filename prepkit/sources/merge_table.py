@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,10 @@ class MergeTable:
         rows = self._scan(parts)
         return self.resolve(rows) if self.resolve and len(parts) > 1 else rows
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch appended."""
+        return self._scan([part for part in islice(self._parts(batch), 1) if part.batch == batch])
+
     def _parts(self, as_of: int | None) -> Iterator[_Part]:
         """The finished parts up to a batch, newest first."""
         for name in reversed(files.list_names(self.spark, self.folder)):

@@ -3,20 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from prepkit.sources.merge_table import MergeTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and a way to ``read`` the table it maintains."""
 
-    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
@@ -25,7 +21,7 @@ class StreamJob:
         """Append the stream's rows to Parquet files. The sink's own log hides unfinished writes."""
         spark, folder = stream.sparkSession, table_folder(state_dir)
         writer = _writer(stream, state_dir).format("parquet").option("path", folder)
-        return cls(spark, writer, lambda: spark.read.schema(stream.schema).parquet(folder))
+        return cls(writer, lambda: spark.read.schema(stream.schema).parquet(folder))
 
     @classmethod
     def merging(
@@ -33,45 +29,29 @@ class StreamJob:
         stream: DataFrame,
         state_dir: str,
         table: MergeTable,
-        changes: Callable[[DataFrame], DataFrame],
-        *,
-        stateful: bool = False,
+        changes: Callable[[DataFrame, int], DataFrame],
     ) -> "StreamJob":
-        """Merge the ``changes`` of each micro-batch into ``table``, which ignores a replayed one.
+        """Merge ``changes(batch, batch_id)`` of each micro-batch into ``table``.
 
-        A ``stateful`` stream advances its state only when a batch is read in full, and reading it
-        twice would repeat that work. Such a batch is therefore cached first, even when replayed.
+        After a stop Spark replays the last batch under its old number, and the table takes each
+        number only once.
         """
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            try:
-                if stateful:
-                    batch.persist().count()
-                table.merge(changes(batch), batch_id)
-            finally:
-                batch.unpersist()
+            if not table.has(batch_id):
+                table.merge(changes(batch, batch_id), batch_id)
 
-        return cls(stream.sparkSession, _writer(stream, state_dir).foreachBatch(merge), table.read)
+        return cls(_writer(stream, state_dir).foreachBatch(merge), table.read)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new files at the given interval."""
-        return self._start(self.writer.trigger(processingTime=interval))
+        return self.writer.trigger(processingTime=interval).start()
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived since the last run, and return the stored table."""
-        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+        self.writer.trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """State has no expiry, so it goes to RocksDB and not the heap, unless the session chose."""
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
-
 
 def table_folder(state_dir: str) -> str:
     """Where a job stores its table."""

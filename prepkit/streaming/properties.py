@@ -1,7 +1,5 @@
 """A running profile of the stream of property records."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.functions.columns import float_columns
@@ -21,8 +19,10 @@ def running_profile_job(spark: SparkSession, data_dir: str, state_dir: str) -> S
     records = read_stream(spark, data_dir, PROPERTIES)
     folder = table_folder(state_dir)
     table = MergeTable(spark, folder, _PROFILE_SCHEMA, pool_column_moments, max_parts=1)
-    profile = partial(column_moments, columns=float_columns(records))
-    return StreamJob.merging(records, state_dir, table, profile)
+    measures = float_columns(records)
+    return StreamJob.merging(
+        records, state_dir, table, lambda batch, _: column_moments(batch, measures)
+    )
 
 
 def stream_running_profile(spark: SparkSession, data_dir: str) -> DataFrame:

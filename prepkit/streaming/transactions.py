@@ -1,7 +1,8 @@
 """Jobs on the stream of transactions.
 
-A transaction may be delivered more than once and months late. Jobs that must count it once remember
-every ``transaction_id`` they have seen: a watermark would bound that state only by losing rows.
+A transaction may be delivered again at any later time, so no watermark could retire its id from
+Spark's state store. Jobs that must count it once look the id up in their stored table instead, and
+executors hold no state that grows with the stream.
 """
 
 from datetime import date
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.features import in_year
 from prepkit.functions.pooling import pooled_mean, pooled_std
-from prepkit.operators.joins import decode_codes, skew_join
+from prepkit.operators.duplicates import unseen_rows
+from prepkit.operators.joins import HotKeys, decode_codes, skew_join
 from prepkit.operators.missing import complete_cases
 from prepkit.operators.outliers import Fence, Fences
-from prepkit.operators.ranking import one_per_key
-from prepkit.plans.acquisition import SALE_COLUMNS
+from prepkit.plans.acquisition import SALE_COLUMNS, first_record_per_parcel, last_sale_per_parcel
 from prepkit.plans.homes import SALE_YEAR, is_single_family, lookups
 from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, ddl, read_stream, read_table
 from prepkit.sources.merge_table import MergeTable
@@ -23,10 +24,10 @@ from prepkit.sources.snapshot import Snapshot
 from prepkit.streaming.job import StreamJob, table_folder
 from prepkit.workspace import local_table, materialize, scratch_folder
 
+_SALE_SCHEMA = "transaction_id bigint, parcelid bigint, transactiondate date, logerror double"
 _LATEST_SCHEMA = "parcelid bigint, transaction_id bigint, transactiondate date, logerror double"
-_ENRICHED_SCHEMA = """
-    transaction_id bigint, parcelid bigint, transactiondate date, logerror double,
-    id bigint, fips double, landuse string, status string"""
+_ENRICHED_SCHEMA = f"{_SALE_SCHEMA}, id bigint, fips double, landuse string, status string"
+_ALERT_SCHEMA = f"{_SALE_SCHEMA}, side string, excess double"
 _MONTHLY_SCHEMA = """
     fips double, month date, n bigint, mean_logerror double, std_logerror double,
     mean_abs_error double, num_positive bigint"""
@@ -34,62 +35,65 @@ _FENCE_SCHEMA = ddl(dict.fromkeys(Fence._fields, "double"))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, data_dir, TRANSACTIONS).select(*SALE_COLUMNS)
+    return read_stream(spark, data_dir, TRANSACTIONS, SALE_COLUMNS)
 
 
-def _with_first_record(batch: DataFrame, data_dir: str, *columns: str) -> DataFrame:
-    """Add ``id`` and ``columns`` of the property record with the lowest id of each sale's parcel.
+def _new_sales(batch: DataFrame, batch_id: int, table: MergeTable) -> DataFrame:
+    """One copy of each transaction that no earlier batch has put into ``table``."""
+    if batch_id == 0:
+        return batch.distinct()
+    return unseen_rows(batch, table.read(as_of=batch_id - 1), "transaction_id")
+
+
+def _with_first_record(
+    sales: DataFrame, batch: DataFrame, data_dir: str, columns: list[str]
+) -> DataFrame:
+    """Add ``id`` and ``columns`` of the parcel's first property record to ``sales`` of a ``batch``.
 
     The roll is cut down to the batch's parcels first, so a small batch does not shuffle all of it.
     """
     roll = read_table(batch.sparkSession, data_dir, PROPERTIES, ["parcelid", "id", *columns])
     records = roll.join(batch.select("parcelid").distinct(), "parcelid", "left_semi")
-    return skew_join(batch, one_per_key(records, ["parcelid"], ["id"], "first"), ["parcelid"], "left")
+    hot = HotKeys.find(batch, ["parcelid"])
+    return skew_join(sales, first_record_per_parcel(records), ["parcelid"], "left", hot)
 
 
 def latest_transaction_job(spark: SparkSession, data_dir: str, state_dir: str) -> StreamJob:
-    """Keep each parcel's latest transaction: by date, then by the highest ``transaction_id``.
-
-    Taking the latest is unaffected by repeats and order, so the stored table is the only state.
-    """
-
-    def latest(sales: DataFrame) -> DataFrame:
-        return one_per_key(sales, ["parcelid"], ["transactiondate", "transaction_id"], "last")
-
-    def dated(batch: DataFrame) -> DataFrame:
-        return complete_cases(batch, ["transactiondate"])
-
-    table = MergeTable(spark, table_folder(state_dir), _LATEST_SCHEMA, latest)
-    return StreamJob.merging(_sales(spark, data_dir), state_dir, table, dated)
+    """Keep each parcel's latest transaction, which neither repeats nor late rows can displace."""
+    table = MergeTable(spark, table_folder(state_dir), _LATEST_SCHEMA, last_sale_per_parcel)
+    return StreamJob.merging(_sales(spark, data_dir), state_dir, table, lambda batch, _: batch)
 
 
 def enrichment_job(spark: SparkSession, data_dir: str, state_dir: str) -> StreamJob:
     """Append each new transaction with its property and the first acquisition rule it fails."""
+    table = MergeTable(spark, table_folder(state_dir), _ENRICHED_SCHEMA)
+    status = (
+        F.when(F.isnull("id"), "no_property")
+        .when(F.isnull("transactiondate"), "no_date")
+        .when(~in_year(F.col("transactiondate"), SALE_YEAR), "other_year")
+        .when(is_single_family(), "accepted")
+        .otherwise("other_land_use")
+    )
 
-    def enrich(batch: DataFrame) -> DataFrame:
-        homes = _with_first_record(batch, data_dir, "fips", "propertylandusetypeid")
-        status = (
-            F.when(F.isnull("id"), "no_property")
-            .when(F.isnull("transactiondate"), "no_date")
-            .when(~in_year(F.col("transactiondate"), SALE_YEAR), "other_year")
-            .when(is_single_family(), "accepted")
-            .otherwise("other_land_use")
-        )
+    def enrich(batch: DataFrame, batch_id: int) -> DataFrame:
+        sales = _new_sales(batch, batch_id, table)
+        homes = _with_first_record(sales, batch, data_dir, ["fips", "propertylandusetypeid"])
         decoded = decode_codes(homes, lookups(batch.sparkSession, data_dir, ["landuse"]))
         return decoded.select(*SALE_COLUMNS, "id", "fips", "landuse", status.alias("status"))
 
-    new_sales = _sales(spark, data_dir).dropDuplicates(["transaction_id"])
-    table = MergeTable(spark, table_folder(state_dir), _ENRICHED_SCHEMA)
-    return StreamJob.merging(new_sales, state_dir, table, enrich, stateful=True)
+    return StreamJob.merging(_sales(spark, data_dir), state_dir, table, enrich)
 
 
 def monthly_error_job(spark: SparkSession, data_dir: str, state_dir: str) -> StreamJob:
     """Keep statistics of the estimate error per county code and month of sale."""
+    counted = MergeTable(spark, f"{state_dir}/counted", _SALE_SCHEMA)
+    totals = MergeTable(spark, table_folder(state_dir), _MONTHLY_SCHEMA, _pool_months, max_parts=1)
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        error = F.col("logerror")
+    def summarize(batch: DataFrame, batch_id: int) -> DataFrame:
+        counted.merge(_new_sales(batch, batch_id, counted), batch_id)
+        sales, error = counted.read_batch(batch_id), F.col("logerror")
         return (
-            _with_first_record(batch, data_dir, "fips")
+            _with_first_record(sales, sales, data_dir, ["fips"])
             .where("fips IS NOT NULL")
             .groupBy("fips", F.trunc("transactiondate", "month").alias("month"))
             .agg(
@@ -101,20 +105,18 @@ def monthly_error_job(spark: SparkSession, data_dir: str, state_dir: str) -> Str
             )
         )
 
-    def pool(parts: DataFrame) -> DataFrame:
-        n, mean = F.col("n"), F.col("mean_logerror")
-        return parts.groupBy("fips", "month").agg(
-            F.sum(n).alias("n"),
-            pooled_mean(n, mean).alias("mean_logerror"),
-            pooled_std(n, mean, F.col("std_logerror")).alias("std_logerror"),
-            pooled_mean(n, F.col("mean_abs_error")).alias("mean_abs_error"),
-            F.sum("num_positive").alias("num_positive"),
-        )
+    return StreamJob.merging(complete_cases(_sales(spark, data_dir)), state_dir, totals, summarize)
 
-    usable = complete_cases(_sales(spark, data_dir), SALE_COLUMNS)
-    table = MergeTable(spark, table_folder(state_dir), _MONTHLY_SCHEMA, pool, max_parts=1)
-    new_sales = usable.dropDuplicates(["transaction_id"])
-    return StreamJob.merging(new_sales, state_dir, table, summarize, stateful=True)
+
+def _pool_months(parts: DataFrame) -> DataFrame:
+    n, mean = F.col("n"), F.col("mean_logerror")
+    return parts.groupBy("fips", "month").agg(
+        F.sum(n).alias("n"),
+        pooled_mean(n, mean).alias("mean_logerror"),
+        pooled_std(n, mean, F.col("std_logerror")).alias("std_logerror"),
+        pooled_mean(n, F.col("mean_abs_error")).alias("mean_abs_error"),
+        F.sum("num_positive").alias("num_positive"),
+    )
 
 
 def outlier_alert_job(
@@ -130,22 +132,22 @@ def outlier_alert_job(
     def fit_fence() -> DataFrame:
         history = read_table(spark, data_dir, TRANSACTIONS, SALE_COLUMNS).where(day < history_end)
         errors = materialize(history.select("transaction_id", error).distinct().select(error))
-        return local_table(spark, Fences.fit(errors, ["logerror"]).by_column.values(), _FENCE_SCHEMA)
+        fence = Fences.fit(errors, ["logerror"]).by_column["logerror"]
+        return local_table(spark, [fence], _FENCE_SCHEMA)
 
     stored = Snapshot(spark, f"{state_dir}/fences", _FENCE_SCHEMA).read_through(fit_fence)
     *_, lower, upper = map(F.lit, stored.first())
-    alerts = (
-        _sales(spark, data_dir)
-        .where((day >= history_end) & ((error < lower) | (error > upper)))
-        .dropDuplicates(["transaction_id"])
-        .withColumns(
-            {
-                "side": F.when(error < lower, "low").otherwise("high"),
-                "excess": F.greatest(lower - error, error - upper),
-            }
-        )
+    outliers = _sales(spark, data_dir).where((day >= history_end) & ~error.between(lower, upper))
+    alerts = outliers.withColumns(
+        {
+            "side": F.when(error < lower, "low").otherwise("high"),
+            "excess": F.greatest(lower - error, error - upper),
+        }
+    )
+    table = MergeTable(spark, table_folder(state_dir), _ALERT_SCHEMA)
+    return StreamJob.merging(
+        alerts, state_dir, table, lambda batch, batch_id: _new_sales(batch, batch_id, table)
     )
-    return StreamJob.appending(alerts, state_dir)
 
 
 def stream_latest_transaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,10 @@ AWKWARD_TEXTS = [
     "line\nbreak",
     "carriage\rreturn\r",
     "both\r\nends\r\n",
-    "café",
-    "café",
-    "﻿mark",
-    "～",
+    "caf\u00e9",
+    "cafe\u0301",
+    "\ufeffmark",
+    "\uff5e",
     "\U0001f3e0",
     "long " * 2_000,
 ]

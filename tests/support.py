@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from prepkit.sources.catalog import SCHEMAS, table_path
 from prepkit.statements import expand
 
+# Plan small tables the way huge ones would be: no automatic broadcasts, no merging of partitions.
+SHUFFLE_EVERYTHING = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
@@ -85,3 +92,15 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan that Spark ends up with when it runs ``df``."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs ``action`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
