@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField
 
 from prepkit.functions.columns import col, quote, quoted
 from prepkit.functions.draws import DEFAULT_SEED
+from prepkit.operators.reshape import stack_tables
 from prepkit.workspace import materialize
 
 HOT_KEY_ROWS = 5_000
@@ -37,17 +38,31 @@ class HotKeys:
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> "HotKeys":
         """Probe the key columns of ``df`` for keys with about ``min_rows`` rows or more."""
-        none = cls(tuple(df.schema[key] for key in keys))
-        fraction = min(1.0, _SIGHTINGS / min_rows)
+        return cls.find_each([df], keys, min_rows)[0]
+
+    @classmethod
+    def find_each(
+        cls, tables: Sequence[DataFrame], keys: Sequence[str], min_rows: int = HOT_KEY_ROWS
+    ) -> list["HotKeys"]:
+        """:meth:`find` for several tables with the same key columns, in one job."""
+        none = cls(tuple(tables[0].schema[key] for key in keys))
+        fraction, key_hash = min(1.0, _SIGHTINGS / min_rows), none._hash_sql()
+        sightings = [
+            df.sample(fraction, DEFAULT_SEED).selectExpr(f"{n} AS origin", f"{key_hash} AS hash")
+            for n, df in enumerate(tables)
+        ]
         largest = (
-            df.sample(fraction=fraction, seed=DEFAULT_SEED)
-            .groupBy(F.expr(f"{none._hash_sql()} AS hash"))
+            stack_tables(*sightings)
+            .groupBy("origin", "hash")
             .count()
             .where(f"count >= {min(min_rows, _SIGHTINGS)}")
             .orderBy(F.desc("count"), "hash")
             .take(MAX_HOT_KEYS)
         )
-        return replace(none, hashes=tuple(row["hash"] for row in largest))
+        return [
+            replace(none, hashes=tuple(row.hash for row in largest if row.origin == n))
+            for n in range(len(tables))
+        ]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -74,23 +89,30 @@ def skew_join(
     on: Sequence[str],
     how: JoinType = "inner",
     hot: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """An equi-join that salts the hot keys of ``left`` over all shuffle partitions.
+    """An equi-join that salts the rows of hot keys over all shuffle partitions.
 
-    Only the partners of hot keys are copied, once per salt. Pass ``hot`` to reuse one probe for
-    several joins; its columns must be among ``on``.
+    Only their partners on the other side are copied, once per salt. ``hot`` lists the hot keys of
+    ``left``, which is probed if it is not given. An inner join can take those of ``right`` too.
     """
+    if hot_right and how != "inner":
+        raise ValueError("only an inner join can copy the rows of its left side")
     hot = HotKeys.find(left, on) if hot is None else hot
-    if not hot:
+    if not hot and not hot_right:
         return left.join(right, list(on), how)
     salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = hot.holds_row()
     # The partition number is a salt that a retried task repeats and that parts identical rows.
-    salt = F.when(is_hot, F.expr(f"spark_partition_id() % {salts}")).otherwise(0)
-    every_salt = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(0)"))
+    one = F.expr(f"array(spark_partition_id() % {salts})")
+    every = F.expr(f"sequence(0, {salts - 1})")
+    left_salts = right_salts = F.expr("array(0)")
+    for keys, for_left, for_right in ((hot_right, every, one), (hot, one, every)):
+        if keys:
+            left_salts = F.when(keys.holds_row(), for_left).otherwise(left_salts)
+            right_salts = F.when(keys.holds_row(), for_right).otherwise(right_salts)
     return (
-        left.withColumn("_salt", salt)
-        .join(right.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how)
+        left.withColumn("_salt", F.explode(left_salts))
+        .join(right.withColumn("_salt", F.explode(right_salts)), [*on, "_salt"], how)
         .drop("_salt")
     )
 

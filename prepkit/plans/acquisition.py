@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.features import in_year
 from prepkit.operators.duplicates import repeated_keys
-from prepkit.operators.joins import HotKeys, decode_codes, skew_join
+from prepkit.operators.joins import decode_codes, skew_join
 from prepkit.operators.missing import complete_cases, normalize_missing
 from prepkit.operators.ranking import first_per_key, latest_per_key
 from prepkit.operators.reshape import keyed_by
-from prepkit.plans.homes import LOOKUP_TABLES, SALE_YEAR, is_single_family, lookups
+from prepkit.plans.homes import LOOKUP_TABLES, SALE_YEAR, hot_parcels, is_single_family, lookups
 from prepkit.sources import files
 from prepkit.sources.catalog import (
     PROPERTIES,
@@ -44,9 +44,9 @@ def select_homes(spark: SparkSession, data_dir: str, year: int = SALE_YEAR) -> D
     sales = read_table(spark, data_dir, TRANSACTIONS, SALE_COLUMNS[1:]).where(
         F.col("transactiondate") >= date(year, 1, 1)
     )
-    hot = HotKeys.find(sales, ["parcelid"])
+    often_sold, often_listed = hot_parcels(spark, data_dir)
     last_sales = (
-        latest_per_key(sales, ["parcelid"], "transactiondate", hot=hot)
+        latest_per_key(sales, ["parcelid"], "transactiondate", hot=often_sold)
         .where(in_year(F.col("transactiondate"), year))
         .drop("transactiondate")
     )
@@ -55,8 +55,9 @@ def select_homes(spark: SparkSession, data_dir: str, year: int = SALE_YEAR) -> D
     homes = decode_codes(
         scan_table(spark, data_dir, PROPERTIES), {"landuse": descriptions.pop("landuse")}
     ).where(is_single_family())
-    sold = decode_codes(skew_join(last_sales, homes, ["parcelid"], hot=hot), descriptions)
-    return normalize_missing(sold.selectExpr(*ACQUIRED_SCHEMA), empty_text=True)
+    sold = skew_join(last_sales, homes, ["parcelid"], "inner", often_sold, often_listed)
+    decoded = decode_codes(sold, descriptions).selectExpr(*ACQUIRED_SCHEMA)
+    return normalize_missing(decoded, empty_text=True)
 
 
 def acquire_properties(

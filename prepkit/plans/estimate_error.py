@@ -14,7 +14,6 @@ from prepkit.operators.correlation import (
     trend_by_feature,
     trend_lines,
 )
-from prepkit.operators.joins import HotKeys
 from prepkit.operators.means import mean_intervals, one_way_anova, t_test_against_overall
 from prepkit.operators.outliers import box_stats
 from prepkit.operators.sampling import scatter_sample
@@ -94,7 +93,6 @@ def age_trend_by_county_sign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """1,000 random sales as points for scatter charts of absolute error against each feature."""
-    sales = scored_sales(spark, data_dir, "transaction_id")
-    hot = HotKeys.find(sales, ["parcelid"])
-    pairs = sales_with_homes(spark, data_dir, ["id", *_HOME_MEASURES], sales.distinct(), hot)
+    sales = scored_sales(spark, data_dir, "transaction_id").distinct()
+    pairs = sales_with_homes(spark, data_dir, ["id", *_HOME_MEASURES], sales)
     return scatter_sample(pairs, _FEATURES, ["transaction_id", "id"], ["abs_error", "error_sign"])

@@ -59,6 +59,10 @@ class Exploration:
         """One row: the number of homes, and how many of them trimming removes."""
         return self.fences.tally(self.homes)
 
+    def correlations(self) -> DataFrame:
+        """The correlation of every two measures, absolute error included."""
+        return correlation_matrix(self.trimmed, [*self.measures, "abs_error"])
+
     def error_by(self, *columns: str) -> DataFrame:
         """Mean absolute error with its 95% interval for each combination of ``columns``."""
         banded = self.trimmed.withColumn("age_band", interval_label(F.col("age"), AGE_BANDS))
@@ -103,7 +107,7 @@ class Exploration:
             "histograms": histograms(self.homes, numeric_columns(self.homes, exclude=["id"])),
             "outliers_removed": self.outliers_removed(),
             "trimmed": trimmed,
-            "correlations": correlation_matrix(trimmed, [*self.measures, "abs_error"]),
+            "correlations": self.correlations(),
             "feature_trends": trend_by_feature(trimmed, self.measures, "abs_error"),
             "scatter_points": scatter_sample(
                 trimmed, self.measures, _IDENTITY, keep=["abs_error", "error_sign"]
@@ -149,3 +153,13 @@ def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_county_sign_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How mean absolute error in the exploration set moves with home size, per county and sign."""
     return run_exploration(spark, data_dir).error_by_county_sign_size()
+
+
+def error_by_home_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error in the exploration set by home size, for over- and underestimates."""
+    return run_exploration(spark, data_dir).error_by("home_size", "error_sign")
+
+
+def exploration_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix of the exploration set, derived features included."""
+    return run_exploration(spark, data_dir).correlations()

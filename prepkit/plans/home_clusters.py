@@ -69,6 +69,11 @@ def cluster_properties_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_holdout_clustering(spark, data_dir).assignments()
 
 
+def holdout_cluster_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the clusters of the train homes fit the validate and test homes."""
+    return run_holdout_clustering(spark, data_dir).fit_by_split()
+
+
 def error_by_location_cluster(
     spark: SparkSession, data_dir: str, k: int = 6, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.features import age_in, map_codes, sign_label
 from prepkit.operators.joins import HotKeys, skew_join
-from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_lookup, read_table
+from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_lookup, read_table, scan_table
 
 SALE_YEAR = 2017
 # Ages are counted up to this year.
@@ -87,12 +87,15 @@ def scored_sales(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return sales.where("parcelid IS NOT NULL AND logerror IS NOT NULL")
 
 
+def hot_parcels(spark: SparkSession, data_dir: str) -> list[HotKeys]:
+    """The parcels with very many transactions, and those with very many property records."""
+    key = ["parcelid"]
+    tables = [scan_table(spark, data_dir, name, key) for name in (TRANSACTIONS, PROPERTIES)]
+    return HotKeys.find_each(tables, key)
+
+
 def sales_with_homes(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Iterable[str],
-    sales: DataFrame | None = None,
-    hot: HotKeys | None = None,
+    spark: SparkSession, data_dir: str, columns: Iterable[str], sales: DataFrame | None = None
 ) -> DataFrame:
     """Each sale with ``columns`` of each property record of its parcel, and its error columns.
 
@@ -105,7 +108,8 @@ def sales_with_homes(
     if "fips" in homes.columns:
         homes = homes.withColumn("county", county())
     sales = scored_sales(spark, data_dir) if sales is None else sales
-    return with_error_columns(skew_join(sales, homes, ["parcelid"], hot=hot))
+    pairs = skew_join(sales, homes, ["parcelid"], "inner", *hot_parcels(spark, data_dir))
+    return with_error_columns(pairs)
 
 
 def error_by_home_group(

@@ -1,2 +1,2 @@
 -- The customers with NaN as null.
-SELECT * REPLACE (nullif(income, 'NaN') AS income) FROM mall_customers
+SELECT * REPLACE (if(isnan(income), NULL, income) AS income) FROM mall_customers

@@ -1,2 +1,2 @@
 -- The transactions with NaN as null.
-SELECT * REPLACE (nullif(logerror, 'NaN') AS logerror) FROM predictions_2017
+SELECT * REPLACE (if(isnan(logerror), NULL, logerror) AS logerror) FROM predictions_2017

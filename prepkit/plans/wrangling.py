@@ -210,6 +210,11 @@ def wrangle_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_property_job(spark, data_dir).side_by_side()
 
 
+def property_split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns in each of the property job's three sets."""
+    return run_property_job(spark, data_dir).split.shapes()
+
+
 def wrangle_properties_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every home of the plain recipe with its codes as text and its set."""
     return run_basic_property_job(spark, data_dir).split.rows.select(*_BASIC_REPORT, "split")

@@ -44,6 +44,25 @@ def test_salting_spreads_a_hot_key_over_all_tasks(spark, skewed, partners):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_hot_keys_of_both_sides_are_spread(spark):
+    """Key 0 is hot on the left, key 1 on the right, and key 2 on both."""
+
+    def side(own: int):
+        key = f"CASE WHEN id % 3 = 0 THEN {own} WHEN id % 300 = 2 THEN 2 ELSE id END"
+        return spark.range(1, 30_001, numPartitions=8).selectExpr(f"{key} % 29999 AS k")
+
+    left, right = side(0), side(1)
+    hot = HotKeys.find_each([left, right], ["k"], min_rows=25)
+    assert [len(keys.hashes) for keys in hot] == [2, 2]
+    with settings(spark, SHUFFLE_EVERYTHING):
+        joined = skew_join(left, right, ["k"], "inner", *hot)
+        tasks = joined.select("k", F.spark_partition_id()).where("k < 3").distinct()
+        assert min(row[1] for row in tasks.groupBy("k").count().collect()) >= 4
+    assert_same_table(joined, left.join(right, "k").toArrow())
+    with pytest.raises(ValueError, match="only an inner join"):
+        skew_join(left, right, ["k"], "left", *hot)
+
+
 @pytest.mark.parametrize(("limit", "is_small"), [(30_000, True), (29_999, False)])
 def test_facts_are_broadcast_only_within_the_limit(
     spark, skewed, partners, monkeypatch, limit, is_small
