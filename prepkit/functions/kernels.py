@@ -118,7 +118,7 @@ def bootstrap_mean(cells: pa.Table, resamples: int, confidence: float, seed: int
     means = [(random.multinomial(n, chances) * points).sum() / n for _ in range(resamples)]
     ends = np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
     centre, ci_low, ci_high = np.clip(
-        [(rows * mean).sum() / n, *ends], cells["low"][0].as_py(), cells["high"][-1].as_py()
+        [(rows * mean).sum() / n, *ends], np.min(cells["low"]), np.max(cells["high"])
     )
     interval = {"n": [n], "mean": [centre], "ci_low": [ci_low], "ci_high": [ci_high]}
     return pa.table({"group": cells["group"][:1], **interval})

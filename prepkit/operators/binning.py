@@ -57,10 +57,12 @@ class EqualWidthBins:
         """Per column and ``bin``, empty ones included: its two edges and its ``num_rows``."""
         columns = list(self.ranges)
         grid = pick([self._grid(name) for name in columns], "position", "array<double>")
+        # None of these is ever null; saying so removes half the work of each comparison.
+        operands = {"value": "value", "low": grid[0], "step": grid[1]}
         occupied = (
             stack_measures(df, columns)
             .where("value IS NOT NULL")
-            .select("position", "value", grid[0].alias("low"), grid[1].alias("step"))
+            .withColumns({name: F.coalesce(x, F.lit(0.0)) for name, x in operands.items()})
             .groupBy("position", F.expr(f"{self._bin_sql('value', 'low', 'step')} AS bin"))
             .agg(F.count("*").alias("num_rows"))
         )

@@ -107,5 +107,5 @@ class Candidates:
 def _importance(fit: KMeansFit) -> Column:
     """How much a row matters to a fit; the shares of all rows add up to about 1."""
     even = (1 / np.maximum(fit.sizes, 1) / len(fit.sizes)).tolist()
-    in_cluster = pick(even, fit.model.cluster(), "double")
+    in_cluster = pick(even, fit.model.cluster(), "double") if len(even) > 1 else even[0]
     return (in_cluster + fit.model.squared_distance() / fit.inertia) / 2

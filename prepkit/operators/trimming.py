@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.cells import cell_summary, linear_cell_sql, magnitude_cell
-from prepkit.functions.columns import double_sql, measure
+from prepkit.functions.columns import measure
 from prepkit.operators.outliers import TUKEY_K, fence_pair
 from prepkit.workspace import local_table
 
@@ -24,6 +24,7 @@ _RESOLUTION = 64
 _CELLS_PER_SCAN = 64
 PARTS_PER_CELL = 2_048
 
+_PARENT_SCHEMA = "value double, low double, high double, rows bigint"
 _STEP_SCHEMA = (
     "round_number int, rows_in bigint, lower_fence double, upper_fence double, rows_removed bigint"
 )
@@ -79,15 +80,18 @@ class _Histogram:
     def refined(self, values: DataFrame) -> "_Histogram":
         """A histogram in which the first cells that needed a guess are split, by one scan."""
         cells = list(dict.fromkeys(self.guessed))[:_CELLS_PER_SCAN]
-        parents, parts = [], []
-        for cell in cells:
-            low, high = double_sql(self.low[cell]), double_sql(self.high[cell])
-            part = linear_cell_sql(low, high, PARTS_PER_CELL)
-            case = f"WHEN value >= {low} AND value <= {high} THEN"
-            parents.append(f"{case} {cell}")
-            parts.append(f"{case} {part if self.rows[cell] > PARTS_PER_CELL else 'value'}")
-        parent, part = (F.expr(f"CASE {' '.join(cases)} END") for cases in (parents, parts))
-        finer = self.count(values.where(parent.isNotNull()), parent, part)
+        bounds = zip(self.low[cells], self.low[cells], self.high[cells], self.rows[cells])
+        parents = local_table(values.sparkSession, bounds, _PARENT_SCHEMA)
+        # Every cell lies within one of the first scan's, so an equi-join finds its values.
+        coarse = magnitude_cell(_RESOLUTION)
+        members = (
+            values.select("value", coarse)
+            .join(F.broadcast(parents.select("*", coarse).drop("value")), "cell")
+            .where("value >= low AND value <= high")
+        )
+        narrower = linear_cell_sql("low", "high", PARTS_PER_CELL)
+        part = F.expr(f"if(rows > {PARTS_PER_CELL}, {narrower}, value)")
+        finer = self.count(members, F.col("low").alias("parent"), part)
         return _Histogram(
             np.append(np.delete(self.rows, cells), finer.rows),
             np.append(np.delete(self.low, cells), finer.low),

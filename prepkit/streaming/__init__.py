@@ -1,5 +1,6 @@
 """Jobs that keep a stored table current as new files arrive in a source table.
 
-Each job keeps everything it needs to resume in one ``state_dir``. Its result does not depend on the
-order of arrival, on batch boundaries or on restarts, and no row is ever too late to count.
+Each job keeps everything it needs to resume in one ``state_dir``; without one it starts afresh.
+Its result does not depend on the order of arrival, on batch boundaries or on restarts, and no row
+is ever too late to count.
 """

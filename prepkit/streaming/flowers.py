@@ -26,6 +26,9 @@ def cluster_assignment_job(spark: SparkSession, data_dir: str, state_dir: str) -
     )
 
 
-def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flower's cluster, from streaming all flowers from the start."""
-    return cluster_assignment_job(spark, data_dir, scratch_folder(spark, "clusters")).catch_up()
+def stream_assign_clusters(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Every flower's cluster, once the stream has caught up."""
+    state_dir = state_dir or scratch_folder(spark, "clusters")
+    return cluster_assignment_job(spark, data_dir, state_dir).catch_up()

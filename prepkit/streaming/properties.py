@@ -25,6 +25,9 @@ def running_profile_job(spark: SparkSession, data_dir: str, state_dir: str) -> S
     )
 
 
-def stream_running_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the measures, from streaming all property records from the start."""
-    return running_profile_job(spark, data_dir, scratch_folder(spark, "profile")).catch_up()
+def stream_running_profile(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """The profile of the measures, once the stream has caught up."""
+    state_dir = state_dir or scratch_folder(spark, "profile")
+    return running_profile_job(spark, data_dir, state_dir).catch_up()

@@ -150,21 +150,33 @@ def outlier_alert_job(
     )
 
 
-def stream_latest_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each parcel's latest transaction, from streaming all transactions from the start."""
-    return latest_transaction_job(spark, data_dir, scratch_folder(spark, "latest")).catch_up()
+def stream_latest_transaction(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Each parcel's latest transaction, once the stream has caught up."""
+    state_dir = state_dir or scratch_folder(spark, "latest")
+    return latest_transaction_job(spark, data_dir, state_dir).catch_up()
 
 
-def stream_enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with its property and status, from streaming them from the start."""
-    return enrichment_job(spark, data_dir, scratch_folder(spark, "enriched")).catch_up()
+def stream_enrich_transactions(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Every transaction with its property and status, once the stream has caught up."""
+    state_dir = state_dir or scratch_folder(spark, "enriched")
+    return enrichment_job(spark, data_dir, state_dir).catch_up()
 
 
-def stream_monthly_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly error statistics, from streaming all transactions from the start."""
-    return monthly_error_job(spark, data_dir, scratch_folder(spark, "monthly")).catch_up()
+def stream_monthly_error(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """The monthly error statistics, once the stream has caught up."""
+    state_dir = state_dir or scratch_folder(spark, "monthly")
+    return monthly_error_job(spark, data_dir, state_dir).catch_up()
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All outlier alerts, from streaming all transactions from the start."""
-    return outlier_alert_job(spark, data_dir, scratch_folder(spark, "alerts")).catch_up()
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """All outlier alerts, once the stream has caught up."""
+    state_dir = state_dir or scratch_folder(spark, "alerts")
+    return outlier_alert_job(spark, data_dir, state_dir).catch_up()
