@@ -24,6 +24,6 @@ def linear_cell_sql(low: str, high: str, parts: int) -> str:
     return f"floor((value - {low}) / ({high} - {low}) * {parts})"
 
 
-def cell_summary() -> list[Column]:
-    """The aggregates that describe a cell: ``rows``, ``low`` and ``high``."""
-    return [F.expr("count(*) AS rows"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
+def cell_summary(rows: str = "count(*)") -> list[Column]:
+    """The aggregates that describe a cell: its number of ``rows``, ``low`` and ``high``."""
+    return [F.expr(f"{rows} AS rows"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]

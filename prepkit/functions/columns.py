@@ -42,6 +42,11 @@ def measure(name: str) -> Column:
     return F.expr(measure_sql(name))
 
 
+def weight_sql(name: str | None) -> str:
+    """SQL for how often a row counts: as often as its weight column says, or else once."""
+    return f"bigint({quote(name)})" if name else "1L"
+
+
 def double_sql(number: float | None) -> str:
     """SQL for a double constant, exact to the last digit."""
     return "double(NULL)" if number is None else f"double('{float(number)!r}')"

@@ -74,25 +74,27 @@ def cluster_totals(
 def pairwise_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Centred moments of every two columns of a partition, over the rows that have both.
 
-    Entry ``[a, b]`` of each matrix describes column ``a`` in the rows that also have ``b``.
-    Batches are merged by the update of Chan, Golub and LeVeque (1979).
+    A further, last column holds the rows' weights. Entry ``[a, b]`` of each matrix describes column
+    ``a`` in the rows that also have ``b``. Batches are merged as by Chan, Golub and LeVeque (1979).
     """
     n, mean, squares, products = np.zeros((4, width, width))
     low, high = np.full((2, width, width), np.nan)
     for batch in batches:
-        columns = _columns(batch)
+        columns, (weights,) = np.split(_columns(batch), [width])
         new_n, new_mean, new_squares, new_products = np.zeros((4, width, width))
-        for b in range(width):
-            values = columns.compress(~np.isnan(columns[b]), axis=1)
+        for b, has_b in enumerate(~np.isnan(columns)):
+            values = columns.compress(has_b, axis=1)
             low[:, b] = np.fmin(low[:, b], np.fmin.reduce(values, axis=1, initial=np.nan))
             high[:, b] = np.fmax(high[:, b], np.fmax.reduce(values, axis=1, initial=np.nan))
-            present = ~np.isnan(values)
-            np.putmask(values, ~present, 0.0)
-            new_n[:, b] = present.sum(axis=1)
-            new_mean[:, b] = values.sum(axis=1) / np.maximum(new_n[:, b], 1)
-            centred = (values - new_mean[:, [b]]) * present
-            new_squares[:, b] = np.einsum("ij,ij->i", centred, centred)
-            new_products[:, b] = np.einsum("ij,j->i", centred, centred[b])
+            missing = np.isnan(values)
+            np.putmask(values, missing, 0.0)
+            copies = ~missing * weights[has_b]
+            new_n[:, b] = copies.sum(axis=1)
+            new_mean[:, b] = np.einsum("ij,ij->i", values, copies) / np.maximum(new_n[:, b], 1)
+            centred = values - new_mean[:, [b]]
+            weighted = centred * copies
+            new_squares[:, b] = np.einsum("ij,ij->i", weighted, centred)
+            new_products[:, b] = np.einsum("ij,j->i", weighted, centred[b])
         shift, share = new_mean - mean, new_n / np.maximum(n + new_n, 1)
         squares += new_squares + n * share * shift * shift
         products += new_products + n * share * shift * shift.T
@@ -108,7 +110,7 @@ def pairwise_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[
 
 def bootstrap_mean(cells: pa.Table, resamples: int, confidence: float, seed: int) -> pa.Table:
     """One group's mean and its percentile interval, from the cells of its histogram."""
-    cells = cells.sort_by("low")
+    cells = cells.sort_by([("low", "ascending"), ("weight", "ascending")])
     rows, mean, std, skew = (cells[name].to_numpy() for name in ("rows", "mean", "std", "skew"))
     # The two points per cell, and their shares of its rows, that have its first three moments.
     gap = np.sqrt(skew * skew + 4)

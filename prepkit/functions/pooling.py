@@ -20,8 +20,29 @@ def between_parts(n: Column, mean_x: Column, mean_y: Column) -> Column:
     return F.count(mean_y) * weighted
 
 
+def squared_deviations(n: Column, value: Column) -> Column:
+    """The summed squared deviations of values that occur ``n`` times; exactly 0 for a constant."""
+    squares = F.greatest(between_parts(n, value, value), F.lit(0.0))
+    return F.when(F.min(value) < F.max(value), squares).otherwise(0.0)
+
+
 def pooled_std(n: Column, mean: Column, std: Column) -> Column:
     """The sample standard deviation of all rows, given that of each part; null under two rows."""
     within = F.sum(F.coalesce(std * std * (n - 1), F.lit(0.0)))
-    between = F.greatest(between_parts(n, mean, mean), F.lit(0.0))
-    return F.when(F.sum(n) > 1, F.sqrt((within + between) / (F.sum(n) - 1)))
+    return F.when(F.sum(n) > 1, F.sqrt((within + squared_deviations(n, mean)) / (F.sum(n) - 1)))
+
+
+def equivalent_points(value: Column) -> Column:
+    """One or two ``(value, weight)`` points with exactly the count, mean and variance of a group.
+
+    Any statistic built from means, variances and covariances is the same on them as on the group.
+    A group must have a value in all of its rows or in none.
+    """
+
+    def point(at: Column, weight: Column) -> Column:
+        return F.struct(at.alias("value"), weight.cast("bigint").alias("weight"))
+
+    n, mean, std = F.count("*"), F.avg(value), F.stddev_pop(value)
+    lever = F.sqrt(n - 1)
+    two = F.array(point(mean - std / lever, n - 1), point(mean + std * lever, F.lit(1)))
+    return F.when(F.min(value) < F.max(value), two).otherwise(F.array(point(F.min(value), n)))

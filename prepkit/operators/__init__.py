@@ -1,6 +1,9 @@
 """Operators on any DataFrame.
 
-They share three conventions. NaN counts as missing, like null. Rows with a missing group key belong
-to no group. An operator that learns from data has a ``fit`` step, whose small result can be applied
-to other tables. Names that start with an underscore are reserved for working columns.
+They share these conventions:
+
+- NaN counts as missing, like null, and rows with a missing group key belong to no group.
+- An operator that learns from data has a ``fit`` step, whose small result applies to any table.
+- A ``weight`` column of positive whole numbers makes each row count as that many copies of itself.
+- Names that start with an underscore are reserved for working columns.
 """

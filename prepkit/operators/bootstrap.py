@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from prepkit.functions import kernels
 from prepkit.functions.cells import cell_summary, magnitude_cell
-from prepkit.functions.columns import measure, quoted
+from prepkit.functions.columns import measure_sql, quoted, weight_sql
 from prepkit.functions.draws import DEFAULT_SEED
 from prepkit.operators.missing import complete_cases
 
@@ -23,6 +23,7 @@ def bootstrap_mean_intervals(
     df: DataFrame,
     column: str,
     by: Sequence[str],
+    weight: str | None = None,
     resamples: int = 1_000,
     confidence: float = 0.95,
     seed: int = DEFAULT_SEED,
@@ -38,13 +39,18 @@ def bootstrap_mean_intervals(
     def resample(cells: pa.Table) -> pa.Table:
         return kernels.bootstrap_mean(cells, resamples, confidence, seed)
 
+    by_hash = F.pmod(F.hash("value"), _CELLS_PER_SIZE)
     # Skewness sets the chances of a draw, so rounding keeps the order of summing from changing one.
     cells = (
         complete_cases(df, [*by, column])
-        .select(F.struct(*quoted(by)).alias("group"), measure(column).alias("value"))
-        .groupBy("group", magnitude_cell(_RESOLUTION), F.pmod(F.hash("value"), _CELLS_PER_SIZE))
+        .selectExpr(
+            f"struct({', '.join(quoted(by))}) AS group",
+            f"{measure_sql(column)} AS value",
+            f"{weight_sql(weight)} AS weight",
+        )
+        .groupBy("group", "weight", magnitude_cell(_RESOLUTION), by_hash)
         .agg(
-            *cell_summary(),
+            *cell_summary("sum(weight)"),
             F.avg("value").alias("mean"),
             F.stddev_pop("value").alias("std"),
             F.expr("if(min(value) < max(value), nvl(round(skewness(value), 6), 0), 0) AS skew"),

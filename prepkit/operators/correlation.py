@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions import kernels
-from prepkit.functions.columns import measure, measure_sql, quoted
-from prepkit.functions.pooling import between_parts
+from prepkit.functions.columns import measure, measure_sql, quote, quoted, weight_sql
+from prepkit.functions.pooling import between_parts, pooled_mean, squared_deviations
 from prepkit.operators.distributions import ALPHA, with_f_test
 from prepkit.operators.missing import complete_cases
 from prepkit.operators.reshape import one_row_per_column, stack_measures, with_all_keys
@@ -24,89 +24,107 @@ from prepkit.workspace import local_table
 _PERFECT = 1e-12
 
 
-def _paired_moments(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, means, variances and covariance, exactly 0 where a measure is constant."""
+def _paired_moments(
+    df: DataFrame, x: str, y: str, by: Sequence[str], weight: str | None
+) -> DataFrame:
+    """Per group: ``n``, means, and centred sums of squares and products, 0 for a constant."""
+    # The defaults never apply. They tell Spark that it can leave out its null checks.
     pairs = complete_cases(df, [*by, x, y]).selectExpr(
-        *quoted(by), f"{measure_sql(x)} AS _x", f"{measure_sql(y)} AS _y"
+        *quoted(by),
+        f"nvl(double({quote(x)}), 0D) AS _x",
+        f"nvl(double({quote(y)}), 0D) AS _y",
+        f"nvl({weight_sql(weight)}, 0L) AS _n",
     )
-    x_varies, y_varies = "min(_x) < max(_x)", "min(_y) < max(_y)"
-    return pairs.groupBy(*quoted(by)).agg(
-        F.count("*").alias("n"),
-        F.avg("_x").alias("mean_x"),
-        F.avg("_y").alias("mean_y"),
-        F.expr(f"if({x_varies}, var_pop(_x), 0D) AS var_x"),
-        F.expr(f"if({y_varies}, var_pop(_y), 0D) AS var_y"),
-        F.expr(f"if({x_varies} AND {y_varies}, covar_pop(_x, _y), 0D) AS covariance"),
+    n, xs, ys = F.col("_n"), F.col("_x"), F.col("_y")
+    moments = pairs.groupBy(*quoted(by)).agg(
+        F.sum(n).alias("n"),
+        pooled_mean(n, xs).alias("mean_x"),
+        pooled_mean(n, ys).alias("mean_y"),
+        squared_deviations(n, xs).alias("sxx"),
+        squared_deviations(n, ys).alias("syy"),
+        between_parts(n, xs, ys).alias("sxy"),
     )
+    return moments.withColumn("sxy", F.expr("if(sxx > 0 AND syy > 0, sxy, 0D)"))
 
 
 def _pearson_r() -> Column:
-    r = F.expr("try_divide(covariance, sqrt(var_x) * sqrt(var_y))")
+    r = F.expr("try_divide(sxy, sqrt(sxx) * sqrt(syy))")
     return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
 
 
 def pearson_test(
-    df: DataFrame, x: str, y: str, by: Sequence[str] = (), alpha: float = ALPHA
+    df: DataFrame,
+    x: str,
+    y: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    alpha: float = ALPHA,
 ) -> DataFrame:
     """Per group: ``n``, Pearson's ``r``, its two-sided ``p_value`` and ``reject_null``.
 
     The last three are null under three rows or if either measure is constant.
     """
     n, r = F.col("n"), F.col("r")
-    found = _paired_moments(df, x, y, by).select(
+    found = _paired_moments(df, x, y, by, weight).select(
         *quoted(by), n, F.when(n >= 3, _pearson_r()).alias("r")
     )
     f = F.when(1 - F.abs(r) <= _PERFECT, math.inf).otherwise(r * r * (n - 2) / ((1 - r) * (1 + r)))
     return with_f_test(found, f, F.lit(1), n - 2, alpha)
 
 
-def trend_lines(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+def trend_lines(
+    df: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Per group: the least-squares line of ``y`` on ``x``, ``r_squared`` and the ``slope_se``.
 
     All are null under three rows or for a constant ``x``; ``r_squared`` also for a constant ``y``.
     """
-    moments = _paired_moments(df, x, y, by).withColumns(
-        {"slope": F.expr("if(n >= 3, try_divide(covariance, var_x), NULL)"), "r": _pearson_r()}
+    moments = _paired_moments(df, x, y, by, weight).withColumns(
+        {"slope": F.expr("if(n >= 3, try_divide(sxy, sxx), NULL)"), "r": _pearson_r()}
     )
-    unexplained = "greatest(var_y - slope * covariance, 0D)"
+    unexplained = "greatest(syy - slope * sxy, 0D)"
     return moments.selectExpr(
         *quoted(by),
         "n",
         "slope",
         "mean_y - slope * mean_x AS intercept",
         "if(slope IS NULL, NULL, r * r) AS r_squared",
-        f"if(slope IS NULL, NULL, sqrt({unexplained} / var_x / (n - 2))) AS slope_se",
+        f"if(slope IS NULL, NULL, sqrt({unexplained} / sxx / (n - 2))) AS slope_se",
     )
 
 
-def trend_by_feature(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+def trend_by_feature(
+    df: DataFrame, features: Sequence[str], target: str, weight: str | None = None
+) -> DataFrame:
     """:func:`trend_lines` of ``target`` against each ``feature``, in one scan."""
-    points = stack_measures(df.withColumn("_target", measure(target)), features, keep=["_target"])
-    lines = trend_lines(points, "value", "_target", by=["position"])
+    shared = {"_target": measure(target), "_weight": F.expr(weight_sql(weight))}
+    points = stack_measures(df.withColumns(shared), features, keep=list(shared))
+    lines = trend_lines(points, "value", "_target", ["position"], "_weight")
     return one_row_per_column(lines, features, zero=["n"]).selectExpr(
         "column_name AS feature", *lines.columns[1:]
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(
+    df: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Pearson's ``r`` over the ``n`` rows that have both, for every ``col_a`` and ``col_b``.
 
     ``r`` is null under two rows or if either column is constant in them. The work per row grows
-    with the square of the number of columns, so each task does it with matrix products and passes
+    with the square of the number of columns, so each task does it in NumPy and passes
     on one row of moments per pair.
     """
-    values = df.selectExpr(*(f"{measure_sql(name)} AS c{i}" for i, name in enumerate(columns)))
-    parts = values.mapInArrow(
+    values = [f"{measure_sql(name)} AS c{i}" for i, name in enumerate(columns)]
+    parts = df.selectExpr(*values, f"double({weight_sql(weight)}) AS weight").mapInArrow(
         partial(kernels.pairwise_moments, width=len(columns)), kernels.PAIRWISE_MOMENTS
     )
     n, mean_a, mean_b = F.col("n"), F.col("mean_a"), F.col("mean_b")
     both_vary = F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b)")
-    # Sums stand in for variances, as the number of rows cancels out of r.
     moments = parts.groupBy("a", "b").agg(
         F.sum(n).alias("n"),
-        (F.sum("squares_a") + between_parts(n, mean_a, mean_a)).alias("var_x"),
-        (F.sum("squares_b") + between_parts(n, mean_b, mean_b)).alias("var_y"),
-        F.when(both_vary, F.sum("products") + between_parts(n, mean_a, mean_b)).alias("covariance"),
+        (F.sum("squares_a") + between_parts(n, mean_a, mean_a)).alias("sxx"),
+        (F.sum("squares_b") + between_parts(n, mean_b, mean_b)).alias("syy"),
+        F.when(both_vary, F.sum("products") + between_parts(n, mean_a, mean_b)).alias("sxy"),
     )
     pairs = local_table(
         df.sparkSession,

@@ -13,6 +13,7 @@ from prepkit.functions.draws import DEFAULT_SEED
 from prepkit.operators.reshape import stack_tables
 from prepkit.workspace import materialize
 
+HOT_KEY_SETTING = "spark.prepkit.hotKeyRows"
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 BROADCAST_ROWS = 20_000
@@ -36,15 +37,14 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> "HotKeys":
-        """Probe the key columns of ``df`` for keys with about ``min_rows`` rows or more."""
-        return cls.find_each([df], keys, min_rows)[0]
+    def find(cls, df: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Probe ``df`` for keys with about ``spark.prepkit.hotKeyRows`` rows or more."""
+        return cls.find_each([df], keys)[0]
 
     @classmethod
-    def find_each(
-        cls, tables: Sequence[DataFrame], keys: Sequence[str], min_rows: int = HOT_KEY_ROWS
-    ) -> list["HotKeys"]:
+    def find_each(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> list["HotKeys"]:
         """:meth:`find` for several tables with the same key columns, in one job."""
+        min_rows = int(tables[0].sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
         none = cls(tuple(tables[0].schema[key] for key in keys))
         fraction, key_hash = min(1.0, _SIGHTINGS / min_rows), none._hash_sql()
         sightings = [

@@ -10,8 +10,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import col, measure, quoted
-from prepkit.functions.pooling import between_parts, pooled_mean
+from prepkit.functions.columns import col, measure, quoted, weight_sql
+from prepkit.functions.pooling import pooled_mean, squared_deviations
 from prepkit.operators.distributions import ALPHA, with_f_test
 from prepkit.operators.missing import complete_cases, normalize_missing
 from prepkit.operators.reshape import with_all_keys
@@ -26,19 +26,26 @@ def group_means(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
     return complete_cases(df, by).groupBy(*quoted(by)).agg(F.count("*").alias("size"), *means)
 
 
-def _summary(value: Column) -> list[Column]:
-    """``n``, ``mean`` and ``squares``: the summed squared deviations, exactly 0 for a constant."""
-    squares = F.when(F.min(value) < F.max(value), F.var_pop(value) * F.count(value)).otherwise(0.0)
-    return [F.count(value).alias("n"), F.avg(value).alias("mean"), squares.alias("squares")]
+def _summary(column: str, weight: str | None) -> list[Column]:
+    """``n``, ``mean`` and the summed ``squares`` of the deviations of a column's values."""
+    value = measure(column)
+    copies = F.when(value.isNotNull(), F.expr(weight_sql(weight)))
+    return [
+        F.sum(copies).alias("n"),
+        pooled_mean(copies, value).alias("mean"),
+        squared_deviations(copies, value).alias("squares"),
+    ]
 
 
-def _groups_and_overall(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+def _groups_and_overall(
+    df: DataFrame, column: str, by: Sequence[str], weight: str | None
+) -> DataFrame:
     """Per group ``n``, ``mean``, its ``standard_error``, and the ``overall_mean`` of all values.
 
     Rows without a group count towards the overall mean. ``df`` is read only once.
     """
     values = complete_cases(df, [column])
-    groups = materialize(values.groupBy(*quoted(by)).agg(*_summary(measure(column))))
+    groups = materialize(values.groupBy(*quoted(by)).agg(*_summary(column, weight)))
     overall = groups.agg(pooled_mean(F.col("n"), F.col("mean"))).scalar()
     standard_error = F.expr("sqrt(try_divide(squares, n - 1) / n)")
     return complete_cases(groups, by).withColumns(
@@ -46,10 +53,12 @@ def _groups_and_overall(df: DataFrame, column: str, by: Sequence[str]) -> DataFr
     )
 
 
-def mean_intervals(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+def mean_intervals(
+    df: DataFrame, column: str, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """The numbers of a bar chart: group means with normal 95% intervals, and the baseline."""
     mean, margin = F.col("mean"), _Z_95 * F.col("standard_error")
-    return _groups_and_overall(df, column, by).select(
+    return _groups_and_overall(df, column, by, weight).select(
         *quoted(by),
         "n",
         mean.alias(f"mean_{column}"),
@@ -60,7 +69,7 @@ def mean_intervals(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
 
 def t_test_against_overall(
-    df: DataFrame, column: str, by: Sequence[str], alpha: float = ALPHA
+    df: DataFrame, column: str, by: Sequence[str], weight: str | None = None, alpha: float = ALPHA
 ) -> DataFrame:
     """A two-sided one-sample t-test of each group's mean against the overall mean.
 
@@ -68,7 +77,7 @@ def t_test_against_overall(
     tests. A group with fewer than two distinct values has no statistic and no verdict.
     """
     t = F.col("t_statistic")
-    groups = _groups_and_overall(df, column, by).withColumn(
+    groups = _groups_and_overall(df, column, by, weight).withColumn(
         "t_statistic", F.expr("try_divide(mean - overall_mean, standard_error)")
     )
     verdict = (
@@ -86,20 +95,24 @@ def t_test_against_overall(
 
 
 def one_way_anova(
-    df: DataFrame, measures: Sequence[str], factors: Sequence[str], alpha: float = ALPHA
+    df: DataFrame,
+    measures: Sequence[str],
+    factors: Sequence[str],
+    weight: str | None = None,
+    alpha: float = ALPHA,
 ) -> DataFrame:
     """Test whether each measure's mean differs between the values of each factor, in one scan.
 
     There is one row per ``factor`` and ``measure``, over the ``n`` rows that have both. The test is
     undefined, and null, with fewer than two groups or without any variation within groups.
     """
-    rows = normalize_missing(df.selectExpr(*quoted(dict.fromkeys([*factors, *measures]))))
     summaries = [
-        F.struct(F.lit(name).alias("measure"), *_summary(measure(name))) for name in measures
+        F.struct(F.lit(name).alias("measure"), *_summary(name, weight)) for name in measures
     ]
     factor = F.coalesce(*(F.when(col(name).isNotNull(), name) for name in factors))
     groups = (
-        rows.groupingSets([[col(name)] for name in factors], *map(col, factors))
+        normalize_missing(df)
+        .groupingSets([[col(name)] for name in factors], *map(col, factors))
         .agg(F.array(*summaries).alias("_summaries"))
         .select(factor.alias("factor"), F.inline("_summaries"))
         .where("factor IS NOT NULL AND n > 0")
@@ -108,7 +121,7 @@ def one_way_anova(
     totals = groups.groupBy("factor", "measure").agg(
         F.sum(n).alias("n"),
         F.count("*").alias("num_groups"),
-        F.greatest(between_parts(n, mean, mean), F.lit(0.0)).alias("between"),
+        squared_deviations(n, mean).alias("between"),
         F.sum("squares").alias("within"),
     )
     f = F.try_divide(F.col("between") * (n - num_groups), F.col("within") * (num_groups - 1))

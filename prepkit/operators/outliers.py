@@ -18,6 +18,7 @@ from prepkit.functions.columns import (
     pick,
     quote,
     quoted,
+    weight_sql,
 )
 from prepkit.operators.joins import GroupFacts
 from prepkit.operators.missing import complete_cases
@@ -132,13 +133,14 @@ def with_group_fences(
     k: float = TUKEY_K,
     rank_error: float = 0.0,
     quartiles: Mapping[str, float] = OUTER_QUARTILES,
+    weight: str | None = None,
 ) -> DataFrame:
     """Each row with a value and a group, with its group's size ``n``, quartiles and fences.
 
     ``side`` is ``low`` or ``high`` for a value beyond a fence, else null.
     """
     lower, upper = fence_pair(F.col("q1"), F.col("q3"), k)
-    fences = group_quantiles(df, column, by, quartiles, rank_error).withColumns(
+    fences = group_quantiles(df, column, by, quartiles, rank_error, weight).withColumns(
         {"lower_fence": lower, "upper_fence": upper}
     )
     value = measure(column)
@@ -163,15 +165,17 @@ def group_fence_report(
     )
 
 
-def box_stats(df: DataFrame, column: str, by: Sequence[str], k: float = TUKEY_K) -> DataFrame:
+def box_stats(
+    df: DataFrame, column: str, by: Sequence[str], weight: str | None = None, k: float = TUKEY_K
+) -> DataFrame:
     """Per group, the numbers of a box plot. Whiskers end at the last values within the fences."""
     inside = F.when(F.isnull("side"), measure(column))
     return (
-        with_group_fences(df, column, by, k, quartiles=QUARTILES)
+        with_group_fences(df, column, by, k, quartiles=QUARTILES, weight=weight)
         .groupBy(*quoted(by), "n", *QUARTILES)
         .agg(
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
-            F.count("side").alias("num_beyond"),
+            F.expr(f"sum(if(side IS NULL, 0, {weight_sql(weight)})) AS num_beyond"),
         )
     )

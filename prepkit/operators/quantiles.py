@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.cells import cell_summary, linear_cell_sql, magnitude_cell
-from prepkit.functions.columns import double_sql, measure_sql, pick, quote, quoted
+from prepkit.functions.columns import double_sql, measure_sql, pick, quote, quoted, weight_sql
 from prepkit.operators.joins import GroupFacts
 from prepkit.operators.missing import complete_cases
 from prepkit.operators.reshape import stack_measures
@@ -35,6 +35,7 @@ def group_quantiles(
     by: Sequence[str],
     probabilities: Mapping[str, float] = QUARTILES,
     rank_error: float = 0.0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group with values: their number ``n`` and one column per entry of ``probabilities``.
 
@@ -45,11 +46,12 @@ def group_quantiles(
     groups = [f"_group_{index}" for index in range(len(by))]
     values = (
         complete_cases(df, [*by, column])
-        .selectExpr(*quoted(by), measure_sql(column))
-        .toDF(*groups, "value")
+        .selectExpr(*quoted(by), measure_sql(column), weight_sql(weight))
+        .toDF(*groups, "value", "weight")
     )
-    cells = values.groupBy(*groups, magnitude_cell(_GROUP_RESOLUTION)).agg(*cell_summary())
-    found = _RankSearch(groups, probabilities, rank_error).run(cells, lambda _: values)
+    rows = "sum(weight)"
+    cells = values.groupBy(*groups, magnitude_cell(_GROUP_RESOLUTION)).agg(*cell_summary(rows))
+    found = _RankSearch(groups, probabilities, rank_error, rows).run(cells, lambda _: values)
     return found.toDF(*by, "n", *probabilities)
 
 
@@ -109,10 +111,16 @@ class _RankSearch:
     of ``rows`` and its ``high`` value. At most two cells per group and quantile are followed.
     """
 
-    def __init__(self, by: list[str], probabilities: Mapping[str, float], rank_error: float):
+    def __init__(
+        self,
+        by: list[str],
+        probabilities: Mapping[str, float],
+        rank_error: float,
+        rows: str = "count(*)",
+    ):
         if not by or not all(0 <= p <= 1 for p in probabilities.values()):
             raise ValueError("quantiles need a group column, and probabilities between 0 and 1")
-        self.by = by
+        self.by, self.rows = by, rows
         self.is_open = f"low < high AND rows > n * {double_sql(rank_error)}"
         rounding = "floor" if rank_error else ""
         self.ranks = {
@@ -150,7 +158,7 @@ class _RankSearch:
         parts = (
             values_with_cells.where("value >= low AND value <= high")
             .groupBy(*self.by, "n", "start", part)
-            .agg(*cell_summary())
+            .agg(*cell_summary(self.rows))
         )
         return self._wanted(parts, [*self.by, "start"])
 

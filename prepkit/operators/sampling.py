@@ -37,17 +37,37 @@ def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = DEFAULT_
     return df.where(draw < passing).orderBy(draw, *quoted(keys)).limit(n)
 
 
-def scatter_sample(
-    df: DataFrame,
-    features: Sequence[str],
-    keys: Sequence[str],
-    keep: Sequence[str],
-    n: int = CHART_POINTS,
+def sample_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    n: int,
+    keys: tuple[str, str],
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Points for a scatter chart per ``feature``: its value ``x`` in the same ``n`` random rows."""
-    points = stack_measures(sample_rows(df, n, keys, seed), features, keep=[*keys, *keep])
-    return points.select(
+    """Exactly ``n`` random rows of an inner join, or all if fewer, without forming the others.
+
+    ``keys`` identify a row of each side. Every row draws one of many lots, and only rows with the
+    same lot are joined. That gives all pairs the same chance and spreads hot keys over the tasks.
+    """
+    sizes = [side.groupBy(*quoted(on)).count() for side in (left, right)]
+    both = sizes[0].join(sizes[1].withColumnRenamed("count", "partners"), list(on))
+    (pairs,) = both.agg(F.expr("nvl(sum(double(count) * partners), 0)")).first()
+    # So many more than ``n`` pairs share a lot that there are never too few.
+    lots = max(int(pairs / (4 * n + 1_000)), 1)
+    with_lots = [
+        side.withColumn("_lot", F.pmod(long_draw([key], seed, f"lot {index}"), lots))
+        for index, (side, key) in enumerate(zip((left, right), keys))
+    ]
+    drawn = with_lots[0].join(with_lots[1], [*on, "_lot"]).drop("_lot")
+    return drawn.orderBy(unit_draw(keys, seed, "sample"), *quoted(keys)).limit(n)
+
+
+def scatter_points(
+    sample: DataFrame, features: Sequence[str], keys: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """Points for a scatter chart per ``feature``: its value ``x`` in each row of a ``sample``."""
+    return stack_measures(sample, features, keep=[*keys, *keep]).select(
         *quoted(keys),
         pick(features, "position").alias("feature"),
         F.col("value").alias("x"),

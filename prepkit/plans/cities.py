@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.operators.joins import GroupFacts
 from prepkit.operators.reshape import melt, stack_tables
-from prepkit.plans.homes import error_by_home_group
+from prepkit.plans.sale_pairs import error_by_home_group
 from prepkit.sources.catalog import CITY_ZIPS, PROPERTIES, read_table
 
 

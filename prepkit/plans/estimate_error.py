@@ -1,6 +1,6 @@
 """The price estimate's error across all sales, uncleaned and untrimmed.
 
-Each report pairs every sale with every property record of its parcel, repeats included.
+Each report covers every pair of a sale and a property record of its parcel, repeats included.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,9 @@ from prepkit.operators.correlation import (
 )
 from prepkit.operators.means import mean_intervals, one_way_anova, t_test_against_overall
 from prepkit.operators.outliers import box_stats
-from prepkit.operators.sampling import scatter_sample
-from prepkit.plans.homes import AGE_BANDS, MAIN_MEASURES, sales_with_homes, scored_sales
+from prepkit.operators.sampling import CHART_POINTS, sample_join, scatter_points
+from prepkit.plans.homes import AGE_BANDS, ERROR_COLUMNS, MAIN_MEASURES, with_error_columns
+from prepkit.plans.sale_pairs import errors_by_county, home_records, pairs_for_moments, scored_sales
 from prepkit.sources.catalog import TRANSACTIONS, read_table
 from prepkit.workspace import materialize
 
@@ -31,68 +32,70 @@ _FACETS = ("county", "error_sign")
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two home measures and errors; sales without an error count too."""
     sales = read_table(spark, data_dir, TRANSACTIONS, ["parcelid", "logerror"])
-    pairs = sales_with_homes(spark, data_dir, _HOME_MEASURES, sales.where("parcelid IS NOT NULL"))
-    return correlation_matrix(pairs, [*_FEATURES, "abs_error"])
+    pairs = pairs_for_moments(spark, data_dir, _HOME_MEASURES, sales.where("parcelid IS NOT NULL"))
+    return correlation_matrix(pairs, [*_FEATURES, "abs_error"], "weight")
 
 
 def age_error_correlation_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip, whether home age and absolute error are correlated."""
-    pairs = sales_with_homes(spark, data_dir, ["regionidzip", "yearbuilt"])
-    return pearson_test(pairs, "age", "abs_error", ["regionidzip"])
+    pairs = pairs_for_moments(spark, data_dir, ["regionidzip", "yearbuilt"])
+    return pearson_test(pairs, "age", "abs_error", ["regionidzip"], "weight")
 
 
 def anova_error_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether signed and absolute error differ by county, zip, bedrooms, heating and cooling."""
-    pairs = sales_with_homes(spark, data_dir, _FACTORS)
-    return one_way_anova(pairs, ["logerror", "abs_error"], _FACTORS)
+    pairs = pairs_for_moments(spark, data_dir, _FACTORS)
+    return one_way_anova(pairs, ["logerror", "abs_error"], _FACTORS, "weight")
 
 
 def zip_error_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip, whether its mean error is significantly higher or lower than the overall mean."""
-    pairs = sales_with_homes(spark, data_dir, ["regionidzip"])
-    return t_test_against_overall(pairs, "logerror", ["regionidzip"])
+    pairs = pairs_for_moments(spark, data_dir, ["regionidzip"])
+    return t_test_against_overall(pairs, "logerror", ["regionidzip"], "weight")
 
 
 def error_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error by band of home age, for over- and underestimates."""
-    pairs = sales_with_homes(spark, data_dir, ["yearbuilt"])
+    pairs = pairs_for_moments(spark, data_dir, ["yearbuilt"])
     banded = pairs.withColumn("age_band", interval_label(F.col("age"), AGE_BANDS))
-    return mean_intervals(banded, "abs_error", ["age_band", "error_sign"])
+    return mean_intervals(banded, "abs_error", ["age_band", "error_sign"], "weight")
 
 
 def error_by_county_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error by county and number of bedrooms, for over- and underestimates."""
-    pairs = sales_with_homes(spark, data_dir, ["fips", "bedroomcnt"])
+    pairs = pairs_for_moments(spark, data_dir, ["fips", "bedroomcnt"])
     renamed = pairs.withColumnRenamed("bedroomcnt", "bedrooms")
-    return mean_intervals(renamed, "abs_error", ["county", "bedrooms", "error_sign"])
+    return mean_intervals(renamed, "abs_error", ["county", "bedrooms", "error_sign"], "weight")
 
 
 def error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of absolute error per county and error sign."""
-    errors = sales_with_homes(spark, data_dir, ["fips"]).select(*_FACETS, "abs_error")
-    return box_stats(materialize(errors), "abs_error", _FACETS)
+    errors = materialize(errors_by_county(spark, data_dir))
+    return box_stats(errors, "abs_error", _FACETS, "weight")
 
 
 def bootstrap_error_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap intervals for mean absolute error per county and error sign."""
-    pairs = sales_with_homes(spark, data_dir, ["fips"])
-    return bootstrap_mean_intervals(pairs, "abs_error", _FACETS)
+    errors = errors_by_county(spark, data_dir)
+    return bootstrap_mean_intervals(errors, "abs_error", _FACETS, "weight")
 
 
 def error_trend_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of absolute error against each feature."""
-    pairs = sales_with_homes(spark, data_dir, _HOME_MEASURES)
-    return trend_by_feature(pairs, _FEATURES, "abs_error")
+    pairs = pairs_for_moments(spark, data_dir, _HOME_MEASURES)
+    return trend_by_feature(pairs, _FEATURES, "abs_error", "weight")
 
 
 def age_trend_by_county_sign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of absolute error against home age, per county and error sign."""
-    pairs = sales_with_homes(spark, data_dir, ["fips", "yearbuilt"])
-    return trend_lines(pairs, "age", "abs_error", _FACETS)
+    pairs = pairs_for_moments(spark, data_dir, ["fips", "yearbuilt"])
+    return trend_lines(pairs, "age", "abs_error", _FACETS, "weight")
 
 
 def error_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """1,000 random sales as points for scatter charts of absolute error against each feature."""
     sales = scored_sales(spark, data_dir, "transaction_id").distinct()
-    pairs = sales_with_homes(spark, data_dir, ["id", *_HOME_MEASURES], sales)
-    return scatter_sample(pairs, _FEATURES, ["transaction_id", "id"], ["abs_error", "error_sign"])
+    homes = home_records(spark, data_dir, ["id", *_HOME_MEASURES])
+    keys = ("transaction_id", "id")
+    pairs = with_error_columns(sample_join(sales, homes, ["parcelid"], CHART_POINTS, keys))
+    return scatter_points(pairs, _FEATURES, keys, ERROR_COLUMNS)

@@ -22,8 +22,8 @@ from prepkit.operators.missing import complete_cases
 from prepkit.operators.outliers import Fences, box_stats
 from prepkit.operators.profile import value_counts
 from prepkit.operators.reshape import stack_categories, with_all_keys
-from prepkit.operators.sampling import exact_split, scatter_sample
-from prepkit.plans.homes import AGE_BANDS, COUNTIES, with_error_columns
+from prepkit.operators.sampling import CHART_POINTS, exact_split, sample_rows, scatter_points
+from prepkit.plans.homes import AGE_BANDS, COUNTIES, ERROR_COLUMNS, with_error_columns
 from prepkit.plans.wrangling import CATEGORIES, prepare_properties
 from prepkit.workspace import local_table, materialize
 
@@ -102,6 +102,7 @@ class Exploration:
     def tables(self) -> dict[str, DataFrame]:
         """The numbers behind every chart and test of the study."""
         trimmed, facets = self.trimmed, ["county", "error_sign"]
+        sample = sample_rows(trimmed, CHART_POINTS, _IDENTITY)
         return {
             "category_counts": value_counts(self.homes, CATEGORIES),
             "histograms": histograms(self.homes, numeric_columns(self.homes, exclude=["id"])),
@@ -109,9 +110,7 @@ class Exploration:
             "trimmed": trimmed,
             "correlations": self.correlations(),
             "feature_trends": trend_by_feature(trimmed, self.measures, "abs_error"),
-            "scatter_points": scatter_sample(
-                trimmed, self.measures, _IDENTITY, keep=["abs_error", "error_sign"]
-            ),
+            "scatter_points": scatter_points(sample, self.measures, _IDENTITY, ERROR_COLUMNS),
             "error_by_category": self.error_by_category(),
             "error_by_age_band": self.error_by("age_band", "error_sign"),
             "error_by_home_size": self.error_by("home_size", "error_sign"),

@@ -10,7 +10,8 @@ from prepkit.operators.kmeans import KMeansModel, fit_kmeans
 from prepkit.operators.missing import complete_cases
 from prepkit.operators.sampling import Split, exact_split
 from prepkit.operators.scaling import MinMaxScaler, scaled_names
-from prepkit.plans.homes import error_by_home_group, home_age
+from prepkit.plans.homes import home_age
+from prepkit.plans.sale_pairs import error_by_home_group
 from prepkit.sources.catalog import PROPERTIES, read_table
 
 _LOCATION = ("latitude", "longitude")

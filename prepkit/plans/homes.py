@@ -1,4 +1,4 @@
-"""What the property jobs share: the business rules, and sales joined to their homes."""
+"""What the property jobs share: the business rules and the columns derived from them."""
 
 from collections.abc import Iterable
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.features import age_in, map_codes, sign_label
-from prepkit.operators.joins import HotKeys, skew_join
-from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_lookup, read_table, scan_table
+from prepkit.operators.joins import HotKeys
+from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_lookup, scan_table
 
 SALE_YEAR = 2017
 # Ages are counted up to this year.
@@ -51,6 +51,7 @@ MAIN_MEASURES = (
 )
 # Edges of the bands of home age, in years.
 AGE_BANDS = (0, 25, 50, 100)
+ERROR_COLUMNS = ("abs_error", "error_sign")
 
 
 def lookups(
@@ -81,63 +82,8 @@ def with_error_columns(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"abs_error": F.abs(error), "error_sign": sign_label(error)})
 
 
-def scored_sales(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """``parcelid``, ``logerror`` and any ``extra`` columns of the transactions that have both."""
-    sales = read_table(spark, data_dir, TRANSACTIONS, ["parcelid", "logerror", *extra])
-    return sales.where("parcelid IS NOT NULL AND logerror IS NOT NULL")
-
-
 def hot_parcels(spark: SparkSession, data_dir: str) -> list[HotKeys]:
     """The parcels with very many transactions, and those with very many property records."""
     key = ["parcelid"]
     tables = [scan_table(spark, data_dir, name, key) for name in (TRANSACTIONS, PROPERTIES)]
     return HotKeys.find_each(tables, key)
-
-
-def sales_with_homes(
-    spark: SparkSession, data_dir: str, columns: Iterable[str], sales: DataFrame | None = None
-) -> DataFrame:
-    """Each sale with ``columns`` of each property record of its parcel, and its error columns.
-
-    ``sales`` defaults to all that have an error. ``yearbuilt`` brings ``age`` along, and ``fips``
-    brings ``county``.
-    """
-    homes = read_table(spark, data_dir, PROPERTIES, ["parcelid", *columns])
-    if "yearbuilt" in homes.columns:
-        homes = homes.withColumn("age", home_age())
-    if "fips" in homes.columns:
-        homes = homes.withColumn("county", county())
-    sales = scored_sales(spark, data_dir) if sales is None else sales
-    pairs = skew_join(sales, homes, ["parcelid"], "inner", *hot_parcels(spark, data_dir))
-    return with_error_columns(pairs)
-
-
-def error_by_home_group(
-    spark: SparkSession, data_dir: str, homes: DataFrame, group: str
-) -> DataFrame:
-    """Per ``group`` of the records in ``homes``: their number and the error of their sales.
-
-    Every record pairs with every sale of its parcel; ``n`` counts those pairs and ``num_parcels``
-    the parcels that have any. Both sides are added up per parcel first, so no pair is ever formed.
-    """
-    totals = (
-        scored_sales(spark, data_dir)
-        .groupBy("parcelid")
-        .agg(
-            F.count("*").alias("sales"),
-            F.sum("logerror").alias("error"),
-            F.sum(F.abs("logerror")).alias("abs_error"),
-        )
-    )
-    records = homes.groupBy("parcelid", group).agg(F.count("*").alias("records"))
-    return (
-        records.join(totals, "parcelid", "left")
-        .groupBy(group)
-        .agg(
-            F.expr("sum(records) AS num_properties"),
-            F.expr("coalesce(sum(records * sales), 0) AS n"),
-            F.expr("count(sales) AS num_parcels"),
-            F.expr("sum(records * error) / sum(records * sales) AS mean_logerror"),
-            F.expr("sum(records * abs_error) / sum(records * sales) AS mean_abs_error"),
-        )
-    )

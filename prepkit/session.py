@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs with many tables, and streams, repeat more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

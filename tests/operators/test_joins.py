@@ -52,7 +52,8 @@ def test_hot_keys_of_both_sides_are_spread(spark):
         return spark.range(1, 30_001, numPartitions=8).selectExpr(f"{key} % 29999 AS k")
 
     left, right = side(0), side(1)
-    hot = HotKeys.find_each([left, right], ["k"], min_rows=25)
+    with settings(spark, {joins.HOT_KEY_SETTING: 25}):
+        hot = HotKeys.find_each([left, right], ["k"])
     assert [len(keys.hashes) for keys in hot] == [2, 2]
     with settings(spark, SHUFFLE_EVERYTHING):
         joined = skew_join(left, right, ["k"], "inner", *hot)

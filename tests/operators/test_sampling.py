@@ -7,7 +7,7 @@ import pytest
 
 from prepkit.operators import encoding, sampling
 from prepkit.operators.encoding import OneHotEncoder
-from prepkit.operators.sampling import exact_split, sample_rows, stable_split
+from prepkit.operators.sampling import exact_split, sample_join, sample_rows, stable_split
 from prepkit.operators.scaling import MinMaxScaler
 from tests.datasets import AWKWARD_TEXTS
 from tests.support import final_plan, rows_of, settings, to_frame
@@ -23,6 +23,18 @@ def test_a_sample_has_the_exact_size_and_ignores_the_layout(spark):
     assert sample_rows(spark.range(7), 1_000, ["id"]).count() == 7
 
 
+def test_a_join_too_large_to_list_is_sampled_evenly(spark):
+    """Keys 0 and 1 have 4e9 and 12e9 pairs; key 2 has no partner."""
+    left = spark.range(300_000).selectExpr("id AS a", "id % 3 AS k")
+    right = spark.range(160_000).selectExpr("id AS b", "least(id % 4, 1) AS k")
+    drawn = to_frame(sample_join(left, right, ["k"], 1_000, ("a", "b")), ["a", "b"]).reset_index()
+    assert len(drawn) == 1_000
+    assert (drawn.k == drawn.a % 3).all() and (drawn.k == (drawn.b % 4).clip(upper=1)).all()
+    assert drawn.mean().tolist() == pytest.approx([150_000, 80_000, 0.75], rel=0.08)
+    few = sample_join(left.where("a < 6"), right.where("b < 4"), ["k"], 1_000, ("a", "b"))
+    assert few.count() == 8
+
+
 @pytest.mark.parametrize(
     ("n", "sizes"),
     [

@@ -2,6 +2,7 @@
 
 import math
 from decimal import Decimal, localcontext
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,8 @@ import pytest
 from prepkit.operators import correlation, means
 from prepkit.operators.bootstrap import bootstrap_mean_intervals
 from prepkit.operators.distributions import with_f_test
-from tests.support import rows_of, settings, to_frame
+from prepkit.operators.outliers import box_stats
+from tests.support import assert_same_table, rows_of, settings, to_frame
 
 
 @pytest.fixture
@@ -156,3 +158,22 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark):
             resampled = random.choice(values, (20_000, len(values))).mean(axis=1)
             assert 0.005 <= (resampled < low).mean() <= 0.06, name
             assert 0.94 <= (resampled < high).mean() <= 0.995, name
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        partial(means.t_test_against_overall, column="x", by=["g"]),
+        partial(means.one_way_anova, measures=["x", "y"], factors=["g"]),
+        partial(correlation.trend_by_feature, features=["x", "g"], target="y"),
+        partial(correlation.correlation_matrix, columns=["x", "y"]),
+        partial(box_stats, column="y", by=["g"]),
+    ],
+    ids=lambda operator: operator.func.__name__,
+)
+def test_a_weight_counts_as_that_many_copies(spark, operator):
+    df = spark.range(200, numPartitions=3).selectExpr(
+        "id % 3 AS g", "nullif(id % 17, 4) AS x", "tan(id) AS y", "if(id = 5, 99, id % 4 + 1) AS w"
+    )
+    copies = df.selectExpr("*", "explode(sequence(1, w))")
+    assert_same_table(operator(df, weight="w"), operator(copies).toArrow())

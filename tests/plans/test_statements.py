@@ -6,8 +6,9 @@ import pkgutil
 import pytest
 
 from prepkit import plans, streaming
+from prepkit.operators.joins import HOT_KEY_SETTING
 from prepkit.statements import statements
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, settings
 
 STATEMENTS = statements()
 REPORTS = {
@@ -39,9 +40,11 @@ SENSITIVE_TO_EMPTINESS = [
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_on_awkward_tables(spark, awkward_dir, name):
+    """The low threshold sends the frequent keys down the paths that those of a huge table take."""
     expected = run_sql(awkward_dir, STATEMENTS[name])
     assert expected.num_rows
-    assert_same_table(REPORTS[name](spark, awkward_dir), expected)
+    with settings(spark, {HOT_KEY_SETTING: 20}):
+        assert_same_table(REPORTS[name](spark, awkward_dir), expected)
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)

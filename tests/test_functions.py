@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions import columns, features
 from prepkit.functions.draws import long_draw, unit_draw
-from prepkit.functions.pooling import pooled_mean, pooled_std
+from prepkit.functions.pooling import equivalent_points, pooled_mean, pooled_std
 from tests.datasets import AWKWARD_TEXTS
 
 
@@ -107,3 +107,11 @@ def test_pooled_moments_are_precise_far_from_zero(table):
     df = table([*parts, (1, values[0], None), (0, None, None)], "n bigint, m double, s double")
     found = df.agg(pooled_mean(df.n, df.m), pooled_std(df.n, df.m, df.s)).first()
     assert found == pytest.approx((values.mean(), values.std(ddof=1)), rel=1e-6)
+
+
+@pytest.mark.parametrize("values", [[0.1], [0.1] * 7, [1.0, 2.0], [-3.0, 0.5, 0.5, 40.0]])
+def test_equivalent_points_keep_count_mean_and_variance(table, values):
+    (points,) = table(zip(values), "x double").agg(equivalent_points(F.col("x"))).first()
+    stand_ins = np.repeat(*zip(*points))
+    assert (len(stand_ins), len(points)) == (len(values), min(len(set(values)), 2))
+    assert (stand_ins.mean(), stand_ins.var()) == pytest.approx((np.mean(values), np.var(values)))
