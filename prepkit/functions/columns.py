@@ -6,7 +6,7 @@ Expressions that repeat for every column of a wide table are written as SQL text
 """
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +52,14 @@ def double_sql(number: float | None) -> str:
     return "double(NULL)" if number is None else f"double('{float(number)!r}')"
 
 
-def pick(values: Sequence, index: Column | str, element_type: str = "string") -> Column:
-    """``values[index]``, counted from 0. The list becomes one constant, however long it is."""
-    return F.get(F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>"), index)
+def constant_array(values: Iterable, element_type: str = "string") -> Column:
+    """``values`` as one array constant, built by a single request however many they are."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def pick(values: Iterable, index: Column | str, element_type: str = "string") -> Column:
+    """``values[index]``, counted from 0."""
+    return F.get(constant_array(values, element_type), index)
 
 
 def computed_once(value: Column) -> Column:

@@ -134,7 +134,9 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFr
     return EqualWidthBins(fit_ranges(df, columns), bins, "left").pair_counts(df)
 
 
-def quartile_class(df: DataFrame, column: str, labels: Sequence[str]) -> Column:
+def quartile_class(
+    df: DataFrame, column: str, labels: Sequence[str], weight: str | None = None
+) -> Column:
     """One of three ``labels`` for a positive value: up to q1 of ``df``, up to its q3, or above."""
-    q1, q3 = fit_quantiles(df, [column], OUTER_QUARTILES)[column]
+    q1, q3 = fit_quantiles(df, [column], OUTER_QUARTILES, weight)[column]
     return interval_label(measure(column), [0.0, q1, q3, math.inf], labels)

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import col, other_columns, quote, quoted
+from prepkit.functions.columns import col, constant_array, other_columns, quote, quoted
 from prepkit.operators.reshape import stack_categories
 
 MAX_INDICATORS = 10_000
@@ -37,8 +37,7 @@ class OneHotEncoder:
 
     def position(self, column: str) -> Column:
         """The place of a row's value among the column's levels, from 0."""
-        levels = F.lit(list(self.levels[column])).cast("array<string>")
-        place = F.array_position(levels, col(column).cast("string"))
+        place = F.array_position(constant_array(self.levels[column]), col(column).cast("string"))
         return F.when(place > 0, place - 1).cast("int")
 
     def indicator(self, column: str) -> Column:

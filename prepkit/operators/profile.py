@@ -16,7 +16,7 @@ from prepkit.operators.missing import (
     normalize_missing,
     values_present,
 )
-from prepkit.operators.quantiles import column_quantiles
+from prepkit.operators.quantiles import column_quantiles, quartiles_and_moments
 from prepkit.operators.ranking import number_rows
 from prepkit.operators.reshape import (
     one_row_per_column,
@@ -123,7 +123,7 @@ def _moments_report(moments: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    found = column_quantiles(df, columns, with_moments=True)
+    found = quartiles_and_moments(df, columns)
     return one_row_per_column(found, columns, zero=["n"]).selectExpr(
         "column_name", "n", "mean", _STD, "min_value", "q1", "median", "q3", "max_value"
     )

@@ -8,8 +8,9 @@ shuffled. With a ``rank_error``, it stops once the cells are that small a share
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.cells import cell_summary, linear_cell_sql, magnitude_cell
@@ -27,6 +28,7 @@ RANGES_PER_CELL = 16_384
 # The columns of a table share one budget of cells. Groups may be many, so theirs start wide.
 _TABLE_RESOLUTION = 8_192
 _GROUP_RESOLUTION = 64
+_ROWS = "sum(_weight)"
 
 
 def group_quantiles(
@@ -47,11 +49,10 @@ def group_quantiles(
     values = (
         complete_cases(df, [*by, column])
         .selectExpr(*quoted(by), measure_sql(column), weight_sql(weight))
-        .toDF(*groups, "value", "weight")
+        .toDF(*groups, "value", "_weight")
     )
-    rows = "sum(weight)"
-    cells = values.groupBy(*groups, magnitude_cell(_GROUP_RESOLUTION)).agg(*cell_summary(rows))
-    found = _RankSearch(groups, probabilities, rank_error, rows).run(cells, lambda _: values)
+    cells = values.groupBy(*groups, magnitude_cell(_GROUP_RESOLUTION)).agg(*cell_summary(_ROWS))
+    found = _RankSearch(groups, probabilities, rank_error).run(cells, lambda _: values)
     return found.toDF(*by, "n", *probabilities)
 
 
@@ -60,30 +61,20 @@ def column_quantiles(
     columns: Sequence[str],
     probabilities: Mapping[str, float] = QUARTILES,
     rank_error: float = 0.0,
-    *,
-    with_moments: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
-    """:func:`group_quantiles` for many columns in shared scans, by ``position`` in ``columns``.
-
-    ``with_moments`` adds ``mean``, ``std``, ``min_value`` and ``max_value`` without another scan.
-    """
+    """:func:`group_quantiles` for many columns in shared scans, by ``position`` in ``columns``."""
+    stack = _ColumnStack(df, columns, weight)
+    search = _RankSearch(["position"], probabilities, rank_error)
+    return search.run(stack.histogram(), stack.values_of)
 
-    def values_of(cells: DataFrame) -> DataFrame:
-        positions = sorted({row["position"] for row in cells.select("position").collect()})
-        unsettled = stack_measures(df, [columns[position] for position in positions])
-        return unsettled.withColumn("position", pick(positions, "position", "int"))
 
-    resolution = max(_TABLE_RESOLUTION // max(len(columns), 1), _GROUP_RESOLUTION)
-    values = stack_measures(df, columns).where("value IS NOT NULL")
-    cells = values.groupBy("position", magnitude_cell(resolution))
-    search = _RankSearch(["position"], probabilities, rank_error)
-    if not with_moments:
-        return search.run(cells.agg(*cell_summary()), values_of)
-    spread = [F.avg("value").alias("centre"), F.var_pop("value").alias("variance")]
-    column = "OVER (PARTITION BY position)"
+def quartiles_and_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`column_quantiles` with ``mean``, ``std`` and extremes, which need no further scan."""
+    stack, column = _ColumnStack(df, columns), "OVER (PARTITION BY position)"
     squares = f"sum(rows * (variance + pow(centre - mean, 2))) {column}"
-    described = (
-        cells.agg(*cell_summary(), *spread)
+    histogram = (
+        stack.histogram(F.avg("value").alias("centre"), F.var_pop("value").alias("variance"))
         .selectExpr("*", f"sum(rows * centre) {column} / sum(rows) {column} AS mean")
         .selectExpr(
             "*",
@@ -92,18 +83,47 @@ def column_quantiles(
             f"max(high) {column} AS max_value",
         )
     )
-    return search.run(described, values_of, keep=["mean", "std", "min_value", "max_value"])
+    search = _RankSearch(["position"], QUARTILES, rank_error=0.0)
+    return search.run(histogram, stack.values_of, keep=["mean", "std", "min_value", "max_value"])
 
 
 def fit_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float]
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Mapping[str, float],
+    weight: str | None = None,
 ) -> dict[str, tuple[float | None, ...]]:
     """The exact quantiles of each column as Python numbers; ``None`` for one without values."""
-    found = column_quantiles(df, columns, probabilities).drop("n").collect()
+    found = column_quantiles(df, columns, probabilities, weight=weight).drop("n").collect()
     unknown = dict.fromkeys(columns, (None,) * len(probabilities))
     return unknown | {columns[position]: tuple(values) for position, *values in found}
 
 
+@dataclass(frozen=True)
+class _ColumnStack:
+    """The values of several columns as groups, keyed by the columns' positions."""
+
+    df: DataFrame
+    columns: Sequence[str]
+    weight: str | None = None
+
+    def histogram(self, *extra: Column) -> DataFrame:
+        """The first scan's cells, with any ``extra`` aggregates."""
+        resolution = max(_TABLE_RESOLUTION // max(len(self.columns), 1), _GROUP_RESOLUTION)
+        cells = self._values(self.columns).groupBy("position", magnitude_cell(resolution))
+        return cells.agg(*cell_summary(_ROWS), *extra)
+
+    def values_of(self, cells: DataFrame) -> DataFrame:
+        """The values of just those columns that have ``cells``; the others are not read again."""
+        positions = sorted({row["position"] for row in cells.select("position").collect()})
+        values = self._values([self.columns[position] for position in positions])
+        return values.withColumn("position", pick(positions, "position", "int"))
+
+    def _values(self, columns: Sequence[str]) -> DataFrame:
+        weighted = self.df.withColumn("_weight", F.expr(weight_sql(self.weight)))
+        return stack_measures(weighted, columns, keep=["_weight"]).where("value IS NOT NULL")
+
+
 class _RankSearch:
     """Narrows down the cells that hold the wanted ranks of each group.
 
@@ -111,16 +131,10 @@ class _RankSearch:
     of ``rows`` and its ``high`` value. At most two cells per group and quantile are followed.
     """
 
-    def __init__(
-        self,
-        by: list[str],
-        probabilities: Mapping[str, float],
-        rank_error: float,
-        rows: str = "count(*)",
-    ):
+    def __init__(self, by: list[str], probabilities: Mapping[str, float], rank_error: float):
         if not by or not all(0 <= p <= 1 for p in probabilities.values()):
             raise ValueError("quantiles need a group column, and probabilities between 0 and 1")
-        self.by, self.rows = by, rows
+        self.by = by
         self.is_open = f"low < high AND rows > n * {double_sql(rank_error)}"
         rounding = "floor" if rank_error else ""
         self.ranks = {
@@ -158,7 +172,7 @@ class _RankSearch:
         parts = (
             values_with_cells.where("value >= low AND value <= high")
             .groupBy(*self.by, "n", "start", part)
-            .agg(*cell_summary(self.rows))
+            .agg(*cell_summary(_ROWS))
         )
         return self._wanted(parts, [*self.by, "start"])
 

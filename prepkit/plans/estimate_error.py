@@ -18,7 +18,13 @@ from prepkit.operators.means import mean_intervals, one_way_anova, t_test_agains
 from prepkit.operators.outliers import box_stats
 from prepkit.operators.sampling import CHART_POINTS, sample_join, scatter_points
 from prepkit.plans.homes import AGE_BANDS, ERROR_COLUMNS, MAIN_MEASURES, with_error_columns
-from prepkit.plans.sale_pairs import errors_by_county, home_records, pairs_for_moments, scored_sales
+from prepkit.plans.sale_pairs import (
+    WEIGHT,
+    errors_by_county,
+    home_records,
+    pairs_for_moments,
+    scored_sales,
+)
 from prepkit.sources.catalog import TRANSACTIONS, read_table
 from prepkit.workspace import materialize
 
@@ -33,63 +39,63 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two home measures and errors; sales without an error count too."""
     sales = read_table(spark, data_dir, TRANSACTIONS, ["parcelid", "logerror"])
     pairs = pairs_for_moments(spark, data_dir, _HOME_MEASURES, sales.where("parcelid IS NOT NULL"))
-    return correlation_matrix(pairs, [*_FEATURES, "abs_error"], "weight")
+    return correlation_matrix(pairs, [*_FEATURES, "abs_error"], WEIGHT)
 
 
 def age_error_correlation_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip, whether home age and absolute error are correlated."""
     pairs = pairs_for_moments(spark, data_dir, ["regionidzip", "yearbuilt"])
-    return pearson_test(pairs, "age", "abs_error", ["regionidzip"], "weight")
+    return pearson_test(pairs, "age", "abs_error", ["regionidzip"], WEIGHT)
 
 
 def anova_error_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether signed and absolute error differ by county, zip, bedrooms, heating and cooling."""
     pairs = pairs_for_moments(spark, data_dir, _FACTORS)
-    return one_way_anova(pairs, ["logerror", "abs_error"], _FACTORS, "weight")
+    return one_way_anova(pairs, ["logerror", "abs_error"], _FACTORS, WEIGHT)
 
 
 def zip_error_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip, whether its mean error is significantly higher or lower than the overall mean."""
     pairs = pairs_for_moments(spark, data_dir, ["regionidzip"])
-    return t_test_against_overall(pairs, "logerror", ["regionidzip"], "weight")
+    return t_test_against_overall(pairs, "logerror", ["regionidzip"], WEIGHT)
 
 
 def error_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error by band of home age, for over- and underestimates."""
     pairs = pairs_for_moments(spark, data_dir, ["yearbuilt"])
     banded = pairs.withColumn("age_band", interval_label(F.col("age"), AGE_BANDS))
-    return mean_intervals(banded, "abs_error", ["age_band", "error_sign"], "weight")
+    return mean_intervals(banded, "abs_error", ["age_band", "error_sign"], WEIGHT)
 
 
 def error_by_county_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error by county and number of bedrooms, for over- and underestimates."""
     pairs = pairs_for_moments(spark, data_dir, ["fips", "bedroomcnt"])
     renamed = pairs.withColumnRenamed("bedroomcnt", "bedrooms")
-    return mean_intervals(renamed, "abs_error", ["county", "bedrooms", "error_sign"], "weight")
+    return mean_intervals(renamed, "abs_error", ["county", "bedrooms", "error_sign"], WEIGHT)
 
 
 def error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of absolute error per county and error sign."""
     errors = materialize(errors_by_county(spark, data_dir))
-    return box_stats(errors, "abs_error", _FACETS, "weight")
+    return box_stats(errors, "abs_error", _FACETS, WEIGHT)
 
 
 def bootstrap_error_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap intervals for mean absolute error per county and error sign."""
     errors = errors_by_county(spark, data_dir)
-    return bootstrap_mean_intervals(errors, "abs_error", _FACETS, "weight")
+    return bootstrap_mean_intervals(errors, "abs_error", _FACETS, WEIGHT)
 
 
 def error_trend_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of absolute error against each feature."""
     pairs = pairs_for_moments(spark, data_dir, _HOME_MEASURES)
-    return trend_by_feature(pairs, _FEATURES, "abs_error", "weight")
+    return trend_by_feature(pairs, _FEATURES, "abs_error", WEIGHT)
 
 
 def age_trend_by_county_sign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of absolute error against home age, per county and error sign."""
     pairs = pairs_for_moments(spark, data_dir, ["fips", "yearbuilt"])
-    return trend_lines(pairs, "age", "abs_error", _FACETS, "weight")
+    return trend_lines(pairs, "age", "abs_error", _FACETS, WEIGHT)
 
 
 def error_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

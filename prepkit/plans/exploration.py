@@ -25,7 +25,7 @@ from prepkit.operators.reshape import stack_categories, with_all_keys
 from prepkit.operators.sampling import CHART_POINTS, exact_split, sample_rows, scatter_points
 from prepkit.plans.homes import AGE_BANDS, COUNTIES, ERROR_COLUMNS, with_error_columns
 from prepkit.plans.wrangling import CATEGORIES, prepare_properties
-from prepkit.workspace import local_table, materialize
+from prepkit.workspace import local_table
 
 _IDENTITY = ("id", "logerror")
 
@@ -130,7 +130,7 @@ def run_exploration(
     With ``train_only``, just the property job's train set is looked at, which keeps its validate
     and test sets unseen.
     """
-    homes = materialize(complete_cases(prepare_properties(spark, data_dir)))
+    homes = complete_cases(prepare_properties(spark, data_dir))
     return Exploration(exact_split(homes, _IDENTITY, seed).train if train_only else homes)
 
 

@@ -14,6 +14,9 @@ from prepkit.operators.joins import skew_join
 from prepkit.plans.homes import county, home_age, hot_parcels, with_error_columns
 from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_table
 
+# The column that says how many pairs a row stands for.
+WEIGHT = "weight"
+
 
 def scored_sales(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """``parcelid``, ``logerror`` and any ``extra`` columns of the transactions that have both."""
@@ -43,13 +46,13 @@ def pairs_for_moments(
     sales = with_error_columns(scored_sales(spark, data_dir) if sales is None else sales)
     often_sold, often_listed = hot_parcels(spark, data_dir)
     is_hot = often_sold.holds_row() | often_listed.holds_row()
-    weighted = sales.where(~is_hot).selectExpr("*", "1L AS weight")
+    weighted = sales.where(~is_hot).selectExpr("*", f"1L AS {WEIGHT}")
     if often_sold or often_listed:
         pooled = (
             sales.where(is_hot)
             .groupBy("parcelid", "error_sign")
             .agg(equivalent_points(F.col("abs_error")).alias("points"))
-            .selectExpr("parcelid", "error_sign", "inline(points) AS (abs_error, weight)")
+            .selectExpr("parcelid", "error_sign", f"inline(points) AS (abs_error, {WEIGHT})")
             .selectExpr("*", "if(error_sign = 'negative', -abs_error, abs_error) AS logerror")
         )
         weighted = weighted.unionByName(pooled)
@@ -63,7 +66,7 @@ def errors_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
         home_records(spark, data_dir, ["fips"])
         .where("county IS NOT NULL")
         .groupBy("parcelid", "county")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias(WEIGHT))
     )
     errors = with_error_columns(skew_join(scored_sales(spark, data_dir), counties, ["parcelid"]))
     return errors.drop("parcelid", "logerror")

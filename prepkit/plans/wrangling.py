@@ -76,16 +76,13 @@ _AUDITED_FIPS = 6059
 def clean_homes(acquired: DataFrame, column_share: float = COLUMN_SHARE) -> DensePart:
     """Fill in the defaults, then drop sparse columns, then sparse rows.
 
-    The filled table is checkpointed, as this step and the next ones each scan it.
+    The filled table is checkpointed, as both this step and the next scan it.
     """
     return drop_sparse(materialize(fill_constants(acquired, DEFAULT_FILLS)), column_share)
 
 
 def engineer_features(homes: DataFrame) -> DataFrame:
-    """Keep the homes that have a bedroom or a bathroom, and add the derived features.
-
-    ``home_size`` compares a home's area with the quartiles of the homes that are kept.
-    """
+    """Keep the homes that have a bedroom or a bathroom, and add the features of each row."""
     require_columns(homes, _FEATURE_INPUTS, "feature engineering")
     area, bedrooms, bathrooms = F.col("area"), F.col("bedrooms"), F.col("bathrooms")
     homes = homes.withColumnsRenamed(RENAMES).where(any_positive(bedrooms, bathrooms))
@@ -101,16 +98,25 @@ def engineer_features(homes: DataFrame) -> DataFrame:
             "val_per_sqft": F.try_divide("home_value", area),
             "county": county(),
             **collapsed,
-            "home_size": quartile_class(homes, "area", HOME_SIZES),
         }
     )
 
 
+def with_home_size(homes: DataFrame, weight: str | None = None) -> DataFrame:
+    """Add ``home_size``: how a home's area compares with the quartiles of all ``homes``."""
+    return homes.withColumn("home_size", quartile_class(homes, "area", HOME_SIZES, weight))
+
+
 def prepare_homes(cleaned: DataFrame) -> DataFrame:
-    """The analysis table: features derived, other columns removed, and repeated homes merged."""
+    """The analysis table: features derived, other columns removed, and repeated homes merged.
+
+    The result is checkpointed. Sizes come last, from that narrow table, with repeats still counted.
+    """
     featured = engineer_features(cleaned)
-    require_columns(featured, PREPARED_COLUMNS, "the analysis table")
-    return drop_duplicates(featured.selectExpr(*PREPARED_COLUMNS), "id")
+    columns = [name for name in PREPARED_COLUMNS if name != "home_size"]
+    require_columns(featured, columns, "the analysis table")
+    merged = materialize(drop_duplicates(featured.selectExpr(*columns), "id", count_as="copies"))
+    return with_home_size(merged, weight="copies").drop("copies")
 
 
 def run_property_job(
@@ -118,7 +124,7 @@ def run_property_job(
 ) -> ModelData:
     """Acquire through the snapshot, clean, prepare, and split and scale the complete homes."""
     acquired = acquire_properties(spark, data_dir, snapshot_dir)
-    full = materialize(prepare_homes(clean_homes(acquired).table))
+    full = prepare_homes(clean_homes(acquired).table)
     return ModelData.build(full, complete_cases(full), "id", ["logerror"], seed)
 
 
@@ -224,5 +230,5 @@ def engineer_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived features for the whole property roll, sold or not."""
     roll = read_table(spark, data_dir, PROPERTIES)
     decoded = decode_codes(roll, lookups(spark, data_dir, KEPT_CATEGORIES))
-    featured = engineer_features(fill_constants(decoded, DEFAULT_FILLS))
+    featured = with_home_size(engineer_features(fill_constants(decoded, DEFAULT_FILLS)))
     return featured.select("id", "area", *_DERIVED, *CATEGORIES)

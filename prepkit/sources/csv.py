@@ -4,7 +4,7 @@ An empty field is the only way to write "missing", so null, NaN and empty text a
 null. Everything else survives a write and a read unchanged.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import pick, quote, quoted
@@ -15,6 +15,7 @@ from prepkit.sources import files
 # A file with quoted line breaks cannot be split, so one task reads it; this keeps each one small.
 ROWS_PER_FILE = 500_000
 
+_EXPORT = "export-"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -32,27 +33,29 @@ _SPARK_TYPES = {"empty": "double", "integer": "bigint", "float": "double", "text
 _BIGINT_DIGITS = 18
 
 
-def write_csv(df: DataFrame, folder: str, *, replace: bool = False) -> None:
-    """Write ``df`` as a folder of CSV files with headers.
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as a new folder of CSV files with headers."""
+    _writer(df).csv(folder)
 
-    ``replace`` overwrites an earlier export, but refuses a folder that holds anything else.
+
+def export_csv(df: DataFrame, folder: str) -> str:
+    """Make ``df`` the current export in ``folder``, in place of any earlier one; return its path.
+
+    Each Spark application overwrites a subfolder of its own, and the newest complete one counts.
+    So a mistaken ``folder`` loses nothing, and a failed run leaves the previous run's export whole.
     """
-    if replace:
-        names = files.list_names(df.sparkSession, folder)
-        foreign = [name for name in names if not _belongs_to_export(name)]
-        if foreign:
-            raise FileExistsError(f"{folder} is not a CSV export: it holds {foreign[0]}")
-    (
-        normalize_missing(df, empty_text=True)
-        .write.mode("overwrite" if replace else "errorifexists")
-        .options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
-        .csv(folder)
-    )
+    context = df.sparkSession.sparkContext
+    path = f"{folder}/{_EXPORT}{context.startTime}-{context.applicationId}"
+    _writer(df).mode("overwrite").csv(path)
+    return path
 
 
-def _belongs_to_export(name: str) -> bool:
-    name = name.removeprefix(".").removesuffix(".crc")
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and ".csv" in name)
+def current_export(spark: SparkSession, folder: str) -> str:
+    """The path of the newest complete export in ``folder``."""
+    complete = files.committed_folders(spark, folder, _EXPORT)
+    if not complete:
+        raise FileNotFoundError(f"{folder} holds no complete export")
+    return max(complete, key=lambda path: files.modified_at(spark, f"{path}/_SUCCESS"))
 
 
 def read_csv(
@@ -82,7 +85,15 @@ def infer_csv_columns(spark: SparkSession, path: str, line_end: str = "\n") -> D
     return _field_kinds(spark, path, line_end).drop("longest")
 
 
-def _reader(spark: SparkSession, line_end: str):
+def _writer(df: DataFrame) -> DataFrameWriter:
+    # A record with a single empty field would be a blank line, which readers skip.
+    missing = '""' if len(df.columns) == 1 else ""
+    return normalize_missing(df, empty_text=True).write.options(
+        **_DIALECT, lineSep="\n", nullValue=missing, maxRecordsPerFile=ROWS_PER_FILE
+    )
+
+
+def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
     return spark.read.options(
         **_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )

@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def committed_folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted subfolders named ``<prefix>...`` whose write Spark has marked as finished."""
+    paths = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith(prefix)]
+    return [path for path in paths if exists(spark, f"{path}/_SUCCESS")]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, location = _resolve(spark, path)

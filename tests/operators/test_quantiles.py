@@ -51,7 +51,7 @@ def test_column_quantiles_are_exact(spark):
 def test_moments_come_from_the_same_scans(spark):
     columns = {name: hard_columns()[name] for name in ("both signs", "neighbours", "gaps")}
     df = spark.createDataFrame(pa.table(columns))
-    found = sorted(column_quantiles(df, list(columns), with_moments=True).collect())
+    found = sorted(quantiles.quartiles_and_moments(df, list(columns)).collect())
     for row, values in zip(found, columns.values(), strict=True):
         values = values[~np.isnan(values)]
         assert (row.n, row.min_value, row.max_value) == (len(values), values.min(), values.max())

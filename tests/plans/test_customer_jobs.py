@@ -40,7 +40,7 @@ def test_the_overview_matches_pandas(spark, request, folder):
 def test_the_job_exports_and_delivers_encoded_sets(spark, sample_dir, tmp_path):
     tables = customers.run_customer_job(spark, sample_dir, str(tmp_path)).tables()
     source = customer_frame(sample_dir)
-    assert sum(len(pd.read_csv(file)) for file in tmp_path.glob("*.csv")) == len(source)
+    assert sum(len(pd.read_csv(file)) for file in tmp_path.glob("*/*.csv")) == len(source)
     assert to_frame(tables["head"]).customer_id.tolist() == source.index[:5].tolist()
     assert tables["excess_statistics"].count() == 3
     for name, rows, width in tables["split_shapes"].collect():

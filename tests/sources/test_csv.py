@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from prepkit.sources.csv import infer_csv_columns, read_csv, write_csv
+from prepkit.sources.csv import current_export, export_csv, infer_csv_columns, read_csv, write_csv
 from tests.datasets import AWKWARD_TEXTS
 from tests.support import rows_of
 
@@ -49,16 +49,20 @@ def test_a_row_that_looks_like_the_header_is_kept(round_trip):
     assert rows_of(round_trip([("a", "b")] * 3, "a string, b string")) == [("a", "b")] * 3
 
 
-def test_replacing_only_ever_overwrites_an_export(spark, tmp_path):
-    folder = str(tmp_path / "export")
-    write_csv(spark.range(5), folder, replace=True)
-    write_csv(spark.range(2), folder, replace=True)
-    assert read_csv(spark, folder, "id bigint").count() == 2
-    notes = tmp_path / "export" / "notes.txt"
-    notes.write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write_csv(spark.range(1), folder, replace=True)
-    assert notes.exists()
+def test_an_export_replaces_earlier_ones_and_removes_nothing_of_other_runs(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no complete export"):
+        current_export(spark, str(tmp_path))
+    write_csv(spark.range(9), str(tmp_path / "export-9-another-run"))
+    (tmp_path / "notes.txt").write_text("keep me")
+    for rows in (5, 2):
+        export_csv(spark.range(rows), str(tmp_path))
+        (tmp_path / f"export-{rows}-unfinished").mkdir()
+        assert read_csv(spark, current_export(spark, str(tmp_path)), "id bigint").count() == rows
+    assert len(list(tmp_path.iterdir())) == 5
+
+
+def test_a_single_column_keeps_its_missing_and_blank_values(round_trip):
+    assert rows_of(round_trip([("a",), (None,), (" ",)], "s string")) == [(None,), (" ",), ("a",)]
 
 
 def test_a_field_that_does_not_fit_stops_the_read(spark, tmp_path):
