@@ -7,6 +7,7 @@ folders. Their other parameters become options, and their docstrings the help te
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -14,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from prepkit import plans, streaming
+from prepkit.plans.delivery import deliver
 from prepkit.session import build_session
 from prepkit.streaming.job import StreamJob
 
@@ -77,7 +79,7 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
             command.add_argument(name, help=_FOLDERS[name])
         elif default is False:
             command.add_argument(option, action="store_true")
-        elif default is not parameter.empty:
+        elif default is not parameter.empty and parameter.kind is not parameter.KEYWORD_ONLY:
             parse = {int: int, date: date.fromisoformat}.get(parameter.annotation, str)
             command.add_argument(option, type=parse, default=default, help=f"default: {default}")
 
@@ -89,9 +91,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     out, every = options.pop("out", None), options.pop("every", None)
     result = function(spark or build_session(), **options)
     if kind == "run":
-        for name, table in result.tables().items():
-            table.write.parquet(f"{out}/{name}")
-            print(f"wrote {out}/{name}")
+        logging.basicConfig(format="%(message)s")
+        logging.getLogger("prepkit").setLevel(logging.INFO)
+        deliver(result, out)
     elif every:
         result.start(every).awaitTermination()
     elif kind == "stream":

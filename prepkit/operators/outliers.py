@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import (
@@ -73,15 +73,17 @@ class Fences:
             {"is_outlier": self.is_outlier(), "outlier_columns": F.concat_ws(",", *names)}
         )
 
-    def remove(self, df: DataFrame) -> DataFrame:
-        """The rows that are an outlier in no column."""
-        return df.where(~self.is_outlier())
+    def remove(self, df: DataFrame, counts: Observation | None = None) -> DataFrame:
+        """The rows that are an outlier in no column.
+
+        ``counts`` receives the :meth:`tally` when the result is first computed, with no extra scan.
+        """
+        observed = df.observe(counts, *self._tallies()) if counts else df
+        return observed.where(~self.is_outlier())
 
     def tally(self, df: DataFrame) -> DataFrame:
         """One row: ``num_rows``, and the ``num_outliers`` that are flagged or removed."""
-        return df.agg(
-            F.count("*").alias("num_rows"), F.count_if(self.is_outlier()).alias("num_outliers")
-        )
+        return df.agg(*self._tallies())
 
     def add_upper_excess(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_upper_outliers``: the distance above the upper fence, else 0 or null."""
@@ -108,6 +110,9 @@ class Fences:
             )
         )
 
+    def _tallies(self) -> list[Column]:
+        return [F.count("*").alias("num_rows"), F.count_if(self.is_outlier()).alias("num_outliers")]
+
     def _beyond_sql(self, column: str) -> tuple[str, str]:
         value, fence = measure_sql(column), self.by_column[column]
         return (

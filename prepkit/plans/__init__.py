@@ -1,6 +1,7 @@
 """Batch jobs and reports on the property, customer and flower tables.
 
-Every job takes ``(spark, data_dir)``. One that answers a single question returns a DataFrame.
-One named ``run_*`` returns a result whose ``tables()`` are all that the job delivers. The ``sql``
-folder states what the exact reports return as plain SQL, which the tests compare them with.
+All take ``(spark, data_dir)``. A report answers one question and returns a DataFrame. A job, named
+``run_*``, returns a result whose ``tables()`` are all that it delivers; the report that shows its
+main table writes the others when given a ``tables_dir``. The ``sql`` folder states what the exact
+reports return as plain SQL, which the tests compare them with.
 """

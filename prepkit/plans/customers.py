@@ -12,6 +12,7 @@ from prepkit.operators.missing import drop_sparse
 from prepkit.operators.outliers import EXCESS_SUFFIX, Fences, describe_excesses
 from prepkit.operators.profile import head, summarize
 from prepkit.operators.scaling import SCALED_SUFFIX, scaled_names
+from prepkit.plans.delivery import deliver
 from prepkit.plans.exports import export_customers
 from prepkit.plans.model_data import ModelData
 from prepkit.sources.catalog import CUSTOMERS, SCHEMAS, read_table
@@ -82,9 +83,14 @@ def run_customer_job(
     return CustomerData(excesses, ModelData.build(customers, cleaned, KEY, seed=seed))
 
 
-def wrangle_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kept customer with excesses, set, scaled measures and active indicators."""
-    return run_customer_job(spark, data_dir).overview()
+def wrangle_customers(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Every kept customer with excesses, set, scaled measures and active indicators.
+
+    ``tables_dir`` receives the profile, the excess statistics, the six sets and their shapes.
+    """
+    return deliver(run_customer_job(spark, data_dir, export_dir), tables_dir).overview()
 
 
 def summarize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +133,11 @@ def run_customer_encoding(spark: SparkSession, data_dir: str) -> EncodedCustomer
     return EncodedCustomers(customers, OneHotEncoder.fit(customers, CATEGORIES))
 
 
-def one_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-hot encoding of the customers in sparse form, whose columns do not vary with it."""
-    return run_customer_encoding(spark, data_dir).active_indicators()
+def one_hot_customers(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """The one-hot encoding of the customers in sparse form, whose columns do not vary with it.
+
+    ``tables_dir`` receives the wide table too, with a 0/1 column for each level.
+    """
+    return deliver(run_customer_encoding(spark, data_dir), tables_dir).active_indicators()

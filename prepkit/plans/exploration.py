@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import numeric_columns
@@ -23,6 +23,7 @@ from prepkit.operators.outliers import Fences, box_stats
 from prepkit.operators.profile import value_counts
 from prepkit.operators.reshape import stack_categories, with_all_keys
 from prepkit.operators.sampling import CHART_POINTS, exact_split, sample_rows, scatter_points
+from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import AGE_BANDS, COUNTIES, ERROR_COLUMNS, with_error_columns
 from prepkit.plans.wrangling import CATEGORIES, prepare_properties
 from prepkit.workspace import local_table
@@ -134,14 +135,25 @@ def run_exploration(
     return Exploration(exact_split(homes, _IDENTITY, seed).train if train_only else homes)
 
 
-def trim_prepared_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploration set: complete prepared homes without outliers, with their error columns."""
-    return run_exploration(spark, data_dir).trimmed
+def trim_prepared_properties(
+    spark: SparkSession, data_dir: str, *, counts: Observation | None = None
+) -> DataFrame:
+    """The exploration set: complete prepared homes without outliers, with their error columns.
+
+    ``counts`` reports how many homes there were and how many were removed, once the set is read.
+    """
+    study = run_exploration(spark, data_dir)
+    return with_error_columns(study.fences.remove(study.homes, counts))
 
 
-def explore_valuation_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploration's five hypothesis tests with their verdicts."""
-    return run_exploration(spark, data_dir).hypothesis_tests()
+def explore_valuation_error(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, train_only: bool = False
+) -> DataFrame:
+    """The exploration's five hypothesis tests with their verdicts.
+
+    ``tables_dir`` receives them with the tables behind every chart of the study.
+    """
+    return deliver(run_exploration(spark, data_dir, train_only), tables_dir).hypothesis_tests()
 
 
 def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

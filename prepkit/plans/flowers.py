@@ -19,6 +19,7 @@ from prepkit.operators.kmeans import (
     rank_feature_pairs,
 )
 from prepkit.operators.sampling import CHART_POINTS, sample_rows
+from prepkit.plans.delivery import deliver
 from prepkit.sources.catalog import FLOWERS, read_table
 
 KEY = "flower_id"
@@ -91,9 +92,12 @@ def run_flower_study(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return FlowerStudy(read_table(spark, data_dir, FLOWERS), seed)
 
 
-def cluster_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flower labelled with the nearest of three centroids."""
-    return run_flower_study(spark, data_dir).assignments()
+def cluster_flowers(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Every flower labelled with the nearest of three centroids.
+
+    ``tables_dir`` receives the whole study, from pair distributions to the elbow curve.
+    """
+    return deliver(run_flower_study(spark, data_dir), tables_dir).assignments()
 
 
 def flower_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

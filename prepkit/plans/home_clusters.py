@@ -10,6 +10,7 @@ from prepkit.operators.kmeans import KMeansModel, fit_kmeans
 from prepkit.operators.missing import complete_cases
 from prepkit.operators.sampling import Split, exact_split
 from prepkit.operators.scaling import MinMaxScaler, scaled_names
+from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import home_age
 from prepkit.plans.sale_pairs import error_by_home_group
 from prepkit.sources.catalog import PROPERTIES, read_table
@@ -65,9 +66,14 @@ def run_holdout_clustering(
     return HoldoutClusters(split, scaler, fit.model)
 
 
-def cluster_properties_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, validate and test homes, all assigned by a model that was fitted on train."""
-    return run_holdout_clustering(spark, data_dir).assignments()
+def cluster_properties_holdout(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """Train, validate and test homes, all assigned by a model that was fitted on train.
+
+    ``tables_dir`` receives them with the fitted scaler and centroids, for reuse.
+    """
+    return deliver(run_holdout_clustering(spark, data_dir), tables_dir).assignments()
 
 
 def holdout_cluster_fit(spark: SparkSession, data_dir: str) -> DataFrame:

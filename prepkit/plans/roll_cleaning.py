@@ -12,6 +12,7 @@ from prepkit.operators.missing import (
     is_complete_row,
     threshold_sweep,
 )
+from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import DEFAULT_FILLS, MAIN_MEASURES
 from prepkit.plans.wrangling import COLUMN_SHARE
 from prepkit.sources.catalog import PROPERTIES, scan_table
@@ -25,9 +26,14 @@ def run_roll_pruning(spark: SparkSession, data_dir: str) -> DensePart:
     return drop_sparse(scan_table(spark, data_dir, PROPERTIES))
 
 
-def drop_sparse_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that survive pruning, and how complete each is."""
-    return run_roll_pruning(spark, data_dir).report("id", "parcelid")
+def drop_sparse_data(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """The records that survive pruning, and how complete each is.
+
+    ``tables_dir`` receives the pruned table itself.
+    """
+    return deliver(run_roll_pruning(spark, data_dir), tables_dir).report("id", "parcelid")
 
 
 def missing_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

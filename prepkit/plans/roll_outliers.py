@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prepkit.functions.columns import float_columns
 from prepkit.operators.outliers import Fences, group_fence_report, group_outliers
 from prepkit.operators.trimming import StableTrim, trim_until_stable
+from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import MAIN_MEASURES
 from prepkit.plans.roll_profile import RANK_ERROR
 from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_table, scan_table
@@ -58,9 +59,12 @@ def run_outlier_screening(spark: SparkSession, data_dir: str) -> Screening:
     return Screening(roll, Fences.fit(roll, _SCREENED))
 
 
-def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record, whether it lies outside the fences in any main measure, and in which."""
-    return run_outlier_screening(spark, data_dir).flags()
+def flag_outliers(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Per record, whether it lies outside the fences in any main measure, and in which.
+
+    ``tables_dir`` receives the flags and the number of flagged records.
+    """
+    return deliver(run_outlier_screening(spark, data_dir), tables_dir).flags()
 
 
 def zip_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +87,11 @@ def run_error_trimming(spark: SparkSession, data_dir: str) -> StableTrim:
     return trim_until_stable(read_table(spark, data_dir, TRANSACTIONS), "logerror")
 
 
-def error_trimming_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fences and the number of transactions removed at each step of the trimming."""
-    return run_error_trimming(spark, data_dir).steps
+def error_trimming_steps(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """The fences and the number of transactions removed at each step of the trimming.
+
+    ``tables_dir`` receives the steps and the transactions that remain.
+    """
+    return deliver(run_error_trimming(spark, data_dir), tables_dir).steps

@@ -10,6 +10,7 @@ from prepkit.functions.features import in_year
 from prepkit.operators.joins import skew_join
 from prepkit.operators.sampling import CHART_POINTS, Split, exact_split, sample_rows, stable_split
 from prepkit.operators.scaling import MinMaxScaler
+from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import MAIN_MEASURES, SALE_YEAR
 from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_table
 from prepkit.workspace import materialize
@@ -36,9 +37,13 @@ def run_roll_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return exact_split(read_table(spark, data_dir, PROPERTIES), ["id"], seed)
 
 
-def split_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The set that each property record belongs to."""
-    return run_roll_split(spark, data_dir).rows.select("id", "parcelid", "split")
+def split_three_way(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """The set that each property record belongs to.
+
+    ``tables_dir`` receives the three sets with all columns, and their shapes.
+    """
+    split = deliver(run_roll_split(spark, data_dir), tables_dir)
+    return split.rows.select("id", "parcelid", "split")
 
 
 def approx_stable_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -81,6 +86,11 @@ def run_roll_scaling(spark: SparkSession, data_dir: str) -> ScaledRoll:
     return ScaledRoll(marked, MinMaxScaler.fit(marked.where("in_fit"), MAIN_MEASURES))
 
 
-def minmax_scale_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole roll, scaled to the ranges of the homes that were sold."""
-    return run_roll_scaling(spark, data_dir).scaled()
+def minmax_scale_properties(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """The whole roll, scaled to the ranges of the homes that were sold.
+
+    ``tables_dir`` receives it with the fitted ranges, for reuse.
+    """
+    return deliver(run_roll_scaling(spark, data_dir), tables_dir).scaled()

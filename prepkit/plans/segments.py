@@ -11,6 +11,7 @@ from prepkit.operators.means import group_means
 from prepkit.operators.missing import complete_cases, is_complete_row
 from prepkit.operators.scaling import MinMaxScaler, scaled_names
 from prepkit.plans.customers import KEY, MEASURES
+from prepkit.plans.delivery import deliver
 from prepkit.sources.catalog import CUSTOMERS, read_table
 
 SEGMENTS = 5
@@ -61,9 +62,14 @@ def run_segmentation(
     return Segmentation(customers, scaler, fit_kmeans(customers, _SCALED, k, [KEY], seed).model)
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment of every customer."""
-    return run_segmentation(spark, data_dir).assignments()
+def segment_customers(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """The segment of every customer.
+
+    ``tables_dir`` receives them with the centroids, the scaler and each segment's profile.
+    """
+    return deliver(run_segmentation(spark, data_dir), tables_dir).assignments()
 
 
 def customer_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +104,11 @@ def run_scaling_comparison(
     return ScalingComparison(customers.withColumns(clusters).drop(*_SCALED))
 
 
-def kmeans_scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete customer with a cluster from raw and one from scaled measures."""
-    return run_scaling_comparison(spark, data_dir).assignments
+def kmeans_scaling_effect(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """Every complete customer with a cluster from raw and one from scaled measures.
+
+    ``tables_dir`` receives them with the overlap of the two clusterings and their means.
+    """
+    return deliver(run_scaling_comparison(spark, data_dir), tables_dir).assignments

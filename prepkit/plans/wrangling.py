@@ -23,6 +23,7 @@ from prepkit.operators.missing import (
 from prepkit.operators.profile import schema_info, summarize, table_shape
 from prepkit.operators.reshape import codes_as_text, drop_columns, one_row_per_column
 from prepkit.plans.acquisition import acquire_properties, select_homes
+from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import DEFAULT_FILLS, county, home_age, lookups
 from prepkit.plans.model_data import ModelData
 from prepkit.sources.catalog import PROPERTIES, read_table
@@ -191,9 +192,14 @@ def run_acquisition_audit(spark: SparkSession, data_dir: str) -> AcquisitionAudi
     return AcquisitionAudit(materialize(select_homes(spark, data_dir)))
 
 
-def audit_acquired_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing-data report of the acquired homes."""
-    return run_acquisition_audit(spark, data_dir).missing_data()
+def audit_acquired_properties(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """The missing-data report of the acquired homes.
+
+    ``tables_dir`` receives it with the homes per county code, the schema and the full profile.
+    """
+    return deliver(run_acquisition_audit(spark, data_dir), tables_dir).missing_data()
 
 
 def run_cleaning(spark: SparkSession, data_dir: str) -> DensePart:
@@ -201,9 +207,15 @@ def run_cleaning(spark: SparkSession, data_dir: str) -> DensePart:
     return clean_homes(select_homes(spark, data_dir))
 
 
-def clean_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cleaned home: its error, its filled-in columns, and how complete it is."""
-    return run_cleaning(spark, data_dir).report("id", "logerror", *DEFAULT_FILLS)
+def clean_properties(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """Per cleaned home: its error, its filled-in columns, and how complete it is.
+
+    ``tables_dir`` receives the cleaned table itself, with exactly the kept columns and rows.
+    """
+    cleaned = deliver(run_cleaning(spark, data_dir), tables_dir)
+    return cleaned.report("id", "logerror", *DEFAULT_FILLS)
 
 
 def prepare_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,9 +223,17 @@ def prepare_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_homes(run_cleaning(spark, data_dir).table)
 
 
-def wrangle_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete home of the property job with its set, raw features and scaled features."""
-    return run_property_job(spark, data_dir).side_by_side()
+def wrangle_properties(
+    spark: SparkSession,
+    data_dir: str,
+    tables_dir: str | None = None,
+    snapshot_dir: str | None = None,
+) -> DataFrame:
+    """Every complete home of the property job with its set, raw features and scaled features.
+
+    ``tables_dir`` receives the full table, its profile, the six sets and their shapes.
+    """
+    return deliver(run_property_job(spark, data_dir, snapshot_dir), tables_dir).side_by_side()
 
 
 def property_split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,9 +241,15 @@ def property_split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_property_job(spark, data_dir).split.shapes()
 
 
-def wrangle_properties_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every home of the plain recipe with its codes as text and its set."""
-    return run_basic_property_job(spark, data_dir).split.rows.select(*_BASIC_REPORT, "split")
+def wrangle_properties_basic(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """Every home of the plain recipe with its codes as text and its set.
+
+    ``tables_dir`` receives the full table, its profile, and the raw and scaled sets.
+    """
+    job = deliver(run_basic_property_job(spark, data_dir), tables_dir)
+    return job.split.rows.select(*_BASIC_REPORT, "split")
 
 
 def engineer_property_features(spark: SparkSession, data_dir: str) -> DataFrame:

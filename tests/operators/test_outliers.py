@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 
 from prepkit.operators import outliers, trimming
 from prepkit.operators.outliers import Fence, Fences
@@ -34,7 +35,9 @@ def test_fences_and_counts_beyond_them(measures, fences):
 def test_a_value_on_a_fence_or_missing_never_flags(measures, fences):
     flags = fences.flag(measures).select("id", "is_outlier", "outlier_columns")
     assert rows_of(flags.where("id >= 4")) == [(4, False, ""), (5, True, "far.out"), (6, False, "")]
-    assert [row.id for row in fences.remove(measures).collect()] == [1, 2, 3, 4, 6]
+    counts = Observation()
+    assert [row.id for row in fences.remove(measures, counts).collect()] == [1, 2, 3, 4, 6]
+    assert counts.get == {"num_rows": 6, "num_outliers": 1}
     assert fences.tally(measures).collect() == [(6, 1)]
 
 
