@@ -1,6 +1,6 @@
-"""The command line: run a job, print or save a report, or keep a stream going.
+"""The command line: load a table, run a job, print or save a report, or keep a stream going.
 
-Commands are the public functions of ``plans`` and ``streaming`` that need nothing but a session and
+The last three are the public functions of ``plans`` and ``streaming`` that need only a session and
 folders. Their other parameters become options, and their docstrings the help texts.
 """
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from prepkit import plans, streaming
 from prepkit.plans.delivery import deliver
 from prepkit.session import build_session
+from prepkit.sources.catalog import SCHEMAS
+from prepkit.sources.loading import load_from_csv, load_from_database
 from prepkit.streaming.job import StreamJob
 
 _FOLDERS = {
@@ -56,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for ``prepkit <kind> <name> <folders> [options]``."""
     parser = argparse.ArgumentParser(prog="prepkit", description=__doc__.splitlines()[0])
     kinds = parser.add_subparsers(dest="kind", required=True)
+    _add_load_command(kinds.add_parser("load", help="copy a source table into a data folder"))
     for kind, commands in find_commands().items():
         names = kinds.add_parser(kind, help=_KINDS[kind])
         names = names.add_subparsers(required=True, metavar="NAME")
@@ -72,6 +75,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_load_command(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=list(SCHEMAS), metavar="TABLE", help=", ".join(SCHEMAS))
+    command.add_argument("data_dir", help=_FOLDERS["data_dir"])
+    origins = command.add_subparsers(required=True, metavar="ORIGIN")
+    database = origins.add_parser("database", help="read it over JDBC")
+    database.add_argument("database", help="its name in the spark.prepkit.jdbc.<name>.* settings")
+    database.add_argument("--query", help="SQL to run instead of reading the table of that name")
+    database.add_argument("--split-by", help="an integer column to divide the read by")
+    database.set_defaults(function=load_from_database)
+    csv = origins.add_parser("csv", help="read it from CSV files with headers")
+    csv.add_argument("path")
+    csv.add_argument("--crlf", dest="line_end", action="store_const", const="\r\n", default="\n")
+    csv.set_defaults(function=load_from_csv)
+
+
 def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         option, default = "--" + name.replace("_", "-"), parameter.default
@@ -100,5 +118,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.catch_up().show(_PRINTED_ROWS)
     elif out:
         result.write.parquet(out)
-    else:
+    elif kind == "report":
         result.show(_PRINTED_ROWS, truncate=40)

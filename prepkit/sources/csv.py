@@ -76,6 +76,11 @@ def read_csv(
     return _reader(spark, line_end).schema(schema).csv(path)
 
 
+def read_csv_fields(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Read CSV files with headers as text, exactly as written."""
+    return _reader(spark, line_end).csv(path)
+
+
 def infer_csv_columns(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Per column of a CSV extract: ``position``, ``inferred_type``, ``non_null``, ``num_rows``.
 
@@ -100,7 +105,7 @@ def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
 
 
 def _field_kinds(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    text = _reader(spark, line_end).csv(path)
+    text = read_csv_fields(spark, path, line_end)
     field = F.col("field")
     empty, integer, decimal, other = range(len(_SPARK_TYPES))
     kind = (

@@ -1,9 +1,8 @@
 """A Parquet table that takes numbered batches of changes, each exactly once."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +11,14 @@ from prepkit.sources import files
 from prepkit.sources.snapshot import Snapshot
 from prepkit.workspace import local_table
 
-_PART_NAME = re.compile(r"(\d{12})-(full|changes)")
+_PART_NAME = re.compile(r"(?P<last>\d{12})-since-(?P<first>\d+)")
 
 
 class _Part(NamedTuple):
-    batch: int
-    is_full: bool
+    """The resolved rows of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
@@ -26,69 +27,65 @@ class MergeTable:
     """A stored table whose content is ``resolve`` of all the rows merged into it.
 
     ``resolve`` reduces rows to their current state, such as the latest per key or totals per group,
-    and must give the same result when applied in stages. Without it, rows are simply appended.
+    and must give the same result when applied in stages. By default rows are simply appended.
 
-    A batch normally writes only its own changes, and readers resolve them together with the last
-    full copy. When ``max_parts`` parts have piled up, the next batch writes a new full copy, so
-    ``max_parts=1`` keeps a small table always resolved. Each part is a :class:`Snapshot`, which
-    makes a stop in mid-write harmless. Earlier parts stay readable and are never deleted.
+    A batch writes only its own changes as a new part, and readers resolve the parts together. Once
+    there are ``max_parts``, a batch takes the newest small ones into its own, so a merge costs in
+    proportion to the changes and not to the table. Each part is a :class:`Snapshot`, which makes a
+    stop in mid-write harmless. Superseded parts stay readable and are never deleted.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    resolve: Callable[[DataFrame], DataFrame] | None = None
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
     max_parts: int = 16
 
     def has(self, batch: int) -> bool:
         """Whether the batch with this number has been merged."""
-        newest = next(self._parts(batch), None)
-        return newest is not None and newest.batch == batch
+        return any(part.last == batch for part in self._parts(as_of=batch))
 
     def merge(self, rows: DataFrame, batch: int, *, rewrite: bool = False) -> None:
         """Merge ``rows`` as batch number ``batch``, or do nothing if that was done before.
 
-        ``rewrite`` asks for a new full copy at once, which pays off for a large batch.
+        ``rewrite`` resolves the whole table into one part, which pays off for a large batch.
         """
         if self.has(batch):
             return
-        current = self._current_parts()
-        if batch < (current[0].batch if current else 0):
+        parts = self._parts()
+        if batch < (parts[0].last if parts else 0):
             raise ValueError(f"batch numbers must rise from 0, but {batch} comes too late")
-        is_full = bool(self.resolve) and (rewrite or not 0 < len(current) < self.max_parts)
-        if is_full and current:
-            rows = self._scan(current).unionByName(rows)
-        name = f"{batch:012d}-{'full' if is_full else 'changes'}"
-        Snapshot(self.spark, f"{self.folder}/{name}").write(
-            self.resolve(rows) if self.resolve else rows
-        )
+        absorbed = parts if rewrite else self._to_absorb(parts)
+        if absorbed:
+            rows = self._scan(absorbed).unionByName(rows)
+        name = f"{batch:012d}-since-{absorbed[-1].first if absorbed else batch}"
+        Snapshot(self.spark, f"{self.folder}/{name}").write(self.resolve(rows))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after batch ``as_of``."""
-        parts = self._current_parts(as_of)
-        rows = self._scan(parts)
-        return self.resolve(rows) if self.resolve and len(parts) > 1 else rows
-
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch appended."""
-        return self._scan([part for part in islice(self._parts(batch), 1) if part.batch == batch])
+        parts = self._parts(as_of)
+        return self.resolve(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def _parts(self, as_of: int | None) -> Iterator[_Part]:
-        """The finished parts up to a batch, newest first."""
+    def _parts(self, as_of: int | None = None) -> list[_Part]:
+        """The finished parts that make up the table, newest first."""
+        parts = []
         for name in reversed(files.list_names(self.spark, self.folder)):
             match = _PART_NAME.fullmatch(name)
-            if match and (as_of is None or int(match[1]) <= as_of):
-                path = Snapshot(self.spark, f"{self.folder}/{name}").complete_path()
-                if path:
-                    yield _Part(int(match[1]), match[2] == "full", path)
-
-    def _current_parts(self, as_of: int | None = None) -> list[_Part]:
-        current = []
-        for part in self._parts(as_of):
-            current.append(part)
-            if part.is_full:
-                break
-        return current
+            if match and (as_of is None or int(match["last"]) <= as_of):
+                if path := Snapshot(self.spark, f"{self.folder}/{name}").complete_path():
+                    parts.append(_Part(int(match["first"]), int(match["last"]), path))
+                    as_of = parts[-1].first - 1
+        return parts
+
+    def _to_absorb(self, parts: list[_Part]) -> list[_Part]:
+        """If room is needed, the newest parts up to one that outweighs all those after it."""
+        if len(parts) < self.max_parts:
+            return []
+        sizes = [files.size_in_bytes(self.spark, part.path) for part in parts]
+        count = len(parts) - self.max_parts + 1
+        while count < len(parts) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        return parts[:count]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:

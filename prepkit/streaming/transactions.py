@@ -86,12 +86,13 @@ def enrichment_job(spark: SparkSession, data_dir: str, state_dir: str) -> Stream
 
 def monthly_error_job(spark: SparkSession, data_dir: str, state_dir: str) -> StreamJob:
     """Keep statistics of the estimate error per county code and month of sale."""
-    counted = MergeTable(spark, f"{state_dir}/counted", _SALE_SCHEMA)
+    counted = MergeTable(spark, f"{state_dir}/counted", f"{_SALE_SCHEMA}, batch int")
     totals = MergeTable(spark, table_folder(state_dir), _MONTHLY_SCHEMA, _pool_months, max_parts=1)
 
     def summarize(batch: DataFrame, batch_id: int) -> DataFrame:
-        counted.merge(_new_sales(batch, batch_id, counted), batch_id)
-        sales, error = counted.read_batch(batch_id), F.col("logerror")
+        new_sales = _new_sales(batch, batch_id, counted).withColumn("batch", F.lit(batch_id))
+        counted.merge(new_sales, batch_id)
+        sales, error = counted.read().where(F.col("batch") == batch_id), F.col("logerror")
         return (
             _with_first_record(sales, sales, data_dir, ["fips"])
             .where("fips IS NOT NULL")

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from prepkit.sources.catalog import read_table
 from prepkit.sources.jdbc import Database, read_jdbc
+from prepkit.sources.loading import load_from_database
 from tests.datasets import AWKWARD_TEXTS
 from tests.support import rows_of, settings
 
@@ -42,6 +44,13 @@ def test_a_query_can_be_read_in_parallel(spark, database, condition, rows):
     assert read_jdbc(spark, database, query=query, split_by="id").count() == rows
 
 
+def test_a_query_can_fill_a_source_table(spark, database, stored, tmp_path):
+    query = 'SELECT "id" AS storytypeid, "note" AS storydesc FROM notes'
+    with settings(spark, {"spark.prepkit.jdbc.notes.url": database.url}):
+        load_from_database(spark, str(tmp_path), "storytype", "notes", query, "STORYTYPEID")
+    assert rows_of(read_table(spark, str(tmp_path), "storytype")) == rows_of(stored)
+
+
 def test_exactly_one_source_must_be_named(spark, database):
     with pytest.raises(ValueError, match="either a table or a query"):
         read_jdbc(spark, database, table="notes", query="SELECT 1")

@@ -49,11 +49,15 @@ def totals(spark, tmp_path):
     return MergeTable(spark, str(tmp_path), "id bigint, n bigint", add_up, max_parts=2)
 
 
+def parts_read(stored: MergeTable) -> set[str]:
+    return {Path(file).parents[1].name for file in stored.read().inputFiles()}
+
+
 def ones(rows):
     return rows.selectExpr("id", "1L AS n")
 
 
-def test_each_batch_counts_once_through_stops_replays_and_compaction(spark, tmp_path, totals):
+def test_each_batch_counts_once_through_stops_replays_and_compaction(spark, totals):
     assert totals.read().count() == 0
     for batch in range(4):
         if batch in (1, 2):
@@ -65,8 +69,7 @@ def test_each_batch_counts_once_through_stops_replays_and_compaction(spark, tmp_
     totals.merge(ones(spark.range(99)), 1)
     assert rows_of(totals.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
     assert rows_of(totals.read(as_of=1)) == [(0, 2), (1, 1)]
-    kinds = [part.name.split("-")[1] for part in sorted(tmp_path.iterdir())]
-    assert kinds == ["full", "changes", "full", "changes"]
+    assert len(parts_read(totals)) <= 2
 
 
 def test_a_skipped_batch_cannot_be_merged_later(spark, totals):
@@ -75,12 +78,16 @@ def test_a_skipped_batch_cannot_be_merged_later(spark, totals):
         totals.merge(ones(spark.range(1)), 4)
 
 
-def test_a_table_without_resolve_appends(spark, tmp_path):
-    log = MergeTable(spark, str(tmp_path), "id bigint", max_parts=1)
-    log.merge(spark.range(2), 0)
-    log.merge(spark.range(1), 2)
-    assert rows_of(log.read()) == [(0,), (0,), (1,)]
-    assert [log.read_batch(batch).count() for batch in range(3)] == [2, 0, 1]
+def test_small_batches_are_appended_without_rewriting_a_large_table(spark, tmp_path):
+    log = MergeTable(spark, str(tmp_path), "id bigint", max_parts=3)
+    log.merge(spark.range(100_000), 0)
+    for batch in range(2, 8):
+        log.merge(spark.range(1), batch)
+        assert len(parts_read(log)) <= 3
+    assert "000000000000-since-0" in parts_read(log)
+    assert [log.read(as_of).count() for as_of in (1, 4, None)] == [100_000, 100_003, 100_006]
+    log.merge(spark.range(1), 8, rewrite=True)
+    assert (parts_read(log), log.read().count()) == ({"000000000008-since-0"}, 100_007)
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])

@@ -3,6 +3,8 @@
 import pytest
 
 from prepkit.cli import find_commands, main
+from prepkit.functions.columns import MissingColumnError
+from prepkit.sources.catalog import read_table
 
 
 @pytest.mark.parametrize("kind", ["run", "report", "stream"])
@@ -31,3 +33,13 @@ def test_a_report_is_printed(spark, sample_dir, capsys):
 def test_a_stream_catches_up(spark, sample_dir, tmp_path):
     main(["stream", "latest_transaction", sample_dir, str(tmp_path)], spark)
     assert list(tmp_path.glob("table/*/*/_SUCCESS"))
+
+
+def test_a_csv_extract_is_loaded_with_the_declared_names_and_types(spark, tmp_path):
+    extract = tmp_path / "flowers.csv"
+    header = "Species,Flower Id,Sepal.Length,Sepal.Width,Petal.Length,Petal.Width,Note"
+    extract.write_text(f"{header}\n007,1,5.1,3,,0.2,dropped\n")
+    main(["load", "flowers", str(tmp_path), "csv", str(extract)], spark)
+    assert read_table(spark, str(tmp_path), "flowers").collect() == [(1, 5.1, 3, None, 0.2, "007")]
+    with pytest.raises(MissingColumnError, match="storydesc"):
+        main(["load", "storytype", str(tmp_path), "csv", str(extract)], spark)
