@@ -169,15 +169,15 @@ def summarize(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``describe`` and ``bins`` for numeric columns, and ``value_counts`` for text columns.
     """
     numbers, texts = numeric_columns(df, keys), text_columns(df, keys)
-    sections = _missing_sections(df, other_columns(df, keys))
+    sections = [_missing_sections(df, other_columns(df, keys))]
     if numbers:
-        sections += _numeric_sections(df, numbers)
+        sections.append(_numeric_sections(df, numbers))
     if texts:
         sections.append(_section(_frequencies(df, texts), "value_counts", "value"))
     return stack_tables(*sections).select("section", "column_name", "item", "value")
 
 
-def _missing_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+def _missing_sections(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counting each column per degree of row completeness gives both views from one scan."""
     by_completeness = FillCounts.fit_by(df, columns, values_present(df, columns))
     rows = sum(counts.rows for counts in by_completeness.values())
@@ -192,10 +192,11 @@ def _missing_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
             ("nulls_by_col", name, "num", missing),
             ("nulls_by_col", name, "percent", 100 * missing / rows if rows else None),
         ]
-    return [local_table(df.sparkSession, items, _PROFILE_SCHEMA)]
+    return local_table(df.sparkSession, items, _PROFILE_SCHEMA)
 
 
-def _numeric_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+def _numeric_sections(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The bins take their ranges from the statistics, which saves them a scan."""
     described = GroupFacts.compute(describe(df, columns), ["column_name"]).table
     extremes = described.where("n > 0").select("column_name", "min_value", "max_value").collect()
     bins = EqualWidthBins({name: (low, high) for name, low, high in extremes}, 10, "right")
@@ -207,7 +208,7 @@ def _numeric_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
             'min', min_value, 'q1', q1, 'median', median, 'q3', q3, 'max', max_value
         ) AS (item, value)""",
     )
-    return [statistics, _section(bins.counts(df), "bins", "bin")]
+    return statistics.union(_section(bins.counts(df), "bins", "bin"))
 
 
 def _section(counts: DataFrame, name: str, item: str) -> DataFrame:

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import pick, quoted
 from prepkit.functions.draws import DEFAULT_SEED, long_draw, unit_draw
 from prepkit.operators.reshape import stack_measures, with_all_keys
-from prepkit.workspace import local_table
+from prepkit.workspace import local_table, materialize
 
 CHART_POINTS = 1_000
 SPLITS = ("train", "validate", "test")
@@ -24,6 +24,8 @@ TEST_SHARE = 0.2
 # Of the rows that the test set leaves.
 VALIDATE_SHARE = 0.3
 
+# A sample is drawn from about this many times as many random rows.
+SPARE_FACTOR = 2
 # Each scan for a cut counts 2 ** bits ranges of draws; a range with no more rows is then listed.
 BITS_PER_SCAN = 11
 
@@ -31,10 +33,7 @@ BITS_PER_SCAN = 11
 def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if there are fewer: those that draw lowest."""
     draw = unit_draw(keys, seed, "sample")
-    # Without this filter every partition would send ``n`` candidates to one task. It passes so many
-    # more than ``n`` rows that the chance of its passing too few is below 1e-30.
-    passing = (n + 12 * math.sqrt(n) + 144) / max(df.count(), 1)
-    return df.where(draw < passing).orderBy(draw, *quoted(keys)).limit(n)
+    return _lowest_draws(lambda k: df.where(draw < 1 / k), df.count(), n, [draw, *quoted(keys)])
 
 
 def sample_join(
@@ -53,14 +52,32 @@ def sample_join(
     sizes = [side.groupBy(*quoted(on)).count() for side in (left, right)]
     both = sizes[0].join(sizes[1].withColumnRenamed("count", "partners"), list(on))
     (pairs,) = both.agg(F.expr("nvl(sum(double(count) * partners), 0)")).first()
-    # So many more than ``n`` pairs share a lot that there are never too few.
-    lots = max(int(pairs / (4 * n + 1_000)), 1)
-    with_lots = [
-        side.withColumn("_lot", F.pmod(long_draw([key], seed, f"lot {index}"), lots))
-        for index, (side, key) in enumerate(zip((left, right), keys))
-    ]
-    drawn = with_lots[0].join(with_lots[1], [*on, "_lot"]).drop("_lot")
-    return drawn.orderBy(unit_draw(keys, seed, "sample"), *quoted(keys)).limit(n)
+
+    def sharing_a_lot(lots: int) -> DataFrame:
+        first, second = (
+            side.withColumn("_lot", F.pmod(long_draw([key], seed, f"lot {index}"), lots))
+            for index, (side, key) in enumerate(zip((left, right), keys))
+        )
+        return first.join(second, [*on, "_lot"]).drop("_lot")
+
+    return _lowest_draws(sharing_a_lot, pairs, n, [unit_draw(keys, seed, "sample"), *quoted(keys)])
+
+
+def _lowest_draws(
+    one_in: Callable[[int], DataFrame], population: float, n: int, order: list[Column | str]
+) -> DataFrame:
+    """The first ``n`` in ``order`` of ``one_in(k)``, a random one in ``k`` of the population.
+
+    Without thinning, every partition would send ``n`` rows to one task. It is set to leave several
+    times more than needed, and is relaxed should it ever leave too few.
+    """
+    k = int(population / (SPARE_FACTOR * n + 100))
+    while k > 1:
+        sample = materialize(one_in(k).orderBy(*order).limit(n))
+        if sample.count() == n:
+            return sample
+        k //= 4
+    return one_in(1).orderBy(*order).limit(n)
 
 
 def scatter_points(

@@ -3,11 +3,12 @@
 What remains after any number of steps is an interval of the sorted values, so every step can be
 read off a histogram. Spark counts the values in coarse cells, the steps are worked out on those
 counts, and Spark splits the cells in which a quartile or a fence fell. Once each of these holds a
-single value the steps are exact. That takes a handful of scans, however many steps there are.
+single value the steps are exact. Many steps share each scan, so a handful of scans is enough.
 """
 
 import math
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -51,8 +52,8 @@ def trim_until_stable(df: DataFrame, column: str, k: float = TUKEY_K) -> StableT
     while histogram.guessed:
         histogram = histogram.refined(values)
         steps = _trim_steps(histogram, k)
-    lower = max((step[2] for step in steps), default=None)
-    upper = min((step[3] for step in steps), default=None)
+    lower = max((step.lower_fence for step in steps), default=None)
+    upper = min((step.upper_fence for step in steps), default=None)
     return StableTrim(
         df.where(value.between(lower, upper)), local_table(df.sparkSession, steps, _STEP_SCHEMA)
     )
@@ -74,6 +75,7 @@ class _Histogram:
 
     @classmethod
     def count(cls, values: DataFrame, *cell: Column) -> "_Histogram":
+        """Count ``values`` in the cells that the given expressions tell apart."""
         summary = values.groupBy(*cell).agg(*cell_summary())
         return cls(*(part.to_numpy() for part in summary.select("rows", "low", "high").toArrow()))
 
@@ -120,7 +122,16 @@ class _Histogram:
         return int(self.start[cell] + self.rows[cell] * share)
 
 
-def _trim_steps(histogram: _Histogram, k: float) -> list[tuple[int, int, float, float, int]]:
+class _Step(NamedTuple):
+    number: int
+    rows_in: int
+    lower_fence: float
+    upper_fence: float
+    rows_removed: int
+
+
+def _trim_steps(histogram: _Histogram, k: float) -> list[_Step]:
+    """The steps, following the ranks from ``first`` up to ``end`` that remain after each."""
     steps = []
     first, end = 0, int(histogram.start[-1])
     while rows := end - first:
@@ -128,7 +139,7 @@ def _trim_steps(histogram: _Histogram, k: float) -> list[tuple[int, int, float,
         lower, upper = fence_pair(q1, q3, k)
         first = min(max(first, histogram.count_below(lower)), end)
         end = max(min(end, histogram.count_below(math.nextafter(upper, math.inf))), first)
-        steps.append((len(steps) + 1, rows, lower, upper, rows - (end - first)))
+        steps.append(_Step(len(steps) + 1, rows, lower, upper, rows - (end - first)))
         if end - first == rows:
             break
     return steps

@@ -23,6 +23,12 @@ def test_a_sample_has_the_exact_size_and_ignores_the_layout(spark):
     assert sample_rows(spark.range(7), 1_000, ["id"]).count() == 7
 
 
+def test_a_sample_is_the_same_when_thinning_first_leaves_too_few(spark, monkeypatch):
+    expected = rows_of(sample_rows(spark.range(50_000), 1_000, ["id"]))
+    monkeypatch.setattr(sampling, "SPARE_FACTOR", 0)
+    assert rows_of(sample_rows(spark.range(50_000), 1_000, ["id"])) == expected
+
+
 def test_a_join_too_large_to_list_is_sampled_evenly(spark):
     """Keys 0 and 1 have 4e9 and 12e9 pairs; key 2 has no partner."""
     left = spark.range(300_000).selectExpr("id AS a", "id % 3 AS k")
