@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import col, quoted
-from prepkit.operators.joins import HotKeys
+from prepkit.operators.joins import GroupFacts, HotKeys
 from prepkit.operators.missing import complete_cases
 from prepkit.workspace import materialize
 
@@ -103,6 +103,7 @@ def _number_by_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column])
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .withColumns({"_before": rows_before, "group_rows": F.sum("_rows").over(group)})
     )
-    return sliced.join(offsets, [*by, "_slice"]).selectExpr(
+    placed = GroupFacts.compute(offsets, [*by, "_slice"]).attach_to(sliced)
+    return placed.selectExpr(
         *quoted(df.columns), "_before + (_serial - _first) + 1 AS position", "group_rows"
     )
