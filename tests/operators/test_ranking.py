@@ -63,6 +63,16 @@ def test_identical_rows_of_a_hot_key_are_shared_between_tasks(spark, events, ope
         assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] <= 10_000
 
 
+def test_losing_all_shuffle_output_changes_no_result(spark, events):
+    days = spark.range(-2, 5).selectExpr("id AS key", "id * 2 AS twice")
+    with settings(spark, SHUFFLE_EVERYTHING):
+        numbered = number_rows(joins.skew_join(events, days, ["key"]), ["key"], [F.asc("day")])
+        before = rows_of(numbered)
+        env = spark._jvm.org.apache.spark.SparkEnv.get()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        assert rows_of(numbered) == before
+
+
 def test_duplicates_keep_the_lowest_key_and_equate_missing_values(table):
     rows = [(7, "a", None), (3, "a", float("nan")), (5, "A", None), (6, "", 0.0), (8, None, 0.0)]
     merged = drop_duplicates(table(rows, "id int, `a.b` string, x double"), "id", count_as="copies")

@@ -2,6 +2,9 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from operator import itemgetter
 
 import pytest
 
@@ -38,15 +41,29 @@ SENSITIVE_TO_EMPTINESS = [
 ]
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS))
-def test_on_awkward_tables(spark, awkward_dir, name):
-    """The low threshold sends the frequent keys down the paths that those of a huge table take."""
-    expected = run_sql(awkward_dir, STATEMENTS[name])
-    assert expected.num_rows
-    with settings(spark, {HOT_KEY_SETTING: 20}):
-        assert_same_table(REPORTS[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected reports, run side by side, as each spends its time waiting for small jobs.
 
+    The low threshold sends frequent keys down the paths that those of a huge table take.
+    """
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_table(REPORTS[name](spark, empty_dir), run_sql(empty_dir, STATEMENTS[name]))
+    def run(name, data_dir):
+        return REPORTS[name](spark, data_dir).toArrow()
+
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    with settings(spark, {HOT_KEY_SETTING: 20}), ThreadPoolExecutor(4) as pool:
+        return {
+            (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+            for name, folder in map(itemgetter("name", "folder"), cases)
+        }
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [*product(sorted(REPORTS), ["awkward_dir"]), *product(SENSITIVE_TO_EMPTINESS, ["empty_dir"])],
+)
+def test_report_matches_its_statement(request, results, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), STATEMENTS[name])
+    assert expected.num_rows or folder == "empty_dir"
+    assert_same_table(results[name, folder].result(), expected)
