@@ -82,16 +82,22 @@ def _balanced_cuts(
 ) -> list[int]:
     """Keys that divide ``source`` into at most ``parts`` ranges of similar row counts."""
 
-    def key_ranges(bucket: str, condition: str) -> list[_KeyRange]:
+    def key_ranges(condition: str, bucket: str | None = None) -> list[_KeyRange]:
         counts = f"""(
             SELECT MIN(k) AS low_key, MAX(k) AS high_key, COUNT(*) AS num_rows
-            FROM (SELECT {key} AS k, {bucket} AS b FROM {source} WHERE {condition}) keyed
-            GROUP BY b) counted"""
+            FROM (SELECT {key} AS k, {bucket or 0} AS b FROM {source} WHERE {condition}) keyed
+            {"GROUP BY b" if bucket else ""}) counted"""
         found = spark.read.jdbc(database.url, counts, properties=dict(database.properties))
-        return sorted(_KeyRange(*map(int, row)) for row in found.collect())
-
-    pending = key_ranges("0", f"{key} IS NOT NULL")
-    share = sum(whole.rows for whole in pending) / parts
+        return sorted(_KeyRange(*map(int, row)) for row in found.collect() if row[-1])
+
+    pending = key_ranges(f"{key} IS NOT NULL")
+    if not pending:
+        return []
+    low, high, rows = pending[0]
+    if high - low < 2 * rows:
+        # Keys this dense, as serial numbers are, need no further counting to be divided evenly.
+        return sorted({low + (high - low + 1) * part // parts for part in range(1, parts)})
+    share = rows / parts
     cuts: list[int] = []
     passed = 0
     while pending:
@@ -100,7 +106,7 @@ def _balanced_cuts(
             width = (high - low) // _PROBE_RANGES + 1
             bounds = range(low + width, high + 1, width)
             cases = " ".join(f"WHEN {key} < {bound} THEN {n}" for n, bound in enumerate(bounds))
-            pending[:0] = key_ranges(f"CASE {cases} ELSE -1 END", f"{key} BETWEEN {low} AND {high}")
+            pending[:0] = key_ranges(f"{key} BETWEEN {low} AND {high}", f"CASE {cases} ELSE -1 END")
             continue
         if passed >= share * (len(cuts) + 1):
             cuts.append(low)
