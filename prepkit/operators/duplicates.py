@@ -28,8 +28,8 @@ def drop_duplicates(df: DataFrame, key: str, count_as: str | None = None) -> Dat
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One copy of each of ``rows`` whose ``key`` is not ``stored`` yet. Equal keys mean copies.
 
-    Only stored keys within the range of the new ones are read, and only those that match are
-    shuffled. Where keys grow with time, that leaves most files of a large table unopened.
+    Only stored keys within the range of the new ones are read. Where keys grow with time, the
+    statistics of its files rule out nearly all of a large table.
     """
     low, high = rows.agg(F.min(col(key)), F.max(col(key))).first()
     fresh = rows.distinct()

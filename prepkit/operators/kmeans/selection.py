@@ -47,6 +47,7 @@ def rank_feature_pairs(
     the share of its spread that ``k`` clusters account for. ``concentration`` comes from its joint
     histogram: 0 if rows fill the grid evenly, 1 if they share a cell. The ``score`` is the product
     of the three, so a pair ranks high only if it is clumpy, bends clearly and is well explained.
+    Features are used as they are, so scale them first unless they share a unit.
     """
     pairs = list(combinations(sorted(features), 2))
     specs = [(pair, k) for pair in pairs for k in range(1, max_k + 1)]

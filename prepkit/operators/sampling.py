@@ -49,9 +49,10 @@ def sample_join(
     ``keys`` identify a row of each side. Every row draws one of many lots, and only rows with the
     same lot are joined. That gives all pairs the same chance and spreads hot keys over the tasks.
     """
-    sizes = [side.groupBy(*quoted(on)).count() for side in (left, right)]
-    both = sizes[0].join(sizes[1].withColumnRenamed("count", "partners"), list(on))
-    (pairs,) = both.agg(F.expr("nvl(sum(double(count) * partners), 0)")).first()
+    left_sizes = left.groupBy(*quoted(on)).agg(F.count("*").alias("_left"))
+    right_sizes = right.groupBy(*quoted(on)).agg(F.count("*").alias("_right"))
+    total = F.expr("nvl(sum(double(_left) * _right), 0)")
+    (pairs,) = left_sizes.join(right_sizes, list(on)).agg(total).first()
 
     def sharing_a_lot(lots: int) -> DataFrame:
         first, second = (
