@@ -29,6 +29,7 @@ def _stirling_error_sql(z: str) -> str:
 
 
 # The fraction converges left of the distribution's mean; right of it, the other tail is computed.
+# ``_gap`` is ``a - (a + b) * x``, the distance from that mean, in a form that loses no digits.
 _ORIENTED = {
     "_a": "if(_f >= 1, _d2, _d1) / 2",
     "_b": "if(_f >= 1, _d1, _d2) / 2",

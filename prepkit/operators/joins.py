@@ -16,6 +16,7 @@ from prepkit.workspace import materialize
 HOT_KEY_SETTING = "spark.prepkit.hotKeyRows"
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
+# A computed table is broadcast only if it proves to be within both of these.
 BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 8 * 1024**2
 # How often a key at the hot threshold is expected to be seen when keys are probed.
@@ -106,6 +107,7 @@ def skew_join(
     one = F.expr(f"array(spark_partition_id() % {salts})")
     every = F.expr(f"sequence(0, {salts - 1})")
     left_salts = right_salts = F.expr("array(0)")
+    # The last test added is tried first, so a key that is hot on both sides is salted on the left.
     for keys, for_left, for_right in ((hot_right, every, one), (hot, one, every)):
         if keys:
             left_salts = F.when(keys.holds_row(), for_left).otherwise(left_salts)

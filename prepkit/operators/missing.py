@@ -17,6 +17,7 @@ from prepkit.functions.columns import (
     text_columns,
 )
 
+# The default shares of its cells that a column, and then a row, must have filled to be kept.
 COLUMN_SHARE = 0.6
 ROW_SHARE = 0.75
 

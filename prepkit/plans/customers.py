@@ -21,7 +21,7 @@ KEY = "customer_id"
 MEASURES = ("age", "income", "spend_score")
 CATEGORIES = ("gender", "segment")
 # The share of customers for whom a column must be filled to be kept.
-COLUMN_SHARE = 0.5
+CUSTOMER_COLUMN_SHARE = 0.5
 
 _EXCESSES = tuple(name + EXCESS_SUFFIX for name in MEASURES)
 _OVERVIEW_TYPES = {
@@ -75,11 +75,11 @@ class CustomerData:
 def run_customer_job(
     spark: SparkSession, data_dir: str, export_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> CustomerData:
-    """Run all steps. Levels and ranges are learned from the train set alone."""
+    """Export, clean, split and scale the customers, learning levels and ranges from train alone."""
     export_customers(spark, data_dir, export_dir)
     customers = read_table(spark, data_dir, CUSTOMERS)
     excesses = with_upper_excess(customers)
-    cleaned = drop_sparse(excesses, COLUMN_SHARE, keys=[KEY]).table
+    cleaned = drop_sparse(excesses, CUSTOMER_COLUMN_SHARE, keys=[KEY]).table
     return CustomerData(excesses, ModelData.build(customers, cleaned, KEY, seed=seed))
 
 

@@ -14,7 +14,7 @@ from prepkit.operators.missing import (
 )
 from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import DEFAULT_FILLS, MAIN_MEASURES
-from prepkit.plans.wrangling import COLUMN_SHARE
+from prepkit.plans.wrangling import HOME_COLUMN_SHARE
 from prepkit.sources.catalog import PROPERTIES, scan_table
 
 _CANDIDATE_PERCENTS = (50, 60, 64, 95)
@@ -49,7 +49,7 @@ def complete_case_loss_by_county(spark: SparkSession, data_dir: str) -> DataFram
     """
     roll = scan_table(spark, data_dir, PROPERTIES)
     required = {
-        "complete_dense": FillCounts.fit(roll).dense_columns(COLUMN_SHARE),
+        "complete_dense": FillCounts.fit(roll).dense_columns(HOME_COLUMN_SHARE),
         "complete_raw": _MODEL_INPUTS,
         "complete_filled": [name for name in _MODEL_INPUTS if name not in DEFAULT_FILLS],
     }

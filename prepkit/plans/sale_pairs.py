@@ -25,7 +25,7 @@ def scored_sales(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 
 def home_records(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
-    """``parcelid`` and ``columns`` of the roll; ``yearbuilt`` adds ``age``, ``fips`` ``county``."""
+    """``parcelid`` and ``columns`` of the roll, plus ``age`` and ``county`` if they follow."""
     homes = read_table(spark, data_dir, PROPERTIES, ["parcelid", *columns])
     if "yearbuilt" in homes.columns:
         homes = homes.withColumn("age", home_age())

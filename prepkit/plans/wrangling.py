@@ -30,7 +30,7 @@ from prepkit.sources.catalog import PROPERTIES, read_table
 from prepkit.workspace import materialize
 
 # The share of homes in which a column must be filled to be kept.
-COLUMN_SHARE = 0.64
+HOME_COLUMN_SHARE = 0.64
 # The analysis names of the assessor's columns.
 RENAMES = {
     "bedroomcnt": "bedrooms",
@@ -74,7 +74,7 @@ _BASIC_REPORT = ("id", "logerror", "fips", *_BASIC_CODES)
 _AUDITED_FIPS = 6059
 
 
-def clean_homes(acquired: DataFrame, column_share: float = COLUMN_SHARE) -> DensePart:
+def clean_homes(acquired: DataFrame, column_share: float = HOME_COLUMN_SHARE) -> DensePart:
     """Fill in the defaults, then drop sparse columns, then sparse rows.
 
     The filled table is checkpointed, as both this step and the next scan it.
@@ -133,7 +133,7 @@ def run_basic_property_job(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> ModelData:
     """The plain recipe, without fills or new features: prune, keep complete rows, split, scale."""
-    pruned = drop_sparse(materialize(select_homes(spark, data_dir)), COLUMN_SHARE).table
+    pruned = drop_sparse(materialize(select_homes(spark, data_dir)), HOME_COLUMN_SHARE).table
     require_columns(pruned, _BASIC_REPORT, "the plain recipe")
     complete = complete_cases(drop_columns(pruned, _BASIC_DROPPED, strict=False))
     full = materialize(codes_as_text(drop_duplicates(complete, "id"), _BASIC_CODES))
