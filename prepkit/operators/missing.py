@@ -131,11 +131,16 @@ def drop_sparse_columns(
 
 
 def drop_sparse_rows(
-    df: DataFrame, share: float = ROW_SHARE, keys: Sequence[str] = ()
+    df: DataFrame, share: float = ROW_SHARE, keys: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:
-    """Keep the rows that have at least ``share`` of the columns besides ``keys`` filled."""
-    is_dense = computed_once(is_dense_row(df, other_columns(df, keys), share))
-    return df.withColumn("_is_dense", is_dense).where("_is_dense").drop("_is_dense")
+    """Keep the rows that have at least ``share`` of the columns besides ``keys`` filled.
+
+    ``count_as`` names a further column that says how many those are.
+    """
+    columns = other_columns(df, keys)
+    counted = df.withColumn("_present", computed_once(values_present(df, columns)))
+    kept = counted.where(f"_present >= {required_count(share, len(columns))}")
+    return kept.withColumnRenamed("_present", count_as) if count_as else kept.drop("_present")
 
 
 @dataclass(frozen=True)
@@ -149,7 +154,7 @@ class DensePart:
     @property
     def table(self) -> DataFrame:
         """The kept rows with exactly the kept columns, in their order."""
-        return self.rows.drop(*self.sparse_columns)
+        return self.rows.drop(*self.sparse_columns, "_present")
 
     def tables(self) -> dict[str, DataFrame]:
         """The kept table by name."""
@@ -159,7 +164,7 @@ class DensePart:
         """Any ``columns`` of the kept rows, with ``values_present`` out of ``columns_kept``."""
         return self.rows.select(
             *quoted(columns),
-            values_present(self.rows, self.dense_columns).alias("values_present"),
+            F.col("_present").alias("values_present"),
             F.lit(len(self.dense_columns)).alias("columns_kept"),
         )
 
@@ -173,7 +178,7 @@ def drop_sparse(
     """Drop sparse columns, judged on all rows, and then rows that are sparse in what is left."""
     narrow = drop_sparse_columns(df, column_share, keys)
     sparse = other_columns(df, narrow.columns)
-    rows = drop_sparse_rows(df, row_share, [*keys, *sparse])
+    rows = drop_sparse_rows(df, row_share, [*keys, *sparse], count_as="_present")
     return DensePart(rows, other_columns(narrow, keys), sparse)
 
 
