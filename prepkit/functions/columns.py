@@ -105,6 +105,14 @@ def columns_ending_with(df: DataFrame, suffix: str) -> list[str]:
     return [name for name in df.columns if name.endswith(suffix)]
 
 
+def free_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that ``df`` does not use, in any case."""
+    taken, name = {column.lower() for column in df.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def require_columns(df: DataFrame, names: Iterable[str], step: str) -> None:
     """Stop with an error that names ``step`` and each of ``names`` that ``df`` lacks."""
     absent = [name for name in names if name not in df.columns]

@@ -22,7 +22,7 @@ from prepkit.operators import (
 )
 from prepkit.operators.encoding import OneHotEncoder
 from prepkit.operators.joins import HOT_KEY_SETTING
-from tests.support import settings
+from prepkit.workspace import settings
 
 # Names for a key, a group and two measures, and the measures' types.
 TABLES = [

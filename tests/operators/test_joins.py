@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from prepkit.operators import joins
 from prepkit.operators.joins import GroupFacts, HotKeys, decode_codes, skew_join
-from tests.support import SHUFFLE_EVERYTHING, assert_same_table, final_plan, rows_of, settings
+from prepkit.workspace import settings
+from tests.support import SHUFFLE_EVERYTHING, assert_same_table, final_plan, rows_of
 
 
 @pytest.fixture

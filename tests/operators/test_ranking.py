@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from prepkit.operators import joins
 from prepkit.operators.duplicates import drop_duplicates, repeated_keys, unseen_rows
 from prepkit.operators.ranking import first_per_key, latest_per_key, number_rows
-from tests.support import SHUFFLE_EVERYTHING, assert_same_table, final_plan, rows_of, settings
+from prepkit.workspace import settings
+from tests.support import SHUFFLE_EVERYTHING, assert_same_table, final_plan, rows_of
 
 
 @pytest.fixture

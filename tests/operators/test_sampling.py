@@ -9,8 +9,9 @@ from prepkit.operators import encoding, sampling
 from prepkit.operators.encoding import OneHotEncoder
 from prepkit.operators.sampling import exact_split, sample_join, sample_rows, stable_split
 from prepkit.operators.scaling import MinMaxScaler
+from prepkit.workspace import settings
 from tests.datasets import AWKWARD_TEXTS
-from tests.support import final_plan, rows_of, settings, to_frame
+from tests.support import final_plan, rows_of, to_frame
 
 
 def test_a_sample_has_the_exact_size_and_ignores_the_layout(spark):

@@ -14,7 +14,8 @@ from prepkit.operators import correlation, means
 from prepkit.operators.bootstrap import bootstrap_mean_intervals
 from prepkit.operators.distributions import with_f_test
 from prepkit.operators.outliers import box_stats
-from tests.support import assert_same_table, rows_of, settings, to_frame
+from prepkit.workspace import settings
+from tests.support import assert_same_table, rows_of, to_frame
 
 
 @pytest.fixture

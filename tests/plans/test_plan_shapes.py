@@ -8,8 +8,9 @@ import pytest
 
 from prepkit.plans import acquisition, estimate_error, roll_outliers, roll_sampling, segments
 from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, table_path
+from prepkit.workspace import settings
 from tests.datasets import write_table
-from tests.support import SHUFFLE_EVERYTHING, final_plan, settings, to_frame
+from tests.support import SHUFFLE_EVERYTHING, final_plan, to_frame
 
 
 def columns_read(plan: str) -> set[str]:

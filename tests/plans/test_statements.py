@@ -11,7 +11,8 @@ import pytest
 from prepkit import plans, streaming
 from prepkit.operators.joins import HOT_KEY_SETTING
 from prepkit.statements import statements
-from tests.support import assert_same_table, run_sql, settings
+from prepkit.workspace import settings
+from tests.support import assert_same_table, run_sql
 
 STATEMENTS = statements()
 REPORTS = {

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from prepkit.sources.catalog import read_table
 from prepkit.sources.jdbc import Database, read_jdbc
 from prepkit.sources.loading import load_from_database
+from prepkit.workspace import settings
 from tests.datasets import AWKWARD_TEXTS
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 KEYS = [None, None, -(2**63), *range(0, 800, 2), *[900] * 20, 2**63 - 1]
 

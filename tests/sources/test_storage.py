@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from prepkit.sources import catalog
 from prepkit.sources.merge_table import MergeTable
 from prepkit.sources.snapshot import Snapshot
-from tests.support import SHUFFLE_EVERYTHING, final_plan, rows_of, settings
+from prepkit.workspace import settings
+from tests.support import SHUFFLE_EVERYTHING, final_plan, rows_of
 
 
 def failing_rows(spark):

@@ -20,9 +20,10 @@ from prepkit.sources.snapshot import Snapshot
 from prepkit.streaming import transactions
 from prepkit.streaming.flowers import cluster_assignment_job, stream_assign_clusters
 from prepkit.streaming.properties import running_profile_job
+from prepkit.workspace import settings
 from tests.clustering import assert_good_clustering, squared_distances
 from tests.datasets import write_table
-from tests.support import assert_same_table, run_sql, settings, source_frame, to_frame
+from tests.support import assert_same_table, run_sql, source_frame, to_frame
 
 
 @pytest.fixture

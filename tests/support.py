@@ -1,8 +1,7 @@
 """Helpers that the tests share."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -12,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from prepkit.sources.catalog import SCHEMAS, table_path
+from prepkit.sources.catalog import table_path
 from prepkit.statements import expand
 
 # Plan small tables the way huge ones would be: no automatic broadcasts, no merging of partitions.
@@ -25,11 +24,9 @@ SHUFFLE_EVERYTHING = {
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return pa.table(connection.sql(expand(sql)))
 
 
@@ -72,22 +69,6 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Session settings that last for a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def final_plan(df: DataFrame) -> str:
     """The physical plan that Spark ends up with when it runs ``df``."""
     df.collect()
