@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.workspace import store
+from prepkit.llm.frames import store_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _pointing_down(links.toDF("a", "b").withColumn("moved", F.lit(True)))
     while not edges.where("moved").isEmpty():
-        smallest = store(edges.groupBy("node").agg(F.min("root").alias("least")), "smallest")
+        smallest = store_totals(edges.groupBy("node").agg(F.min("root").alias("least")), "least")
         onward = F.coalesce("next", "root")
         is_least = F.col("root") == F.col("least")
         edges = _pointing_down(
@@ -33,4 +33,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _pointing_down(links: DataFrame) -> DataFrame:
     """The distinct links between ``a`` and ``b``, each from the larger node to the smaller."""
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
-    return store(links.where("a != b").groupBy(*ends).agg(F.max("moved").alias("moved")), "links")
+    distinct = links.where("a != b").groupBy(*ends).agg(F.max("moved").alias("moved"))
+    return store_totals(distinct, "links")

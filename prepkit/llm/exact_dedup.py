@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import col, free_name, quoted
-from prepkit.llm.frames import one_row_per, text_of
-from prepkit.workspace import store
+from prepkit.llm.frames import FILTER_BITS, KeyFilter, one_row_per, store_totals, text_of
 
 PREFIX_CHARS = 256
-FILTER_BITS = 2**26
 
 
 def text_digest(text_column: str) -> Column:
@@ -71,36 +69,21 @@ def _refine(
     docs: DataFrame, id_column: str, text_column: str, filter_bits: int
 ) -> tuple[DataFrame, DataFrame, str]:
     """The rows that prove unique early, the others with a struct of their group, and its name."""
-    alive, digest, group = (free_name(docs, stem) for stem in ("alive", "digest", "group"))
+    alive, passes = free_name(docs, "alive"), free_name(docs, "passes")
+    digest, group = free_name(docs, "digest"), free_name(docs, "group")
     text = text_of(text_column)
     length = F.octet_length(text).cast("bigint")
     prefix_hash = F.xxhash64(length, _fold_case(F.substring(text, 1, PREFIX_CHARS)))
 
     rows = docs.withColumn(alive, F.lit(True))
     for key in (length, prefix_hash):
-        rows = _eliminate_lone_keys(rows, alive, key, filter_bits)
+        shared = rows.where(alive).groupBy(key.alias("key")).count().where("count > 1")
+        rows = KeyFilter.of(shared, F.col("key"), filter_bits).flag(rows, key, passes)
+        rows = rows.withColumn(alive, col(alive) & col(passes)).drop(passes)
 
     survivors = rows.where(col(alive)).withColumn(digest, text_digest(text_column))
     facts = F.struct(digest, F.max(col(id_column)).alias("keep_id"), F.count("*").alias("size"))
-    groups = store(survivors.groupBy(digest).agg(facts.alias(group)), "equal-texts")
+    groups = store_totals(survivors.groupBy(digest).agg(facts.alias(group)), "equal-texts")
     columns = quoted(docs.columns)
     grouped = survivors.join(groups, digest, "left").select(*columns, group)
     return rows.where(~col(alive)).select(*columns), grouped, group
-
-
-def _eliminate_lone_keys(rows: DataFrame, alive: str, key: Column, filter_bits: int) -> DataFrame:
-    """Clear the flag ``alive`` where no other living row can have the same ``key``."""
-    word, mask = free_name(rows, "word"), free_name(rows, "mask")
-    shared = rows.where(col(alive)).groupBy(key.alias("key")).count().where("count > 1")
-    bitmap = (
-        shared.select(F.pmod("key", filter_bits).alias("slot"))
-        .groupBy(F.shiftright("slot", 6).alias(word))
-        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias(mask))
-    )
-    slot = F.pmod(key, filter_bits)
-    is_shared = F.getbit(F.coalesce(mask, F.lit(0)), (slot % 64).cast("int")) == 1
-    return (
-        rows.join(F.broadcast(store(bitmap, "bitmap")), F.shiftright(slot, 6) == col(word), "left")
-        .withColumn(alive, col(alive) & is_shared)
-        .drop(word, mask)
-    )

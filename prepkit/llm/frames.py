@@ -6,6 +6,7 @@ to split a hot key over many tasks.
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from prepkit.workspace import store
 
 # Up to this many identical rows share one draw; more are each given their own.
 SHARED_DRAW_ROWS = 8
+FILTER_BITS = 2**26
 
 Kernel = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray]]
 
@@ -55,6 +57,47 @@ def one_row_per(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(place, F.row_number().over(window)).where(col(place) == 1).drop(place)
 
 
+def store_totals(totals: DataFrame, label: str) -> DataFrame:
+    """Store the result of an aggregate, which is too small to deserve more files than cores."""
+    return store(totals.coalesce(totals.sparkSession.sparkContext.defaultParallelism), label)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A set of 64-bit keys as a bitmap, which is small enough to broadcast however many they are.
+
+    Keys share a bit if they are equal modulo ``bits``. So the filter never misses a key of the set,
+    but passes others too, more of them the fuller it gets; an exact step must follow.
+    """
+
+    words: DataFrame
+    bits: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Column, bits: int = FILTER_BITS) -> "KeyFilter":
+        """The filter for the keys of ``rows``: a table of at most ``bits / 64`` words."""
+        words = (
+            rows.select(F.pmod(key, bits).alias("slot"))
+            .groupBy(F.shiftright("slot", 6).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS mask"))
+        )
+        return cls(store_totals(words, "key-filter"), bits)
+
+    def flag(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the column ``name``, which is false where a row's key is surely not in the set."""
+        word, mask, slot = free_name(rows, "word"), free_name(rows, "mask"), F.pmod(key, self.bits)
+        words = F.broadcast(self.words.toDF(word, mask))
+        is_set = F.getbit(F.coalesce(mask, F.lit(0)), (slot % 64).cast("int")) == 1
+        joined = rows.join(words, F.shiftright(slot, 6) == col(word), "left")
+        return joined.withColumn(name, is_set).drop(word, mask)
+
+
+def sifted(rows: DataFrame, partners: DataFrame, on: str) -> DataFrame:
+    """``rows`` less most of those that have no partner, so that a join need not shuffle them."""
+    key, passes = F.xxhash64(on), free_name(rows, "passes")
+    return KeyFilter.of(partners, key).flag(rows, key, passes).where(passes).drop(passes)
+
+
 def with_fields(df: DataFrame, struct: Column, ddl: str) -> DataFrame:
     """Add the fields of a costly struct as columns, evaluating it once whatever filters follow."""
     name = free_name(df, "fields")

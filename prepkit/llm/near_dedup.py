@@ -23,7 +23,15 @@ from prepkit.functions.columns import col, free_name, quoted
 from prepkit.functions.draws import DEFAULT_SEED
 from prepkit.llm.buffers import bounds_of, list_column
 from prepkit.llm.components import connected_components
-from prepkit.llm.frames import document_key, one_row_per, text_of, with_kernel
+from prepkit.llm.frames import (
+    KeyFilter,
+    document_key,
+    one_row_per,
+    sifted,
+    store_totals,
+    text_of,
+    with_kernel,
+)
 from prepkit.llm.minhash import CirculantMinHash, band_keys, link_sets, shingle_sets
 from prepkit.workspace import store
 
@@ -73,12 +81,11 @@ def mark_near_duplicates(
     key, verdict = free_name(docs, "key"), free_name(docs, "verdict")
     verdicts = _find_components(docs, similarity, id_column, text_column)
     verdicts = verdicts.select(F.col("doc").alias(key), F.struct("size", "root").alias(verdict))
-    root = col(verdict)["root"]
-    added = {"n_shingles": col(verdict)["size"], "component_id": root["id"], "kept": root == col(key)}
+    size, root = col(verdict)["size"], col(verdict)["root"]
     return (
         docs.withColumn(key, document_key(id_column, text_column))
         .join(verdicts, key, "left")
-        .withColumns(added)
+        .withColumns({"n_shingles": size, "component_id": root["id"], "kept": root == col(key)})
         .drop(key, verdict)
     )
 
@@ -91,35 +98,39 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component of :func:`mark_near_duplicates`."""
-    key = free_name(docs, "key")
-    losers = _find_components(docs, similarity, id_column, text_column).where("doc != root")
-    rows = one_row_per(docs.withColumn(key, document_key(id_column, text_column)), key)
-    return rows.join(losers.select("doc").toDF(key), key, "anti").select(*quoted(docs.columns))
+    key, suspect = free_name(docs, "key"), free_name(docs, "suspect")
+    verdicts = _find_components(docs, similarity, id_column, text_column)
+    affected = KeyFilter.of(verdicts.where("doc != root OR count > 1"), F.xxhash64("doc"))
+    rows = docs.withColumn(key, document_key(id_column, text_column))
+    rows = affected.flag(rows, F.xxhash64(key), suspect)
+    losers = verdicts.where("doc != root").select(F.col("doc").alias(key))
+    cleared = one_row_per(rows.where(suspect), key).join(losers, key, "anti")
+    return rows.where(~col(suspect)).unionByName(cleared).select(*quoted(docs.columns))
 
 
 def _find_components(
     docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
 ) -> DataFrame:
-    """``(doc, size, root)`` for each distinct document."""
+    """Each distinct ``doc`` with its set's ``size``, the ``count`` of its rows and its ``root``."""
     texts = docs.select(
         document_key(id_column, text_column).alias("doc"), text_of(text_column).alias("text")
     )
     signed = store(_sign(texts, similarity), "signatures")
     nodes = signed.where("size > 0").groupBy("digest")
     nodes = nodes.agg(F.min("doc").alias("node"), F.first("buckets").alias("buckets"))
-    nodes = store(nodes, "nodes")
+    nodes = store_totals(nodes, "nodes")
 
-    circles = store(_circles(nodes), "circles")
+    circles = store_totals(_circles(nodes), "circles")
     sets = store(_candidate_sets(texts, circles, similarity.shingle_words), "shingle-sets")
     by_hubs = connected_components(_hub_links(circles, sets, similarity))
     members = _follow(circles.withColumn("root", F.col("node")), by_hubs)
     by_tiles = connected_components(_remaining_links(members, sets, similarity))
 
     verdicts = (
-        signed.select("doc", "size", "digest")
-        .distinct()
+        signed.groupBy("doc", "size", "digest")
+        .count()
         .join(nodes.select("digest", "node"), "digest", "left")
-        .select("doc", "size", F.coalesce("node", "doc").alias("root"))
+        .select("doc", "size", "count", F.coalesce("node", "doc").alias("root"))
     )
     return store(_follow(_follow(verdicts, by_hubs), by_tiles), "components")
 
@@ -154,28 +165,28 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _circles(nodes: DataFrame) -> DataFrame:
     """The distinct ``(hub, node)`` such that the node is in a bucket of that other node."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = store(placed.groupBy("bucket").count().where("count > 1"), "shared-buckets")
-    placed = store(placed.join(shared, "bucket"), "bucket-members")
+    shared = store_totals(placed.groupBy("bucket").count().where("count > 1"), "shared-buckets")
+    placed = store(sifted(placed, shared, "bucket").join(shared, "bucket"), "bucket-members")
     reach = placed.groupBy("node").agg(F.sum("count").alias("reach"))
     hubs = (
         placed.join(reach, "node")
         .groupBy("bucket")
         .agg(F.min(F.struct(-F.col("reach"), "node"))["node"].alias("hub"))
     )
-    members = placed.join(store(hubs, "hubs"), "bucket").where("node != hub")
+    members = placed.join(store_totals(hubs, "hubs"), "bucket").where("node != hub")
     return members.select("hub", "node").distinct()
 
 
 def _candidate_sets(texts: DataFrame, circles: DataFrame, width: int) -> DataFrame:
-    """``(node, size, shingles)`` for the nodes that are in a circle."""
+    """``(node, size, shingles)`` for the nodes that are in a circle, and a few others."""
 
     def list_shingles(batch: pa.Array) -> dict[str, pa.Array | np.ndarray]:
         sets = shingle_sets(batch, width)
         sizes, flat = np.array([len(one) for one in sets]), np.concatenate(sets).view(np.int64)
         return {"size": sizes, "shingles": list_column(flat, bounds_of(sizes))}
 
-    wanted = circles.select(F.explode(F.array("hub", "node")).alias("doc")).distinct()
-    chosen = texts.dropDuplicates(["doc"]).join(wanted, "doc", "semi").toDF("node", "text")
+    wanted = circles.select(F.explode(F.array("hub", "node")).alias("doc"))
+    chosen = sifted(texts, wanted, "doc").dropDuplicates(["doc"]).toDF("node", "text")
     ddl = "size bigint, shingles array<bigint>"
     return with_kernel(chosen, F.col("text"), lambda: list_shingles, ddl).drop("text")
 
@@ -183,9 +194,10 @@ def _candidate_sets(texts: DataFrame, circles: DataFrame, width: int) -> DataFra
 def _hub_links(circles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of circles whose full set is similar to their hub's."""
     overlap = F.size(F.array_intersect("shingles", "hub_shingles"))
+    hub_sets = sifted(sets.toDF("hub", "hub_size", "hub_shingles"), circles, "hub")
     return (
-        circles.join(sets, "node")
-        .join(sets.toDF("hub", "hub_size", "hub_shingles"), "hub")
+        circles.join(sifted(sets, circles, "node"), "node")
+        .join(hub_sets, "hub")
         .where(similarity.is_met(overlap, F.col("size") + F.col("hub_size")))
         .select("hub", "node")
     )
@@ -195,10 +207,11 @@ def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity
     """Links between the roots of any two similar members of a circle, as a forest per tile."""
     members = store(members.join(sets.select("node", "size"), "node"), "members")
     members = _undecided(members)
+    sets = sifted(sets.select("node", "shingles"), members, "node")
     is_large = F.col("load") > 2 * similarity.block_shingles
     tiles = members.where(~is_large).selectExpr("hub", "node", "root", "0L AS low", "0L AS high")
     if not members.where(is_large).isEmpty():
-        linkable = store(_linkable(members.where(is_large), sets, similarity), "linkable")
+        linkable = store_totals(_linkable(members.where(is_large), sets, similarity), "linkable")
         tiles = tiles.unionByName(_deal_into_tiles(_undecided(linkable), similarity))
     percent = similarity.percent
 
@@ -209,7 +222,7 @@ def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity
         return pa.table({"root": tile["root"], "other": tile["root"].take(first)})
 
     schema = tiles.select("root", F.col("root").alias("other")).schema
-    loaded = tiles.join(sets.select("node", "shingles"), "node").drop("node")
+    loaded = tiles.join(sets, "node").drop("node")
     return loaded.groupBy("hub", "low", "high").applyInArrow(link_tile, schema)
 
 
@@ -224,8 +237,8 @@ def _undecided(members: DataFrame) -> DataFrame:
         F.min("size").alias("least_size"),
         (F.min("root") != F.max("root")).alias("is_mixed"),
     )
-    mixed = store(circles.where("is_mixed").drop("is_mixed"), "mixed-circles")
-    return store(members.join(mixed, "hub"), "undecided")
+    mixed = store_totals(circles.where("is_mixed").drop("is_mixed"), "mixed-circles")
+    return members.join(mixed, "hub")
 
 
 def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -234,12 +247,12 @@ def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     Their number bounds the overlap with any member of another component, whose set is no smaller
     than that overlap, nor than the least of the circle.
     """
-    held = members.join(sets.select("node", "shingles"), "node")
+    held = members.join(sets, "node")
     held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
     held = held.withColumn("shingle", F.xxhash64("hub", "shingle"))
     component = F.xxhash64("root")
     crossing = held.groupBy("shingle").agg((F.min(component) != F.max(component)).alias("crosses"))
-    crossing = store(crossing.where("crosses").select("shingle"), "crossing-shingles")
+    crossing = store_totals(crossing.where("crosses").select("shingle"), "crossing-shingles")
     both_sizes = F.col("size") + F.greatest("least_size", "count")
     return (
         held.join(crossing, "shingle", "semi")
@@ -264,7 +277,7 @@ def _deal_into_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     block = F.when(is_main, -1 - F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
     partners = F.sequence(F.when(is_main, 0).otherwise(-main_blocks), other_blocks - 1)
     return (
-        members.join(store(main, "main-components"), "hub")
+        members.join(store_totals(main, "main-components"), "hub")
         .select("hub", "node", "root", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("block", "partner")
