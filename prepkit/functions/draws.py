@@ -6,10 +6,11 @@ file layout or task retries, and adding rows never changes the draws of the othe
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
-from prepkit.functions.columns import col
+from prepkit.functions.columns import col, quote
 
 DEFAULT_SEED = 514
 
@@ -27,6 +28,16 @@ def long_draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *parts)
 
 
+def row_hash(df: DataFrame, purpose: str) -> Column:
+    """A uniform 64-bit integer that depends on ``purpose`` and on every column, of whatever type."""
+    parts = []
+    for field in df.schema:
+        value = quote(field.name)
+        is_plain = isinstance(field.dataType, NumericType | StringType | BinaryType)
+        parts += [f"{value} IS NULL", value if is_plain else f"to_json(array({value}))"]
+    return F.xxhash64(F.lit(purpose), F.expr(f"xxhash64({', '.join(parts)})"))
+
+
 def unit_draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
     """A uniform double in [0, 1) per key."""
     return F.shiftrightunsigned(long_draw(keys, seed, purpose), 11) / float(2**53)

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -9,33 +10,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from prepkit.functions.columns import col, quote, quoted
-from prepkit.functions.draws import DEFAULT_SEED
+from prepkit.functions.draws import DEFAULT_SEED, row_hash
 from prepkit.operators.reshape import stack_tables
-from prepkit.workspace import materialize
+from prepkit.workspace import local_table, materialize
 
 HOT_KEY_SETTING = "spark.prepkit.hotKeyRows"
 HOT_KEY_ROWS = 5_000
-MAX_HOT_KEYS = 1_000
+# A key with less than this share of a table is never hot, which bounds the number of hot keys.
+LEAST_HOT_SHARE = 1e-5
 # A computed table is broadcast only if it proves to be within both of these.
 BROADCAST_ROWS = 20_000
 BROADCAST_BYTES = 8 * 1024**2
 # How often a key at the hot threshold is expected to be seen when keys are probed.
 _SIGHTINGS = 25
+# Salts are hashed to tasks, so it takes several per task for all tasks to get their share.
+_SALTS_PER_TASK = 16
 
 JoinType = Literal["inner", "left", "left_semi"]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent keys of a table, held as hashes.
+    """The keys of a table that are too large for one task: their hashes and shares of the work.
 
-    They only steer how work is spread: missing one, or listing one too many, never changes a
-    result. A key beyond the ``MAX_HOT_KEYS`` largest holds under 0.1% of the rows, and is left to
-    the skew handling of adaptive execution.
+    They only steer how work is spread: missing one, or listing one too many, never changes a result.
     """
 
     fields: tuple[StructField, ...]
-    hashes: tuple[int, ...] = ()
+    shares: Mapping[int, float]
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -44,42 +46,50 @@ class HotKeys:
 
     @classmethod
     def find_each(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> list["HotKeys"]:
-        """:meth:`find` for several tables with the same key columns, in one job."""
+        """:meth:`find` for several tables that are to be joined on ``keys``.
+
+        A key that is large in none of them, but makes very many pairs, is hot where it is largest.
+        """
         min_rows = int(tables[0].sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-        none = cls(tuple(tables[0].schema[key] for key in keys))
-        fraction, key_hash = min(1.0, _SIGHTINGS / min_rows), none._hash_sql()
+        none = cls(tuple(tables[0].schema[key] for key in keys), {})
+        fraction, enough = min(1.0, _SIGHTINGS / min_rows), min(min_rows, _SIGHTINGS)
         sightings = [
-            df.sample(fraction, DEFAULT_SEED).selectExpr(f"{n} AS origin", f"{key_hash} AS hash")
+            df.sample(fraction, DEFAULT_SEED + n).selectExpr(f"{n} origin", f"{none.hash_sql} hash")
             for n, df in enumerate(tables)
         ]
-        largest = (
+        counts = [f"in_{n}" for n in range(len(tables))]
+        seen = (
             stack_tables(*sightings)
-            .groupBy("origin", "hash")
-            .count()
-            .where(f"count >= {min(min_rows, _SIGHTINGS)}")
-            .orderBy(F.desc("count"), "hash")
-            .take(MAX_HOT_KEYS)
+            .groupBy("hash")
+            .agg(*(F.expr(f"double(count_if(origin = {n})) {c}") for n, c in enumerate(counts)))
+            .selectExpr("*", f"{' * '.join(counts)} AS pairs")
         )
+        loads = [*counts, "pairs"]
+        totals = seen.agg(F.struct(*(F.sum(load).alias(load) for load in loads))).scalar()
+        shares = [
+            f"if({x} >= greatest({enough}, {LEAST_HOT_SHARE} * total.{x}), {x} / total.{x}, 0)"
+            for x in loads
+        ]
+        largest = f"array_max(array({', '.join(counts)}))"
+        own = [f"greatest({s}, if({c} = {largest}, {shares[-1]}, 0))" for c, s in zip(counts, shares)]
+        found = seen.withColumn("total", totals).selectExpr("hash", f"array({', '.join(own)}) AS own")
+        hot = found.where("array_max(own) > 0").collect()
         return [
-            replace(none, hashes=tuple(row.hash for row in largest if row.origin == n))
+            replace(none, shares={row.hash: row.own[n] for row in hot if row.own[n]})
             for n in range(len(tables))
         ]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    @property
-    def is_exhaustive(self) -> bool:
-        """Whether the list had room for every hot key, so that all other keys are small."""
-        return len(self.hashes) < MAX_HOT_KEYS
+        return bool(self.shares)
 
     def holds_row(self) -> Column:
         """Whether a row's key is hot; never null."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"{self._hash_sql()} IN ({listed})" if listed else "false")
+        listed = ", ".join(f"{value}L" for value in self.shares)
+        return F.expr(f"{self.hash_sql} IN ({listed})" if listed else "false")
 
-    def _hash_sql(self) -> str:
-        # Equal keys must hash alike in tables that store them with different widths.
+    @property
+    def hash_sql(self) -> str:
+        """SQL for a row's key hash, alike in tables that store the key with different widths."""
         keys = [f"try_cast({quote(f.name)} AS {f.dataType.simpleString()})" for f in self.fields]
         return f"xxhash64({', '.join(keys)})"
 
@@ -92,31 +102,59 @@ def skew_join(
     hot: HotKeys | None = None,
     hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """An equi-join that salts the rows of hot keys over all shuffle partitions.
+    """An equi-join that deals the rows of each hot key over salts, in proportion to its share.
 
     Only their partners on the other side are copied, once per salt. ``hot`` lists the hot keys of
-    ``left``, which is probed if it is not given. An inner join can take those of ``right`` too.
+    ``left``, which is probed if it is not given. An inner join can take those of ``right`` too; a
+    key that is hot in both is dealt on both sides, into a square grid.
     """
     if hot_right and how != "inner":
         raise ValueError("only an inner join can copy the rows of its left side")
     hot = HotKeys.find(left, on) if hot is None else hot
     if not hot and not hot_right:
         return left.join(right, list(on), how)
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The partition number is a salt that a retried task repeats and that parts identical rows.
-    one = F.expr(f"array(spark_partition_id() % {salts})")
-    every = F.expr(f"sequence(0, {salts - 1})")
-    left_salts = right_salts = F.expr("array(0)")
-    # The last test added is tried first, so a key that is hot on both sides is salted on the left.
-    for keys, for_left, for_right in ((hot_right, every, one), (hot, one, every)):
-        if keys:
-            left_salts = F.when(keys.holds_row(), for_left).otherwise(left_salts)
-            right_salts = F.when(keys.holds_row(), for_right).otherwise(right_salts)
-    return (
-        left.withColumn("_salt", F.explode(left_salts))
-        .join(right.withColumn("_salt", F.explode(right_salts)), [*on, "_salt"], how)
-        .drop("_salt")
+    spark, sides = left.sparkSession, (hot.shares, hot_right.shares if hot_right else {})
+    budget = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def salts_of(key: int) -> tuple[int, int, int]:
+        shares = [side[key] for side in sides if key in side]
+        per_side = math.ceil((1 + budget * max(shares)) ** (1 / len(shares)))
+        return key, *(per_side if key in side else 1 for side in sides)
+
+    grid = map(salts_of, sorted({*sides[0], *sides[1]}))
+    grid = F.broadcast(local_table(spark, grid, "_hash bigint, _left int, _right int"))
+
+    def salted(df: DataFrame, own: str, other: str, is_dealt: bool) -> DataFrame:
+        rows = df.join(grid, F.expr(f"{hot.hash_sql} = _hash"), "left").drop("_hash")
+        rows = rows.fillna({own: 1, other: 1})
+        dealt = rows.where(f"{own} = 1").withColumns({own: F.lit(0), f"{own}_copies": F.lit(1)})
+        if is_dealt:
+            dealt = dealt.unionByName(_deal(rows.where(f"{own} > 1"), own))
+        return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+
+    joined = salted(left, "_left", "_right", bool(hot)).join(
+        salted(right, "_right", "_left", bool(hot_right)), [*on, "_left", "_right"], how
     )
+    for copies, is_dealt in (("_left_copies", hot), ("_right_copies", hot_right)):
+        if is_dealt:
+            joined = joined.withColumn(copies, F.expr(f"explode(array_repeat(0, {copies}))"))
+    return joined.drop("_left", "_right", "_left_copies", "_right_copies")
+
+
+def _deal(rows: DataFrame, salts: str) -> DataFrame:
+    """Replace the number of ``salts`` by one of them, and add how many copies a row stands for.
+
+    The salt follows from a row's values, so that neither file layout nor a retry can change it.
+    Identical rows are counted first, and their copies dealt round from there.
+    """
+    counted = rows.groupBy(*quoted(rows.columns)).agg(F.count("*").alias("_count"))
+    turns = F.expr(f"explode(sequence(0, int(least(_count, {salts})) - 1))")
+    first = F.pmod(row_hash(rows, "salt"), salts)
+    dealt = {
+        salts: ((first + F.col("_turn")) % F.col(salts)).cast("int"),
+        f"{salts}_copies": F.expr(f"int((_count - _turn - 1) DIV {salts} + 1)"),
+    }
+    return counted.withColumn("_turn", turns).withColumns(dealt).drop("_count", "_turn")
 
 
 @dataclass(frozen=True)
@@ -132,11 +170,12 @@ class GroupFacts:
 
     @classmethod
     def compute(cls, df: DataFrame, by: Sequence[str]) -> "GroupFacts":
-        """Run ``df`` and check its size."""
-        head = df.limit(BROADCAST_ROWS + 1).toArrow()
+        """Run ``df`` once and check its size."""
+        stored = materialize(df)
+        head = stored.limit(BROADCAST_ROWS + 1).toArrow()
         if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
             return cls(df.sparkSession.createDataFrame(head, df.schema), tuple(by), True)
-        return cls(materialize(df), tuple(by), False)
+        return cls(stored, tuple(by), False)
 
     def where(self, condition: Column | str) -> "GroupFacts":
         """The facts that meet ``condition``."""

@@ -67,8 +67,6 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Da
     hot = HotKeys.find(grouped, by)
     if not hot:
         return _number_by_window(grouped, by, order)
-    if not hot.is_exhaustive:
-        return _number_by_slices(grouped, by, order)
     return _number_by_window(grouped.where(~hot.holds_row()), by, order).unionByName(
         _number_by_slices(grouped.where(hot.holds_row()), by, order)
     )
@@ -88,10 +86,10 @@ def _number_by_window(df: DataFrame, by: Sequence[str], order: Sequence[Column])
 def _number_by_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Sort into evenly sized slices, count within each, and add the sizes of the slices before."""
     sort_key = [*quoted(by), *order]
-    # The source partition breaks ties between slices, so even identical rows are spread out. The
-    # checkpoint fixes the slice boundaries, which Spark would draw anew for each use of the plan.
+    # A stored serial number breaks ties between slices, so even identical rows are spread out. The
+    # second checkpoint fixes the slice boundaries, which Spark would draw anew for each use.
     sliced = materialize(
-        df.withColumn("_origin", F.spark_partition_id())
+        materialize(df.withColumn("_origin", F.monotonically_increasing_id()))
         .repartitionByRange(*sort_key, "_origin")
         .sortWithinPartitions(*sort_key)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

@@ -28,7 +28,7 @@ def test_hot_keys_are_found_null_included(skewed):
 
 def test_a_table_without_hot_keys_is_not_salted(spark, partners):
     assert not HotKeys.find(partners, ["the key"])
-    assert "_salt" not in final_plan(skew_join(spark.range(10), spark.range(5), ["id"]))
+    assert "_left" not in final_plan(skew_join(spark.range(10), spark.range(5), ["id"]))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -55,7 +55,7 @@ def test_hot_keys_of_both_sides_are_spread(spark):
     left, right = side(0), side(1)
     with settings(spark, {joins.HOT_KEY_SETTING: 25}):
         hot = HotKeys.find_each([left, right], ["k"])
-    assert [len(keys.hashes) for keys in hot] == [2, 2]
+    assert [len(keys.shares) for keys in hot] == [2, 2]
     with settings(spark, SHUFFLE_EVERYTHING):
         joined = skew_join(left, right, ["k"], "inner", *hot)
         tasks = joined.select("k", F.spark_partition_id()).where("k < 3").distinct()
@@ -65,6 +65,25 @@ def test_hot_keys_of_both_sides_are_spread(spark):
         skew_join(left, right, ["k"], "left", *hot)
 
 
+def test_many_hot_keys_of_one_table_hide_none_of_the_other(spark):
+    left = spark.range(1_100 * 50).selectExpr("id % 1100 AS k")
+    right = spark.range(5 * 30).selectExpr("-1 - id % 5 AS k")
+    with settings(spark, {joins.HOT_KEY_SETTING: 25}):
+        assert [len(hot.shares) for hot in HotKeys.find_each([left, right], ["k"])] == [1_100, 5]
+
+
+@pytest.mark.parametrize(("rows", "value"), [(8_000, "id"), (8_000, "0"), (3_000, "id")])
+def test_a_key_that_lies_in_one_split_is_shared_evenly(spark, rows, value):
+    """Its rows differ or are all copies; with 3,000 a side it is hot only by its pairs."""
+    side = spark.range(80_000, numPartitions=8).selectExpr(f"greatest(id, {rows - 1})", value)
+    left, right = side.toDF("k", "a"), side.toDF("k", "b")
+    with settings(spark, SHUFFLE_EVERYTHING):
+        joined = skew_join(left, right, ["k"], "inner", *HotKeys.find_each([left, right], ["k"]))
+        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows * rows + 80_000 - rows
+    assert max(sizes) < 2 * sum(sizes) / 8
+
+
 @pytest.mark.parametrize(("limit", "is_small"), [(30_000, True), (29_999, False)])
 def test_facts_are_broadcast_only_within_the_limit(
     spark, skewed, partners, monkeypatch, limit, is_small
@@ -72,7 +91,7 @@ def test_facts_are_broadcast_only_within_the_limit(
     monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
     with settings(spark, SHUFFLE_EVERYTHING):
         attached = GroupFacts.compute(partners, ["the key"]).attach_to(skewed)
-        assert ("BroadcastHashJoin" in final_plan(attached)) == is_small
+        assert ("BroadcastHashJoin [the key" in final_plan(attached)) == is_small
     assert_same_table(attached, skewed.join(partners, "the key").toArrow())
 
 

@@ -43,9 +43,9 @@ def test_first_per_key_reduces_before_the_shuffle(events):
     assert "WindowGroupLimit" in below_the_shuffle
 
 
-@pytest.mark.parametrize("max_hot_keys", [1, 1_000])
-def test_numbering_matches_a_window(events, monkeypatch, max_hot_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("least_share", [0.3, joins.LEAST_HOT_SHARE])
+def test_numbering_matches_a_window(events, monkeypatch, least_share):
+    monkeypatch.setattr(joins, "LEAST_HOT_SHARE", least_share)
     order = [F.desc_nulls_first("day")]
     expected = events.dropna(subset="key").withColumns(
         {
