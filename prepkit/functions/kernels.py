@@ -1,7 +1,9 @@
 """The NumPy that runs inside tasks. Each kernel reduces its input to a few mergeable numbers."""
 
+import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ PAIRWISE_MOMENTS = """
     a int, b int, n bigint, products double,
     mean_a double, squares_a double, min_a double, max_a double,
     mean_b double, squares_b double, min_b double, max_b double"""
+RESAMPLED_TOTALS = "sizes array<double>, totals array<double>, low double, high double"
+_VALUES_AT_ONCE = 128
 
 
 def _columns(batch: pa.RecordBatch) -> np.ndarray:
@@ -38,6 +42,16 @@ def nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.n
     return label, best
 
 
+def cluster_assigner(centroids: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """From a batch of structs of doubles to their nearest centroids; null if a field is."""
+
+    def nearest_centroid(rows: pa.Array) -> pa.Array:
+        label, distance = nearest(_columns(pa.RecordBatch.from_struct_array(rows)), centroids)
+        return pa.array(label, pa.int32(), mask=np.isnan(distance))
+
+    return nearest_centroid
+
+
 def cluster_totals(
     batches: Iterable[pa.RecordBatch],
     models: Sequence[tuple[list[int], np.ndarray, np.ndarray | None]],
@@ -108,19 +122,36 @@ def pairwise_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[
     yield pa.record_batch(moments)
 
 
-def bootstrap_mean(cells: pa.Table, resamples: int, confidence: float, seed: int) -> pa.Table:
-    """One group's mean and its percentile interval, from the cells of its histogram."""
-    cells = cells.sort_by([("low", "ascending"), ("weight", "ascending")])
-    rows, mean, std, skew = (cells[name].to_numpy() for name in ("rows", "mean", "std", "skew"))
-    # The two points per cell, and their shares of its rows, that have its first three moments.
-    gap = np.sqrt(skew * skew + 4)
-    points = np.ravel([mean + std * (skew - gap) / 2, mean + std * (skew + gap) / 2])
-    weights = np.ravel([rows * (1 + skew / gap), rows * (1 - skew / gap)])
-    n, chances, random = rows.sum(), weights / weights.sum(), np.random.default_rng(seed)
-    means = [(random.multinomial(n, chances) * points).sum() / n for _ in range(resamples)]
-    ends = np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
-    centre, ci_low, ci_high = np.clip(
-        [(rows * mean).sum() / n, *ends], np.min(cells["low"]), np.max(cells["high"])
-    )
-    interval = {"n": [n], "mean": [centre], "ci_low": [ci_low], "ci_high": [ci_high]}
-    return pa.table({"group": cells["group"][:1], **interval})
+def resampled_totals(batches: Iterable[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
+    """Per run of one ``group``: the size and sum of its values as they are, then in each resample.
+
+    A ``value`` that occurs ``weight`` times is drawn a Poisson number of times with that mean. The
+    counts follow from the row's ``draw`` alone, so it does not matter which task makes them.
+    """
+    chances = np.cumsum([1 / math.e / math.factorial(count) for count in range(12)])
+    count_of = np.searchsorted(chances, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    steps = np.arange(math.ceil(resamples / 4), dtype=np.uint64) * 0x9E3779B97F4A7C15
+
+    def draw_counts(draws: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        # Each row seeds a SplitMix64 stream, and every 16 bits of it make one count.
+        bits = draws[:, None] + steps
+        bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+        bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+        counts = count_of.take((bits ^ (bits >> 31)).view(np.uint16))[:, :resamples].astype(float)
+        for row in np.flatnonzero(weights != 1):
+            counts[row] = np.random.default_rng(draws[row]).poisson(weights[row], resamples)
+        return counts
+
+    for batch in batches:
+        names = "group_id", "value", "weight", "draw"
+        groups, values, weights, draws = (batch[name].to_numpy() for name in names)
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(groups)) + 1, len(groups)]):
+            sums = np.zeros((2, 1 + resamples))
+            for first in range(start, end, _VALUES_AT_ONCE):
+                some = slice(first, min(first + _VALUES_AT_ONCE, end))
+                terms = np.array([np.ones_like(values[some]), values[some]])
+                sums[:, 0] += terms @ weights[some]
+                sums[:, 1:] += terms @ draw_counts(draws[some].view(np.uint64), weights[some])
+            spread = {"low": [values[start:end].min()], "high": [values[start:end].max()]}
+            group = batch["group"][start : start + 1]
+            yield pa.record_batch({"group": group, "sizes": [sums[0]], "totals": [sums[1]], **spread})

@@ -1,23 +1,17 @@
 """Percentile bootstrap intervals for group means, which suit heavy-tailed measures."""
 
 from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prepkit.functions import kernels
-from prepkit.functions.cells import cell_summary, magnitude_cell
 from prepkit.functions.columns import measure_sql, quoted, weight_sql
-from prepkit.functions.draws import DEFAULT_SEED
+from prepkit.functions.draws import DEFAULT_SEED, long_draw
 from prepkit.operators.missing import complete_cases
 
-# Values are grouped by size, which sets the tails apart, and then by hash, which keeps the values
-# of a small group in cells of their own however close together they are.
-_RESOLUTION = 2
-_CELLS_PER_SIZE = 32
-
 
 def bootstrap_mean_intervals(
     df: DataFrame,
@@ -30,36 +24,43 @@ def bootstrap_mean_intervals(
 ) -> DataFrame:
     """Per group: ``n``, the exact mean, and ``ci_low`` and ``ci_high`` from resampling the group.
 
-    Drawing ``n`` rows with replacement is a multinomial draw of how often each value is taken.
-    Similar values form a cell, for which two points with the same mean, variance and skewness stand
-    in; for a cell with two distinct values those are the values themselves. So the data is scanned
-    once, not once per resample, and a task gets a group's cells, never its rows.
+    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): in every resample, each row is drawn a
+    Poisson(1) number of times. Tasks resample their own values and pass on only a size and a sum per
+    group and resample, so the data is scanned once and no group is gathered in one task.
     """
-
-    def resample(cells: pa.Table) -> pa.Table:
-        return kernels.bootstrap_mean(cells, resamples, confidence, seed)
-
-    by_hash = F.pmod(F.hash("value"), _CELLS_PER_SIZE)
-    # Skewness sets the chances of a draw, so rounding keeps the order of summing from changing one.
-    cells = (
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = (
         complete_cases(df, [*by, column])
         .selectExpr(
             f"struct({', '.join(quoted(by))}) AS group",
             f"{measure_sql(column)} AS value",
             f"{weight_sql(weight)} AS weight",
         )
-        .groupBy("group", "weight", magnitude_cell(_RESOLUTION), by_hash)
-        .agg(
-            *cell_summary("sum(weight)"),
-            F.avg("value").alias("mean"),
-            F.stddev_pop("value").alias("std"),
-            F.expr("if(min(value) < max(value), nvl(round(skewness(value), 6), 0), 0) AS skew"),
-        )
+        .groupBy("group", "value")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("group_id", F.xxhash64("group"))
+        .withColumn("draw", long_draw(["group", "value"], seed, "bootstrap"))
+        # A value is few bytes but much work, so Spark must not merge these partitions by size.
+        .repartition(partitions, "draw")
+        .sortWithinPartitions("group_id")
     )
-    interval = StructType.fromDDL("n bigint, mean double, ci_low double, ci_high double")
+    schema = StructType([values.schema["group"], *StructType.fromDDL(kernels.RESAMPLED_TOTALS)])
+    extremes = F.expr("min(low) AS low"), F.expr("max(high) AS high")
+    tails = f"array({(1 - confidence) / 2}D, {(1 + confidence) / 2}D)"
+    in_range = [f"least(greatest({x}, low), high)" for x in ("mean", "ends[0]", "ends[1]")]
     return (
-        cells.groupBy("group")
-        .applyInArrow(resample, StructType([cells.schema["group"], *interval]))
-        .select("group.*", *interval.names)
+        values.mapInArrow(partial(kernels.resampled_totals, resamples=resamples), schema)
+        .selectExpr("group", "low", "high", "posexplode(arrays_zip(sizes, totals))")
+        .groupBy("group", "pos")
+        .agg(F.expr("sum(col.sizes) AS size"), F.expr("sum(col.totals) AS total"), *extremes)
+        .where("size > 0")
+        .groupBy("group")
+        .agg(
+            F.expr("bigint(max(size) FILTER (WHERE pos = 0)) AS n"),
+            F.expr("max(total / size) FILTER (WHERE pos = 0) AS mean"),
+            F.expr(f"percentile(total / size, {tails}) FILTER (WHERE pos > 0) AS ends"),
+            *extremes,
+        )
+        .selectExpr("group.*", "n", *in_range)
         .toDF(*by, "n", f"mean_{column}", "ci_low", "ci_high")
     )

@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,10 +21,10 @@ from prepkit.operators.kmeans.model import KMeansFit, KMeansModel
 from prepkit.operators.kmeans.seeding import Candidates
 from prepkit.operators.means import group_means
 from prepkit.operators.missing import complete_cases
+from prepkit.workspace import side_by_side
 
 STARTS = 12
 MAX_STEPS = 300
-MAX_CLUSTERS = 1_000
 # A model has settled when no centroid would move further than this many standard deviations.
 TOLERANCE = 0.01
 # A fit whose inertia exceeds its estimate by this factor has met rows that the candidates missed.
@@ -47,30 +48,22 @@ def fit_kmeans_sweep(
     seed: int = DEFAULT_SEED,
     starts: int = STARTS,
 ) -> list[KMeansFit]:
-    """Fit a model for each ``(features, k)`` to the rows that have the features of all of them.
+    """Fit a model for each ``(features, k)`` to the rows that have those features.
 
     ``keys`` must identify a row. Clusters are numbered by ascending centroid, feature by feature.
     A model has fewer than ``k`` clusters only if there are fewer distinct points.
     """
-    if not all(1 <= k <= MAX_CLUSTERS for _, k in specs):
-        raise ValueError(f"k must lie between 1 and {MAX_CLUSTERS}")
-    all_features = list(dict.fromkeys(name for features, _ in specs for name in features))
-    rows = complete_cases(df, all_features)
-    spread = _Spread.measure(rows, all_features)
-    fits = [spread.single_cluster(features) for features, _ in specs]
-    unsure = [i for i, (_, k) in enumerate(specs) if k > 1 and fits[i].inertia > 0]
-    for attempt in range(_MAX_DRAWS):
-        if not unsure:
-            break
-        candidates = Candidates.draw(rows, keys, [fits[i] for i in unsure], seed + attempt)
-        models, estimates = zip(*(candidates.best_start(*specs[i], starts, seed) for i in unsure))
-        limits = [_SURPRISE * estimate + spread.rounding_inertia for estimate in estimates]
-        if attempt == _MAX_DRAWS - 1:
-            limits = [math.inf] * len(models)
-        for i, fit in zip(unsure, _settle(rows, models, spread, limits)):
-            fits[i] = fit
-        unsure = [i for i, limit in zip(unsure, limits) if fits[i].inertia > limit]
-    return fits
+    if any(k < 1 for _, k in specs):
+        raise ValueError("k must be at least 1")
+    ks_of: dict[tuple[str, ...], list[int]] = {}
+    for features, k in specs:
+        ks_of.setdefault(tuple(features), []).append(k)
+
+    def sweep(features: tuple[str, ...]) -> dict[int, KMeansFit]:
+        return _sweep(complete_cases(df, features), features, ks_of[features], keys, seed, starts)
+
+    fits = dict(zip(ks_of, side_by_side(df.sparkSession, sweep, ks_of)))
+    return [fits[tuple(features)][k] for features, k in specs]
 
 
 def fit_from_labels(
@@ -82,9 +75,7 @@ def fit_from_labels(
     row's cluster started from, and the ``distance`` to its final centroid; null without any label.
     """
     rows = complete_cases(df, features)
-    known = sorted(group_means(rows, features, [label]).take(MAX_CLUSTERS + 1))
-    if len(known) > MAX_CLUSTERS:
-        raise ValueError(f"{label} has more than {MAX_CLUSTERS} values to start clusters from")
+    known = sorted(group_means(rows, features, [label]).collect())
     means = np.array([row[2:] for row in known]).reshape(-1, len(features))
     assigning = moved = KMeansModel(tuple(features), means)
     for step in range(max_steps if known else 0):
@@ -172,11 +163,40 @@ class _Spread:
         return bool(np.all((move <= TOLERANCE * deviation) | (deviation == 0)))
 
 
+def _sweep(
+    rows: DataFrame,
+    features: Sequence[str],
+    ks: Sequence[int],
+    keys: Sequence[str],
+    seed: int,
+    starts: int,
+) -> dict[int, KMeansFit]:
+    """For each k, measure every proposed start on all rows, and settle the one of least inertia."""
+    spread = _Spread.measure(rows, features)
+    fits = dict.fromkeys(ks, spread.single_cluster(features))
+    unsure = [k for k, fit in fits.items() if k > 1 and fit.inertia > 0]
+    for attempt in range(_MAX_DRAWS):
+        if not unsure:
+            break
+        # The closest fit so far knows best which rows are still missed.
+        guide = min((fits[k] for k in unsure), key=attrgetter("inertia"))
+        candidates = Candidates.draw(rows, keys, guide, max(unsure), seed + attempt)
+        proposals = [(k, *start) for k in unsure for start in candidates.propose(k, starts, seed)]
+        measured = measure_clusters(rows, [model for _, model, _ in proposals])
+        worst_first = sorted(zip(measured, proposals), key=lambda pair: -pair[0].inertia)
+        best = {k: (fit, estimate) for fit, (k, _, estimate) in worst_first}
+        slack = math.inf if attempt == _MAX_DRAWS - 1 else spread.rounding_inertia
+        limits = [_SURPRISE * best[k][1] + slack for k in unsure]
+        fits.update(zip(unsure, _settle(rows, [best[k][0] for k in unsure], spread, limits)))
+        unsure = [k for k, limit in zip(unsure, limits) if fits[k].inertia > limit]
+    return fits
+
+
 def _settle(
-    rows: DataFrame, models: Sequence[KMeansModel], spread: _Spread, limits: Sequence[float]
+    rows: DataFrame, starts: Sequence[KMeansFit], spread: _Spread, limits: Sequence[float]
 ) -> list[KMeansFit]:
     """Step each model once, and then on until it settles, unless its inertia is over its limit."""
-    fits = measure_clusters(rows, models)
+    fits = list(starts)
     moving = list(range(len(fits)))
     for _ in range(MAX_STEPS):
         for i, fit in zip(moving, measure_clusters(rows, [spread.step(fits[i]) for i in moving])):

@@ -7,17 +7,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import computed_once, double_sql, pick, quote, quoted
+from prepkit.functions import kernels
+from prepkit.functions.columns import computed_once, double_sql, measure, pick, quote, quoted
 from prepkit.workspace import local_table
 
 _CENTROID = "centroid_"
+# Up to this many coordinates in all, distances are spelled out as one SQL term per centroid.
+_SPELLED_OUT = 256
 
 
 @dataclass(frozen=True, eq=False)
 class KMeansModel:
     """One centroid per row of ``centroids``; a cluster's number is its row.
 
-    Assignment is a plain expression, so it works on streams too. A row that lacks a feature gets
+    Assignment is a column expression, so it works on streams too. A row that lacks a feature gets
     null, and a row equally near to two centroids goes to the lower number.
     """
 
@@ -26,11 +29,17 @@ class KMeansModel:
 
     def cluster(self) -> Column:
         """The number of a row's nearest centroid."""
+        if self.centroids.size > _SPELLED_OUT:
+            assign = F.arrow_udf(kernels.cluster_assigner(self.centroids), "int")
+            return assign(F.struct(*map(measure, self.features)))
         distances = self._squared_distances_sql()
         return F.expr(f"int(array_position({distances}, nanvl(array_min({distances}), NULL)) - 1)")
 
     def squared_distance(self, cluster: Column | None = None) -> Column:
         """A row's squared distance to its nearest centroid, or to that of a given ``cluster``."""
+        if self.centroids.size > _SPELLED_OUT:
+            centroid = self.centroid_columns(self.cluster() if cluster is None else cluster)
+            return sum((measure(x) - at) ** 2 for x, at in zip(self.features, centroid.values()))
         distances = self._squared_distances_sql()
         if cluster is None:
             return F.expr(f"nanvl(array_min({distances}), NULL)")

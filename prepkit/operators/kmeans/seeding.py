@@ -1,8 +1,8 @@
-"""Choosing the starting centroids.
+"""Proposing starting centroids.
 
-As in k-means||, Spark draws a few thousand weighted candidates and the start is chosen among those.
-The candidates form a coreset (Bachem, Lucic and Krause, 2018): their weighted inertia estimates
-that of the whole table, so many starts can be compared without scanning the table for each.
+As in k-means||, Spark draws weighted candidates, more of them for a larger k, and starts are chosen
+among those. The candidates form a coreset (Bachem, Lucic and Krause, 2018), on which a start is
+improved cheaply before it is measured against the others on all rows.
 """
 
 import math
@@ -18,9 +18,10 @@ from prepkit.functions.draws import unit_draw
 from prepkit.functions.kernels import nearest
 from prepkit.operators.kmeans.model import KMeansFit, KMeansModel
 
-CANDIDATES = 4_000
+CANDIDATES = 3_000
+CANDIDATES_PER_CLUSTER = 100
 _MAX_STEPS = 100
-# Starts are compared once a step gains less than the first share; the best goes on to the second.
+# Starts are proposed once a step gains less than the first share; the best goes on to the second.
 _ROUGH_GAIN = 1e-3
 _FINE_GAIN = 1e-7
 
@@ -35,46 +36,35 @@ class Candidates:
 
     @classmethod
     def draw(
-        cls, rows: DataFrame, keys: Sequence[str], guides: Sequence[KMeansFit], seed: int
+        cls, rows: DataFrame, keys: Sequence[str], guide: KMeansFit, k: int, seed: int
     ) -> "Candidates":
-        """Draw half of the candidates evenly from each guide's clusters, and half by distance.
+        """Draw for up to ``k`` clusters: half evenly from the guide's clusters, half by distance.
 
         The second half finds the few far-away rows that may deserve a cluster of their own, and
         the first keeps those that already have one.
         """
-        features = list(dict.fromkeys(name for fit in guides for name in fit.model.features))
-        # Of several guides on the same features, the closest fit knows best what is still missed.
-        closest = {fit.model.features: fit for fit in sorted(guides, key=lambda fit: -fit.inertia)}
-        share = sum(map(_importance, closest.values())) / len(closest)
-        drawn = (
-            rows.select(
-                computed_once(F.least(share * CANDIDATES, F.lit(1.0))).alias("chance"),
-                unit_draw(keys, seed, "kmeans").alias("draw"),
-                *(measure(name).alias(f"x{i}") for i, name in enumerate(features)),
-            )
-            .where("draw < chance")
-            .orderBy(F.expr("draw / chance"))
-            .limit(2 * CANDIDATES)
-        )
-        chance, _, *points = (column.to_numpy() for column in drawn.toArrow())
+        features, expected = guide.model.features, CANDIDATES + CANDIDATES_PER_CLUSTER * k
+        drawn = rows.select(
+            unit_draw(keys, seed, "kmeans").alias("draw"),
+            computed_once(F.least(_importance(guide) * expected, F.lit(1.0))).alias("chance"),
+            *(measure(name).alias(f"x{i}") for i, name in enumerate(features)),
+        ).where("draw < chance")
+        _, chance, *points = (column.to_numpy() for column in drawn.toArrow().sort_by("draw"))
         return cls(features, np.array(points), 1 / chance)
 
-    def best_start(
-        self, features: Sequence[str], k: int, starts: int, seed: int
-    ) -> tuple[KMeansModel, float]:
-        """The best of several k-means++ starts, and the inertia it is expected to have.
+    def propose(self, k: int, starts: int, seed: int) -> list[tuple[KMeansModel, float]]:
+        """The distinct outcomes of several k-means++ starts, each with its expected inertia.
 
-        It has fewer than ``k`` centroids if there are fewer distinct candidates.
+        They have fewer than ``k`` centroids if there are fewer distinct candidates.
         """
-        points = self.points[[self.features.index(name) for name in features]]
-        random = np.random.default_rng([seed, k])
-        tries = [
+        points, random = self.points, np.random.default_rng([seed, k])
+        tries = dict(
             self._improve(points, self._spread(points, k, random), _ROUGH_GAIN)
             for _ in range(starts)
-        ]
-        _, centroids = min(tries, key=lambda outcome: outcome[0])
-        inertia, centroids = self._improve(points, centroids, _FINE_GAIN)
-        return KMeansModel(tuple(features), centroids), inertia
+        )
+        tries.update([self._improve(points, tries.pop(min(tries)), _FINE_GAIN)])
+        features = tuple(self.features)
+        return [(KMeansModel(features, found), inertia) for inertia, found in tries.items()]
 
     def _spread(self, points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
         """Greedy k-means++ (Arthur and Vassilvitskii, 2007)."""

@@ -14,8 +14,6 @@ from prepkit.operators.kmeans.fitting import fit_kmeans_sweep
 from prepkit.workspace import local_table
 
 _GRID_BINS = 20
-# The curves only need to show where they bend, which takes fewer starts than a final model.
-_STARTS = 4
 
 
 def elbow(inertias: Sequence[float]) -> tuple[int, float]:
@@ -38,7 +36,7 @@ def rank_feature_pairs(
     df: DataFrame,
     features: Sequence[str],
     keys: Sequence[str],
-    max_k: int = 8,
+    max_k: int = 11,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Rate every two ``features`` as a basis for clustering; ``rank`` 1 is the recommendation.
@@ -47,11 +45,12 @@ def rank_feature_pairs(
     the share of its spread that ``k`` clusters account for. ``concentration`` comes from its joint
     histogram: 0 if rows fill the grid evenly, 1 if they share a cell. The ``score`` is the product
     of the three, so a pair ranks high only if it is clumpy, bends clearly and is well explained.
+    Each pair is fitted on all the rows that have both its features.
     Features are used as they are, so scale them first unless they share a unit.
     """
     pairs = list(combinations(sorted(features), 2))
     specs = [(pair, k) for pair in pairs for k in range(1, max_k + 1)]
-    fits = fit_kmeans_sweep(df, specs, keys, seed, _STARTS)
+    fits = fit_kmeans_sweep(df, specs, keys, seed)
     curves = np.reshape([fit.inertia for fit in fits], (len(pairs), max_k))
     concentration = _grid_concentration(df, features)
     ratings = []

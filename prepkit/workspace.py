@@ -3,15 +3,18 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CONCURRENT_JOBS = 6
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
@@ -45,6 +48,11 @@ def application_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for what later applications may reuse; without the setting, only this one can."""
+    return spark.conf.get(CHECKPOINT_SETTING, None) or application_folder(spark)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new shared folder that nothing else uses."""
     return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -69,6 +77,27 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def side_by_side(spark: SparkSession, action: Callable, inputs: Iterable) -> list:
+    """``action`` of each input, several at a time, so that small Spark jobs fill the cluster."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), one) for one in inputs]
+    return [run.result() for run in runs]
+
+
+def case_sensitive(df: DataFrame) -> DataFrame:
+    """``df`` in a copy of its session that tells column names apart by case."""
+    spark, view = df.sparkSession, f"prepkit_{uuid.uuid4().hex}"
+    exact, current = spark.newSession(), spark.conf.getAll
+    for key, value in {**current, "spark.sql.caseSensitive": "true"}.items():
+        if spark.conf.isModifiable(key):
+            exact.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        return exact.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of parameters as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)

@@ -8,6 +8,7 @@ import pytest
 
 from prepkit.operators import kmeans
 from prepkit.operators.kmeans import KMeansModel, fit_from_labels, fit_kmeans, fit_kmeans_sweep
+from prepkit.operators.kmeans.seeding import Candidates
 from prepkit.operators.kmeans.selection import elbow
 from tests.clustering import assert_good_clustering, lloyd
 from tests.support import rows_of, to_frame
@@ -94,6 +95,25 @@ def test_from_labels_an_empty_cluster_stays_put_and_no_labels_give_null(table):
     assert fit_from_labels(unnamed, ["x"], "name").collect() == [(None, 1.0, None, None)]
 
 
+def test_every_label_starts_a_cluster_however_many_there_are(spark):
+    df = spark.range(2_400).selectExpr("string(id DIV 2) AS name", "10D * (id DIV 2) + id % 2 AS x")
+    found = fit_from_labels(df, ["x"], "name")
+    assert found.where("cluster = name AND distance = 0.5").count() == 2_400
+
+
+def test_a_row_that_lacks_one_feature_counts_for_the_others(table):
+    df = table([(1, 0.0, 0.0), (2, 4.0, 4.0), (3, 4.0, None)], "id int, x double, y double")
+    on_x, on_both = fit_kmeans_sweep(df, [(["x"], 2), (["x", "y"], 2)], ["id"])
+    assert (on_x.sizes.tolist(), on_both.sizes.tolist()) == ([1, 2], [1, 1])
+
+
+def test_starts_are_ranked_on_all_rows_whatever_the_candidates_suggest(plane, monkeypatch):
+    stuck = KMeansModel(tuple(XY), np.array([[5.0, 0.0], [5.0, 1.0]]))
+    right = KMeansModel(tuple(XY), np.array([[0.0, 0.5], [10.0, 0.5]]))
+    monkeypatch.setattr(Candidates, "propose", lambda *_: [(stuck, 200.0), (right, 300.0)])
+    assert fit_kmeans(plane([(0, 0), (0, 1), (10, 0), (10, 1)]), XY, 2, ["id"]).inertia == 1
+
+
 def test_from_labels_stops_at_the_step_limit(table):
     df = table([("a", 0.0), ("b", 2.0), (None, 10.0)], "name string, x double")
     found = fit_from_labels(df, ["x"], "name", max_steps=1).select("x", "cluster", "distance")
