@@ -1,87 +1,105 @@
-"""One-hot encoding with a named 0/1 column for every level."""
+"""One-hot encoding, as a named 0/1 column for every level or in sparse form."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import col, constant_array, other_columns, quote, quoted
+from prepkit.functions.columns import col, other_columns, quoted
+from prepkit.operators.joins import GroupFacts
+from prepkit.operators.ranking import number_rows
 from prepkit.operators.reshape import stack_categories
+from prepkit.workspace import case_sensitive, local_table, materialize
 
 MAX_INDICATORS = 10_000
+_LEVEL = "column_name string, value string"
 
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """The levels of each text column, in code point order; none is dropped.
+    """The levels of each text column, in code point order; none is dropped, however many there are.
 
-    A missing value, or one that was not seen when fitting, sets no indicator.
+    ``levels`` holds ``column_name``, ``value``, its ``position`` from 0, and the name of its
+    ``indicator``, ``<column>_<value>``. A missing value, or one that was not seen when fitting, sets
+    no indicator.
     """
 
-    levels: Mapping[str, Sequence[str]]
+    levels: GroupFacts
+    sizes: Mapping[str, int]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
-        """Learn the levels in one scan. More than a table can have columns is an error."""
-        if not columns:
-            return cls({})
-        found = stack_categories(df, columns).dropna().distinct().take(MAX_INDICATORS + 1)
-        if len(found) > MAX_INDICATORS:
-            raise ValueError(
-                f"{', '.join(columns)} would need over {MAX_INDICATORS} indicator columns; "
-                "collapse rare values or leave out free text first"
-            )
-        return cls({name: sorted(v for owner, v in found if owner == name) for name in columns})
-
-    def position(self, column: str) -> Column:
-        """The place of a row's value among the column's levels, from 0."""
-        place = F.array_position(constant_array(self.levels[column]), col(column).cast("string"))
-        return F.when(place > 0, place - 1).cast("int")
-
-    def indicator(self, column: str) -> Column:
-        """The name of the indicator that is 1 for a row: ``<column>_<value>``."""
-        name = F.concat(F.lit(f"{column}_"), col(column).cast("string"))
-        return F.when(self.position(column).isNotNull(), name)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the fitted columns by their indicators.
-
-        Unless ``spark.sql.caseSensitive`` is on, Spark cannot tell ``gender_MALE`` from
-        ``gender_Male``. A name that clashes with an earlier one gets a number: ``gender_Male_2``.
-        """
-        kept = other_columns(df, self.levels)
-        names, indicators = list(kept), []
-        for column, levels in self.levels.items():
-            names += [f"{column}_{level}" for level in levels]
-            indicators += [f"int({quote(column)} <=> {place})" for place in range(len(levels))]
-        exact = df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-        return (
-            df.withColumns({column: self.position(column) for column in self.levels})
-            .selectExpr(*quoted(kept), *indicators)
-            .toDF(*_made_distinct(names, str if exact else str.casefold))
+        """Learn the levels in one scan."""
+        cells = stack_categories(df, columns) if columns else local_table(df.sparkSession, [], _LEVEL)
+        numbered = number_rows(materialize(cells.dropna().distinct()), ["column_name"], [col("value")])
+        named = numbered.selectExpr(
+            "column_name",
+            "value",
+            "int(position - 1) AS position",
+            "concat(column_name, '_', value) AS indicator",
         )
+        levels = GroupFacts.compute(named, ["column_name", "value"])
+        sizes = dict(levels.table.groupBy("column_name").count().collect())
+        return cls(levels, {name: sizes.get(name, 0) for name in columns})
+
+    @property
+    def width(self) -> int:
+        """The number of indicators."""
+        return sum(self.sizes.values())
 
     def active_indicators(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The sparse form of :meth:`transform`: one row per key and fitted column."""
-        cells = [
-            F.struct(
-                F.lit(column).alias("source_column"),
-                self.indicator(column).alias("indicator"),
-                self.position(column).alias("position"),
-                F.lit(len(levels)).alias("num_levels"),
-            )
-            for column, levels in self.levels.items()
-        ]
-        return df.select(*quoted(keys), F.inline(F.array(*cells)))
+        sizes = F.create_map(*(F.lit(part) for entry in self.sizes.items() for part in entry))
+        return self.levels.attach_to(stack_categories(df, list(self.sizes), keys), "left").select(
+            *quoted(keys),
+            F.col("column_name").alias("source_column"),
+            "indicator",
+            "position",
+            sizes[F.col("column_name")].alias("num_levels"),
+        )
+
+    def name_indicators(self, df: DataFrame) -> DataFrame:
+        """Add ``<column>_indicator`` for each fitted column: the name of the indicator that is 1."""
+        return self._look_up(df, "indicator", [f"{column}_indicator" for column in self.sizes])
 
+    def transform(self, df: DataFrame, max_indicators: int = MAX_INDICATORS) -> DataFrame:
+        """Replace the fitted columns by their indicators, if these are at most ``max_indicators``.
 
-def _made_distinct(names: Sequence[str], fold: Callable[[str], str]) -> list[str]:
-    reserved, used = set(map(fold, names)), {}
+        If two names differ only in case, the result belongs to a case-sensitive session, and files
+        written from it must be read by one. A name that is already taken gets a number.
+        """
+        if self.width > max_indicators:
+            raise ValueError(
+                f"{', '.join(self.sizes)} would need over {max_indicators} indicator columns; "
+                "use active_indicators or name_indicators instead"
+            )
+        found = {(row[0], row[2]): row[3] for row in self.levels.table.collect()}
+        kept, places = other_columns(df, self.sizes), [f"_place_{n}" for n in range(len(self.sizes))]
+        names, indicators = list(kept), []
+        for place, (column, size) in zip(places, self.sizes.items()):
+            names += [found[column, position] for position in range(size)]
+            indicators += [f"int({place} <=> {position})" for position in range(size)]
+        wide = self._look_up(df, "position", places).selectExpr(*quoted(kept), *indicators)
+        names = _made_distinct(names)
+        is_ambiguous = len({name.casefold() for name in names}) < len(names)
+        return (case_sensitive(wide) if is_ambiguous else wide).toDF(*names)
+
+    def _look_up(self, df: DataFrame, fact: str, names: Sequence[str]) -> DataFrame:
+        """Add a ``fact`` of each fitted column's level, under the corresponding one of ``names``."""
+        for column, name in zip(self.sizes, names):
+            own = self.levels.table.where(F.col("column_name") == column).select("value", fact)
+            facts = replace(self.levels, table=own.toDF("_level", name), by=("_level",))
+            df = facts.attach_to(df.withColumn("_level", col(column).cast("string")), "left")
+        return df.drop("_level")
+
+
+def _made_distinct(names: Sequence[str]) -> list[str]:
+    reserved, used = set(names), {}
     for name in names:
-        if fold(name) in used:
-            name = next(f"{name}_{n}" for n in count(2) if fold(f"{name}_{n}") not in reserved)
-            reserved.add(fold(name))
-        used[fold(name)] = name
-    return list(used.values())
+        if name in used:
+            name = next(f"{name}_{n}" for n in count(2) if f"{name}_{n}" not in reserved)
+            reserved.add(name)
+        used[name] = None
+    return list(used)

@@ -1,13 +1,14 @@
 """The customer job: export, profile, measure outliers, clean, split, encode and scale."""
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import text_columns
 from prepkit.functions.draws import DEFAULT_SEED
-from prepkit.operators.encoding import OneHotEncoder
+from prepkit.operators.encoding import MAX_INDICATORS, OneHotEncoder
 from prepkit.operators.missing import drop_sparse
 from prepkit.operators.outliers import EXCESS_SUFFIX, Fences, describe_excesses
 from prepkit.operators.profile import head, summarize
@@ -38,6 +39,12 @@ def with_upper_excess(customers: DataFrame) -> DataFrame:
     return Fences.fit(customers, MEASURES).add_upper_excess(customers)
 
 
+def _encoded(encoder: OneHotEncoder, rows: DataFrame) -> DataFrame:
+    """A 0/1 column per level or, if no table could have that many, the name of the one that is 1."""
+    fits = encoder.width <= MAX_INDICATORS
+    return encoder.transform(rows) if fits else encoder.name_indicators(rows)
+
+
 @dataclass(frozen=True)
 class CustomerData:
     """All customers with their ``excesses``, and the cleaned ones as model ``data``."""
@@ -45,28 +52,30 @@ class CustomerData:
     excesses: DataFrame
     data: ModelData
 
+    @cached_property
+    def encoder(self) -> OneHotEncoder:
+        """The levels of the text columns in the train set."""
+        train = self.data.split.train
+        return OneHotEncoder.fit(train, text_columns(train))
+
     def overview(self) -> DataFrame:
         """One row per kept customer with a fixed set of columns, null where cleaning dropped one.
 
         In place of the many 0/1 columns of a category, it names the one that is 1.
         """
-        rows = self.data.side_by_side()
-        categories = [name for name in CATEGORIES if name in rows.columns]
-        encoder = OneHotEncoder.fit(self.data.split.train, categories)
-        indicators = {f"{name}_indicator": encoder.indicator(name) for name in categories}
-        rows = rows.withColumns(indicators)
+        rows = self.encoder.name_indicators(self.data.side_by_side())
         dropped = [name for name in _OVERVIEW_TYPES if name not in rows.columns]
         blanks = {name: F.lit(None).cast(_OVERVIEW_TYPES[name]) for name in dropped}
         return rows.withColumns(blanks).selectExpr(*_OVERVIEW_TYPES)
 
     def tables(self) -> dict[str, DataFrame]:
         """The profile, the excess statistics, and the raw and scaled sets, one-hot encoded."""
-        train = self.data.split.train
-        encoder = OneHotEncoder.fit(train, text_columns(train))
+        encode = partial(_encoded, self.encoder)
         return {
             **self.data.tables(),
-            **self.data.split.transform(encoder.transform).tables(),
-            **self.data.scaled().transform(encoder.transform).sets(SCALED_SUFFIX),
+            **self.data.split.transform(encode).tables(),
+            **self.data.scaled().transform(encode).sets(SCALED_SUFFIX),
+            "levels": self.encoder.levels.table,
             "head": head(self.data.full, [KEY]),
             "excess_statistics": describe_excesses(self.excesses),
         }
@@ -120,9 +129,10 @@ class EncodedCustomers:
         return self.encoder.active_indicators(self.customers, [KEY])
 
     def tables(self) -> dict[str, DataFrame]:
-        """The wide table with a 0/1 column per level, and its sparse form."""
+        """The wide table with a 0/1 column per level, the levels, and the sparse form."""
         return {
-            "indicators": self.encoder.transform(self.customers),
+            "indicators": _encoded(self.encoder, self.customers),
+            "levels": self.encoder.levels.table,
             "active_indicators": self.active_indicators(),
         }
 

@@ -5,11 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from prepkit.operators import encoding, sampling
+from prepkit.operators import sampling
 from prepkit.operators.encoding import OneHotEncoder
 from prepkit.operators.sampling import exact_split, sample_join, sample_rows, stable_split
 from prepkit.operators.scaling import MinMaxScaler
-from prepkit.workspace import settings
 from tests.datasets import AWKWARD_TEXTS
 from tests.support import final_plan, rows_of, to_frame
 
@@ -100,10 +99,9 @@ def test_levels_that_differ_in_case_stay_usable(spark, table):
     df = table(zip(["Male", "MALE", "Male_2"]), "g string")
     encoder = OneHotEncoder.fit(df, ["g"])
     encoded = encoder.transform(df)
-    assert encoded.columns == ["g_MALE", "g_Male_3", "g_Male_2"]
+    assert encoded.columns == ["g_MALE", "g_Male", "g_Male_2"]
     assert encoded.select(*encoded.columns).collect() == [(0, 1, 0), (1, 0, 0), (0, 0, 1)]
-    with settings(spark, {"spark.sql.caseSensitive": True}):
-        assert encoder.transform(df).columns == ["g_MALE", "g_Male", "g_Male_2"]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
 def test_any_text_can_be_a_level(table):
@@ -113,7 +111,9 @@ def test_any_text_can_be_a_level(table):
     np.testing.assert_array_equal(encoded.collect(), np.eye(len(AWKWARD_TEXTS)))
 
 
-def test_too_many_levels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 9)
+def test_only_the_wide_table_limits_the_number_of_levels(spark):
+    df = spark.range(10).selectExpr("string(id) AS g")
+    encoder = OneHotEncoder.fit(df, ["g"])
+    assert rows_of(encoder.name_indicators(df)) == [(str(n), f"g_{n}") for n in range(10)]
     with pytest.raises(ValueError, match="over 9 indicator columns"):
-        OneHotEncoder.fit(spark.range(10).selectExpr("string(id) AS g"), ["g"])
+        encoder.transform(df, max_indicators=9)
