@@ -18,6 +18,7 @@ from prepkit import plans, streaming
 from prepkit.plans.delivery import deliver
 from prepkit.session import build_session
 from prepkit.sources.catalog import SCHEMAS
+from prepkit.sources.jdbc import CONNECTIONS
 from prepkit.sources.loading import load_from_csv, load_from_database
 from prepkit.streaming.job import StreamJob
 
@@ -83,10 +84,10 @@ def _add_load_command(command: argparse.ArgumentParser) -> None:
     database.add_argument("database", help="its name in the spark.prepkit.jdbc.<name>.* settings")
     database.add_argument("--query", help="SQL to run instead of reading the table of that name")
     database.add_argument("--split-by", help="an integer column to divide the read by")
+    database.add_argument("--connections", type=int, default=CONNECTIONS, help="parallel reads")
     database.set_defaults(function=load_from_database)
     csv = origins.add_parser("csv", help="read it from CSV files with headers")
     csv.add_argument("path")
-    csv.add_argument("--crlf", dest="line_end", action="store_const", const="\r\n", default="\n")
     csv.set_defaults(function=load_from_csv)
 
 
@@ -107,10 +108,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(build_parser().parse_args(arguments))
     kind, function = options.pop("kind"), options.pop("function")
     out, every = options.pop("out", None), options.pop("every", None)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("prepkit").setLevel(logging.INFO)
     result = function(spark or build_session(), **options)
     if kind == "run":
-        logging.basicConfig(format="%(message)s")
-        logging.getLogger("prepkit").setLevel(logging.INFO)
         deliver(result, out)
     elif every:
         result.start(every).awaitTermination()

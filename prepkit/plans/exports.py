@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepkit.operators.reshape import keyed_by
 from prepkit.sources.catalog import CUSTOMERS, PROPERTIES, SCHEMAS, ddl, scan_table
-from prepkit.sources.csv import current_export, export_csv, read_csv
+from prepkit.sources.csv import export_csv, read_csv
 from prepkit.workspace import scratch_folder
 
 
 def export_table(spark: SparkSession, data_dir: str, name: str, folder: str | None) -> DataFrame:
     """Export a source table to ``folder``, in place of any earlier export there."""
     folder = folder or scratch_folder(spark, f"{name}-export")
-    export_csv(scan_table(spark, data_dir, name), folder)
-    return read_csv(spark, current_export(spark, folder), ddl(SCHEMAS[name]))
+    path = export_csv(scan_table(spark, data_dir, name), folder)
+    return read_csv(spark, path, ddl(SCHEMAS[name]), line_end="\n")
 
 
 def export_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

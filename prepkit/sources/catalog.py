@@ -3,6 +3,7 @@
 A data folder holds each table as ``<name>.parquet``, a single file or a folder of files.
 """
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def version_of(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A short name that changes whenever the files of these tables do."""
+    paths = [table_path(data_dir, name) for name in names]
+    state = [(files.size_in_bytes(spark, path), files.modified_at(spark, path)) for path in paths]
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
 def scan_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:

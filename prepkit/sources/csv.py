@@ -4,7 +4,10 @@ An empty field is the only way to write "missing", so null, NaN and empty text a
 null. Everything else survives a write and a read unchanged.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import pick, quote, quoted
@@ -15,7 +18,7 @@ from prepkit.sources import files
 # A file with quoted line breaks cannot be split, so one task reads it; this keeps each one small.
 ROWS_PER_FILE = 500_000
 
-_EXPORT = "export-"
+_CURRENT, _PENDING, _PREVIOUS = "current", "_pending-", "_previous-"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -41,30 +44,27 @@ def write_csv(df: DataFrame, folder: str) -> None:
 def export_csv(df: DataFrame, folder: str) -> str:
     """Make ``df`` the current export in ``folder``, in place of any earlier one; return its path.
 
-    Each Spark application overwrites a subfolder of its own, and the newest complete one counts.
-    So a mistaken ``folder`` loses nothing, and a failed run leaves the previous run's export whole.
+    The export is always ``folder/current``, and takes that name only once it is complete, so a
+    failed run leaves the last one whole. That one is kept, under a name that Spark's readers skip.
+    Nothing else in ``folder`` is touched.
     """
-    context = df.sparkSession.sparkContext
-    path = f"{folder}/{_EXPORT}{context.startTime}-{context.applicationId}"
-    _writer(df).mode("overwrite").csv(path)
-    return path
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the newest complete export in ``folder``."""
-    complete = files.committed_folders(spark, folder, _EXPORT)
-    if not complete:
-        raise FileNotFoundError(f"{folder} holds no complete export")
-    return max(complete, key=lambda path: files.modified_at(spark, f"{path}/_SUCCESS"))
+    spark, stamp = df.sparkSession, f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    pending, current = f"{folder}/{_PENDING}{stamp}", f"{folder}/{_CURRENT}"
+    write_csv(df, pending)
+    if files.exists(spark, f"{current}/_SUCCESS"):
+        files.rename(spark, current, f"{folder}/{_PREVIOUS}{stamp}")
+    files.rename(spark, pending, current)
+    return current
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, line_end: str = "\n"
+    spark: SparkSession, path: str, schema: str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read CSV files with headers. A record that does not fit the schema stops the job.
 
     Without a ``schema``, types are inferred from all records as in :func:`infer_csv_columns`.
-    Whole numbers too long for a ``bigint`` stay text, so that no digit is lost.
+    Whole numbers too long for a ``bigint`` stay text, so that no digit is lost. Lines end as
+    the first header does, unless ``line_end`` says otherwise. ``path`` may be the folder of an export.
     """
     if schema is None:
         too_long = (F.col("inferred_type") == "integer") & (F.col("longest") > _BIGINT_DIGITS)
@@ -73,15 +73,15 @@ def read_csv(
         schema = ", ".join(
             f"{quote(name)} {_SPARK_TYPES[found]}" for _, name, found in sorted(columns.collect())
         )
-    return _reader(spark, line_end).schema(schema).csv(path)
+    return _read(spark, path, line_end, schema)
 
 
-def read_csv_fields(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_csv_fields(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read CSV files with headers as text, exactly as written."""
-    return _reader(spark, line_end).csv(path)
+    return _read(spark, path, line_end)
 
 
-def infer_csv_columns(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def infer_csv_columns(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Per column of a CSV extract: ``position``, ``inferred_type``, ``non_null``, ``num_rows``.
 
     The type is ``empty`` without filled fields, ``integer`` if all are signed runs of digits,
@@ -98,10 +98,18 @@ def _writer(df: DataFrame) -> DataFrameWriter:
     )
 
 
-def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
-    return spark.read.options(
+def _read(
+    spark: SparkSession, path: str, line_end: str | None, schema: str | None = None
+) -> DataFrame:
+    if files.exists(spark, f"{path}/{_CURRENT}/_SUCCESS"):
+        path = f"{path}/{_CURRENT}"
+    if line_end is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    reader = spark.read.options(
         **_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
+    return reader.csv(path, schema)
 
 
 def _field_kinds(spark: SparkSession, path: str, line_end: str) -> DataFrame:

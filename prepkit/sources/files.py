@@ -1,4 +1,4 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach. Nothing here removes a file."""
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,13 @@ def committed_folders(spark: SparkSession, folder: str, prefix: str) -> list[str
     return [path for path in paths if exists(spark, f"{path}/_SUCCESS")]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, location = _resolve(spark, path)

@@ -6,8 +6,13 @@ from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
+
+from prepkit.functions.columns import columns_of_type
 
 SETTING_PREFIX = "spark.prepkit.jdbc"
+CONNECTIONS = 8
+FETCH_ROWS = 10_000
 _PROBE_RANGES = 64
 
 
@@ -39,6 +44,15 @@ class Database:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return mark + name.replace(mark, mark * 2) + mark
 
+    def scan(self, spark: SparkSession, source: str, parts: list[str] | None = None) -> DataFrame:
+        """Stream ``source`` in small fetches, with a connection for each condition in ``parts``."""
+        streaming = {"fetchsize": str(FETCH_ROWS)}
+        if self.url.startswith("jdbc:mysql"):
+            # Without a cursor, MySQL sends the whole result whatever the fetch size.
+            streaming["useCursorFetch"] = "true"
+        properties = {**streaming, **self.properties}
+        return spark.read.jdbc(self.url, source, predicates=parts, properties=properties)
+
 
 class _KeyRange(NamedTuple):
     low: int
@@ -53,28 +67,28 @@ def read_jdbc(
     table: str | None = None,
     query: str | None = None,
     split_by: str | None = None,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Read a whole ``table``, or the result of a SQL ``query``.
 
-    With ``split_by``, an integer column, the read is shared between up to ``connections`` tasks.
-    Their key ranges are cut by row counts from the database, so gaps and stray huge keys do not
-    leave one task with most of the table. The outer ranges are open and the first takes null keys,
-    so every row comes exactly once.
+    The read is shared between up to ``connections`` tasks by the integer column ``split_by``, by
+    default the first there is. Their key ranges are cut by row counts from the database, so gaps,
+    repeats and stray huge keys do not leave one task with most of the table. The outer ranges are
+    open and the first takes null keys, so every row comes exactly once.
     """
     if (table is None) == (query is None):
         raise ValueError("give either a table or a query")
     source = table or f"({query.strip().rstrip(';')}) source_rows"
     predicates = None
+    if not split_by:
+        split_by = next(iter(columns_of_type(database.scan(spark, source), IntegralType)), None)
     if split_by:
         key = database.quote(split_by)
         cuts = _balanced_cuts(spark, database, source, key, connections)
         if cuts:
             inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
             predicates = [f"({key} < {cuts[0]} OR {key} IS NULL)", *inner, f"{key} >= {cuts[-1]}"]
-    return spark.read.jdbc(
-        database.url, source, predicates=predicates, properties=dict(database.properties)
-    )
+    return database.scan(spark, source, predicates)
 
 
 def _balanced_cuts(
@@ -87,15 +101,16 @@ def _balanced_cuts(
             SELECT MIN(k) AS low_key, MAX(k) AS high_key, COUNT(*) AS num_rows
             FROM (SELECT {key} AS k, {bucket or 0} AS b FROM {source} WHERE {condition}) keyed
             {"GROUP BY b" if bucket else ""}) counted"""
-        found = spark.read.jdbc(database.url, counts, properties=dict(database.properties))
+        found = database.scan(spark, counts)
         return sorted(_KeyRange(*map(int, row)) for row in found.collect() if row[-1])
 
     pending = key_ranges(f"{key} IS NOT NULL")
     if not pending:
         return []
     low, high, rows = pending[0]
-    if high - low < 2 * rows:
-        # Keys this dense, as serial numbers are, need no further counting to be divided evenly.
+    distinct = f"(SELECT COUNT(DISTINCT {key}) AS num_keys FROM {source}) counted"
+    if high - low < 2 * rows and database.scan(spark, distinct).first()[0] == rows:
+        # Unique keys this dense, as serial numbers are, can be divided evenly by their values.
         return sorted({low + (high - low + 1) * part // parts for part in range(1, parts)})
     share = rows / parts
     cuts: list[int] = []

@@ -32,7 +32,8 @@ class MergeTable:
     A batch writes only its own changes as a new part, and readers resolve the parts together. Once
     there are ``max_parts``, a batch takes the newest small ones into its own, so a merge costs in
     proportion to the changes and not to the table. Each part is a :class:`Snapshot`, which makes a
-    stop in mid-write harmless. Superseded parts stay readable and are never deleted.
+    stop in mid-write harmless. Superseded parts stay readable and are never deleted. Files are
+    written in the order of ``sorted_by``, so that a filter on that column skips most of their pages.
     """
 
     spark: SparkSession
@@ -40,6 +41,7 @@ class MergeTable:
     schema: str
     resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
     max_parts: int = 16
+    sorted_by: str | None = None
 
     def has(self, batch: int) -> bool:
         """Whether the batch with this number has been merged."""
@@ -59,7 +61,9 @@ class MergeTable:
         if absorbed:
             rows = self._scan(absorbed).unionByName(rows)
         name = f"{batch:012d}-since-{absorbed[-1].first if absorbed else batch}"
-        Snapshot(self.spark, f"{self.folder}/{name}").write(self.resolve(rows))
+        part = self.resolve(rows)
+        part = part.sortWithinPartitions(self.sorted_by) if self.sorted_by else part
+        Snapshot(self.spark, f"{self.folder}/{name}").write(part)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after batch ``as_of``."""

@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from prepkit.sources.csv import current_export, export_csv, infer_csv_columns, read_csv, write_csv
+from prepkit.sources.csv import export_csv, infer_csv_columns, read_csv, write_csv
 from tests.datasets import AWKWARD_TEXTS
 from tests.support import rows_of
 
@@ -49,16 +49,17 @@ def test_a_row_that_looks_like_the_header_is_kept(round_trip):
     assert rows_of(round_trip([("a", "b")] * 3, "a string, b string")) == [("a", "b")] * 3
 
 
-def test_an_export_replaces_earlier_ones_and_removes_nothing_of_other_runs(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no complete export"):
-        current_export(spark, str(tmp_path))
-    write_csv(spark.range(9), str(tmp_path / "export-9-another-run"))
-    (tmp_path / "notes.txt").write_text("keep me")
+def test_an_export_replaces_the_last_one_only_once_it_is_complete(spark, tmp_path):
+    folder = str(tmp_path)
+    write_csv(spark.range(9), f"{folder}/current")
     for rows in (5, 2):
-        export_csv(spark.range(rows), str(tmp_path))
-        (tmp_path / f"export-{rows}-unfinished").mkdir()
-        assert read_csv(spark, current_export(spark, str(tmp_path)), "id bigint").count() == rows
-    assert len(list(tmp_path.iterdir())) == 5
+        assert export_csv(spark.range(rows), folder) == f"{folder}/current"
+        assert spark.read.csv(folder, header=True, recursiveFileLookup=True).count() == rows
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(Exception, match="broken"):
+        export_csv(spark.range(7).selectExpr("if(id < 6, id, raise_error('broken')) AS id"), folder)
+    assert rows_of(read_csv(spark, folder, "id bigint")) == [(0,), (1,)]
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_a_single_column_keeps_its_missing_and_blank_values(round_trip):
@@ -80,7 +81,7 @@ def test_types_are_inferred_from_every_record(spark, tmp_path, line_end):
         ",3,,,,,3",
     ]
     (tmp_path / "extract.csv").write_bytes(line_end.join(lines).encode())
-    found = infer_csv_columns(spark, str(tmp_path), line_end).orderBy("position").collect()
+    found = infer_csv_columns(spark, str(tmp_path)).orderBy("position").collect()
     assert [(row.column_name, row.inferred_type, row.non_null, row.num_rows) for row in found] == [
         ("whole", "integer", 2, 3),
         ("real.x", "float", 3, 3),
@@ -90,5 +91,5 @@ def test_types_are_inferred_from_every_record(spark, tmp_path, line_end):
         ("huge", "integer", 2, 3),
         ("late", "text", 3, 3),
     ]
-    typed = read_csv(spark, str(tmp_path), line_end=line_end)
+    typed = read_csv(spark, str(tmp_path))
     assert typed.first() == (-1, 1.0, 710.0, " ", None, "123456789012345678901", "1")

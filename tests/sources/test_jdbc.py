@@ -39,6 +39,17 @@ def test_stray_keys_do_not_unbalance_the_read(spark, database):
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_the_first_integer_column_divides_the_read_by_default(spark, database):
+    assert read_jdbc(spark, database, table="notes").rdd.getNumPartitions() == 8
+
+
+def test_a_repeated_key_is_not_taken_for_a_serial_number(spark, database):
+    keys = spark.range(1_000).selectExpr("if(id < 999, id % 20, 1500) AS k")
+    keys.write.jdbc(database.url, "repeats")
+    read = read_jdbc(spark, database, table="repeats", connections=4)
+    assert max(row[1] for row in read.groupBy(F.spark_partition_id()).count().collect()) <= 350
+
+
 @pytest.mark.parametrize(("condition", "rows"), [("BETWEEN 0 AND 9", 6), ("= 3", 0), ("= 900", 20)])
 def test_a_query_can_be_read_in_parallel(spark, database, condition, rows):
     query = f'SELECT "id" FROM notes WHERE "id" {condition};'
