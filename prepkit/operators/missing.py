@@ -118,9 +118,11 @@ def fill_constants(df: DataFrame, fills: Mapping[str, float | str]) -> DataFrame
 
 def complete_cases(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows with no missing value in ``columns``, or in any column."""
-    # One test per column, unlike ``dropna``, can be pushed down past joins and into the scan.
-    values = _values_sql(df, df.columns if columns is None else columns)
-    return df.where(_combine([f"{value} IS NOT NULL" for value in values], "AND")) if values else df
+    # Plain null tests, unlike ``dropna``, can be pushed down past joins and into the scan.
+    columns, floats = df.columns if columns is None else columns, set(float_columns(df))
+    tests = [f"{name} IS NOT NULL" for name in quoted(columns)]
+    tests += [f"NOT isnan({quote(name)})" for name in columns if name in floats]
+    return df.where(_combine(tests, "AND")) if tests else df
 
 
 def drop_sparse_columns(

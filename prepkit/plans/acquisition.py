@@ -22,9 +22,12 @@ from prepkit.sources.catalog import (
     read_table,
     scan_table,
     table_path,
+    version_of,
 )
+from prepkit.sources.jdbc import CONNECTIONS
+from prepkit.sources.loading import load_from_database
 from prepkit.sources.snapshot import Snapshot
-from prepkit.workspace import application_folder
+from prepkit.workspace import scratch_folder, shared_folder
 
 ACQUIRED_SCHEMA = {
     **SCHEMAS[PROPERTIES],
@@ -32,6 +35,8 @@ ACQUIRED_SCHEMA = {
     **dict.fromkeys(LOOKUP_TABLES, "string"),
 }
 SALE_COLUMNS = ("transaction_id", "parcelid", "transactiondate", "logerror")
+_SOURCES = (PROPERTIES, TRANSACTIONS, *LOOKUP_TABLES.values())
+_MOST_PUSHED_CODES = 1_000
 
 
 def select_homes(spark: SparkSession, data_dir: str, year: int = SALE_YEAR) -> DataFrame:
@@ -52,9 +57,12 @@ def select_homes(spark: SparkSession, data_dir: str, year: int = SALE_YEAR) -> D
     )
     # Land use is decoded first, as it thins out the wide records before they are shuffled.
     descriptions = lookups(spark, data_dir)
-    homes = decode_codes(
-        scan_table(spark, data_dir, PROPERTIES), {"landuse": descriptions.pop("landuse")}
-    ).where(is_single_family())
+    roll, land_uses = scan_table(spark, data_dir, PROPERTIES), descriptions.pop("landuse")
+    codes = land_uses.toDF("code", "landuse").where(is_single_family()).take(_MOST_PUSHED_CODES)
+    if len(codes) < _MOST_PUSHED_CODES:
+        # Unlike the test on the description, one on the code reaches the scan.
+        roll = roll.where(F.col(land_uses.columns[0]).isin([row.code for row in codes]))
+    homes = decode_codes(roll, {"landuse": land_uses}).where(is_single_family())
     sold = skew_join(last_sales, homes, ["parcelid"], "inner", often_sold, often_listed)
     decoded = decode_codes(sold, descriptions).selectExpr(*ACQUIRED_SCHEMA)
     return normalize_missing(decoded, empty_text=True)
@@ -65,22 +73,44 @@ def acquire_properties(
 ) -> DataFrame:
     """:func:`select_homes`, served from a CSV snapshot that the first complete run writes.
 
-    A given ``snapshot_dir`` is reused for ever, even if the sources change or vanish. The default
-    folder lasts for this Spark application and this version of the source files.
+    A given ``snapshot_dir`` is reused for ever, even if the sources change. The default lies under
+    ``spark.checkpoint.dir``, where later applications find it too. It is rebuilt when the source
+    files change, and keeps serving when they are gone.
     """
-    folder = snapshot_dir or _default_snapshot_dir(spark, data_dir)
-    snapshot = Snapshot(spark, folder, ddl(ACQUIRED_SCHEMA), "csv")
+    snapshot = _snapshot(spark, snapshot_dir or _default_snapshot_dir(spark, data_dir))
     return snapshot.read_through(lambda: select_homes(spark, data_dir))
 
 
+def acquire_from_database(
+    spark: SparkSession, database: str, snapshot_dir: str, connections: int = CONNECTIONS
+) -> DataFrame:
+    """:func:`acquire_properties` straight from a database that is named in the settings.
+
+    Each of the nine tables is read once, in parallel. Once the snapshot is complete, the database is
+    not asked again, and the property job can run from the same ``snapshot_dir``.
+    """
+
+    def copy_and_select() -> DataFrame:
+        data_dir = scratch_folder(spark, "source-tables")
+        for name in _SOURCES:
+            parallel = 1 if name in LOOKUP_TABLES.values() else connections
+            load_from_database(spark, data_dir, name, database, connections=parallel)
+        return select_homes(spark, data_dir)
+
+    return _snapshot(spark, snapshot_dir).read_through(copy_and_select)
+
+
+def _snapshot(spark: SparkSession, folder: str) -> Snapshot:
+    return Snapshot(spark, folder, ddl(ACQUIRED_SCHEMA), "csv")
+
+
 def _default_snapshot_dir(spark: SparkSession, data_dir: str) -> str:
-    tables = (PROPERTIES, TRANSACTIONS, *LOOKUP_TABLES.values())
-    sources = [
-        (path, files.size_in_bytes(spark, path), files.modified_at(spark, path))
-        for path in (table_path(data_dir, name) for name in tables)
-    ]
-    version = hashlib.sha256(repr(sources).encode()).hexdigest()[:16]
-    return f"{application_folder(spark)}/acquired-homes-{version}"
+    root = f"{shared_folder(spark)}/acquired-homes-{hashlib.sha256(data_dir.encode()).hexdigest()}"
+    if all(files.exists(spark, table_path(data_dir, name)) for name in _SOURCES):
+        return f"{root}/{version_of(spark, data_dir, _SOURCES)}"
+    versions = [f"{root}/{name}" for name in files.list_names(spark, root)]
+    complete = [folder for folder in versions if _snapshot(spark, folder).complete_path()]
+    return max(complete, key=lambda folder: files.modified_at(spark, folder), default=root)
 
 
 def last_sale_per_parcel(sales: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_error_correlation_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip, whether home age and absolute error are correlated."""
-    pairs = pairs_for_moments(spark, data_dir, ["regionidzip", "yearbuilt"])
+    pairs = pairs_for_moments(spark, data_dir, ["regionidzip", "yearbuilt"], complete=True)
     return pearson_test(pairs, "age", "abs_error", ["regionidzip"], WEIGHT)
 
 
@@ -56,7 +56,7 @@ def anova_error_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_error_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip, whether its mean error is significantly higher or lower than the overall mean."""
-    pairs = pairs_for_moments(spark, data_dir, ["regionidzip"])
+    pairs = pairs_for_moments(spark, data_dir, ["regionidzip"], complete=True)
     return t_test_against_overall(pairs, "logerror", ["regionidzip"], WEIGHT)
 
 

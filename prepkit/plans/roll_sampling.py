@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.draws import DEFAULT_SEED
 from prepkit.functions.features import in_year
-from prepkit.operators.joins import skew_join
+from prepkit.operators.joins import HotKeys, skew_join
 from prepkit.operators.sampling import CHART_POINTS, Split, exact_split, sample_rows, stable_split
 from prepkit.operators.scaling import MinMaxScaler
 from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import MAIN_MEASURES, SALE_YEAR
 from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_table
-from prepkit.workspace import materialize
+from prepkit.workspace import store
 
 _SAMPLED = (
     "id",
@@ -81,9 +81,10 @@ def run_roll_scaling(spark: SparkSession, data_dir: str) -> ScaledRoll:
         .agg(F.lit(True).alias("in_fit"))
     )
     roll = read_table(spark, data_dir, PROPERTIES, ["id", "parcelid", *MAIN_MEASURES])
-    marked = skew_join(roll, sold, ["parcelid"], "left").drop("parcelid").fillna({"in_fit": False})
-    marked = materialize(marked)
-    return ScaledRoll(marked, MinMaxScaler.fit(marked.where("in_fit"), MAIN_MEASURES))
+    sold, hot = store(sold, "sold-parcels"), HotKeys.find(roll, ["parcelid"])
+    scaler = MinMaxScaler.fit(skew_join(roll, sold, ["parcelid"], "left_semi", hot), MAIN_MEASURES)
+    marked = skew_join(roll, sold, ["parcelid"], "left", hot)
+    return ScaledRoll(marked.drop("parcelid").fillna({"in_fit": False}), scaler)
 
 
 def minmax_scale_properties(

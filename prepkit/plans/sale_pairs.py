@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.pooling import equivalent_points
 from prepkit.operators.joins import skew_join
+from prepkit.operators.missing import complete_cases, normalize_missing
 from prepkit.plans.homes import county, home_age, hot_parcels, with_error_columns
-from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, read_table
+from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, scan_table
 
 # The column that says how many pairs a row stands for.
 WEIGHT = "weight"
@@ -20,13 +21,19 @@ WEIGHT = "weight"
 
 def scored_sales(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """``parcelid``, ``logerror`` and any ``extra`` columns of the transactions that have both."""
-    sales = read_table(spark, data_dir, TRANSACTIONS, ["parcelid", "logerror", *extra])
-    return sales.where("parcelid IS NOT NULL AND logerror IS NOT NULL")
+    sales = scan_table(spark, data_dir, TRANSACTIONS, ["parcelid", "logerror", *extra])
+    return complete_cases(sales, ["parcelid", "logerror"])
 
 
-def home_records(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
-    """``parcelid`` and ``columns`` of the roll, plus ``age`` and ``county`` if they follow."""
-    homes = read_table(spark, data_dir, PROPERTIES, ["parcelid", *columns])
+def home_records(
+    spark: SparkSession, data_dir: str, columns: Iterable[str], *, complete: bool = False
+) -> DataFrame:
+    """``parcelid`` and ``columns`` of the roll, plus ``age`` and ``county`` if they follow.
+
+    With ``complete``, the scan already skips the records that lack one of ``columns``.
+    """
+    homes = scan_table(spark, data_dir, PROPERTIES, ["parcelid", *columns])
+    homes = complete_cases(homes) if complete else normalize_missing(homes)
     if "yearbuilt" in homes.columns:
         homes = homes.withColumn("age", home_age())
     if "fips" in homes.columns:
@@ -35,13 +42,18 @@ def home_records(spark: SparkSession, data_dir: str, columns: Iterable[str]) ->
 
 
 def pairs_for_moments(
-    spark: SparkSession, data_dir: str, columns: Iterable[str], sales: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    columns: Iterable[str],
+    sales: DataFrame | None = None,
+    *,
+    complete: bool = False,
 ) -> DataFrame:
     """Rows with a ``weight`` that have the counts, means, variances and covariances of the pairs.
 
     Ordinary parcels give their pairs as they are. The sales of a hot parcel are first pooled into
     at most two rows per error sign, so they are neither shuffled nor multiplied by its records.
-    ``sales`` defaults to all that have an error.
+    ``sales`` defaults to all that have an error; for ``complete``, see :func:`home_records`.
     """
     sales = with_error_columns(scored_sales(spark, data_dir) if sales is None else sales)
     often_sold, often_listed = hot_parcels(spark, data_dir)
@@ -56,7 +68,7 @@ def pairs_for_moments(
             .selectExpr("*", "if(error_sign = 'negative', -abs_error, abs_error) AS logerror")
         )
         weighted = weighted.unionByName(pooled)
-    homes = home_records(spark, data_dir, columns)
+    homes = home_records(spark, data_dir, columns, complete=complete)
     return skew_join(homes, weighted, ["parcelid"], hot=often_listed)
 
 

@@ -27,7 +27,7 @@ from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import DEFAULT_FILLS, county, home_age, lookups
 from prepkit.plans.model_data import ModelData
 from prepkit.sources.catalog import PROPERTIES, read_table
-from prepkit.workspace import materialize
+from prepkit.workspace import materialize, store
 
 # The share of homes in which a column must be filled to be kept.
 HOME_COLUMN_SHARE = 0.64
@@ -77,9 +77,9 @@ _AUDITED_FIPS = 6059
 def clean_homes(acquired: DataFrame, column_share: float = HOME_COLUMN_SHARE) -> DensePart:
     """Fill in the defaults, then drop sparse columns, then sparse rows.
 
-    The filled table is checkpointed, as both this step and the next scan it.
+    The filled table is stored by column, as the next step reads it again but needs only a third.
     """
-    return drop_sparse(materialize(fill_constants(acquired, DEFAULT_FILLS)), column_share)
+    return drop_sparse(store(fill_constants(acquired, DEFAULT_FILLS), "filled-homes"), column_share)
 
 
 def engineer_features(homes: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def run_basic_property_job(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> ModelData:
     """The plain recipe, without fills or new features: prune, keep complete rows, split, scale."""
-    pruned = drop_sparse(materialize(select_homes(spark, data_dir)), HOME_COLUMN_SHARE).table
+    pruned = drop_sparse(store(select_homes(spark, data_dir), "homes"), HOME_COLUMN_SHARE).table
     require_columns(pruned, _BASIC_REPORT, "the plain recipe")
     complete = complete_cases(drop_columns(pruned, _BASIC_DROPPED, strict=False))
     full = materialize(codes_as_text(drop_duplicates(complete, "id"), _BASIC_CODES))
@@ -189,7 +189,7 @@ class AcquisitionAudit:
 
 def run_acquisition_audit(spark: SparkSession, data_dir: str) -> AcquisitionAudit:
     """Acquire the homes once for all the audit's reports."""
-    return AcquisitionAudit(materialize(select_homes(spark, data_dir)))
+    return AcquisitionAudit(store(select_homes(spark, data_dir), "homes"))
 
 
 def audit_acquired_properties(

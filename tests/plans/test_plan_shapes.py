@@ -21,11 +21,14 @@ def test_acquisition_prunes_by_date_and_shuffles_the_wide_records_once(spark, sa
     with settings(spark, {**SHUFFLE_EVERYTHING, "spark.sql.maxMetadataStringLength": 1_000}):
         plan = final_plan(acquisition.select_homes(spark, sample_dir))
     assert "GreaterThanOrEqual(transactiondate,2017-01-01)" in plan
+    assert "In(propertylandusetypeid, [" in plan
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (7, 1)
 
 
 def test_a_report_reads_only_its_columns_and_stays_in_the_jvm(spark, sample_dir):
-    plan = final_plan(estimate_error.age_error_correlation_by_zip(spark, sample_dir))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        plan = final_plan(estimate_error.age_error_correlation_by_zip(spark, sample_dir))
+    assert set(re.findall(r"IsNotNull\((\w+)\)", plan)) == columns_read(plan)
     assert columns_read(plan) == {"parcelid", "logerror", "regionidzip", "yearbuilt"}
     assert not re.search("Python|Arrow|SinglePartition", plan)
 
