@@ -1,14 +1,18 @@
 """Removing and listing repeated rows."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import col, other_columns, quoted
+from prepkit.functions.columns import col, other_columns, quote, quoted
 from prepkit.operators.missing import normalize_missing
 from prepkit.operators.ranking import number_rows
 
+_KEY_CELLS = 4_096
+_KEY_RANGES = 32
+
 
 def drop_duplicates(df: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
     """Merge rows that are equal in everything but ``key`` into one, which keeps the lowest key.
@@ -25,15 +29,32 @@ def drop_duplicates(df: DataFrame, key: str, count_as: str | None = None) -> Dat
     return merged.selectExpr(*quoted([*df.columns, *other_columns(merged, df.columns)]))
 
 
+def near_keys_of(rows: DataFrame, key: str) -> Column:
+    """A test on the integer ``key`` that all of ``rows`` pass: a few ranges, parted at wide gaps.
+
+    It reaches the scan, so of a table that is stored in key order only the parts near ``rows`` are
+    read, even if a few of their keys lie far from the others.
+    """
+    extremes = F.min(col(key)), F.max(col(key))
+    low, high = rows.agg(*extremes).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.expr(f"{quote(key)} DIV {(high - low) // _KEY_CELLS + 1}")
+    cells = sorted(row[1:] for row in rows.groupBy(cell).agg(*extremes).dropna().collect())
+    widest_first = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    bounds = [0, *sorted(widest_first[: _KEY_RANGES - 1]), len(cells)]
+    ranges = [(cells[first][0], cells[end - 1][1]) for first, end in pairwise(bounds)]
+    return F.expr(" OR ".join(f"{quote(key)} >= {a} AND {quote(key)} <= {b}" for a, b in ranges))
+
+
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """One copy of each of ``rows`` whose ``key`` is not ``stored`` yet. Equal keys mean copies.
+    """One copy of each of ``rows`` whose integer ``key`` is not ``stored``. Equal keys mean copies.
 
-    Only stored keys within the range of the new ones are read. Where keys grow with time, the
-    statistics of its files rule out nearly all of a large table.
+    Only stored keys near the new ones are read. Where keys grow with time, the statistics of its
+    files rule out nearly all of a large table.
     """
-    low, high = rows.agg(F.min(col(key)), F.max(col(key))).first()
     fresh = rows.distinct()
-    nearby = stored.select(col(key)).where(col(key).between(low, high))
+    nearby = stored.select(col(key)).where(near_keys_of(rows, key))
     return fresh.join(nearby.join(fresh, key, "left_semi"), key, "left_anti")
 
 

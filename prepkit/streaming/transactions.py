@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.features import in_year
 from prepkit.functions.pooling import pooled_mean, pooled_std
-from prepkit.operators.duplicates import unseen_rows
+from prepkit.operators.duplicates import near_keys_of, unseen_rows
 from prepkit.operators.joins import HotKeys, decode_codes, skew_join
 from prepkit.operators.missing import complete_cases
 from prepkit.operators.outliers import Fence, Fences
 from prepkit.plans.acquisition import SALE_COLUMNS, first_record_per_parcel, last_sale_per_parcel
 from prepkit.plans.homes import SALE_YEAR, is_single_family, lookups
-from prepkit.sources.catalog import PROPERTIES, TRANSACTIONS, ddl, read_stream, read_table
+from prepkit.sources.catalog import (
+    PROPERTIES,
+    SCHEMAS,
+    TRANSACTIONS,
+    ddl,
+    read_stream,
+    read_table,
+    version_of,
+)
 from prepkit.sources.merge_table import MergeTable
 from prepkit.sources.snapshot import Snapshot
 from prepkit.streaming.job import StreamJob, table_folder
@@ -31,6 +39,9 @@ _ALERT_SCHEMA = f"{_SALE_SCHEMA}, side string, excess double"
 _MONTHLY_SCHEMA = """
     fips double, month date, n bigint, mean_logerror double, std_logerror double,
     mean_abs_error double, num_positive bigint"""
+_RECORD_TYPES = {
+    name: SCHEMAS[PROPERTIES][name] for name in ("parcelid", "id", "fips", "propertylandusetypeid")
+}
 _FENCE_SCHEMA = ddl(dict.fromkeys(Fence._fields, "double"))
 
 
@@ -45,17 +56,30 @@ def _new_sales(batch: DataFrame, batch_id: int, table: MergeTable) -> DataFrame:
     return unseen_rows(batch, table.read(as_of=batch_id - 1), "transaction_id")
 
 
+def _by_id(spark: SparkSession, folder: str, schema: str) -> MergeTable:
+    """A table of transactions in which a few ids are found without reading the rest."""
+    return MergeTable(spark, folder, schema, sorted_by="transaction_id")
+
+
 def _with_first_record(
-    sales: DataFrame, batch: DataFrame, data_dir: str, columns: list[str]
+    sales: DataFrame, batch: DataFrame, data_dir: str, state_dir: str
 ) -> DataFrame:
-    """Add ``id`` and ``columns`` of the parcel's first property record to ``sales`` of a ``batch``.
+    """Add the parcel's first property record to ``sales`` of a ``batch``.
 
-    The roll is cut down to the batch's parcels first, so a small batch does not shuffle all of it.
+    The first records are stored once per version of the roll, in parcel order. A batch reads only
+    the stretches near its parcels, and passes only the records of those to the join.
     """
-    roll = read_table(batch.sparkSession, data_dir, PROPERTIES, ["parcelid", "id", *columns])
-    records = roll.join(batch.select("parcelid").distinct(), "parcelid", "left_semi")
-    hot = HotKeys.find(batch, ["parcelid"])
-    return skew_join(sales, first_record_per_parcel(records), ["parcelid"], "left", hot)
+    spark = batch.sparkSession
+
+    def first_records() -> DataFrame:
+        roll = read_table(spark, data_dir, PROPERTIES, list(_RECORD_TYPES))
+        return first_record_per_parcel(roll).orderBy("parcelid")
+
+    folder = f"{state_dir}/first-records/{version_of(spark, data_dir, [PROPERTIES])}"
+    records = Snapshot(spark, folder, ddl(_RECORD_TYPES)).read_through(first_records)
+    nearby = records.where(near_keys_of(batch, "parcelid"))
+    needed = nearby.join(batch.select("parcelid").distinct(), "parcelid", "left_semi")
+    return skew_join(sales, needed, ["parcelid"], "left", HotKeys.find(batch, ["parcelid"]))
 
 
 def latest_transaction_job(spark: SparkSession, data_dir: str, state_dir: str) -> StreamJob:
@@ -66,7 +90,7 @@ def latest_transaction_job(spark: SparkSession, data_dir: str, state_dir: str) -
 
 def enrichment_job(spark: SparkSession, data_dir: str, state_dir: str) -> StreamJob:
     """Append each new transaction with its property and the first acquisition rule it fails."""
-    table = MergeTable(spark, table_folder(state_dir), _ENRICHED_SCHEMA)
+    table = _by_id(spark, table_folder(state_dir), _ENRICHED_SCHEMA)
     status = (
         F.when(F.isnull("id"), "no_property")
         .when(F.isnull("transactiondate"), "no_date")
@@ -77,7 +101,7 @@ def enrichment_job(spark: SparkSession, data_dir: str, state_dir: str) -> Stream
 
     def enrich(batch: DataFrame, batch_id: int) -> DataFrame:
         sales = _new_sales(batch, batch_id, table)
-        homes = _with_first_record(sales, batch, data_dir, ["fips", "propertylandusetypeid"])
+        homes = _with_first_record(sales, batch, data_dir, state_dir)
         decoded = decode_codes(homes, lookups(batch.sparkSession, data_dir, ["landuse"]))
         return decoded.select(*SALE_COLUMNS, "id", "fips", "landuse", status.alias("status"))
 
@@ -86,7 +110,7 @@ def enrichment_job(spark: SparkSession, data_dir: str, state_dir: str) -> Stream
 
 def monthly_error_job(spark: SparkSession, data_dir: str, state_dir: str) -> StreamJob:
     """Keep statistics of the estimate error per county code and month of sale."""
-    counted = MergeTable(spark, f"{state_dir}/counted", f"{_SALE_SCHEMA}, batch int")
+    counted = _by_id(spark, f"{state_dir}/counted", f"{_SALE_SCHEMA}, batch int")
     totals = MergeTable(spark, table_folder(state_dir), _MONTHLY_SCHEMA, _pool_months, max_parts=1)
 
     def summarize(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -94,7 +118,7 @@ def monthly_error_job(spark: SparkSession, data_dir: str, state_dir: str) -> Str
         counted.merge(new_sales, batch_id)
         sales, error = counted.read().where(F.col("batch") == batch_id), F.col("logerror")
         return (
-            _with_first_record(sales, sales, data_dir, ["fips"])
+            _with_first_record(sales, sales, data_dir, state_dir)
             .where("fips IS NOT NULL")
             .groupBy("fips", F.trunc("transactiondate", "month").alias("month"))
             .agg(
@@ -145,7 +169,7 @@ def outlier_alert_job(
             "excess": F.greatest(lower - error, error - upper),
         }
     )
-    table = MergeTable(spark, table_folder(state_dir), _ALERT_SCHEMA)
+    table = _by_id(spark, table_folder(state_dir), _ALERT_SCHEMA)
     return StreamJob.merging(
         alerts, state_dir, table, lambda batch, batch_id: _new_sales(batch, batch_id, table)
     )
