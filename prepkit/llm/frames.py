@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from prepkit.functions.columns import col, computed_once, free_name, quoted
+from prepkit.functions.draws import row_hash
 from prepkit.llm.buffers import SLICE_BYTES, slices, struct_column
 from prepkit.workspace import store
 
@@ -40,16 +41,6 @@ def document_key(id_column: str, text_column: str) -> Column:
     )
 
 
-def row_hash(df: DataFrame, salt: str) -> Column:
-    """A uniform 64-bit integer that depends on ``salt`` and on every column of a row."""
-    parts = [F.lit(salt)]
-    for field in df.schema:
-        value = col(field.name)
-        is_plain = isinstance(field.dataType, NumericType | StringType | BinaryType)
-        parts += [value.isNull(), value if is_plain else F.to_json(F.array(value))]
-    return F.xxhash64(*parts)
-
-
 def one_row_per(df: DataFrame, key: str) -> DataFrame:
     """One row of each key, the same one in every run. Each task passes on only its own choice."""
     place = free_name(df, "place")

@@ -160,9 +160,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, whether it is the one that stays, and its digest."""
-    docs = read_corpus(spark, data_dir).withColumn("text_sha256", text_digest("text"))
-    marked = mark_exact_duplicates(docs)
-    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    marked = mark_exact_duplicates(read_corpus(spark, data_dir))
+    digest = text_digest("text").alias("text_sha256")
+    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
