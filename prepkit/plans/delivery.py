@@ -5,6 +5,11 @@ from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame
 
+from prepkit.workspace import scratch_folder, side_by_side
+
+# The tables that only count rows. Their content is also written to the log.
+_COUNTS = ("split_shapes", "flagged_rows", "outliers_removed", "rows_per_fips")
+
 _log = logging.getLogger(__name__)
 
 
@@ -19,12 +24,25 @@ Result = TypeVar("Result", bound=JobResult)
 
 
 def deliver(result: Result, tables_dir: str | None) -> Result:
-    """Write each table of ``result`` to ``tables_dir/<name>`` as Parquet, if a folder is given.
+    """:func:`write_tables` for all the tables of ``result``, which is handed back."""
+    write_tables(result.tables(), tables_dir)
+    return result
 
-    An existing table is never replaced.
+
+def write_tables(tables: dict[str, DataFrame], tables_dir: str | None) -> None:
+    """Write each table to ``tables_dir/<name>`` as Parquet, and log where they are.
+
+    The default is a new folder under ``spark.checkpoint.dir``. No existing table is replaced.
     """
-    if tables_dir:
-        for name, table in result.tables().items():
-            table.write.parquet(f"{tables_dir}/{name}")
-            _log.info("wrote %s/%s", tables_dir, name)
-    return result
+    spark = next(iter(tables.values())).sparkSession
+    folder = tables_dir or scratch_folder(spark, "tables")
+
+    def write(name: str) -> None:
+        table, path = tables[name], f"{folder}/{name}"
+        table.write.parquet(path)
+        if _log.isEnabledFor(logging.INFO):
+            written = table.sparkSession.read.schema(table.schema).parquet(path)
+            _log.info("%s: %s", name, written.take(20) if name in _COUNTS else written.count())
+
+    side_by_side(spark, write, tables)
+    _log.info("tables are in %s", folder)

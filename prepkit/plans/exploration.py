@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import numeric_columns
@@ -23,7 +23,7 @@ from prepkit.operators.outliers import Fences, box_stats
 from prepkit.operators.profile import value_counts
 from prepkit.operators.reshape import stack_categories, with_all_keys
 from prepkit.operators.sampling import CHART_POINTS, exact_split, sample_rows, scatter_points
-from prepkit.plans.delivery import deliver
+from prepkit.plans.delivery import deliver, write_tables
 from prepkit.plans.homes import AGE_BANDS, COUNTIES, ERROR_COLUMNS, with_error_columns
 from prepkit.plans.wrangling import CATEGORIES, prepare_properties
 from prepkit.workspace import local_table
@@ -100,6 +100,10 @@ class Exploration:
             .toDF("test", "subject", "n", "statistic", *verdict)
         )
 
+    def error_size_by_sign(self) -> DataFrame:
+        """An analysis of variance of absolute error by its sign, which equals a pooled t-test."""
+        return one_way_anova(with_error_columns(self.homes), ["abs_error"], ["error_sign"])
+
     def tables(self) -> dict[str, DataFrame]:
         """The numbers behind every chart and test of the study."""
         trimmed, facets = self.trimmed, ["county", "error_sign"]
@@ -136,14 +140,15 @@ def run_exploration(
 
 
 def trim_prepared_properties(
-    spark: SparkSession, data_dir: str, *, counts: Observation | None = None
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, train_only: bool = False
 ) -> DataFrame:
     """The exploration set: complete prepared homes without outliers, with their error columns.
 
-    ``counts`` reports how many homes there were and how many were removed, once the set is read.
+    ``tables_dir`` receives how many homes there were and how many were removed.
     """
-    study = run_exploration(spark, data_dir)
-    return with_error_columns(study.fences.remove(study.homes, counts))
+    study = run_exploration(spark, data_dir, train_only)
+    write_tables({"outliers_removed": study.outliers_removed()}, tables_dir)
+    return study.trimmed
 
 
 def explore_valuation_error(
@@ -156,21 +161,30 @@ def explore_valuation_error(
     return deliver(run_exploration(spark, data_dir, train_only), tables_dir).hypothesis_tests()
 
 
-def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_category(spark: SparkSession, data_dir: str, train_only: bool = False) -> DataFrame:
     """Mean absolute error in the exploration set by county, cooling, heating and home size."""
-    return run_exploration(spark, data_dir).error_by_category()
+    return run_exploration(spark, data_dir, train_only).error_by_category()
 
 
-def error_by_county_sign_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_county_sign_size(
+    spark: SparkSession, data_dir: str, train_only: bool = False
+) -> DataFrame:
     """How mean absolute error in the exploration set moves with home size, per county and sign."""
-    return run_exploration(spark, data_dir).error_by_county_sign_size()
+    return run_exploration(spark, data_dir, train_only).error_by_county_sign_size()
 
 
-def error_by_home_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_home_size(spark: SparkSession, data_dir: str, train_only: bool = False) -> DataFrame:
     """Mean absolute error in the exploration set by home size, for over- and underestimates."""
-    return run_exploration(spark, data_dir).error_by("home_size", "error_sign")
+    return run_exploration(spark, data_dir, train_only).error_by("home_size", "error_sign")
 
 
-def exploration_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_correlations(
+    spark: SparkSession, data_dir: str, train_only: bool = False
+) -> DataFrame:
     """The correlation matrix of the exploration set, derived features included."""
-    return run_exploration(spark, data_dir).correlations()
+    return run_exploration(spark, data_dir, train_only).correlations()
+
+
+def error_size_by_sign(spark: SparkSession, data_dir: str, train_only: bool = False) -> DataFrame:
+    """A test of whether overestimates and underestimates differ in mean absolute error."""
+    return run_exploration(spark, data_dir, train_only).error_size_by_sign()

@@ -48,6 +48,11 @@ class FlowerStudy:
         specimens = self.flowers.select(KEY, *FEATURES, "species")
         return self.fit.model.assign(specimens).drop("distance")
 
+    def scatter_points(self) -> DataFrame:
+        """A repeatable sample of the clustered flowers, small enough to plot."""
+        clustered = self.assignments().where("cluster IS NOT NULL")
+        return sample_rows(clustered, CHART_POINTS, [KEY], self.seed)
+
     def centroids(self) -> DataFrame:
         """Per cluster: its centroid, size, feature means and inertia."""
         return self.fit.summary(self.flowers.sparkSession)
@@ -75,7 +80,7 @@ class FlowerStudy:
         return {
             "pair_density": pair_density(self.flowers, MEASURES),
             "assignments": self.assignments(),
-            "scatter_points": sample_rows(self.assignments(), CHART_POINTS, [KEY], self.seed),
+            "scatter_points": self.scatter_points(),
             "centroids": self.centroids(),
             "cluster_vs_species": self.cluster_vs_species(),
             "elbow": self.elbow(),
@@ -100,6 +105,11 @@ def cluster_flowers(spark: SparkSession, data_dir: str, tables_dir: str | None =
     return deliver(run_flower_study(spark, data_dir), tables_dir).assignments()
 
 
+def flower_cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A thousand flowers with cluster, centroid and species, to plot clusters against species."""
+    return run_flower_study(spark, data_dir).scatter_points()
+
+
 def flower_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid, size, feature means and spread of each of three clusters."""
     return run_flower_study(spark, data_dir).centroids()
