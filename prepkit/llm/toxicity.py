@@ -23,6 +23,8 @@ THRESHOLD = 0.7
 SENTENCE_THRESHOLD = 0.5
 # The G statistic of a feature whose tie to the label has a chance of one in a thousand.
 MIN_EVIDENCE = 10.83
+# How many times likelier a feature must be in a toxic document than in a clean one.
+MIN_LIFT = 3
 
 _SCORES = """
     score double, predicted int,
@@ -166,7 +168,7 @@ def _telling_features(
         .select("label", F.explode(F.array_distinct("features")).alias("feature"))
         .groupBy("feature")
         .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
-        .where((in_toxic * clean > in_clean * toxic) & (evidence >= MIN_EVIDENCE))
+        .where((in_toxic * clean >= MIN_LIFT * in_clean * toxic) & (evidence >= MIN_EVIDENCE))
         .select("feature", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(count)
