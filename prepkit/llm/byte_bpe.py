@@ -27,8 +27,8 @@ from prepkit.llm.buffers import (
 from prepkit.llm.frames import text_of, with_kernel
 
 ID_TYPE = np.dtype("<u4")
-ENCODE_SLICE_BYTES = 2 * 1024**2
-CACHED_WORDS = 300_000
+ENCODE_SLICE_BYTES = 1024**2
+CACHED_WORDS = 200_000
 
 
 def byte_table() -> list[str]:
@@ -63,22 +63,31 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, *, offsets: bool = True, text_column: str = "text"
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    *,
+    offsets: bool = True,
+    round_trip: bool = False,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and with ``offsets`` ``token_starts`` and ``token_ends``.
 
     Offsets count code points, the end exclusive; tokens that share a character all cover it. No
     special token is added, and the spelling of one in a text is ordinary text. A null or empty text
     has no tokens, and repeated rows are encoded alike.
+
+    ``round_trip`` also adds the ``decoded_bytes`` of :func:`decode`, without a second Python worker.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((_describe(tokenizer), _spell(tokenizer)))
     ddl = "token_ids binary, n_tokens bigint"
     if offsets:
         ddl += ", token_starts array<int>, token_ends array<int>"
+    if round_trip:
+        ddl += ", decoded_bytes binary"
     return with_kernel(
         docs,
         text_of(text_column),
-        lambda: _Encoder(*shipped.value, offsets),
+        lambda: _Encoder(*shipped.value, offsets, round_trip),
         ddl,
         ENCODE_SLICE_BYTES,
     )
@@ -94,10 +103,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids_column: str = "token_id
     spellings = rows.sparkSession.sparkContext.broadcast(_spell(tokenizer))
 
     def join_tokens(packed: pa.Array) -> dict[str, pa.Array]:
-        ids, bounds = _unpack(packed)
-        known = np.minimum(ids, len(spellings.value) - 1)
-        data, token_bounds = flat_bytes(spellings.value.take(known))
-        return {"decoded_bytes": binary_column(data, token_bounds[bounds])}
+        return {"decoded_bytes": _join_tokens(spellings.value, packed)}
 
     ids = F.coalesce(col(ids_column), F.lit(b""))
     decoded = with_kernel(rows, ids, lambda: join_tokens, "decoded_bytes binary")
@@ -121,6 +127,12 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
 
+def _join_tokens(spellings: pa.Array, packed: pa.Array) -> pa.Array:
+    ids, bounds = _unpack(packed)
+    data, token_bounds = flat_bytes(spellings.take(np.minimum(ids, len(spellings) - 1)))
+    return binary_column(data, token_bounds[bounds])
+
+
 def _describe(tokenizer: Tokenizer) -> str:
     """The tokenizer as JSON, once it proves to keep every byte of a text."""
     splitter = tokenizer.pre_tokenizer
@@ -146,10 +158,10 @@ def _spell(tokenizer: Tokenizer) -> pa.Array:
 class _Encoder:
     """Encodes the slices of one task, each distinct word of a slice once."""
 
-    def __init__(self, description: str, spellings: pa.Array, offsets: bool) -> None:
+    def __init__(self, description: str, spellings: pa.Array, offsets: bool, decodes: bool) -> None:
         self.ids_of = _word_encoder(Tokenizer.from_str(description))
         self.token_sizes = np.diff(flat_bytes(spellings)[1])
-        self.offsets = offsets
+        self.spellings, self.offsets, self.decodes = spellings, offsets, decodes
 
     def __call__(self, texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
         data, text_bounds = flat_bytes(texts)
@@ -163,6 +175,8 @@ class _Encoder:
             starts, ends = before[edges[:-1] + 1] - 1, before[edges[1:]]
             columns["token_starts"] = list_column((starts - origin).astype(np.int32), bounds)
             columns["token_ends"] = list_column((ends - origin).astype(np.int32), bounds)
+        if self.decodes:
+            columns["decoded_bytes"] = _join_tokens(self.spellings, columns["token_ids"])
         return columns
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

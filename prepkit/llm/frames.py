@@ -116,6 +116,7 @@ def with_kernel(
             kernel = kernel or make_kernel()
             for values in slices(batch, slice_bytes):
                 yield struct_column(**kernel(values))
+            pa.default_memory_pool().release_unused()
 
     return with_fields(df, apply_kernel(source), ddl)
 

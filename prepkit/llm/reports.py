@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from prepkit.llm.byte_bpe import decode, encode, load_tokenizer
+from prepkit.llm.byte_bpe import encode, load_tokenizer
 from prepkit.llm.chat import INSTRUCT, format_conversations, read_instruct_turns
 from prepkit.llm.exact_dedup import mark_exact_duplicates, text_digest
 from prepkit.llm.frames import text_of
@@ -181,15 +181,12 @@ def token_round_trip(
     """
     tokenizer = _tokenizer(MULTILINGUAL_VOCABULARY, tokenizer_dir)
     last_end = F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0))
-    encoded = encode(read_corpus(spark, data_dir), tokenizer).select(
-        "doc_id", "n_tokens", "token_ids", last_end.cast("bigint").alias("covered_chars")
-    )
-    return decode(encoded, tokenizer).select(
+    return encode(read_corpus(spark, data_dir), tokenizer, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "covered_chars",
+        last_end.cast("bigint").alias("covered_chars"),
     )
 
 
