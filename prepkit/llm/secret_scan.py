@@ -44,7 +44,7 @@ MIN_BITS = 20.0
 DICTIONARY_WORDS = 30_000
 MASK = "********"
 
-_COUNT_SLICE_BYTES = 8 * 1024**2
+_COUNT_SLICE_BYTES = 4 * 1024**2
 _FINDINGS = """
     secrets array<struct<kind: string, start: int, end: int>>,
     credentials array<struct<start: int, end: int, guess_bits: double, patterns: array<string>>>,
@@ -113,6 +113,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = pc.utf8_length(words).to_numpy()
         is_word = pc.and_(pc.utf8_is_alpha(words), (length >= 3) & (length <= 24))
         yield pa.record_batch({"word": words, "count": counts}).filter(is_word)
+        pa.default_memory_pool().release_unused()
 
 
 class _Scanner:
