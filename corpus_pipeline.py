@@ -40,7 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         is_changed = F.xxhash64("text") != F.col(before)
-        masked = masked.withColumn("n_chars", F.when(is_changed, length).otherwise(F.col("n_chars")))
+        n_chars = F.when(is_changed, length).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", n_chars)
     return masked.drop(before)
 
 

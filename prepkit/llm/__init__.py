@@ -9,7 +9,8 @@ Every operator takes a DataFrame and treats odd input alike:
   name of one of the operator's outputs is replaced by it, as in ``withColumn``.
 * An empty table gives an empty result with the usual columns.
 
-Intermediate tables are written under ``spark.checkpoint.dir``, so executors may be lost at any time.
+Intermediate tables are written under ``spark.checkpoint.dir``, so executors may be lost at any
+time.
 """
 
 import sys

@@ -1,8 +1,8 @@
 """Content-defined routing of windows, by minimizers (Roberts et al., 2004).
 
 The *anchor* of a window is the least hash of the shorter strings inside it. Equal windows have the
-same anchor wherever they are, and neighbouring windows mostly share theirs, so a text falls into few
-*stretches* of consecutive windows with one anchor.
+same anchor wherever they are, and neighbouring windows mostly share theirs, so a text falls into
+few *stretches* of consecutive windows with one anchor.
 """
 
 import numpy as np

@@ -76,7 +76,8 @@ def encode(
     special token is added, and the spelling of one in a text is ordinary text. A null or empty text
     has no tokens, and repeated rows are encoded alike.
 
-    ``round_trip`` also adds the ``decoded_bytes`` of :func:`decode`, without a second Python worker.
+    ``round_trip`` also adds the ``decoded_bytes`` of :func:`decode`, without a second Python
+    worker.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((_describe(tokenizer), _spell(tokenizer)))
     ddl = "token_ids binary, n_tokens bigint"

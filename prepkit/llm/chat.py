@@ -98,10 +98,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render a table of turns as ``(id, part, n_parts, formatted, loss_spans)``.
 
-    A conversation is one row, or beyond ``part_turns`` turns several, which are rendered by different
-    tasks and whose texts, joined in order of ``part``, are the whole. ``loss_spans`` are the
-    generation blocks of a row, in code points. Roles and texts are escaped before the template sees
-    them, so no text can forge a turn.
+    A conversation is one row, or beyond ``part_turns`` turns several, which are rendered by
+    different tasks and whose texts, joined in order of ``part``, are the whole. ``loss_spans`` are
+    the generation blocks of a row, in code points. Roles and texts are escaped before the template
+    sees them, so no text can forge a turn.
 
     Turns are ordered by their number, null last, then by role and text; repeated rows are repeated
     turns. A null role or text is empty, and the rows without an id form one conversation. Other

@@ -9,9 +9,9 @@ from prepkit.llm.frames import store_totals
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for each node that the links, a table of two columns, tie to a smaller one.
 
-    The root is the smallest node reachable. In each pass, a node hands all its links to the smallest
-    of its neighbours and every link skips ahead by one, so chains halve and the table never grows.
-    Only minima are taken per node, so a node may have any number of links.
+    The root is the smallest node reachable. In each pass, a node hands all its links to the
+    smallest of its neighbours and every link skips ahead by one, so chains halve and the table
+    never grows. Only minima are taken per node, so a node may have any number of links.
     """
     edges = _pointing_down(links.toDF("a", "b").withColumn("moved", F.lit(True)))
     while not edges.where("moved").isEmpty():

@@ -1,8 +1,8 @@
 """Exact deduplication by progressive refinement, in Spark SQL functions only.
 
 Documents are grouped by length, the survivors by a hash of their first characters, and only those
-that still share a group are normalised and hashed in full. Finding the groups shuffles hashes, never
-texts, and every aggregate is partial, so a text may have any number of copies.
+that still share a group are normalised and hashed in full. Finding the groups shuffles hashes,
+never texts, and every aggregate is partial, so a text may have any number of copies.
 """
 
 import string

@@ -1,8 +1,8 @@
 """How hard a string is to guess, by its cheapest segmentation (after Wheeler, 2016).
 
-An attacker tries words, dates, repeats and keyboard walks before brute force. Each such pattern in a
-string has a cost in bits, the logarithm of the guesses that it takes, and dynamic programming finds
-the cheapest way to cover the whole string with patterns and brute-force spans.
+An attacker tries words, dates, repeats and keyboard walks before brute force. Each such pattern in
+a string has a cost in bits, the logarithm of the guesses that it takes, and dynamic programming
+finds the cheapest way to cover the whole string with patterns and brute-force spans.
 """
 
 import math
@@ -78,7 +78,8 @@ class Guesser:
             if best[end - 1] < best[forced.start] + forced.bits:
                 forced = forced._replace(start=end - 1, bits=0.0)
             forced = forced._replace(end=end, bits=forced.bits + character_bits(character))
-            last.append(min([forced, *ending_at.pop(end, ())], key=lambda s: best[s.start] + s.bits))
+            choices = [forced, *ending_at.pop(end, ())]
+            last.append(min(choices, key=lambda choice: best[choice.start] + choice.bits))
             best.append(best[last[end].start] + last[end].bits + SEGMENT_BITS)
         segments, end = [], len(value)
         while end:

@@ -266,8 +266,9 @@ def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 def _deal_into_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Split each circle into blocks, and list each member under every tile ``(low, high)`` of its.
 
-    The circle's largest component has blocks of its own, numbered below zero, which are never paired
-    with each other: a huge group of copies costs tiles only against the few that are not yet in it.
+    The circle's largest component has blocks of its own, numbered below zero, which are never
+    paired with each other: a huge group of copies costs tiles only against the few that are not yet
+    in it.
     """
     components = members.groupBy("hub", "root").agg(_load().alias("main_load"))
     main = components.groupBy("hub").agg(F.max(F.struct("main_load", "root")).alias("main"))

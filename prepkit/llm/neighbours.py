@@ -1,10 +1,10 @@
 """Nearest neighbours by inner product, with a hash-prefix forest (Bawa, Condie and Ganesan, 2005).
 
 Every tree gives a vector a long string of random-hyperplane bits and keeps the strings sorted, so
-that a subtree is a range of the array. A search descends to the longest prefix that any stored string
-shares with the query's, then ascends in all trees together until a nearer vector is unlikely to be
-left. The index is dealt at random into segments of bounded size with a forest each, and the queries
-visit every segment in blocks, so that recall does not fall as the table grows.
+that a subtree is a range of the array. A search descends to the longest prefix that any stored
+string shares with the query's, then ascends in all trees together until a nearer vector is unlikely
+to be left. The index is dealt at random into segments of bounded size with a forest each, and the
+queries visit every segment in blocks, so that recall does not fall as the table grows.
 """
 
 import math
@@ -116,7 +116,7 @@ class HashForest:
         return best, scores[best]
 
     def _chance_to_miss(self, query: np.ndarray, score: float, depth: int) -> float:
-        """How likely a vector with at least ``score`` shares ``depth`` bits in none of the trees."""
+        """How likely a vector with at least ``score`` shares ``depth`` bits in no tree."""
         norm = self.greatest_norm if score > 0 else self.least_norm
         lengths = norm * math.sqrt(query @ query)
         cosine = min(max(score / lengths, -1.0), 1.0) if lengths else -1.0

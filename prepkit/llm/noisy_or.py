@@ -53,7 +53,8 @@ class Sentences:
 
         stems = np.clip(ends - starts - LEAST_STEM_BYTES, 0, MOST_ENDING_BYTES)
         stem_ends = np.repeat(ends, stems) - ranges(1, stems)
-        features = hash_spans(data, starts, ends), ~hash_spans(data, starts.repeat(stems), stem_ends)
+        stem_hashes = ~hash_spans(data, np.repeat(starts, stems), stem_ends)
+        features = hash_spans(data, starts, ends), stem_hashes
         holders = sentence, np.repeat(sentence, stems)
         first, last = starts[word_bounds[:-1]], ends[word_bounds[1:] - 1]
         document = np.searchsorted(bounds, first, "right") - 1

@@ -1,9 +1,9 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al., 2006).
 
-The rule is online: it knows only how many open sequences are filled to each level, and puts the next
-piece where the sum of the squares of those counts ends up smallest. Keeping all levels about equally
-stocked means that later pieces nearly always find a sequence that they fill exactly. Pieces are dealt
-at random into lanes, which are packed independently.
+The rule is online: it knows only how many open sequences are filled to each level, and puts the
+next piece where the sum of the squares of those counts ends up smallest. Keeping all levels about
+equally stocked means that later pieces nearly always find a sequence that they fill exactly. Pieces
+are dealt at random into lanes, which are packed independently.
 """
 
 from collections.abc import Iterable, Iterator

@@ -1,7 +1,7 @@
 """Finding and redacting secrets: fixed shapes, and credentials that are hard to guess.
 
-Shapes catch keys and digests. A password has no shape, only a context such as ``pwd: ...``, and many
-values in such a context are placeholders. :mod:`prepkit.llm.guess_cost` tells the two apart.
+Shapes catch keys and digests. A password has no shape, only a context such as ``pwd: ...``, and
+many values in such a context are placeholders. :mod:`prepkit.llm.guess_cost` tells the two apart.
 """
 
 import re

@@ -7,8 +7,9 @@ they are defined by content, so that the work grows in proportion to the corpus:
    (:mod:`prepkit.llm.anchors`). A segment whose anchor occurs nowhere else holds no repeat.
 2. The other segments go to shards by their anchor, identical ones once and with their number.
 3. Each shard builds its suffix array and common prefixes, which put equal windows side by side.
-4. An anchor with more text than fits a shard, as that of common boilerplate, is spread over several.
-   Their suffix arrays are dealt into as many slices, and like slices are merged by binary search.
+4. An anchor with more text than fits a shard, as that of common boilerplate, is spread over
+   several. Their suffix arrays are dealt into as many slices, and like slices are merged by binary
+   search.
 
 Hashes only route the windows: every match is established on the bytes themselves.
 """
@@ -72,7 +73,8 @@ def remove_repeated_passages(
         raise ValueError("a passage has at least one byte")
     key, spans = free_name(docs, "key"), free_name(docs, "spans")
     document, data = document_key(id_column, text_column), text_of(text_column).cast("binary")
-    segments = _candidate_segments(docs.select(document.alias("doc"), data.alias("text")), min_bytes)
+    texts = docs.select(document.alias("doc"), data.alias("text"))
+    segments = _candidate_segments(texts, min_bytes)
     repeats = _repeated_windows(segments, min_bytes, shard_bytes)
     covered = F.expr(f"array(start + first, start + end - 1 + {min_bytes})")
     removals = segments.join(repeats, "digest").groupBy("doc").agg(F.collect_list(covered))
@@ -173,8 +175,8 @@ def _list_repeats(
 ) -> pa.Table:
     firsts, ends = true_runs(is_repeated, bounds)
     row = np.searchsorted(bounds, firsts, "right") - 1
-    base = (bounds[:-1] - origins)[row]
-    return pa.table({"digest": table["digest"].take(row), "first": firsts - base, "end": ends - base})
+    digests, base = table["digest"].take(row), (bounds[:-1] - origins)[row]
+    return pa.table({"digest": digests, "first": firsts - base, "end": ends - base})
 
 
 def _repeats_in_shard(table: pa.Table, length: int) -> pa.Table:
@@ -186,7 +188,7 @@ def _repeats_in_shard(table: pa.Table, length: int) -> pa.Table:
 
 
 def _slice_part(table: pa.Table, length: int) -> pa.Table:
-    """Deal the distinct windows of one part of an anchor into slices, the same way in every part."""
+    """Deal the distinct windows of one part of an anchor into slices, alike in every part."""
     text, bounds, starts, groups = _index_segments(table, length)
     starts = starts[groups[:-1]]
     hashes = [xxhash.xxh32_intdigest(text[start : start + length]) for start in starts.tolist()]

@@ -7,8 +7,8 @@ The language looks like Jinja::
     {% for message in messages %} ... {% endfor %}
     {% generation %} what the model is trained to write {% endgeneration %}
 
-A ``-`` inside a tag's bracket strips the white space on that side. Expressions have literals, lists,
-names, ``a.b``, ``a[b]``, ``+``, ``-``, ``%``, comparisons, ``in``, ``and``, ``or``, ``not``,
+A ``-`` inside a tag's bracket strips the white space on that side. Expressions have literals,
+lists, names, ``a.b``, ``a[b]``, ``+``, ``-``, ``%``, comparisons, ``in``, ``and``, ``or``, ``not``,
 ``a if b else c`` and the ``FUNCTIONS``. A message has ``role`` and ``content``; ``loop`` has
 ``index``, ``index0``, ``first``, ``last`` and ``length``; ``add_generation_prompt`` is a boolean.
 
@@ -52,7 +52,8 @@ class Node:
     """A node of the syntax tree.
 
     Expressions are ``constant``, ``name``, ``apply`` and ``choose`` (test, then, otherwise).
-    Statements are ``block``, ``emit``, ``set``, ``if`` (like ``choose``), ``for`` and ``generation``.
+    Statements are ``block``, ``emit``, ``set``, ``if`` (like ``choose``), ``for`` and
+    ``generation``.
     """
 
     kind: str

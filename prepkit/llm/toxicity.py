@@ -55,9 +55,10 @@ def train_toxicity(
     """Learn from the texts of the documents that ``labels`` marks 0 or 1.
 
     Training reads a seeded sample of at most ``max_documents`` whole documents, half of each label,
-    weighted back to the labels' true shares. Spark ranks their words and stems by evidence, and only
-    the occurrences of the best ``max_features`` are collected for the fit. ``penalty`` discourages
-    the least evident of them, and fades with the chance that the evidence is an accident.
+    weighted back to the labels' true shares. Spark ranks their words and stems by evidence, and
+    only the occurrences of the best ``max_features`` are collected for the fit. ``penalty``
+    discourages the least evident of them, and fades with the chance that the evidence is an
+    accident.
 
     Null ids and labels are ignored, an id that is ever labelled 1 is toxic, and one row of a
     repeated id is used. Without examples of both labels, the model finds nothing toxic.

@@ -22,8 +22,9 @@ def prose(seed: int, words: int) -> str:
     """Sentences of invented words, some with accents."""
     draw = random.Random(seed)
     syllables = ["ka", "lo", "mi", "ne", "su", "ra", "té", "vo", "ün", "pe", "do", "fi"]
+    gaps = [" "] * 8 + [". ", "\n"]
     return "".join(
-        "".join(draw.choices(syllables, k=draw.randint(1, 3))) + draw.choice([" "] * 8 + [". ", "\n"])
+        "".join(draw.choices(syllables, k=draw.randint(1, 3))) + draw.choice(gaps)
         for _ in range(words)
     )
 
@@ -47,7 +48,7 @@ ODD_ROWS = [
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """``(doc_id, text)`` rows over three partitions, with a map and all the ``CLASHING`` columns."""
+    """``(doc_id, text)`` rows over three partitions, with a map and the ``CLASHING`` columns."""
     extras = {name: F.lit(name) for name in CLASHING} | {"tags": F.create_map(F.lit(1), F.lit(2))}
     return local_table(spark, rows, "doc_id bigint, text string").repartition(3).withColumns(extras)
 

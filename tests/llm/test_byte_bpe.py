@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_ROWS, documents, tally, vocabulary_path
 from tests.support import source_frame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = [*"  \n\t'sStaé1.!_\x1c\x85\xa0　́²日🙂", "'ll", "re", "<|endoftext|>", "мир"]
+PIECES = [*"  \n\t'sStaé1.!_\x1c\x85\xa0\u3000\u0301²日🙂", "'ll", "re", "<|endoftext|>", "мир"]
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +49,10 @@ def test_ids_offsets_and_round_trip(spark, tokenizer, by_ranks):
 def test_decoding_cut_characters_unknown_ids_and_null(table, tokenizer, by_ranks):
     ids = by_ranks("a\U00013000")
     parts = [np.array(part, ID_TYPE).tobytes() for part in (ids[:-1], ids[-1:], [2**31])]
-    head, tail, unknown, null = decode(table(zip([*parts, None]), "token_ids binary"), tokenizer).collect()
+    rows = table(zip([*parts, None]), "token_ids binary")
+    head, tail, unknown, null = decode(rows, tokenizer).collect()
     assert (head.decoded_bytes + tail.decoded_bytes).decode() == "a\U00013000"
-    assert [row.decoded_text for row in (head, unknown, null)] == ["a�", "�", ""]
+    assert [row.decoded_text for row in (head, unknown, null)] == ["a\ufffd", "\ufffd", ""]
 
 
 def test_empty_table(spark, tokenizer):

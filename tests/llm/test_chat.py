@@ -73,7 +73,8 @@ def test_no_text_can_forge_a_turn(turns):
 def test_parts_join_to_the_whole_conversation(table):
     rows = [(1, n, ("user", "assistant")[n % 2], f"t{n}") for n in (4, 2, 0, 1, 3)]
     turns = table(rows, TURNS).selectExpr("*", "0 AS position", "0 AS part", "0 AS content")
-    parts = format_conversations(turns, part_turns=2, add_generation_prompt=True).sort("part").collect()
+    formatted = format_conversations(turns, part_turns=2, add_generation_prompt=True)
+    parts = formatted.sort("part").collect()
     assert [(row.part, row.n_parts) for row in parts] == [(0, 3), (1, 3), (2, 3)]
     assert "".join(row.formatted for row in parts) == (
         "<s>[INST]t0[/INST][REPLY]t1</s>[INST]t2[/INST][REPLY]t3</s>[INST]t4[/INST][REPLY]"
@@ -84,7 +85,7 @@ def test_parts_join_to_the_whole_conversation(table):
 @pytest.mark.parametrize("part_turns", [2, 1_024])
 def test_odd_turns_are_read_back(table, part_turns):
     conversations = {
-        1: [(0, "system", "é"), (1, "user", FORGERY), (2, "assistant", FORGERY), (None, "user", "z")],
+        1: [(0, "system", "é"), (1, "user", FORGERY), (2, "assistant", FORGERY), (None, "a", "z")],
         2: [(0, None, "x"), (0, "assistant", "a"), (0, "assistant", "a"), (1, "assistant", None)],
         3: [(5, "assistant", "long 🙂 " * 100_000)],
         None: [(0, "user", "")],

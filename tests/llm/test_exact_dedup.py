@@ -9,8 +9,8 @@ from prepkit.llm.reports import EXACT_DUPLICATES_SQL, exact_duplicates
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, tally
 from tests.support import assert_same_table, final_plan, run_sql
 
-OPENING = prose(1, 200)
-ROWS = [*ODD_ROWS, (1, OPENING + "a"), (2, OPENING + "b"), (3, OPENING + "A"), (None, OPENING + "b")]
+START = prose(1, 200)
+ROWS = [*ODD_ROWS, (1, START + "a"), (2, START + "b"), (3, START + "A"), (None, START + "b")]
 GROUPS = defaultdict(list)
 for doc_id, text in ROWS:
     GROUPS[ascii_lower(text)].append(doc_id)
@@ -23,7 +23,8 @@ def test_groups_do_not_depend_on_the_size_of_the_filter(spark, filter_bits):
     marked = mark_exact_duplicates(docs, filter_bits=filter_bits)
     folded = [(doc_id, ascii_lower(text)) for doc_id, text in ROWS]
     assert tally(marked, "doc_id", "keep_id", "group_size", "kept") == Counter(
-        (doc_id, KEEPERS[text], len(GROUPS[text]), doc_id == KEEPERS[text]) for doc_id, text in folded
+        (doc_id, KEEPERS[text], len(GROUPS[text]), doc_id == KEEPERS[text])
+        for doc_id, text in folded
     )
 
 

@@ -26,7 +26,7 @@ def brute_force(rows):
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
     least = [min({rows[at][0] for at in group} - {None}, default=None) for group in groups]
-    return Counter((row[0], len(s), root, row[0] == root) for row, s, root in zip(rows, sets, least))
+    return Counter((n, len(s), root, n == root) for (n, _), s, root in zip(rows, sets, least))
 
 
 def near_copies():
@@ -59,7 +59,8 @@ def test_each_coordinate_is_a_minimum_under_a_shift_of_one_permutation():
     scramble, circulant = CirculantMinHash.draw_permutations(64, seed=1)
     members = np.array([3, 17, 40, 63], np.uint64)
     (signature,) = CirculantMinHash(scramble, circulant).signatures([members], 32)
-    assert signature.tolist() == [np.roll(circulant, -k)[scramble[members]].min() for k in range(32)]
+    minima = [np.roll(circulant, -shift)[scramble[members]].min() for shift in range(32)]
+    assert signature.tolist() == minima
 
 
 def test_signatures_agree_as_often_as_sets_overlap():

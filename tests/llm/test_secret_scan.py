@@ -53,7 +53,9 @@ def test_findings(spark):
         "api_key: xxxxxxxxxxxxxxxx": [("assign", "xxxxxxxxxxxxxxxx")],
         "token=secret = longenoughvalue, ſecret=aaaaaaaaaaaaa": [],
         "password=changeme pwd: Password123 pwd=qwertyuiop": [],
-        'pwd: "gT5#k 9!z" db://me:Zk8$wq1v@host': [("credential", v) for v in ("gT5#k 9!z", "Zk8$wq1v")],
+        'pwd: "gT5#k 9!z" db://me:Zk8$wq1v@host': [
+            ("credential", value) for value in ("gT5#k 9!z", "Zk8$wq1v")
+        ],
         "word " * 200_000 + "pwd=Zk8$wq1v": [("credential", "Zk8$wq1v")],
     }
     docs = documents(spark, enumerate(expected)).selectExpr("*", "1 AS secrets")
@@ -81,8 +83,13 @@ def test_empty_table(spark):
 
 
 def test_report_matches_plain_regular_expressions(spark, larger_sample_dir):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", assign, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     texts = source_frame(larger_sample_dir, "documents").set_index("doc_id").text
     rows = secret_findings(spark, larger_sample_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)

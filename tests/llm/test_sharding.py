@@ -48,4 +48,5 @@ def test_a_row_that_is_repeated_many_times_is_scattered(spark):
 
 def test_fewer_rows_than_shards(spark):
     assert write_shards(documents(spark, []), 3).collect() == []
-    assert tally(shuffle_into_shards(documents(spark, [(1, "a")]), 3), "shard", "slot") == {(0, 0): 1}
+    lone = shuffle_into_shards(documents(spark, [(1, "a")]), 3)
+    assert tally(lone, "shard", "slot") == {(0, 0): 1}

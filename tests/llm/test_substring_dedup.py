@@ -47,7 +47,7 @@ def brute_force(rows, length):
 
 def removal(spark, rows, length, **options):
     cleaned = remove_repeated_passages(documents(spark, rows), length, **options)
-    edges = "array_join(flatten(transform(removed_spans, s -> array(s.start, s.end))), ',') AS edges"
+    edges = "array_join(flatten(transform(removed_spans, s -> array(s.start, s.end))), ',') edges"
     return tally(cleaned.selectExpr("*", edges), "doc_id", "edges", "kept_bytes")
 
 

@@ -17,10 +17,12 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.fixture(scope="module")
 def model(spark, table):
-    rows = [(n, prose(n, 60) + INSULTS[n % 3] * (n < 30) + " " + prose(500 + n, 40)) for n in range(200)]
+    rows = [
+        (n, prose(n, 60) + INSULTS[n % 3] * (n < 30) + " " + prose(500 + n, 40)) for n in range(200)
+    ]
     labels = [(n, int(n < 30)) for n in range(200)]
-    odd_labels = [(None, 1), (0, 0), (31, None), (1001, 1), (1002, 0), (1009, 0), (1009, 0), (7777, 1)]
-    return train_toxicity(documents(spark, rows + ODD_ROWS), table(labels + odd_labels, LABELS))
+    labels += [(None, 1), (0, 0), (31, None), (1001, 1), (1002, 0), (1009, 0), (1009, 0), (777, 1)]
+    return train_toxicity(documents(spark, rows + ODD_ROWS), table(labels, LABELS))
 
 
 def test_one_sentence_convicts_a_long_document_and_is_located(spark, model):
