@@ -29,7 +29,7 @@ def long_draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
 
 
 def row_hash(df: DataFrame, purpose: str) -> Column:
-    """A uniform 64-bit integer that depends on ``purpose`` and on every column, of whatever type."""
+    """A uniform 64-bit integer that depends on ``purpose`` and on every column, of any type."""
     parts = []
     for field in df.schema:
         value = quote(field.name)

@@ -153,5 +153,5 @@ def resampled_totals(batches: Iterable[pa.RecordBatch], resamples: int) -> Itera
                 sums[:, 0] += terms @ weights[some]
                 sums[:, 1:] += terms @ draw_counts(draws[some].view(np.uint64), weights[some])
             spread = {"low": [values[start:end].min()], "high": [values[start:end].max()]}
-            group = batch["group"][start : start + 1]
-            yield pa.record_batch({"group": group, "sizes": [sums[0]], "totals": [sums[1]], **spread})
+            found = {"sizes": [sums[0]], "totals": [sums[1]], **spread}
+            yield pa.record_batch({"group": batch["group"][start : start + 1], **found})

@@ -24,9 +24,9 @@ def bootstrap_mean_intervals(
 ) -> DataFrame:
     """Per group: ``n``, the exact mean, and ``ci_low`` and ``ci_high`` from resampling the group.
 
-    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): in every resample, each row is drawn a
-    Poisson(1) number of times. Tasks resample their own values and pass on only a size and a sum per
-    group and resample, so the data is scanned once and no group is gathered in one task.
+    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): in every resample, each row is drawn
+    a Poisson(1) number of times. Tasks resample their own values and pass on only a size and a sum
+    per group and resample, so the data is scanned once and no group is gathered in one task.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = (

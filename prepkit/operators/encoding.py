@@ -14,7 +14,6 @@ from prepkit.operators.reshape import stack_categories
 from prepkit.workspace import case_sensitive, local_table, materialize
 
 MAX_INDICATORS = 10_000
-_LEVEL = "column_name string, value string"
 
 
 @dataclass(frozen=True)
@@ -22,8 +21,8 @@ class OneHotEncoder:
     """The levels of each text column, in code point order; none is dropped, however many there are.
 
     ``levels`` holds ``column_name``, ``value``, its ``position`` from 0, and the name of its
-    ``indicator``, ``<column>_<value>``. A missing value, or one that was not seen when fitting, sets
-    no indicator.
+    ``indicator``, ``<column>_<value>``. A missing value, or one that was not seen when fitting,
+    sets no indicator.
     """
 
     levels: GroupFacts
@@ -32,9 +31,11 @@ class OneHotEncoder:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
         """Learn the levels in one scan."""
-        cells = stack_categories(df, columns) if columns else local_table(df.sparkSession, [], _LEVEL)
-        numbered = number_rows(materialize(cells.dropna().distinct()), ["column_name"], [col("value")])
-        named = numbered.selectExpr(
+        if columns:
+            values = materialize(stack_categories(df, columns).dropna().distinct())
+        else:
+            values = local_table(df.sparkSession, [], "column_name string, value string")
+        named = number_rows(values, ["column_name"], [F.col("value")]).selectExpr(
             "column_name",
             "value",
             "int(position - 1) AS position",
@@ -61,7 +62,7 @@ class OneHotEncoder:
         )
 
     def name_indicators(self, df: DataFrame) -> DataFrame:
-        """Add ``<column>_indicator`` for each fitted column: the name of the indicator that is 1."""
+        """Add ``<column>_indicator`` per fitted column: the name of the indicator that is 1."""
         return self._look_up(df, "indicator", [f"{column}_indicator" for column in self.sizes])
 
     def transform(self, df: DataFrame, max_indicators: int = MAX_INDICATORS) -> DataFrame:
@@ -76,7 +77,8 @@ class OneHotEncoder:
                 "use active_indicators or name_indicators instead"
             )
         found = {(row[0], row[2]): row[3] for row in self.levels.table.collect()}
-        kept, places = other_columns(df, self.sizes), [f"_place_{n}" for n in range(len(self.sizes))]
+        kept = other_columns(df, self.sizes)
+        places = [f"_place_{n}" for n in range(len(self.sizes))]
         names, indicators = list(kept), []
         for place, (column, size) in zip(places, self.sizes.items()):
             names += [found[column, position] for position in range(size)]
@@ -87,7 +89,7 @@ class OneHotEncoder:
         return (case_sensitive(wide) if is_ambiguous else wide).toDF(*names)
 
     def _look_up(self, df: DataFrame, fact: str, names: Sequence[str]) -> DataFrame:
-        """Add a ``fact`` of each fitted column's level, under the corresponding one of ``names``."""
+        """Add a ``fact`` of each fitted column's level, under the matching one of ``names``."""
         for column, name in zip(self.sizes, names):
             own = self.levels.table.where(F.col("column_name") == column).select("value", fact)
             facts = replace(self.levels, table=own.toDF("_level", name), by=("_level",))

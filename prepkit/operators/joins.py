@@ -33,7 +33,8 @@ JoinType = Literal["inner", "left", "left_semi"]
 class HotKeys:
     """The keys of a table that are too large for one task: their hashes and shares of the work.
 
-    They only steer how work is spread: missing one, or listing one too many, never changes a result.
+    They only steer how work is spread: missing one, or listing one too many, never changes a
+    result.
     """
 
     fields: tuple[StructField, ...]
@@ -66,13 +67,13 @@ class HotKeys:
         )
         loads = [*counts, "pairs"]
         totals = seen.agg(F.struct(*(F.sum(load).alias(load) for load in loads))).scalar()
-        shares = [
+        *of_rows, of_pairs = [
             f"if({x} >= greatest({enough}, {LEAST_HOT_SHARE} * total.{x}), {x} / total.{x}, 0)"
             for x in loads
         ]
-        largest = f"array_max(array({', '.join(counts)}))"
-        own = [f"greatest({s}, if({c} = {largest}, {shares[-1]}, 0))" for c, s in zip(counts, shares)]
-        found = seen.withColumn("total", totals).selectExpr("hash", f"array({', '.join(own)}) AS own")
+        most = f"array_max(array({', '.join(counts)}))"
+        own = [f"greatest({s}, if({c} = {most}, {of_pairs}, 0))" for c, s in zip(counts, of_rows)]
+        found = seen.withColumn("total", totals).selectExpr("hash", f"array({', '.join(own)}) own")
         hot = found.where("array_max(own) > 0").collect()
         return [
             replace(none, shares={row.hash: row.own[n] for row in hot if row.own[n]})

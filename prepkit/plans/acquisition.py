@@ -86,8 +86,8 @@ def acquire_from_database(
 ) -> DataFrame:
     """:func:`acquire_properties` straight from a database that is named in the settings.
 
-    Each of the nine tables is read once, in parallel. Once the snapshot is complete, the database is
-    not asked again, and the property job can run from the same ``snapshot_dir``.
+    Each of the nine tables is read once, in parallel. Once the snapshot is complete, the database
+    is not asked again, and the property job can run from the same ``snapshot_dir``.
     """
 
     def copy_and_select() -> DataFrame:

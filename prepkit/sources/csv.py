@@ -62,9 +62,9 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with headers. A record that does not fit the schema stops the job.
 
-    Without a ``schema``, types are inferred from all records as in :func:`infer_csv_columns`.
-    Whole numbers too long for a ``bigint`` stay text, so that no digit is lost. Lines end as
-    the first header does, unless ``line_end`` says otherwise. ``path`` may be the folder of an export.
+    Without a ``schema``, types are inferred from all records as in :func:`infer_csv_columns`. Whole
+    numbers too long for a ``bigint`` stay text, so that no digit is lost. Lines end as the first
+    header does, unless ``line_end`` says otherwise. ``path`` may be the folder of an export.
     """
     if schema is None:
         too_long = (F.col("inferred_type") == "integer") & (F.col("longest") > _BIGINT_DIGITS)

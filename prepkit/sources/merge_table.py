@@ -33,7 +33,8 @@ class MergeTable:
     there are ``max_parts``, a batch takes the newest small ones into its own, so a merge costs in
     proportion to the changes and not to the table. Each part is a :class:`Snapshot`, which makes a
     stop in mid-write harmless. Superseded parts stay readable and are never deleted. Files are
-    written in the order of ``sorted_by``, so that a filter on that column skips most of their pages.
+    written in the order of ``sorted_by``, so that a filter on that column skips most of their
+    pages.
     """
 
     spark: SparkSession

@@ -23,7 +23,7 @@ def test_one_late_id_does_not_widen_the_lookup(spark, tmp_path):
 
 
 def test_ten_batches_read_the_roll_once(spark, sample_dir, tmp_path, monkeypatch):
-    data_dir = tmp_path / "data"
+    data_dir, state_dir = tmp_path / "data", str(tmp_path / "state")
     sales = pq.read_table(table_path(sample_dir, TRANSACTIONS)).sort_by("transaction_id")
     for part, rows in enumerate(np.array_split(np.arange(len(sales)), 10)):
         write_table(pa.concat_tables([sales.take(rows), sales[:1]]), data_dir, TRANSACTIONS, part)
@@ -33,7 +33,7 @@ def test_ten_batches_read_the_roll_once(spark, sample_dir, tmp_path, monkeypatch
     monkeypatch.setattr(transactions, "read_table", lambda *a: reads.append(a[2]) or read_table(*a))
 
     with settings(spark, {BATCH_BYTES_SETTING: 1}):
-        found = transactions.stream_enrich_transactions(spark, str(data_dir), str(tmp_path / "state"))
+        found = transactions.stream_enrich_transactions(spark, str(data_dir), state_dir)
     assert len(list(tmp_path.glob("state/checkpoint/commits/[0-9]*"))) == 10
     assert reads == [PROPERTIES]
     assert_same_table(found, run_sql(str(data_dir), "FROM $stream_enrich_transactions"))
