@@ -40,7 +40,7 @@ def with_upper_excess(customers: DataFrame) -> DataFrame:
 
 
 def _encoded(encoder: OneHotEncoder, rows: DataFrame) -> DataFrame:
-    """A 0/1 column per level or, if they are too many for a table, the name of the one that is 1."""
+    """A 0/1 column per level or, if too many for a table, the name of the one that is 1."""
     fits = encoder.width <= MAX_INDICATORS
     return encoder.transform(rows) if fits else encoder.name_indicators(rows)
 
