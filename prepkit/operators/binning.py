@@ -9,8 +9,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import double_sql, measure, measure_sql, pick
+from prepkit.functions.columns import double_sql, measure, measure_sql, pick, quote, quoted
 from prepkit.functions.features import interval_label
+from prepkit.operators.missing import complete_cases
 from prepkit.operators.quantiles import OUTER_QUARTILES, fit_quantiles
 from prepkit.operators.reshape import stack_measures, with_all_keys
 from prepkit.workspace import local_table
@@ -106,17 +107,27 @@ class EqualWidthBins:
         return low, (high - low) / self.count
 
     def _bin_sql(self, value: str, low: str, step: str) -> str:
-        """Compares with each edge, since dividing by the step can misplace a value on one."""
         within, middle = "<", self.count // 2 + 1
         if self.closed == "right":
             within, middle = "<=", (self.count + 1) // 2
-        inner = " ".join(
-            f"WHEN {value} {within} {low} + {i}D * {step} THEN {i}" for i in range(1, self.count)
-        )
-        return (
-            f"CASE WHEN {value} IS NULL THEN NULL WHEN {step} = 0 THEN {middle} "
-            f"{inner} ELSE {self.count} END"
-        )
+        first = _first_bin_sql(value, low, step, self.count, within)
+        return f"CASE WHEN {value} IS NULL THEN NULL WHEN {step} = 0 THEN {middle} ELSE {first} END"
+
+
+def _first_bin_sql(value: str, low: str, step: str, count: int, within: str = "<") -> str:
+    """The first of ``count`` bins whose upper edge ``value`` is ``within``, or else the last.
+
+    It bisects the edges, since dividing by the step can misplace a value that lies on one.
+    """
+
+    def among(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        is_below = f"{value} {within} {low} + {middle}D * {step}"
+        return f"if({is_below}, {among(first, middle)}, {among(middle + 1, last)})"
+
+    return among(1, count)
 
 
 def binned_counts(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -134,9 +145,35 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFr
     return EqualWidthBins(fit_ranges(df, columns), bins, "left").pair_counts(df)
 
 
+def condense_points(
+    df: DataFrame, x: str, y: str, by: Sequence[str] = (), bins: int = 100
+) -> DataFrame:
+    """A scatter chart of all rows that have both values, with one point per group and grid cell.
+
+    Gives ``bin_x`` and ``bin_y``, from 1 to ``bins``, and the ``num_rows``, ``mean_x`` and
+    ``mean_y`` of the rows there. A constant axis has only its last bin, and null is a group.
+    """
+    points = complete_cases(df, [x, y])
+    ranges, cells = fit_ranges(points, [x, y]), []
+    for name, axis in ((x, "bin_x"), (y, "bin_y")):
+        low, high = ranges.get(name, (0.0, 0.0))
+        grid = double_sql(low), double_sql((high - low) / bins)
+        cells.append(F.expr(_first_bin_sql(quote(name), *grid, bins)).alias(axis))
+    return points.groupBy(*quoted(by), *cells).agg(
+        F.count("*").alias("num_rows"),
+        F.avg(measure(x)).alias("mean_x"),
+        F.avg(measure(y)).alias("mean_y"),
+    )
+
+
+def quartile_label(column: str, quartiles: Sequence[float | None], labels: Sequence[str]) -> Column:
+    """One of three ``labels`` for a positive value: up to q1, up to q3, or above."""
+    return interval_label(measure(column), [0.0, *quartiles, math.inf], labels)
+
+
 def quartile_class(
     df: DataFrame, column: str, labels: Sequence[str], weight: str | None = None
 ) -> Column:
-    """One of three ``labels`` for a positive value: up to q1 of ``df``, up to its q3, or above."""
-    q1, q3 = fit_quantiles(df, [column], OUTER_QUARTILES, weight)[column]
-    return interval_label(measure(column), [0.0, q1, q3, math.inf], labels)
+    """:func:`quartile_label` by the quartiles of ``df`` itself."""
+    quartiles = fit_quantiles(df, [column], OUTER_QUARTILES, weight)[column]
+    return quartile_label(column, quartiles, labels)

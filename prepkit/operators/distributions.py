@@ -1,31 +1,37 @@
-"""P-values in Spark SQL, which has no t or F distribution of its own.
+"""P-values in Spark SQL, which has no t, F or chi-square distribution of its own.
 
 The F distribution's upper tail is a regularised incomplete beta function ``I_x(a, b)``. It is
 evaluated by the continued fraction of DiDonato and Morris (1992), with Stirling's series for the
 leading factor. Both stay accurate when the degrees of freedom run into the trillions.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.functions.columns import double_sql, quoted
+from prepkit.functions.columns import quoted
 
 ALPHA = 0.05
 _SMALLEST_P = 1e-300
-# Below this, Stirling's series is too coarse and exact values are looked up instead.
+# Below this, Stirling's series is too coarse, and is reached by the gamma function's recurrence.
 _SERIES_FROM = 15
+# With this many degrees of freedom in its denominator, F is a scaled chi-square to the last digit.
+_ENDLESS = 1e30
 
 
-def _stirling_error_sql(z: str) -> str:
-    """``ln Gamma(z)`` minus Stirling's approximation of it, for a positive multiple of 1/2."""
-    halves = [twice / 2 for twice in range(1, 2 * _SERIES_FROM)]
-    exact = [math.lgamma(h) - (h - 0.5) * math.log(h) + h - math.log(math.tau) / 2 for h in halves]
-    table = f"try_element_at(array({', '.join(map(double_sql, exact))}), int(2 * {z}))"
+def _stirling_series_sql(z: str) -> str:
     square = f"({z} * {z})"
-    series = f"(1D/12 - (1D/360 - (1D/1260 - 1D/1680 / {square}) / {square}) / {square}) / {z}"
-    return f"if({z} < {_SERIES_FROM}, {table}, {series})"
+    return f"(1D/12 - (1D/360 - (1D/1260 - 1D/1680 / {square}) / {square}) / {square}) / {z}"
+
+
+def _stirling_error_sql(z: str) -> str:
+    """``ln Gamma(z)`` minus Stirling's approximation of it, for any positive ``z``."""
+    far = f"({z} + {_SERIES_FROM})"
+    rising = " * ".join(f"({z} + {step})" for step in range(_SERIES_FROM))
+    stepped = (
+        f"{_stirling_series_sql(far)} + ({far} - 0.5D) * ln({far}) - ({z} - 0.5D) * ln({z})"
+        f" - {_SERIES_FROM} - ln({rising})"
+    )
+    return f"if({z} < {_SERIES_FROM}, {stepped}, {_stirling_series_sql(z)})"
 
 
 # The fraction converges left of the distribution's mean; right of it, the other tail is computed.
@@ -63,7 +69,7 @@ def with_f_test(
 ) -> DataFrame:
     """Add the upper-tail ``p_value`` of an F statistic, and ``reject_null`` if it is <= ``alpha``.
 
-    Both are null where the statistic is, or where a whole number of degrees of freedom is below 1.
+    Both are null where the statistic is, or where a number of degrees of freedom is below 1.
     A two-sided t-test is the case ``f = t * t`` with one degree of freedom in the numerator.
     """
     defined = f.isNotNull() & (numerator_df >= 1) & (denominator_df >= 1)
@@ -75,3 +81,10 @@ def with_f_test(
         .selectExpr(*quoted(df.columns), f"{_P_VALUE} AS p_value")
         .withColumn("reject_null", F.col("p_value") <= alpha)
     )
+
+
+def with_chi_square_test(
+    df: DataFrame, statistic: Column, freedom: Column, alpha: float = ALPHA
+) -> DataFrame:
+    """:func:`with_f_test` for a chi-square ``statistic`` with ``freedom`` degrees of freedom."""
+    return with_f_test(df, F.try_divide(statistic, freedom), freedom, F.lit(_ENDLESS), alpha)

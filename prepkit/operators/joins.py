@@ -182,6 +182,14 @@ class GroupFacts:
         """The facts that meet ``condition``."""
         return replace(self, table=self.table.where(condition))
 
+    def select(self, *columns: Column | str) -> "GroupFacts":
+        """The same facts with only the group's keys and ``columns``."""
+        return replace(self, table=self.table.select(*quoted(self.by), *columns))
+
+    def renamed(self, *names: str) -> "GroupFacts":
+        """The same facts, with ``names`` for the columns that follow the group's keys."""
+        return replace(self, table=self.table.toDF(*self.by, *names))
+
     def attach_to(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
         """Each of ``rows`` joined to the facts of its group."""
         if self.is_small:
