@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepkit import plans, streaming
 from prepkit.plans.delivery import deliver
+from prepkit.plans.from_database import wrangle_from_database
 from prepkit.session import build_session
 from prepkit.sources.catalog import SCHEMAS
 from prepkit.sources.jdbc import CONNECTIONS
@@ -31,6 +32,7 @@ _KINDS = {
     "report": "print or write one table",
     "stream": "bring a stream's stored table up to date",
 }
+_DATABASE_NAME = "its name in the spark.prepkit.jdbc.<name>.* settings"
 _PRINTED_ROWS = 50
 
 
@@ -60,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="prepkit", description=__doc__.splitlines()[0])
     kinds = parser.add_subparsers(dest="kind", required=True)
     _add_load_command(kinds.add_parser("load", help="copy a source table into a data folder"))
+    _add_wrangle_command(kinds.add_parser("wrangle", help="run the property job from databases"))
     for kind, commands in find_commands().items():
         names = kinds.add_parser(kind, help=_KINDS[kind])
         names = names.add_subparsers(required=True, metavar="NAME")
@@ -81,7 +84,7 @@ def _add_load_command(command: argparse.ArgumentParser) -> None:
     command.add_argument("data_dir", help=_FOLDERS["data_dir"])
     origins = command.add_subparsers(required=True, metavar="ORIGIN")
     database = origins.add_parser("database", help="read it over JDBC")
-    database.add_argument("database", help="its name in the spark.prepkit.jdbc.<name>.* settings")
+    database.add_argument("database", help=_DATABASE_NAME)
     database.add_argument("--query", help="SQL to run instead of reading the table of that name")
     database.add_argument("--split-by", help="an integer column to divide the read by")
     database.add_argument("--connections", type=int, default=CONNECTIONS, help="parallel reads")
@@ -91,6 +94,16 @@ def _add_load_command(command: argparse.ArgumentParser) -> None:
     csv.set_defaults(function=load_from_csv)
 
 
+def _add_wrangle_command(command: argparse.ArgumentParser) -> None:
+    for name in ("homes_database", "customers_database"):
+        command.add_argument(name, help=_DATABASE_NAME)
+    command.add_argument("snapshot_dir", help="the folder for the snapshot of the acquired homes")
+    command.add_argument("export_dir", help="the folder for the export of the customers")
+    command.add_argument("tables_dir", help="a new folder for the job's tables")
+    command.add_argument("--connections", type=int, default=CONNECTIONS, help="parallel reads")
+    command.set_defaults(function=wrangle_from_database)
+
+
 def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         option, default = "--" + name.replace("_", "-"), parameter.default

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from prepkit.workspace import scratch_folder, side_by_side
 
 # The tables that only count rows. Their content is also written to the log.
-_COUNTS = ("split_shapes", "flagged_rows", "outliers_removed", "rows_per_fips")
+_COUNTS = ("split_shapes", "flagged_rows", "outliers_removed", "rows_per_fips", "homes_per_status")
 
 _log = logging.getLogger(__name__)
 

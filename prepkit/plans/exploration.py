@@ -22,13 +22,16 @@ from prepkit.operators.missing import complete_cases
 from prepkit.operators.outliers import Fences, box_stats
 from prepkit.operators.profile import value_counts
 from prepkit.operators.reshape import stack_categories, with_all_keys
-from prepkit.operators.sampling import CHART_POINTS, exact_split, sample_rows, scatter_points
+from prepkit.operators.sampling import CHART_POINTS, sample_rows, scatter_points
 from prepkit.plans.delivery import deliver, write_tables
 from prepkit.plans.homes import AGE_BANDS, COUNTIES, ERROR_COLUMNS, with_error_columns
-from prepkit.plans.wrangling import CATEGORIES, prepare_properties
+from prepkit.plans.wrangling import CATEGORIES, IDENTITY, prepare_properties, split_homes
 from prepkit.workspace import local_table
 
-_IDENTITY = ("id", "logerror")
+
+def with_age_band(homes: DataFrame) -> DataFrame:
+    """Add ``age_band``, which is null for an age outside all bands."""
+    return homes.withColumn("age_band", interval_label(F.col("age"), AGE_BANDS))
 
 
 @dataclass(frozen=True)
@@ -66,8 +69,7 @@ class Exploration:
 
     def error_by(self, *columns: str) -> DataFrame:
         """Mean absolute error with its 95% interval for each combination of ``columns``."""
-        banded = self.trimmed.withColumn("age_band", interval_label(F.col("age"), AGE_BANDS))
-        return mean_intervals(banded, "abs_error", columns)
+        return mean_intervals(with_age_band(self.trimmed), "abs_error", columns)
 
     def error_by_category(self) -> DataFrame:
         """Mean absolute error with its 95% interval for every value of every category column."""
@@ -104,10 +106,10 @@ class Exploration:
         """An analysis of variance of absolute error by its sign, which equals a pooled t-test."""
         return one_way_anova(with_error_columns(self.homes), ["abs_error"], ["error_sign"])
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The numbers behind every chart and test of the study."""
+    def distributions_and_trends(self) -> dict[str, DataFrame]:
+        """The trimmed homes, and the numbers behind every chart that is not one of group means."""
         trimmed, facets = self.trimmed, ["county", "error_sign"]
-        sample = sample_rows(trimmed, CHART_POINTS, _IDENTITY)
+        sample = sample_rows(trimmed, CHART_POINTS, IDENTITY)
         return {
             "category_counts": value_counts(self.homes, CATEGORIES),
             "histograms": histograms(self.homes, numeric_columns(self.homes, exclude=["id"])),
@@ -115,13 +117,19 @@ class Exploration:
             "trimmed": trimmed,
             "correlations": self.correlations(),
             "feature_trends": trend_by_feature(trimmed, self.measures, "abs_error"),
-            "scatter_points": scatter_points(sample, self.measures, _IDENTITY, ERROR_COLUMNS),
+            "scatter_points": scatter_points(sample, self.measures, IDENTITY, ERROR_COLUMNS),
+            "age_trends": trend_lines(trimmed, "age", "abs_error", facets),
+            "error_boxes": box_stats(trimmed, "abs_error", facets),
+        }
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The numbers behind every chart and test of the study."""
+        return {
+            **self.distributions_and_trends(),
             "error_by_category": self.error_by_category(),
             "error_by_age_band": self.error_by("age_band", "error_sign"),
             "error_by_home_size": self.error_by("home_size", "error_sign"),
             "error_by_county_bedrooms": self.error_by("county", "bedrooms", "error_sign"),
-            "age_trends": trend_lines(trimmed, "age", "abs_error", facets),
-            "error_boxes": box_stats(trimmed, "abs_error", facets),
             "error_by_county_sign_size": self.error_by_county_sign_size(),
             "hypothesis_tests": self.hypothesis_tests(),
         }
@@ -135,8 +143,8 @@ def run_exploration(
     With ``train_only``, just the property job's train set is looked at, which keeps its validate
     and test sets unseen.
     """
-    homes = complete_cases(prepare_properties(spark, data_dir))
-    return Exploration(exact_split(homes, _IDENTITY, seed).train if train_only else homes)
+    homes = prepare_properties(spark, data_dir)
+    return Exploration(split_homes(homes, seed).train if train_only else complete_cases(homes))
 
 
 def trim_prepared_properties(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.draws import DEFAULT_SEED
-from prepkit.operators.binning import pair_density
+from prepkit.operators.binning import condense_points, pair_density
 from prepkit.operators.kmeans import (
     KMeansFit,
     assign_each,
@@ -53,6 +53,15 @@ class FlowerStudy:
         clustered = self.assignments().where("cluster IS NOT NULL")
         return sample_rows(clustered, CHART_POINTS, [KEY], self.seed)
 
+    def scatter_cells(self) -> DataFrame:
+        """All clustered flowers as one point per cluster, species and cell of a 100 by 100 grid."""
+        model = self.fit.model
+        clustered = self.flowers.withColumn("cluster", model.cluster())
+        cells = condense_points(clustered, *FEATURES, by=["cluster", "species"])
+        x, y = model.centroid_columns(F.col("cluster")).values()
+        cells = cells.withColumnRenamed("num_rows", "num_flowers")
+        return cells.withColumns({"centroid_x": x, "centroid_y": y})
+
     def centroids(self) -> DataFrame:
         """Per cluster: its centroid, size, feature means and inertia."""
         return self.fit.summary(self.flowers.sparkSession)
@@ -110,6 +119,11 @@ def flower_cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_flower_study(spark, data_dir).scatter_points()
 
 
+def cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All flowers by cluster and species, with the centroids, condensed to a size one can draw."""
+    return run_flower_study(spark, data_dir).scatter_cells()
+
+
 def flower_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid, size, feature means and spread of each of three clusters."""
     return run_flower_study(spark, data_dir).centroids()

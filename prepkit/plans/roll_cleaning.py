@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.columns import measure
 from prepkit.operators.duplicates import drop_duplicates
+from prepkit.operators.imputation import MedianImputer
 from prepkit.operators.missing import (
     DensePart,
     FillCounts,
@@ -13,12 +14,26 @@ from prepkit.operators.missing import (
     threshold_sweep,
 )
 from prepkit.plans.delivery import deliver
-from prepkit.plans.homes import DEFAULT_FILLS, MAIN_MEASURES
+from prepkit.plans.homes import MAIN_MEASURES
 from prepkit.plans.wrangling import HOME_COLUMN_SHARE
 from prepkit.sources.catalog import PROPERTIES, scan_table
 
 _CANDIDATE_PERCENTS = (50, 60, 64, 95)
 _MODEL_INPUTS = (*MAIN_MEASURES, "taxvaluedollarcnt", "structuretaxvaluedollarcnt")
+# The model inputs for which a missing value has no default meaning.
+_WITHOUT_DEFAULT = (
+    "bedroomcnt",
+    "bathroomcnt",
+    "calculatedfinishedsquarefeet",
+    "yearbuilt",
+    "latitude",
+    "longitude",
+    "lotsizesquarefeet",
+    "taxamount",
+    "taxvaluedollarcnt",
+    "structuretaxvaluedollarcnt",
+)
+_AREAS = ("regionidzip", "fips")
 
 
 def run_roll_pruning(spark: SparkSession, data_dir: str) -> DensePart:
@@ -51,7 +66,7 @@ def complete_case_loss_by_county(spark: SparkSession, data_dir: str) -> DataFram
     required = {
         "complete_dense": FillCounts.fit(roll).dense_columns(HOME_COLUMN_SHARE),
         "complete_raw": _MODEL_INPUTS,
-        "complete_filled": [name for name in _MODEL_INPUTS if name not in DEFAULT_FILLS],
+        "complete_filled": _WITHOUT_DEFAULT,
     }
     return roll.groupBy(measure("fips").alias("fips")).agg(
         F.count("*").alias("num_rows"),
@@ -59,6 +74,17 @@ def complete_case_loss_by_county(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def impute_property_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's model inputs with their gaps filled, so that no home need be dropped.
+
+    A gap takes the median of the record's zip, or else of its county, or else of the whole roll.
+    ``imputed_columns`` names the measures that were filled.
+    """
+    roll = scan_table(spark, data_dir, PROPERTIES, ["id", *_WITHOUT_DEFAULT, *_AREAS])
+    imputer = MedianImputer.fit(roll, _WITHOUT_DEFAULT, _AREAS)
+    return imputer.transform(roll, list_as="imputed_columns").drop(*_AREAS)
+
+
 def drop_duplicate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record for each set that differs only in the record id, with its number of copies."""
     return drop_duplicates(scan_table(spark, data_dir, PROPERTIES), "id", count_as="copies")

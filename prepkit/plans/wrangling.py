@@ -1,14 +1,15 @@
 """From acquired homes to model-ready sets: clean, derive features, deduplicate, split and scale."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.columns import require_columns
 from prepkit.functions.draws import DEFAULT_SEED
 from prepkit.functions.features import any_positive, collapse_categories
-from prepkit.operators.binning import quartile_class
+from prepkit.operators.binning import quartile_class, quartile_label
 from prepkit.operators.duplicates import drop_duplicates
 from prepkit.operators.joins import decode_codes
 from prepkit.operators.missing import (
@@ -21,7 +22,9 @@ from prepkit.operators.missing import (
     is_dense_row,
 )
 from prepkit.operators.profile import schema_info, summarize, table_shape
+from prepkit.operators.quantiles import OUTER_QUARTILES, fit_quantiles
 from prepkit.operators.reshape import codes_as_text, drop_columns, one_row_per_column
+from prepkit.operators.sampling import Split, exact_split
 from prepkit.plans.acquisition import acquire_properties, select_homes
 from prepkit.plans.delivery import deliver
 from prepkit.plans.homes import DEFAULT_FILLS, county, home_age, lookups
@@ -42,6 +45,8 @@ RENAMES = {
 # The categories that keep their name; all others become "Other".
 KEPT_CATEGORIES = {"aircon": ("None", "Central"), "heating": ("None", "Central", "Floor/Wall")}
 HOME_SIZES = ("small", "medium", "large")
+# What identifies a prepared home: one that was sold twice on a day has two errors.
+IDENTITY = ("id", "logerror")
 
 _FEATURE_INPUTS = (*RENAMES, *KEPT_CATEGORIES, "structuretaxvaluedollarcnt", "yearbuilt", "fips")
 _DERIVED = ("age", "openness", "tax_per_sqft", "est_tax_rate", "val_per_sqft")
@@ -84,9 +89,19 @@ def clean_homes(acquired: DataFrame, column_share: float = HOME_COLUMN_SHARE) ->
 
 def engineer_features(homes: DataFrame) -> DataFrame:
     """Keep the homes that have a bedroom or a bathroom, and add the features of each row."""
+    return with_features(homes).where(has_rooms())
+
+
+def has_rooms() -> Column:
+    """Whether a home has a bedroom or a bathroom; null if its known counts do not tell."""
+    return any_positive(F.col("bedrooms"), F.col("bathrooms"))
+
+
+def with_features(homes: DataFrame) -> DataFrame:
+    """Give the assessor's columns their analysis names, and add the features of each row."""
     require_columns(homes, _FEATURE_INPUTS, "feature engineering")
     area, bedrooms, bathrooms = F.col("area"), F.col("bedrooms"), F.col("bathrooms")
-    homes = homes.withColumnsRenamed(RENAMES).where(any_positive(bedrooms, bathrooms))
+    homes = homes.withColumnsRenamed(RENAMES)
     collapsed = {
         name: collapse_categories(F.col(name), kept) for name, kept in KEPT_CATEGORIES.items()
     }
@@ -103,13 +118,23 @@ def engineer_features(homes: DataFrame) -> DataFrame:
     )
 
 
-def with_home_size(homes: DataFrame, weight: str | None = None) -> DataFrame:
+def home_size(area_quartiles: Sequence[float | None]) -> Column:
+    """How a home's area compares with the first and third quartile of some homes' areas."""
+    return quartile_label("area", area_quartiles, HOME_SIZES)
+
+
+def with_home_size(homes: DataFrame) -> DataFrame:
     """Add ``home_size``: how a home's area compares with the quartiles of all ``homes``."""
-    return homes.withColumn("home_size", quartile_class(homes, "area", HOME_SIZES, weight))
+    return homes.withColumn("home_size", quartile_class(homes, "area", HOME_SIZES))
 
 
 def prepare_homes(cleaned: DataFrame) -> DataFrame:
-    """The analysis table: features derived, other columns removed, and repeated homes merged.
+    """The analysis table: features derived, other columns removed, and repeated homes merged."""
+    return prepare_and_measure_homes(cleaned)[0]
+
+
+def prepare_and_measure_homes(cleaned: DataFrame) -> tuple[DataFrame, Sequence[float | None]]:
+    """:func:`prepare_homes`, and the area quartiles behind its home sizes.
 
     The result is checkpointed. Sizes come last, from that narrow table, with repeats still counted.
     """
@@ -117,16 +142,26 @@ def prepare_homes(cleaned: DataFrame) -> DataFrame:
     columns = [name for name in PREPARED_COLUMNS if name != "home_size"]
     require_columns(featured, columns, "the analysis table")
     merged = materialize(drop_duplicates(featured.selectExpr(*columns), "id", count_as="copies"))
-    return with_home_size(merged, weight="copies").drop("copies")
+    quartiles = fit_quantiles(merged, ["area"], OUTER_QUARTILES, weight="copies")["area"]
+    return merged.drop("copies").withColumn("home_size", home_size(quartiles)), quartiles
+
+
+def split_homes(prepared: DataFrame, seed: int = DEFAULT_SEED) -> Split:
+    """The complete homes, in the same three sets as the property job puts them in."""
+    return exact_split(complete_cases(prepared), IDENTITY, seed)
+
+
+def wrangle_homes(acquired: DataFrame, seed: int = DEFAULT_SEED) -> ModelData:
+    """Clean and prepare acquired homes, and split and scale the complete ones."""
+    full = prepare_homes(clean_homes(acquired).table)
+    return ModelData.build(full, complete_cases(full), "id", ["logerror"], seed)
 
 
 def run_property_job(
     spark: SparkSession, data_dir: str, snapshot_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> ModelData:
     """Acquire through the snapshot, clean, prepare, and split and scale the complete homes."""
-    acquired = acquire_properties(spark, data_dir, snapshot_dir)
-    full = prepare_homes(clean_homes(acquired).table)
-    return ModelData.build(full, complete_cases(full), "id", ["logerror"], seed)
+    return wrangle_homes(acquire_properties(spark, data_dir, snapshot_dir), seed)
 
 
 def run_basic_property_job(
