@@ -6,6 +6,7 @@ never texts, and every aggregate is partial, so a text may have any number of co
 """
 
 import string
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ from prepkit.llm.frames import FILTER_BITS, KeyFilter, one_row_per, store_totals
 PREFIX_CHARS = 256
 
 
+class _Refinement(NamedTuple):
+    """The rows that prove unique early, the others with their ``group`` column, and the groups."""
+
+    alone: DataFrame
+    grouped: DataFrame
+    group: str
+    groups: DataFrame
+
+
 def text_digest(text_column: str) -> Column:
     """SHA-256 in hex of a text with A-Z in lower case: equal for equal texts."""
     return F.sha2(_fold_case(text_of(text_column)), 256)
@@ -37,7 +47,7 @@ def mark_exact_duplicates(
     The groups that survive a step are broadcast as a bitmap of at most ``filter_bits`` bits. One
     that is too small lets lone documents through to the full hash, but never changes the result.
     """
-    alone, grouped, group = _refine(docs, id_column, text_column, filter_bits)
+    alone, grouped, group, _ = _refine(docs, id_column, text_column, filter_bits)
 
     def marked(rows: DataFrame, keep_id: Column, size: Column) -> DataFrame:
         kept = col(id_column).eqNullSafe(keep_id)
@@ -55,20 +65,23 @@ def drop_exact_duplicates(
     text_column: str = "text",
     filter_bits: int = FILTER_BITS,
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each group of :func:`mark_exact_duplicates`."""
-    alone, grouped, group = _refine(docs, id_column, text_column, filter_bits)
+    """Exactly one row, unchanged, of each group of :func:`mark_exact_duplicates`.
+
+    Only rows that tie for their group's ``keep_id`` are brought together to choose among them.
+    """
+    alone, grouped, group, groups = _refine(docs, id_column, text_column, filter_bits)
     winners = grouped.where(col(id_column).eqNullSafe(col(group)["keep_id"]))
-    return alone.unionByName(one_row_per(winners, group).drop(group))
+    is_tied = col(group)["winners"] > 1
+    if not groups.where(is_tied).isEmpty():
+        winners = winners.where(~is_tied).unionByName(one_row_per(winners.where(is_tied), group))
+    return alone.unionByName(winners.drop(group))
 
 
 def _fold_case(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _refine(
-    docs: DataFrame, id_column: str, text_column: str, filter_bits: int
-) -> tuple[DataFrame, DataFrame, str]:
-    """The rows that prove unique early, the others with a struct of their group, and its name."""
+def _refine(docs: DataFrame, id_column: str, text_column: str, filter_bits: int) -> _Refinement:
     alive, passes = free_name(docs, "alive"), free_name(docs, "passes")
     digest, group = free_name(docs, "digest"), free_name(docs, "group")
     text = text_of(text_column)
@@ -82,8 +95,14 @@ def _refine(
         rows = rows.withColumn(alive, col(alive) & col(passes)).drop(passes)
 
     survivors = rows.where(col(alive)).withColumn(digest, text_digest(text_column))
-    facts = F.struct(digest, F.max(col(id_column)).alias("keep_id"), F.count("*").alias("size"))
-    groups = store_totals(survivors.groupBy(digest).agg(facts.alias(group)), "equal-texts")
+    by_id = survivors.groupBy(digest, col(id_column).alias("id")).count()
+    facts = F.struct(
+        digest,
+        F.max("id").alias("keep_id"),
+        F.sum("count").alias("size"),
+        F.max(F.struct("id", "count"))["count"].alias("winners"),
+    )
+    groups = store_totals(by_id.groupBy(digest).agg(facts.alias(group)), "equal-texts")
     columns = quoted(docs.columns)
     grouped = survivors.join(groups, digest, "left").select(*columns, group)
-    return rows.where(~col(alive)).select(*columns), grouped, group
+    return _Refinement(rows.where(~col(alive)).select(*columns), grouped, group, groups)

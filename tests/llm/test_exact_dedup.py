@@ -38,6 +38,12 @@ def test_one_row_of_each_text_stays_and_no_python_runs(spark):
     assert not [word for word in ("Python", "InArrow", "Pandas") if word in final_plan(left)]
 
 
+def test_rows_with_ids_of_their_own_need_no_tie_break(spark):
+    left = drop_exact_duplicates(documents(spark, [(1, "Same"), (2, "same"), (3, "some")]))
+    assert tally(left, "doc_id") == Counter([(2,), (3,)])
+    assert "Window" not in final_plan(left)
+
+
 def test_empty_table(spark):
     assert mark_exact_duplicates(documents(spark, [])).collect() == []
 
