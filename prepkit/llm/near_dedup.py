@@ -104,7 +104,9 @@ def drop_near_duplicates(
     rows = docs.withColumn(key, document_key(id_column, text_column))
     rows = affected.flag(rows, F.xxhash64(key), suspect)
     losers = verdicts.where("doc != root").select(F.col("doc").alias(key))
-    cleared = one_row_per(rows.where(suspect), key).join(losers, key, "anti")
+    cleared = rows.where(suspect).join(losers, key, "anti")
+    if not verdicts.where("doc = root AND count > 1").isEmpty():
+        cleared = one_row_per(cleared, key)
     return rows.where(~col(suspect)).unionByName(cleared).select(*quoted(docs.columns))
 
 

@@ -9,7 +9,7 @@ import numpy as np
 
 from prepkit.llm.components import connected_components
 from prepkit.llm.minhash import CirculantMinHash
-from prepkit.llm.near_dedup import Similarity, mark_near_duplicates
+from prepkit.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, tally
 
 
@@ -51,6 +51,14 @@ def test_components_match_brute_force_when_circles_span_many_tiles(spark):
     assert tally(marked, "doc_id", "n_shingles", "component_id", "kept") == brute_force(rows)
 
 
+def test_one_row_of_each_component_stays_with_or_without_repeated_rows(spark):
+    text = prose(1, 200)
+    rows = [(1, text), (2, text + " more"), (3, prose(2, 200))]
+    for repeats in (1, 3):
+        left = drop_near_duplicates(documents(spark, rows * repeats))
+        assert tally(left, "doc_id") == Counter([(1,), (3,)])
+
+
 def test_empty_table(spark):
     assert mark_near_duplicates(documents(spark, [])).collect() == []
 
