@@ -6,22 +6,23 @@ equally stocked means that later pieces nearly always find a sequence that they
 are dealt at random into lanes, which are packed independently.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from prepkit.functions.columns import col, free_name
 from prepkit.functions.draws import DEFAULT_SEED
+from prepkit.llm.buffers import struct_column
 from prepkit.llm.byte_bpe import ID_TYPE
-from prepkit.llm.frames import with_draws
+from prepkit.llm.frames import with_draws, with_fields
 from prepkit.workspace import store
 
 LANE_PIECES = 2**14
 _PIECES_PER_CUT = 32
+_PLACE = "sequence_id bigint, offset bigint"
 
 
 class SumOfSquaresPacker:
@@ -93,37 +94,31 @@ def pack_pieces(
     ``pieces`` is computed once and stored, so select only the columns that are needed later.
 
     A lane has about ``lane_pieces`` pieces. They reach the rule longest first, so that short ones
-    top up the sequences that are still open at the end, or else in a seeded random order.
+    top up the sequences that are still open at the end, or else in a seeded random order. Only
+    their lengths leave the JVM.
     """
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
     draw, lane = free_name(pieces, "draw"), free_name(pieces, "lane")
     rows, census = with_draws(pieces, draw, F.col("length"), f"packing:{seed}")
     lanes = census.count() // lane_pieces + 1
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(_PLACE)
+    def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = packer = None
-        for batch in batches:
-            sequences, offsets = [], []
-            for number, length in zip(batch[lane].to_pylist(), batch["length"].to_pylist()):
+        for numbers, lengths in batches:
+            sequences, offsets = np.empty((2, len(numbers)), np.int64)
+            for row, (number, length) in enumerate(zip(numbers.to_pylist(), lengths.to_pylist())):
                 if number != current:
                     current, packer = number, SumOfSquaresPacker(capacity)
-                sequence, offset = packer.place(length)
-                sequences.append(sequence * lanes + number)
-                offsets.append(offset)
-            yield (
-                batch.drop_columns([draw, lane])
-                .append_column("sequence_id", pa.array(sequences, pa.int64()))
-                .append_column("offset", pa.array(offsets, pa.int64()))
-            )
-
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+                sequence, offsets[row] = packer.place(length)
+                sequences[row] = sequence * lanes + number
+            yield struct_column(sequence_id=sequences, offset=offsets)
+
     arrival = [F.desc("length"), draw] if longest_first else [draw]
-    return (
-        rows.withColumn(lane, F.pmod(draw, lanes))
-        .repartition(lanes, lane)
-        .sortWithinPartitions(lane, *arrival)
-        .mapInArrow(pack, schema)
-    )
+    dealt = rows.withColumn(lane, F.pmod(draw, lanes)).repartition(lanes, lane)
+    # A piece's place depends on all before it, so Spark must neither reorder nor skip any.
+    place = pack.asNondeterministic()(lane, "length")
+    return with_fields(dealt.sortWithinPartitions(lane, *arrival), place, _PLACE).drop(draw, lane)
 
 
 def assemble_sequences(

@@ -78,3 +78,11 @@ def test_little_padding_is_left(spark, larger_sample_dir):
 
 def test_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_later_steps_do_not_change_where_pieces_lie(table):
+    pieces = table([(n, 1 + n * 37 % 60) for n in range(400)], "n int, length int")
+    packed = pack_pieces(pieces, 64, lane_pieces=100)
+    whole = sorted(packed.collect())
+    assert packed.where("n % 3 = 0").orderBy("n").collect() == whole[::3]
+    assert sorted(packed.repartition("n").collect()) == whole
