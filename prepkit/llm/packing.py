@@ -115,7 +115,8 @@ def pack_pieces(
             yield struct_column(sequence_id=sequences, offset=offsets)
 
     arrival = [F.desc("length"), draw] if longest_first else [draw]
-    dealt = rows.withColumn(lane, F.pmod(draw, lanes)).repartition(lanes, lane)
+    # Hashing the lanes to as many tasks would give some tasks several and a third of them none.
+    dealt = rows.withColumn(lane, F.pmod(draw, lanes).cast("int")).repartitionById(lanes, lane)
     # A piece's place depends on all before it, so Spark must neither reorder nor skip any.
     place = pack.asNondeterministic()(lane, "length")
     return with_fields(dealt.sortWithinPartitions(lane, *arrival), place, _PLACE).drop(draw, lane)
