@@ -5,9 +5,7 @@ loaders map into memory. :func:`ids_as_array` turns them into an ordinary array.
 """
 
 import base64
-import struct
-from collections.abc import Callable
-from functools import lru_cache
+from codecs import charmap_decode
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +26,7 @@ from prepkit.llm.frames import text_of, with_kernel
 
 ID_TYPE = np.dtype("<u4")
 ENCODE_SLICE_BYTES = 1024**2
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 
 
 def byte_table() -> list[str]:
@@ -160,7 +158,7 @@ class _Encoder:
     """Encodes the slices of one task, each distinct word of a slice once."""
 
     def __init__(self, description: str, spellings: pa.Array, offsets: bool, decodes: bool) -> None:
-        self.ids_of = _word_encoder(Tokenizer.from_str(description))
+        self.ids_of = _WordIds(Tokenizer.from_str(description), len(spellings)).__getitem__
         self.token_sizes = np.diff(flat_bytes(spellings)[1])
         self.spellings, self.offsets, self.decodes = spellings, offsets, decodes
 
@@ -186,23 +184,29 @@ class _Encoder:
         return pa.array(list(map(self.ids_of, distinct)), pa.binary()).take(coded.indices)
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """From a word to its binary ids. The library is asked only about words not seen of late."""
-    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-    table = byte_table()
+class _WordIds(dict):
+    """From a word to its binary ids. The library is asked only about words that are not yet here.
+
+    It starts afresh at ``CACHED_WORDS`` words, which costs less than tracking their last use.
+    """
 
-    @lru_cache(CACHED_WORDS)
-    def ids_of(word: bytes) -> bytes:
+    def __init__(self, tokenizer: Tokenizer, id_count: int) -> None:
+        super().__init__()
+        self.split, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self.table = "".join(byte_table())
+        self.packed = [number.to_bytes(ID_TYPE.itemsize, "little") for number in range(id_count)]
+
+    def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         if text.removeprefix(" ").isalpha():
             # Letters alone are one match of the split pattern, which is costly to run.
-            matches = [word.decode("latin-1").translate(table)]
+            tokens = self.merge(charmap_decode(word, "strict", self.table)[0])
         else:
-            matches = [match for match, _ in split(text)]
-        ids = [token.id for match in matches for token in merge(match)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return ids_of
+            tokens = [token for match, _ in self.split(text) for token in self.merge(match)]
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = b"".join([self.packed[token.id] for token in tokens])
+        return ids
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
