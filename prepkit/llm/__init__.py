@@ -10,7 +10,8 @@ Every operator takes a DataFrame and treats odd input alike:
 * An empty table gives an empty result with the usual columns.
 
 Intermediate tables are written under ``spark.checkpoint.dir``, so executors may be lost at any
-time.
+time. If the session sets no limit to the bytes of an Arrow batch, the operators that run Python set
+a small one (:func:`prepkit.llm.frames.in_small_batches`).
 """
 
 import sys

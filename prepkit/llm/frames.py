@@ -22,6 +22,8 @@ from prepkit.workspace import store
 # Up to this many identical rows share one draw; more are each given their own.
 SHARED_DRAW_ROWS = 8
 FILTER_BITS = 2**26
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024**2
 
 Kernel = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray]]
 
@@ -89,11 +91,24 @@ def sifted(rows: DataFrame, partners: DataFrame, on: str) -> DataFrame:
     return KeyFilter.of(partners, key).flag(rows, key, passes).where(passes).drop(passes)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on sends Python about ``BATCH_BYTES`` at a time.
+
+    Spark's default suits short rows. A batch of whole texts is buffered several times over outside
+    the JVM's heap, where nothing spills. A limit that the session sets itself is left as it is.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return df
+
+
 def with_fields(df: DataFrame, struct: Column, ddl: str) -> DataFrame:
-    """Add the fields of a costly struct as columns, evaluating it once whatever filters follow."""
+    """Add the fields of a struct that Python computes, evaluated once whatever filters follow."""
     name = free_name(df, "fields")
     fields = {field: col(name)[field] for field in StructType.fromDDL(ddl).names}
-    return df.withColumn(name, computed_once(struct)).withColumns(fields).drop(name)
+    computed = in_small_batches(df).withColumn(name, computed_once(struct))
+    return computed.withColumns(fields).drop(name)
 
 
 def with_kernel(
@@ -116,7 +131,7 @@ def with_kernel(
             kernel = kernel or make_kernel()
             for values in slices(batch, slice_bytes):
                 yield struct_column(**kernel(values))
-            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
 
     return with_fields(df, apply_kernel(source), ddl)
 

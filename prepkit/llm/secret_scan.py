@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from prepkit.functions.columns import col, quote
 from prepkit.llm.buffers import slices
-from prepkit.llm.frames import text_of, with_kernel
+from prepkit.llm.frames import in_small_batches, text_of, with_kernel
 from prepkit.llm.guess_cost import Guesser
 from prepkit.workspace import store
 
@@ -56,7 +56,7 @@ def frequent_words(
 ) -> list[str]:
     """The ``count`` most frequent words of 3 to 24 letters in all texts: a guesser's dictionary."""
     ranked = (
-        docs.select(text_of(text_column))
+        in_small_batches(docs.select(text_of(text_column)))
         .mapInArrow(_count_words, "word string, count bigint")
         .groupBy("word")
         .agg((-F.sum("count")).alias("order"))
@@ -113,7 +113,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = pc.utf8_length(words).to_numpy()
         is_word = pc.and_(pc.utf8_is_alpha(words), (length >= 3) & (length <= 24))
         yield pa.record_batch({"word": words, "count": counts}).filter(is_word)
-        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
 
 
 class _Scanner:
