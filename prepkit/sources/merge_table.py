@@ -1,9 +1,10 @@
 """A Parquet table that takes numbered batches of changes, each exactly once."""
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from prepkit.sources.snapshot import Snapshot
 from prepkit.workspace import local_table
 
 _PART_NAME = re.compile(r"(?P<last>\d{12})-since-(?P<first>\d+)")
+_SHELF_NAME = re.compile(r"from-(?P<first>\d{12})")
 
 
 class _Part(NamedTuple):
@@ -35,6 +37,9 @@ class MergeTable:
     stop in mid-write harmless. Superseded parts stay readable and are never deleted. Files are
     written in the order of ``sorted_by``, so that a filter on that column skips most of their
     pages.
+
+    After the first ``shelf_batches`` batch numbers, each as many get a subfolder. Only those with a
+    live part are listed, so a stream that has run for long does not list its whole history.
     """
 
     spark: SparkSession
@@ -43,6 +48,7 @@ class MergeTable:
     resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
     max_parts: int = 16
     sorted_by: str | None = None
+    shelf_batches: ClassVar[int] = 256
 
     def has(self, batch: int) -> bool:
         """Whether the batch with this number has been merged."""
@@ -53,10 +59,10 @@ class MergeTable:
 
         ``rewrite`` resolves the whole table into one part, which pays off for a large batch.
         """
-        if self.has(batch):
-            return
         parts = self._parts()
-        if batch < (parts[0].last if parts else 0):
+        if batch <= (parts[0].last if parts else -1):
+            if self.has(batch):
+                return
             raise ValueError(f"batch numbers must rise from 0, but {batch} comes too late")
         absorbed = parts if rewrite else self._to_absorb(parts)
         if absorbed:
@@ -64,22 +70,33 @@ class MergeTable:
         name = f"{batch:012d}-since-{absorbed[-1].first if absorbed else batch}"
         part = self.resolve(rows)
         part = part.sortWithinPartitions(self.sorted_by) if self.sorted_by else part
-        Snapshot(self.spark, f"{self.folder}/{name}").write(part)
+        Snapshot(self.spark, f"{self._shelf(batch)}/{name}").write(part)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after batch ``as_of``."""
         parts = self._parts(as_of)
         return self.resolve(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def _shelf(self, batch: int) -> str:
+        first = batch - batch % self.shelf_batches
+        return f"{self.folder}/from-{first:012d}" if first else self.folder
+
     def _parts(self, as_of: int | None = None) -> list[_Part]:
         """The finished parts that make up the table, newest first."""
-        parts = []
-        for name in reversed(files.list_names(self.spark, self.folder)):
-            match = _PART_NAME.fullmatch(name)
-            if match and (as_of is None or int(match["last"]) <= as_of):
-                if path := Snapshot(self.spark, f"{self.folder}/{name}").complete_path():
+
+        def entries(folder: str) -> list[tuple[str, str]]:
+            return [(name, f"{folder}/{name}") for name in files.list_names(self.spark, folder)]
+
+        parts, newest = [], math.inf if as_of is None else as_of
+        pending = entries(self.folder)
+        while pending:
+            name, folder = pending.pop()
+            if (shelf := _SHELF_NAME.fullmatch(name)) and int(shelf["first"]) <= newest:
+                pending += entries(folder)
+            elif (match := _PART_NAME.fullmatch(name)) and int(match["last"]) <= newest:
+                if path := Snapshot(self.spark, folder).complete_path():
                     parts.append(_Part(int(match["first"]), int(match["last"]), path))
-                    as_of = parts[-1].first - 1
+                    newest = parts[-1].first - 1
         return parts
 
     def _to_absorb(self, parts: list[_Part]) -> list[_Part]:

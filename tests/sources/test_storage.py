@@ -1,11 +1,12 @@
 """Snapshots, merge tables and the catalog."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from prepkit.sources import catalog
+from prepkit.sources import catalog, files
 from prepkit.sources.merge_table import MergeTable
 from prepkit.sources.snapshot import Snapshot
 from prepkit.workspace import settings
@@ -91,6 +92,20 @@ def test_small_batches_are_appended_without_rewriting_a_large_table(spark, tmp_p
     assert (parts_read(log), log.read().count()) == ({"000000000008-since-0"}, 100_007)
 
 
+def test_superseded_history_is_not_listed_but_stays_readable(spark, tmp_path):
+    log, shelf = MergeTable(spark, str(tmp_path), "id bigint"), MergeTable.shelf_batches
+    batches = [0, shelf + 1, 2 * shelf, 3 * shelf + 5, 4 * shelf]
+    for batch in batches:
+        log.merge(spark.range(batch, batch + 1), batch, rewrite=batch == batches[3])
+    with patch.object(files, "list_names", wraps=files.list_names) as listing:
+        assert rows_of(log.read()) == list(zip(batches))
+    listed = [Path(call.args[1]).name for call in listing.call_args_list]
+    assert [int(name[5:]) for name in listed if name.startswith("from-")] == [4 * shelf, 3 * shelf]
+    log.merge(spark.range(9), batches[1])
+    assert rows_of(log.read(as_of=3 * shelf)) == list(zip(batches[:3]))
+    assert log.has(batches[1]) and not log.has(shelf)
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
 def test_a_lookup_is_broadcast_only_if_small(spark, sample_dir, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(catalog, "BROADCAST_FILE_BYTES", limit)
