@@ -1,6 +1,7 @@
 """Describing a table. The number of scans never depends on the number of columns."""
 
 from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from prepkit.operators.reshape import (
     stack_measures,
     stack_tables,
 )
-from prepkit.workspace import local_table, materialize
+from prepkit.workspace import local_table, materialize, side_by_side
 
 _PROFILE_SCHEMA = "section string, column_name string, item string, value double"
 _MISSING = "num_rows - non_null"
@@ -166,12 +167,14 @@ def summarize(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The full profile of all columns but ``keys``, as ``(section, column_name, item, value)``.
 
     The sections are ``info``, ``nulls_by_col``, ``nulls_by_row`` (under the column name ``*``),
-    ``describe`` and ``bins`` for numeric columns, and ``value_counts`` for text columns.
+    ``describe`` and ``bins`` for numeric columns, and ``value_counts`` for text columns. Missing
+    values are counted while the quartiles are being found.
     """
     numbers, texts = numeric_columns(df, keys), text_columns(df, keys)
-    sections = [_missing_sections(df, other_columns(df, keys))]
+    steps = [lambda: _missing_sections(df, other_columns(df, keys))]
     if numbers:
-        sections.append(_numeric_sections(df, numbers))
+        steps.append(lambda: _numeric_sections(df, numbers))
+    sections = side_by_side(df.sparkSession, call, steps)
     if texts:
         sections.append(_section(_frequencies(df, texts), "value_counts", "value"))
     return stack_tables(*sections).select("section", "column_name", "item", "value")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from prepkit.operators.sampling import CHART_POINTS, sample_rows, scatter_points
 from prepkit.plans.delivery import deliver, write_tables
 from prepkit.plans.homes import AGE_BANDS, COUNTIES, ERROR_COLUMNS, with_error_columns
 from prepkit.plans.wrangling import CATEGORIES, IDENTITY, prepare_properties, split_homes
-from prepkit.workspace import local_table
+from prepkit.workspace import local_table, side_by_side
 
 
 def with_age_band(homes: DataFrame) -> DataFrame:
@@ -106,21 +107,27 @@ class Exploration:
         """An analysis of variance of absolute error by its sign, which equals a pooled t-test."""
         return one_way_anova(with_error_columns(self.homes), ["abs_error"], ["error_sign"])
 
+    def scatter_sample(self) -> DataFrame:
+        """The points of a repeatable sample, for scatter charts of error against each measure."""
+        sample = sample_rows(self.trimmed, CHART_POINTS, IDENTITY)
+        return scatter_points(sample, self.measures, IDENTITY, ERROR_COLUMNS)
+
     def distributions_and_trends(self) -> dict[str, DataFrame]:
         """The trimmed homes, and the numbers behind every chart that is not one of group means."""
-        trimmed, facets = self.trimmed, ["county", "error_sign"]
-        sample = sample_rows(trimmed, CHART_POINTS, IDENTITY)
-        return {
-            "category_counts": value_counts(self.homes, CATEGORIES),
-            "histograms": histograms(self.homes, numeric_columns(self.homes, exclude=["id"])),
-            "outliers_removed": self.outliers_removed(),
-            "trimmed": trimmed,
-            "correlations": self.correlations(),
-            "feature_trends": trend_by_feature(trimmed, self.measures, "abs_error"),
-            "scatter_points": scatter_points(sample, self.measures, IDENTITY, ERROR_COLUMNS),
-            "age_trends": trend_lines(trimmed, "age", "abs_error", facets),
-            "error_boxes": box_stats(trimmed, "abs_error", facets),
+        homes, trimmed, facets = self.homes, self.trimmed, ["county", "error_sign"]
+        # Most of these first learn something from the data, which they can do at the same time.
+        steps = {
+            "category_counts": lambda: value_counts(homes, CATEGORIES),
+            "histograms": lambda: histograms(homes, numeric_columns(homes, exclude=["id"])),
+            "outliers_removed": self.outliers_removed,
+            "correlations": self.correlations,
+            "feature_trends": lambda: trend_by_feature(trimmed, self.measures, "abs_error"),
+            "scatter_points": self.scatter_sample,
+            "age_trends": lambda: trend_lines(trimmed, "age", "abs_error", facets),
+            "error_boxes": lambda: box_stats(trimmed, "abs_error", facets),
         }
+        tables = side_by_side(homes.sparkSession, call, steps.values())
+        return {"trimmed": trimmed, **dict(zip(steps, tables))}
 
     def tables(self) -> dict[str, DataFrame]:
         """The numbers behind every chart and test of the study."""
