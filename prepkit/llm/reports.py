@@ -127,14 +127,19 @@ def _digest_chat(parts: Iterable[dict]) -> dict:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets of each fixed shape, counted and digested, and all its spans."""
+    """Per document: its secrets of each fixed shape, counted and digested, and all its spans.
+
+    The span of a shape is its whole match, so that of an assignment includes the name.
+    """
     docs = read_corpus(spark, data_dir)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        spans = F.transform(
+            secrets, lambda s: F.concat_ws(":", s["kind"], s["match_start"], s["end"])
+        )
         return F.array_join(spans, ",")
 
     return scan_secrets(docs, frequent_words(docs)).select(

@@ -82,6 +82,30 @@ def test_empty_table(spark):
     assert scan_secrets(docs, frequent_words(docs)).collect() == []
 
 
+def test_the_report_spans_a_whole_assignment_though_only_its_value_is_masked(spark, tmp_path):
+    rows = [
+        (1, "🙂 Token = '0123456789abcdef77'"),
+        (2, "api_key: xxxxxxxxxxxx password=xxxxxxxxxxx"),
+        (3, "pwd=secret=AKIA0123456789ABCD"),
+        (4, None),
+    ]
+    docs = documents(spark, rows).select("doc_id", "text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    base = ["assign:2:29,hex:11:29", "assign:0:21", "assign:4:29,access:11:29", ""]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in base]
+    assert [row.base_sha256 for row in found] == digests
+    counts = [(row.n_assign, row.n_access, row.n_hex) for row in found]
+    assert counts == [(1, 0, 1), (1, 0, 0), (1, 1, 0), (0, 0, 0)]
+    assert found[2].spans == "assign:4:29,credential:4:29,access:11:29"
+    assert [row.text for row in sorted(redact_secrets(docs).collect())] == [
+        "🙂 Token = '********'",
+        "api_key: ******** password=xxxxxxxxxxx",
+        "pwd=********",
+        None,
+    ]
+
+
 def test_report_matches_plain_regular_expressions(spark, larger_sample_dir):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -95,7 +119,7 @@ def test_report_matches_plain_regular_expressions(spark, larger_sample_dir):
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         found = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= least
