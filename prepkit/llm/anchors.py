@@ -11,25 +11,26 @@ import pyarrow as pa
 from prepkit.llm.buffers import (
     BYTE_MASKS,
     eight_bytes,
-    flat_bytes,
     list_column,
     mix,
     ranges,
     struct_column,
 )
+from prepkit.llm.units import Bytes, Unit
 
 STRETCHES = "stretches array<struct<start: int, windows: int, anchor: bigint, recurs: boolean>>"
 _WINDOWS_AT_ONCE = 2**15
 
 
-def find_stretches(texts: pa.Array, length: int) -> dict[str, pa.Array]:
-    """Per text, its stretches of at most ``length`` windows of ``length`` bytes.
+def find_stretches(texts: pa.Array, length: int, unit: Unit = Bytes) -> dict[str, pa.Array]:
+    """Per text, its stretches of at most ``length`` windows of ``length`` units.
 
     ``recurs`` says that the anchor occurs more than once in the stretch, as in periodic text. Only
     then can two windows of one stretch be equal.
     """
-    data, bounds = flat_bytes(texts)
-    anchors, recurs = _window_anchors(data, length)
+    units = unit(texts)
+    bounds = units.bounds
+    anchors, recurs = _window_anchors(units.hashes(), length)
     limits = np.maximum(bounds[1:] - length + 1, bounds[:-1])
     changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
     cuts = np.unique(np.concatenate([changes, bounds, limits]))
@@ -61,9 +62,10 @@ def _window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of every ``gram`` consecutive bytes; ``gram`` is a power of two."""
-    width = min(gram, 8)
-    hashes = mix(~(eight_bytes(data)[: len(data) - width + 1] & BYTE_MASKS[width]))
+    """A hash of every ``gram`` consecutive items; ``gram`` is a power of two."""
+    width = min(gram, 8 // data.itemsize)
+    ahead = eight_bytes(data.view(np.uint8))[:: data.itemsize]
+    hashes = mix(~(ahead[: len(data) - width + 1] & BYTE_MASKS[width * data.itemsize]))
     while width < gram:
         hashes = hashes[:-width] * (0x9E3779B97F4A7C15 + width) + hashes[width:]
         width *= 2

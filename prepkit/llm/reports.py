@@ -38,6 +38,7 @@ SHARDS = 40
 RECORD_HEADER_BYTES = 16
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+PASSAGE_WORDS = 50
 
 # What exact_duplicates returns, as a DuckDB statement.
 EXACT_DUPLICATES_SQL = """
@@ -152,14 +153,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes with its repeated passages, and a digest of what is left."""
+    """How much of each document goes with its repeated passages, and a digest of what is left.
+
+    ``n_repeated_words`` counts the words in repeats of ``PASSAGE_WORDS`` words or more, also in
+    those that have too few bytes to be removed.
+    """
     size = F.octet_length(text_of("text")).cast("bigint")
-    return remove_repeated_passages(read_corpus(spark, data_dir)).select(
+    words = F.aggregate("flagged_spans.words", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return remove_repeated_passages(read_corpus(spark, data_dir), flag_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
     )
 
 

@@ -11,7 +11,8 @@ they are defined by content, so that the work grows in proportion to the corpus:
    several. Their suffix arrays are dealt into as many slices, and like slices are merged by binary
    search.
 
-Hashes only route the windows: every match is established on the bytes themselves.
+A window is a number of bytes or of words (:mod:`prepkit.llm.units`). Hashes only route the windows:
+every match is established on the text itself.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ from prepkit.llm.buffers import (
 )
 from prepkit.llm.frames import document_key, text_of, with_fields, with_kernel
 from prepkit.llm.suffix_array import merge_runs, sorted_windows
+from prepkit.llm.units import Bytes, Unit, Words
 from prepkit.workspace import store
 
 MIN_BYTES = 400
@@ -51,12 +54,14 @@ _SLICES = """
     anchor bigint, slice bigint, part bigint, digest binary, origin bigint, bytes binary,
     starts array<int>, ranks array<int>"""
 _REMOVAL = "removed_spans array<struct<start: bigint, end: bigint>>, kept_bytes binary"
+_FLAGS = "flagged_spans array<struct<start: bigint, end: bigint, words: bigint>>"
 
 
 def remove_repeated_passages(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     *,
+    flag_words: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = SHARD_BYTES,
@@ -68,32 +73,53 @@ def remove_repeated_passages(
     reads as U+FFFD. All occurrences go, also overlapping ones and those in the same document, but
     no match crosses the end of a document. Null, empty and short texts lose nothing. Repeated rows
     repeat each other.
+
+    Many short words can repeat in fewer than ``min_bytes`` bytes. ``flag_words`` also finds, but
+    does not remove, every run of that many words that starts elsewhere too. Words are compared
+    exactly, whatever ASCII white space parts them. It adds ``flagged_spans``: the maximal runs of
+    such words, as offsets into the input's bytes and with their number of ``words``.
     """
     if min_bytes < 1:
         raise ValueError("a passage has at least one byte")
+    if flag_words is not None and flag_words < 1:
+        raise ValueError("a passage has at least one word")
     key, spans = free_name(docs, "key"), free_name(docs, "spans")
     document, data = document_key(id_column, text_column), text_of(text_column).cast("binary")
     texts = docs.select(document.alias("doc"), data.alias("text"))
-    segments = _candidate_segments(texts, min_bytes)
-    repeats = _repeated_windows(segments, min_bytes, shard_bytes)
-    covered = F.expr(f"array(start + first, start + end - 1 + {min_bytes})")
-    removals = segments.join(repeats, "digest").groupBy("doc").agg(F.collect_list(covered))
-    removals = store(removals.toDF(key, spans), "removals")
+    found, ddl = _repeated_spans(texts, min_bytes, Bytes, shard_bytes, "removed"), _REMOVAL
+    if flag_words:
+        flagged = _repeated_spans(texts, flag_words, Words, shard_bytes, "flagged")
+        found, ddl = store(found.join(flagged, "doc", "full"), "passages"), f"{_REMOVAL}, {_FLAGS}"
+    found = found.select("doc", F.struct(*found.columns[1:])).toDF(key, spans)
 
-    @F.arrow_udf(_REMOVAL)
+    @F.arrow_udf(ddl)
     def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, covers in batches:
             for first, end in pairwise(group_bounds(flat_bytes(texts)[1][:-1] // SLICE_BYTES)):
-                yield _cut_out(texts[first:end], covers[first:end])
-
-    joined = docs.withColumn(key, document).join(removals, key, "left")
-    cut = with_fields(joined, cut_out(data, spans), _REMOVAL).drop(key, spans)
+                some = slice(first, end)
+                fields = _cut_out(texts[some], pc.struct_field(covers[some], "removed"))
+                if flag_words:
+                    fields |= _flag(texts[some], pc.struct_field(covers[some], "flagged"))
+                yield struct_column(**fields)
+
+    joined = docs.withColumn(key, document).join(found, key, "left")
+    cut = with_fields(joined, cut_out(data, spans), ddl).drop(key, spans)
     return cut.withColumn("kept_text", text_of("kept_bytes"))
 
 
-def _candidate_segments(texts: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, length: int, unit: Unit, shard_bytes: int, name: str
+) -> DataFrame:
+    """Each ``doc`` with repeats, and as ``name`` their ``[start, end]``, counted in units."""
+    segments = _candidate_segments(texts, length, unit)
+    repeats = _repeated_windows(segments, length, unit, shard_bytes)
+    covered = F.collect_list(F.expr(f"array(start + first, start + end - 1 + {length})"))
+    return store(segments.join(repeats, "digest").groupBy("doc").agg(covered.alias(name)), name)
+
+
+def _candidate_segments(texts: DataFrame, length: int, unit: Unit) -> DataFrame:
     """The segments that may hold a repeat: doc, start, anchor, copies, bytes, digest and size."""
-    kernel = partial(find_stretches, length=length)
+    kernel = partial(find_stretches, length=length, unit=unit)
     stretches = with_kernel(texts, F.col("text"), lambda: kernel, STRETCHES).drop("text")
     stretches = store(stretches, "stretches").select("doc", F.inline("stretches"))
     anchors = stretches.groupBy("anchor").agg(F.expr("count(*) > 1 OR max(recurs) AS is_shared"))
@@ -107,12 +133,13 @@ def _candidate_segments(texts: DataFrame, length: int) -> DataFrame:
     distinct = texts.groupBy("doc").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     doc_type = texts.schema["doc"].dataType.simpleString()
     ddl = f"doc {doc_type}, copies bigint, start int, anchor bigint, bytes binary"
-    segments = distinct.join(wanted, "doc").mapInArrow(partial(_cut_segments, length=length), ddl)
+    cut = partial(_cut_segments, length=length, unit=unit)
+    segments = distinct.join(wanted, "doc").mapInArrow(cut, ddl)
     digest = F.unhex(F.substring(F.sha2("bytes", 256), 1, 32))
     return store(segments.withColumns({"digest": digest, "size": F.length("bytes")}), "segments")
 
 
-def _repeated_windows(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _repeated_windows(segments: DataFrame, length: int, unit: Unit, shard_bytes: int) -> DataFrame:
     """The runs of repeated windows in each distinct segment."""
     sizes = segments.select("anchor", "digest", "size").distinct()
     sizes = store(sizes.groupBy("anchor").agg(F.sum("size").alias("size")), "anchor-sizes")
@@ -128,46 +155,49 @@ def _repeated_windows(segments: DataFrame, length: int, shard_bytes: int) -> Dat
     repeats = (
         placed.select(shard, "digest", "copies", "bytes")
         .groupBy("shard")
-        .applyInArrow(lambda table: _repeats_in_shard(table, length), _REPEATS)
+        .applyInArrow(lambda table: _repeats_in_shard(table, length, unit), _REPEATS)
     )
     if largest > shard_bytes:
         repeats = repeats.union(
             placed.where("parts > 1")
             .groupBy("anchor", "part")
-            .applyInArrow(lambda table: _slice_part(table, length), _SLICES)
+            .applyInArrow(lambda table: _slice_part(table, length, unit), _SLICES)
             .groupBy("anchor", "slice")
-            .applyInArrow(lambda table: _repeats_across_parts(table, length), _REPEATS)
+            .applyInArrow(lambda table: _repeats_across_parts(table, length, unit), _REPEATS)
         )
     return store(repeats, "repeats")
 
 
-def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut_segments(
+    batches: Iterable[pa.RecordBatch], length: int, unit: Unit
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, bounds = flat_bytes(batch["text"])
+        units = unit(batch["text"])
         row = owners(batch["stretches"].offsets.to_numpy())
         start, windows, anchor = (f.to_numpy() for f in batch["stretches"].flatten().flatten())
-        sizes = windows + (length - 1)
-        for first, end in pairwise(group_bounds(np.cumsum(sizes) // SLICE_BYTES)):
+        at = units.bounds[row] + start
+        starts, ends = units.byte_spans(at, at + windows + (length - 1))
+        for first, end in pairwise(group_bounds(np.cumsum(ends - starts) // SLICE_BYTES)):
             some = slice(first, end)
             yield (
                 batch.select(["doc", "copies"])
                 .take(row[some])
                 .append_column("start", pa.array(start[some]))
                 .append_column("anchor", pa.array(anchor[some]))
-                .append_column("bytes", _copy(data, bounds[row[some]] + start[some], sizes[some]))
+                .append_column("bytes", _copy(units.data, starts[some], ends[some]))
             )
 
 
-def _copy(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    spans = zip(starts.tolist(), (starts + sizes).tolist())
+def _copy(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    spans = zip(starts.tolist(), ends.tolist())
     return pa.array([data[start:end].tobytes() for start, end in spans], pa.binary())
 
 
-def _index_segments(table: pa.Table, length: int) -> tuple[np.ndarray, ...]:
-    """The segments' bytes and bounds, and :func:`sorted_windows` of the windows inside them."""
-    text, bounds = flat_bytes(table["bytes"].combine_chunks())
+def _index_segments(segments: Bytes | Words, length: int) -> tuple[np.ndarray, ...]:
+    """The segments' bounds, and :func:`sorted_windows` of the windows inside them."""
+    text, bounds = segments.symbols(), segments.bounds
     room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(text))
-    return text, bounds, *sorted_windows(text, room >= length, length)
+    return bounds, *sorted_windows(text, room >= length, length)
 
 
 def _list_repeats(
@@ -179,18 +209,19 @@ def _list_repeats(
     return pa.table({"digest": digests, "first": firsts - base, "end": ends - base})
 
 
-def _repeats_in_shard(table: pa.Table, length: int) -> pa.Table:
-    _, bounds, starts, groups = _index_segments(table, length)
+def _repeats_in_shard(table: pa.Table, length: int, unit: Unit) -> pa.Table:
+    bounds, starts, groups = _index_segments(unit(table["bytes"].combine_chunks()), length)
     is_copied = np.repeat(table["copies"].to_numpy() > 1, np.diff(bounds))
     members, is_repeated = np.diff(groups), np.zeros_like(is_copied)
     is_repeated[starts] = is_copied[starts] | np.repeat(members > 1, members)
     return _list_repeats(table, is_repeated, bounds)
 
 
-def _slice_part(table: pa.Table, length: int) -> pa.Table:
+def _slice_part(table: pa.Table, length: int, unit: Unit) -> pa.Table:
     """Deal the distinct windows of one part of an anchor into slices, alike in every part."""
-    text, bounds, starts, groups = _index_segments(table, length)
-    starts = starts[groups[:-1]]
+    units = unit(table["bytes"].combine_chunks())
+    bounds, starts, groups = _index_segments(units, length)
+    text, starts = units.hashes(), starts[groups[:-1]]
     hashes = [xxhash.xxh32_intdigest(text[start : start + length]) for start in starts.tolist()]
     parts = table["parts"][0].as_py()
     cell = (np.searchsorted(bounds, starts, "right") - 1) * parts + np.array(hashes) % parts
@@ -203,15 +234,16 @@ def _slice_part(table: pa.Table, length: int) -> pa.Table:
             **{name: table[name].take(row) for name in ("anchor", "part", "digest")},
             "slice": number,
             "origin": first - bounds[row],
-            "bytes": _copy(text, first, last - first + length),
+            "bytes": _copy(units.data, *units.byte_spans(first, last + length)),
             "starts": list_column((starts - first[owners(cells)]).astype(np.int32), cells),
             "ranks": list_column(ranks.astype(np.int32), cells),
         }
     )
 
 
-def _repeats_across_parts(table: pa.Table, length: int) -> pa.Table:
-    text, bounds = flat_bytes(table["bytes"].combine_chunks())
+def _repeats_across_parts(table: pa.Table, length: int, unit: Unit) -> pa.Table:
+    units = unit(table["bytes"].combine_chunks())
+    text, bounds = units.symbols(), units.bounds
     starts, ranks = (table[name].combine_chunks() for name in ("starts", "ranks"))
     row = owners(starts.offsets.to_numpy())
     part = table["part"].to_numpy()[row]
@@ -221,19 +253,34 @@ def _repeats_across_parts(table: pa.Table, length: int) -> pa.Table:
     return _list_repeats(table, merge_runs(text, runs, length), bounds, table["origin"].to_numpy())
 
 
-def _cut_out(texts: pa.Array, covers: pa.Array) -> pa.Array:
+def _cut_out(texts: pa.Array, covers: pa.Array) -> dict[str, pa.Array]:
     """Remove from each text the bytes in its list of ``[start, end]``, which may overlap."""
     data, bounds = flat_bytes(texts)
-    base = np.repeat(bounds[:-1], covers.value_lengths().fill_null(0).to_numpy())
-    spans = covers.flatten().flatten().to_numpy().reshape(-1, 2) + base[:, None]
-    is_removed = np.zeros(len(data), bool)
-    for start, end in spans.tolist():
-        is_removed[start:end] = True
+    is_removed = _covered(covers, bounds)
     starts, ends = true_runs(is_removed, bounds)
     span_bounds = np.searchsorted(starts, bounds)
     origin = bounds[owners(span_bounds)]
     removed = struct_column(start=starts - origin, end=ends - origin)
-    return struct_column(
-        removed_spans=list_column(removed, span_bounds),
-        kept_bytes=binary_column(data[~is_removed], bounds - bounds_of(ends - starts)[span_bounds]),
-    )
+    kept = binary_column(data[~is_removed], bounds - bounds_of(ends - starts)[span_bounds])
+    return {"removed_spans": list_column(removed, span_bounds), "kept_bytes": kept}
+
+
+def _flag(texts: pa.Array, covers: pa.Array) -> dict[str, pa.Array]:
+    """Merge each text's ``[start, end]`` of words, and locate the runs in its bytes."""
+    words = Words(texts)
+    firsts, limits = true_runs(_covered(covers, words.bounds), words.bounds)
+    span_bounds = np.searchsorted(firsts, words.bounds)
+    origin = words.text_bounds[owners(span_bounds)]
+    starts, ends = words.byte_spans(firsts, limits)
+    flagged = struct_column(start=starts - origin, end=ends - origin, words=limits - firsts)
+    return {"flagged_spans": list_column(flagged, span_bounds)}
+
+
+def _covered(covers: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Which units of a batch lie in one of their text's ``[start, end]``."""
+    base = np.repeat(bounds[:-1], covers.value_lengths().fill_null(0).to_numpy())
+    spans = covers.flatten().flatten().to_numpy().reshape(-1, 2) + base[:, None]
+    is_covered = np.zeros(bounds[-1], bool)
+    for start, end in spans.tolist():
+        is_covered[start:end] = True
+    return is_covered

@@ -1,4 +1,7 @@
-"""Suffix arrays of one shard's bytes, their common prefixes, and merging across shards."""
+"""Suffix arrays of one shard's text, their common prefixes, and merging across shards.
+
+A text is an array of unsigned symbols of up to 32 bits: bytes, or the ranks of words.
+"""
 
 from collections import deque
 
@@ -6,19 +9,20 @@ import numpy as np
 
 from prepkit.llm.buffers import eight_bytes, group_bounds
 
-_FIRST_DEPTH = 5
+_FIRST_KEY_BITS = 45
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of ``text`` in ascending order (Larsson and Sadakane, 2007).
 
-    Suffixes that agree in their first ``depth`` bytes form a group, numbered by its last slot.
-    Sorting a group by the numbers found ``depth`` bytes further on doubles the depth. Groups of one
-    are finished and never touched again; all the others are refined by a single sort.
+    Suffixes that agree in their first ``depth`` symbols form a group, numbered by its last slot.
+    Sorting a group by the numbers found ``depth`` symbols further on doubles the depth. Groups of
+    one are finished and never touched again; all the others are refined by a single sort.
     """
-    size, depth = len(text), _FIRST_DEPTH
+    size, base = len(text), int(text.max(initial=0xFF)) + 2
+    depth = _FIRST_KEY_BITS // base.bit_length()
     symbols = np.append(text.astype(np.int64) + 1, np.zeros(depth, np.int64))
-    keys = sum(symbols[place : place + size] * 257 ** (depth - 1 - place) for place in range(depth))
+    keys = sum(symbols[at : at + size] * base ** (depth - 1 - at) for at in range(depth))
     order, group = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
     slots = suffixes = np.arange(size)
     while len(slots):
@@ -46,13 +50,14 @@ def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """How many bytes each suffix in ``order`` shares with the one before (Kasai et al., 2001).
+    """How many symbols each suffix in ``order`` shares with the one before (Kasai et al., 2001).
 
     Taken in text order, a suffix's match never ends before that of the previous suffix. Where both
     merely continue one match, its end is carried over; only the others are compared, all at once
     and eight bytes a step.
     """
-    size, words = len(text), eight_bytes(text)
+    size, stride = len(text), 8 // text.itemsize
+    ahead = eight_bytes(text.view(np.uint8))[:: text.itemsize]
     neighbour = np.full(size, size)
     neighbour[order[1:]] = order[:-1]
     is_carried = np.zeros(size, bool)
@@ -62,19 +67,19 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     start = mine = np.flatnonzero(~is_carried)
     theirs = neighbour[start]
     while len(start):
-        differing = words[mine] ^ words[theirs]
-        agreeing = np.bitwise_count((differing - 1) & ~differing) >> 3
+        differing = ahead[mine] ^ ahead[theirs]
+        agreeing = np.bitwise_count((differing - 1) & ~differing) // (8 * text.itemsize)
         step = np.minimum(agreeing, size - np.maximum(mine, theirs))
         ends[start] = mine + step
-        going = np.flatnonzero(step == 8)
-        start, mine, theirs = start[going], mine[going] + 8, theirs[going] + 8
+        going = np.flatnonzero(step == stride)
+        start, mine, theirs = start[going], mine[going] + stride, theirs[going] + stride
     return np.maximum.accumulate(ends)[order] - order
 
 
 def sorted_windows(
     text: np.ndarray, is_window: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The flagged starts of ``length`` bytes in suffix order, and the bounds of the equal ones."""
+    """The flagged starts of ``length`` symbols in suffix order, and the bounds of equal ones."""
     order = suffix_array(text)
     group = np.cumsum(common_prefixes(text, order) < length)
     slots = np.flatnonzero(is_window[order])
@@ -82,12 +87,14 @@ def sorted_windows(
 
 
 def merge_runs(text: np.ndarray, runs: list[np.ndarray], length: int) -> np.ndarray:
-    """Flag the starts whose ``length`` bytes occur in more than one run.
+    """Flag the starts whose ``length`` symbols occur in more than one run.
 
     A run lists starts of distinct windows in ascending order. Runs are merged two at a time, by a
     binary search in one for each window of the other.
     """
-    windows = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=1)
+    # With the high byte first, windows sort as byte strings just as they do by their symbols.
+    width, spelled = text.itemsize, text.astype(text.dtype.newbyteorder(">"), copy=False)
+    windows = np.ndarray(len(text) - length + 1, f"S{length * width}", spelled, strides=width)
     is_repeated, waiting = np.zeros(len(text), bool), deque(runs)
     while len(waiting) > 1:
         left, right = waiting.popleft(), waiting.popleft()

@@ -1,13 +1,17 @@
 """Suffix arrays against sorting, and passage removal against counting every window."""
 
+import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from prepkit.llm.reports import repeated_passages
 from prepkit.llm.substring_dedup import remove_repeated_passages
 from prepkit.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tests.llm.corpus import ODD_ROWS, documents, prose, tally
@@ -79,3 +83,85 @@ def test_anchors_that_are_spread_over_shards_lose_no_match(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([0, 1, 256, 65_536, 2**32 - 1]), min_size=1), st.integers(1, 6))
+def test_suffix_order_and_common_prefixes_of_wide_symbols(unit, times):
+    data = unit * times
+    text = np.array(data, np.uint32)
+    order = suffix_array(text)
+    assert order.tolist() == sorted(range(len(data)), key=lambda at: data[at:])
+    shared = [len(os.path.commonprefix([data[a:], data[b:]])) for a, b in zip(order, order[1:])]
+    assert common_prefixes(text, order).tolist() == [0, *shared]
+
+
+def test_merging_orders_wide_symbols_by_value():
+    text = np.array([1, 2, 256, 513, 3, 256], np.uint32)
+    runs = [np.arange(4), np.array([4, 5])]
+    assert np.flatnonzero(merge_runs(text, runs, 1)).tolist() == [2, 5]
+
+
+def brute_force_flags(rows, length):
+    texts = [list(re.finditer(rb"\S+", (text or "").encode())) for _, text in rows]
+    spelled = [[word[0] for word in words] for words in texts]
+    windows = [[tuple(w[at : at + length]) for at in range(len(w) - length + 1)] for w in spelled]
+    seen = Counter(window for own in windows for window in own)
+    results = Counter()
+    for (doc_id, _), words, own in zip(rows, texts, windows):
+        flagged = np.zeros(len(words), bool)
+        for at, window in enumerate(own):
+            if seen[window] > 1:
+                flagged[at : at + length] = True
+        runs = np.flatnonzero(np.diff(flagged, prepend=False, append=False)).reshape(-1, 2)
+        spans = [f"{words[a].start()}:{words[b - 1].end()}:{b - a}" for a, b in runs]
+        results[doc_id, ",".join(spans)] += 1
+    return results
+
+
+def flags(spark, rows, length, **options):
+    marked = remove_repeated_passages(documents(spark, rows), flag_words=length, **options)
+    spans = "transform(flagged_spans, s -> concat_ws(':', s.start, s.end, s.words))"
+    return tally(marked.selectExpr("*", f"array_join({spans}, ',') listed"), "doc_id", "listed")
+
+
+def test_passages_of_50_words_are_flagged_and_shorter_ones_are_not(spark):
+    exact, short = prose(1, 50), prose(2, 49)
+    texts = [
+        f"< {exact} > {prose(3, 100)}",
+        prose(4, 100) + "\r\n\t".join(exact.split()),
+        exact.upper(),
+        f"< {short} >",
+        f"( {short} )",
+        f"{prose(5, 55)} | {prose(5, 55)}",
+        "z " * 51,
+        "y " * 50,
+        "x" * 1_000,
+        " ".join(exact.split()[:25]),
+        " ".join(exact.split()[25:]),
+    ]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    assert flags(spark, rows, 50) == brute_force_flags(rows, 50)
+
+
+def test_word_anchors_that_are_spread_over_shards_lose_no_match(spark):
+    draw = random.Random(6)
+    words = ["a ", "a\n", "ab ", "ab  "]
+    rows = [(n, "".join(draw.choices(words, k=draw.randint(0, 90)))) for n in range(80)]
+    assert flags(spark, rows, 14, shard_bytes=1_024) == brute_force_flags(rows, 14)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_nothing_is_flagged_without_words(spark, rows):
+    assert flags(spark, rows, 1) == Counter((doc_id, "") for doc_id, _ in rows)
+
+
+def test_report_counts_repeated_words_that_are_too_few_bytes_to_remove(spark, tmp_path):
+    brief, long = (" ".join(f"{stem}{n}" for n in range(60)) for stem in ("w", "lengthy"))
+    rows = [(1, f"one {brief}"), (2, f"{brief} two"), (3, long), (4, long), (5, prose(7, 200))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_repeated_words for row in found] == [60, 60, 60, 60, 0]
+    assert [row.n_removed for row in found] == [0, 0, len(long), len(long), 0]
+    kept = [b"" if text == long else text.encode() for _, text in rows]
+    assert [row.kept_sha256 for row in found] == [hashlib.sha256(data).hexdigest() for data in kept]
